@@ -1,0 +1,29 @@
+"""The first valid arrival of each transaction id, for outputs that are never taken back."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendcells.functions.text import row_hash
+from spendcells.operators.dedupe import first_per_key
+from spendcells.operators.joins import join_null_safe
+from spendcells.plans.lake import Lake
+from spendcells.plans.silver import screen
+from spendcells.schema import AMOUNT, TXN_COLUMNS
+
+# Copies that arrive together are told apart by Silver's survivor order.
+_ORDER = ("arrived_at", "txn_date", "merchant_id", "amount_raw", "_row_hash")
+_SCHEMA = (
+    "txn_id string, customer_id string, txn_date string, merchant_category string, "
+    f"amount {AMOUNT}, arrived_at timestamp_ntz"
+)
+
+
+def record_first_arrivals(lake: Lake, ledger_name: str, batch: DataFrame, customers: DataFrame, label: str) -> DataFrame:
+    """Add the batch's valid rows with ids not seen before to a ledger table, and return them cleaned.
+
+    Batches must come in order of arrival. A replayed batch gets the same rows back.
+    """
+    ledger = lake.table(ledger_name, _SCHEMA)
+    valid = screen(batch.withColumn("_row_hash", F.unhex(row_hash(TXN_COLUMNS))), customers).where(F.col("reason").isNull())
+    first = first_per_key(valid.select("txn_id", *_ORDER, "customer_id", "merchant_category", "amount"), ["txn_id"], _ORDER)
+    return ledger.append(join_null_safe(first, ledger.read().select("txn_id"), ["txn_id"], "left_anti"), label)
