@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from spendcells.operators.joins import SkewedFacts
 from spendcells.operators.rows import stack_rows
-from spendcells.plans.bronze import derive_bronze
 from spendcells.plans.gold import with_month
 from spendcells.plans.silver import derive_silver, well_formed
 from spendcells.schema import CATEGORIES_BY_NAME
@@ -103,8 +102,8 @@ def approx_active_customers(spark: SparkSession, data_dir: str, root: str | None
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and large purchase amounts per category and card type, to set offer thresholds."""
-    bronze = derive_bronze(spark, data_dir)
-    return purchase_quantiles(well_formed(bronze), read_landed(spark, data_dir, "card_customers"), probe=bronze)
+    txns = read_landed(spark, data_dir, "card_txns")
+    return purchase_quantiles(well_formed(txns), read_landed(spark, data_dir, "card_customers"), probe=txns)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def first_last_switches(gold: DataFrame) -> DataFrame:
     return ends.where(F.col("first_month_dominant") != F.col("last_month_dominant"))
 
 
+def count_switchers(gold: DataFrame) -> DataFrame:
+    """The number of ``first_last_switches``, as one row."""
+    return first_last_switches(gold).agg(F.count("*").alias("customers_who_switched"))
+
+
 def numbered_leaders(gold: DataFrame) -> DataFrame:
     """``both_leaders`` with a ``month_no`` that counts the months of the whole data from 1; 0 after the period.
 
@@ -124,7 +129,7 @@ def switchers_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def switcher_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers who changed dominant category between their first and last month."""
-    return switchers_first_last(spark, data_dir).agg(F.count("*").alias("customers_who_switched"))
+    return count_switchers(derive_gold(spark, data_dir))
 
 
 def dominant_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

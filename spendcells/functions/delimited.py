@@ -11,13 +11,11 @@ _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def split_fields(line: Column) -> Column:
-    """The comma-separated fields of the line, still quoted. Double quotes protect commas."""
+    """The comma-separated fields of the line. Enclosing double quotes protect commas and are removed."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def field_value(field: Column) -> Column:
-    """The field without enclosing quotes and with doubled quotes made single; null if it is empty."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(field.isin("", '""'), None).when(enclosed, inner).otherwise(field)
+    return F.when(field.startswith('"') & field.endswith('"') & (field != '"'), inner).otherwise(field)

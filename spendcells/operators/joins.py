@@ -7,12 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcells.sources.scratch import materialize
-
-# A hot key is cut into pieces of at most this fraction of an average shuffle partition.
-PIECES_PER_PARTITION = 4
-# The part of the rows that is counted to find hot keys. It affects balance only, never results.
-PROBE_FRACTION = 0.01
+from spendcells.operators.hot_keys import hot_keys
+from spendcells.operators.rows import literal_rows
 
 
 def join_null_safe(
@@ -52,22 +48,18 @@ class SkewedFacts:
         """An inner or left join of any kind from the facts to the dimension."""
         if fits_broadcast(dimension):
             return self.facts.join(F.broadcast(dimension), self.key, how)
+        if not self._hot_keys:
+            return self.facts.join(dimension, self.key, how)
         pieces = F.coalesce("_pieces", F.lit(1))
         facts = self._with_pieces(self.facts).withColumn("_salt", F.spark_partition_id() % pieces)
         copies = self._with_pieces(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return facts.drop("_pieces").join(copies.drop("_pieces"), [self.key, "_salt"], how).drop("_salt")
 
-    def _with_pieces(self, df: DataFrame) -> DataFrame:
-        return join_null_safe(df, F.broadcast(self._hot_keys), [self.key], "left")
-
     @cached_property
-    def _hot_keys(self) -> DataFrame:
-        """The keys that need several pieces. Each holds over ``1 / slots`` of the rows, which bounds them.
+    def _hot_keys(self) -> dict:
+        return hot_keys(self.probe, self.key)
 
-        They are written down so that both sides of the join, and every retry, see the same list.
-        """
-        slots = PIECES_PER_PARTITION * int(self.probe.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = self.probe.select(self.key).sample(PROBE_FRACTION, seed=0).groupBy(self.key).count()
-        share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        pieces = counts.select(self.key, F.ceil(share * slots).cast("int").alias("_pieces"))
-        return materialize(pieces.where(F.col("_pieces") > 1))
+    def _with_pieces(self, df: DataFrame) -> DataFrame:
+        schema = f"{self.key} {dict(df.dtypes)[self.key]}, _pieces int"
+        pieces = literal_rows(df.sparkSession, self._hot_keys.items(), schema)
+        return join_null_safe(df, F.broadcast(pieces), [self.key], "left")

@@ -79,17 +79,17 @@ def land(feed: Feed, path: str, table: Table) -> DataFrame:
     return table.replace(with_provenance(raw, feed.columns, F.lit(feed.file_name)), audit=nothing_lost)
 
 
-def derive_bronze(spark: SparkSession, data_dir: str, feed: Feed = TRANSACTIONS) -> DataFrame:
-    """The feed's Bronze rows straight from the input table, without the way through CSV."""
-    return with_provenance(read_landed(spark, data_dir, feed.input_name), feed.columns, F.lit(feed.file_name))
+def store_bronze(lake: Lake, data_dir: str) -> None:
+    """Write both Bronze tables straight from the input tables, without the way through CSV."""
 
+    def store(feed: Feed, table: Table) -> None:
+        rows = read_landed(lake.spark, data_dir, feed.input_name)
+        table.replace(with_provenance(rows, feed.columns, F.lit(feed.file_name)))
 
-def store_bronze(lake: Lake, data_dir: str) -> None:
-    """Write both Bronze tables straight from the input tables."""
     in_parallel(
         lake.spark,
-        lambda: lake.bronze_transactions.replace(derive_bronze(lake.spark, data_dir, TRANSACTIONS)),
-        lambda: lake.bronze_customers.replace(derive_bronze(lake.spark, data_dir, CUSTOMERS)),
+        lambda: store(TRANSACTIONS, lake.bronze_transactions),
+        lambda: store(CUSTOMERS, lake.bronze_customers),
     )
 
 

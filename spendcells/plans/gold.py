@@ -9,7 +9,6 @@ from spendcells.functions.dates import month_of
 from spendcells.functions.numbers import money_sum, or_zero
 from spendcells.operators.checks import measure, require_zero
 from spendcells.operators.shares import shares_miss_one, with_share_and_dominance
-from spendcells.plans.bronze import derive_bronze
 from spendcells.plans.lake import Lake
 from spendcells.plans.silver import lake_with_silver, read_silver, well_formed
 from spendcells.schema import CELL_KEY, CUSTOMER_COLUMNS, CUSTOMER_MONTH, GOLD_COLUMNS, USUAL_CATEGORIES
@@ -91,7 +90,7 @@ def derive_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     Unknown customers drop out at the join with the master, after summing. That gives the same
     cells as rejecting their transactions one by one, without joining the transactions at all.
     """
-    cells = sum_cells(well_formed(derive_bronze(spark, data_dir)))
+    cells = sum_cells(well_formed(read_landed(spark, data_dir, "card_txns")))
     return finish_cells(cells, read_landed(spark, data_dir, "card_customers"))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from spendcells.operators.checks import measure, repeated_keys, require_equal, require_zero
 from spendcells.operators.parallel import in_parallel
 from spendcells.plans.gold import derive_gold
+from spendcells.plans.incremental import install_survivors, reopened
 from spendcells.plans.lake import Lake
-from spendcells.plans.silver import REJECTED_PART, lake_with_silver, raw_values, screen, with_part
+from spendcells.plans.silver import REJECTED_PART, lake_with_silver, screen
 from spendcells.schema import ATTRIBUTES, CUSTOMER_COLUMNS
 from spendcells.sources.inputs import INPUT_SCHEMAS, read_landed
 from spendcells.sources.table import REMOVED
@@ -43,7 +44,7 @@ def merge_master(lake: Lake, delivery: DataFrame) -> DataFrame:
 
     in_parallel(
         lake.spark,
-        lambda: master.merge(actions.where(F.col("action").isin("inserted", "updated")), audit=ids_are_unique),
+        lambda: master.upsert(actions.where(F.col("action").isin("inserted", "updated")), audit=ids_are_unique),
         lambda: quarantine.replace(delivery.where(F.col("customer_id").isNull())),
     )
     return actions.select("customer_id", "action")
@@ -61,7 +62,7 @@ def refresh_gold_attributes(lake: Lake) -> DataFrame:
         require_equal("attribute refresh", after, before)
 
     renewed = stale.withColumns({name: F.col("current")[name] for name in ATTRIBUTES})
-    return lake.gold.merge(renewed, audit=totals_are_unchanged).drop(REMOVED)
+    return lake.gold.upsert(renewed, audit=totals_are_unchanged)
 
 
 def replay_rejects(lake: Lake) -> DataFrame:
@@ -69,11 +70,9 @@ def replay_rejects(lake: Lake) -> DataFrame:
 
     Each goes to Silver, or stays a reject for the next rule that it fails.
     """
-    customers, waiting = lake.silver_customers.read(), _waiting_for_customer(lake)
-    judged = with_part(screen(raw_values(waiting, "copies"), customers)).where(
-        ~F.col("reason").eqNullSafe("unknown_customer")
-    )
-    return lake.survivors.merge(judged).drop(REMOVED)
+    retried = screen(reopened(_waiting_for_customer(lake)), lake.silver_customers.read())
+    changes = install_survivors(lake, retried.where(~F.col("reason").eqNullSafe("unknown_customer")))
+    return changes.where(~F.col(REMOVED)).drop(REMOVED)
 
 
 def customer_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,31 +10,28 @@ from pyspark.sql import functions as F
 
 from spendcells.functions.dates import parse_day
 from spendcells.functions.numbers import or_zero, parse_decimal
-from spendcells.functions.text import canonical_label
+from spendcells.functions.text import canonical_label, row_hash
 from spendcells.operators.checks import measure, require_equal
-from spendcells.operators.dedupe import first_per_key
+from spendcells.operators.dedupe import Order, first_per_id
 from spendcells.operators.joins import SkewedFacts
 from spendcells.operators.parallel import in_parallel
-from spendcells.plans.bronze import derive_bronze, store_bronze
+from spendcells.plans.bronze import store_bronze
 from spendcells.plans.lake import Lake
 from spendcells.schema import AMOUNT, CATEGORIES, SILVER_COLUMNS, TXN_COLUMNS
 from spendcells.sources.inputs import read_landed
 
-# Of an id's copies, the smallest by these texts survives; nulls come first.
-SURVIVOR_ORDER = ("txn_date", "merchant_id", "amount", "_row_hash")
-
 ACCEPTED_PART = "silver_transactions"
 REJECTED_PART = "silver_rejects"
 
 
-def contenders(bronze: DataFrame, *extra: str) -> DataFrame:
-    """The columns that choosing a survivor needs. The hash sorts the same as bytes, at half the size."""
-    return bronze.select(*TXN_COLUMNS, F.unhex("_row_hash").alias("_row_hash"), *extra)
+def survivor_order() -> Order:
+    """Of an id's raw copies, the smallest by these texts survives; nulls come first."""
+    return ["txn_date", "merchant_id", "amount", row_hash(TXN_COLUMNS).alias("_row_hash")]
 
 
-def survivors(bronze: DataFrame) -> DataFrame:
+def survivors(raw: DataFrame) -> DataFrame:
     """The surviving raw row of every transaction id, with the id's number of ``copies``."""
-    return first_per_key(contenders(bronze), ["txn_id"], SURVIVOR_ORDER).select(*TXN_COLUMNS, "copies")
+    return first_per_id(raw.select(*TXN_COLUMNS), "txn_id", survivor_order())
 
 
 def parse_amount(text: Column) -> Column:
@@ -151,13 +148,13 @@ def build_silver(lake: Lake) -> None:
 def lake_with_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> Lake:
     """A lake whose Silver tables are written straight from the input tables."""
     lake = Lake(spark, root)
-    store_silver(lake, derive_bronze(spark, data_dir), read_landed(spark, data_dir, "card_customers"))
+    store_silver(lake, read_landed(spark, data_dir, "card_txns"), read_landed(spark, data_dir, "card_customers"))
     return lake
 
 
 def derive_screened(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screened survivors of the input tables, as a plan that stores nothing."""
-    return clean(derive_bronze(spark, data_dir), read_landed(spark, data_dir, "card_customers"))
+    return clean(read_landed(spark, data_dir, "card_txns"), read_landed(spark, data_dir, "card_customers"))
 
 
 def derive_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,16 +164,12 @@ def derive_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write Bronze, clean it into Silver, and return the accepted transactions as stored."""
-    return read_silver(_through_bronze(spark, data_dir, root))
-
-
-def silver_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write Bronze, clean it into Silver, and return the quarantined survivors as stored."""
-    return read_rejects(_through_bronze(spark, data_dir, root))
-
-
-def _through_bronze(spark: SparkSession, data_dir: str, root: str | None) -> Lake:
     lake = Lake(spark, root)
     store_bronze(lake, data_dir)
     build_silver(lake)
-    return lake
+    return read_silver(lake)
+
+
+def silver_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Clean the transactions into Silver, and return the quarantined survivors as stored."""
+    return read_rejects(lake_with_silver(spark, data_dir, root))

@@ -7,22 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.functions.numbers import money_sum, or_zero
-from spendcells.functions.text import loose_key
+from spendcells.functions.text import loose_key, row_hash
 from spendcells.operators.dedupe import flag_first
 from spendcells.operators.rows import stack_rows
-from spendcells.plans.bronze import derive_bronze
-from spendcells.plans.silver import SURVIVOR_ORDER, contenders, derive_screened, parse_amount, rejected, screen
-from spendcells.schema import REJECT_REASONS
+from spendcells.plans.silver import derive_screened, parse_amount, rejected, screen, survivor_order
+from spendcells.schema import REJECT_REASONS, TXN_COLUMNS
 from spendcells.sources.inputs import read_input, read_landed
 
 
 def trace_rows(bronze: DataFrame, customers: DataFrame) -> DataFrame:
     """Every Bronze row's ``outcome``: 'duplicate', the rule that it fails as the survivor, or 'accepted'."""
-    flagged = flag_first(contenders(bronze), ["txn_id"], SURVIVOR_ORDER, "survives")
+    flagged = flag_first(bronze.select(*TXN_COLUMNS), ["txn_id"], survivor_order(), "survives")
     outcome = F.when(F.col("survives"), F.coalesce("reason", F.lit("accepted"))).otherwise("duplicate")
-    return screen(flagged, customers, probe=bronze).select(
-        "txn_id", F.lower(F.hex("_row_hash")).alias("_row_hash"), outcome.alias("outcome")
-    )
+    hashed = flagged.withColumn("_row_hash", row_hash(TXN_COLUMNS))
+    return screen(hashed, customers, probe=bronze).select("txn_id", "_row_hash", outcome.alias("outcome"))
 
 
 def stage_counts(screened: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ def unknown_customers(rejects: DataFrame, customers: DataFrame) -> DataFrame:
 
 def row_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every Bronze row to its fate in Silver, including the duplicates that no table keeps."""
-    return trace_rows(derive_bronze(spark, data_dir), read_landed(spark, data_dir, "card_customers"))
+    return trace_rows(read_landed(spark, data_dir, "card_txns"), read_landed(spark, data_dir, "card_customers"))
 
 
 def silver_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

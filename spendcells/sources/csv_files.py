@@ -6,7 +6,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendcells.functions.delimited import field_value, split_fields
+from spendcells.functions.delimited import split_fields
+from spendcells.functions.text import empty_to_null
 from spendcells.sources import files
 
 # Standard CSV with a header: inner quotes are doubled, and outer white space is part of the value.
@@ -79,9 +80,9 @@ def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
 def with_fields(lines: DataFrame, columns: Sequence[str], line: str = "line_text") -> DataFrame:
     """Add the line's fields by position as text ``columns``, and ``malformed`` if their number differs.
 
-    Missing fields are null and extra ones are dropped.
+    Empty and missing fields are null, and extra ones are dropped.
     """
     # As the output of a generator the split is done once; a filter above would otherwise repeat it.
     split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col(line)))))
-    values = {name: field_value(F.get("_fields", place)) for place, name in enumerate(columns)}
+    values = {name: empty_to_null(F.get("_fields", place)) for place, name in enumerate(columns)}
     return split.withColumns({**values, "malformed": F.size("_fields") != len(columns)}).drop("_fields")

@@ -2,8 +2,8 @@
 
 Every write is an ordinary Spark write to a new ``version=...`` folder, and an empty marker file
 publishes it. So a failed audit or a crash leaves the table as it was, a job may read the table
-that it updates, and nothing is ever overwritten. A merge writes only the rows that change;
-reading leaves out the rows that a later merge has replaced.
+that it updates, and nothing is ever overwritten. A merge stores only the rows that come and the
+rows that go; reading is a scan, and an anti join with the latter if there are any.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,9 +19,9 @@ from spendcells.operators.rows import literal_rows
 from spendcells.sources import files
 
 # In a set of changes, true on the old rows that go and false on the new rows that come.
-REMOVED = "_removed"
-# After this many merges the table is rewritten in one piece, to keep reading cheap.
-MERGES_PER_COMPACTION = 32
+REMOVED = "removed"
+# How many merges may pass before a table is checked for having more outdated rows than current ones.
+MERGES_PER_CHECK = 16
 
 Audit = Callable[[DataFrame], None]
 
@@ -36,12 +36,12 @@ class Version(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"{self.number:09d}.{self.kind}.{self.token}.{self.label or '-'}"
+        return f"{self.number:09d}_{self.kind}_{self.token}_{self.label}"
 
     @classmethod
     def parse(cls, name: str) -> "Version":
-        number, kind, token, label = name.split(".", 3)
-        return cls(int(number), kind, token, "" if label == "-" else label)
+        number, *rest = name.split("_", 3)
+        return cls(int(number), *rest)
 
 
 @dataclass(frozen=True)
@@ -62,9 +62,6 @@ class Table:
         """The published writes, oldest first."""
         return [Version.parse(name) for name in files.list_names(self.spark, f"{self.path}/_published")]
 
-    def folder(self, version: Version) -> str:
-        return f"{self.path}/version={version.name}"
-
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't affect the returned frame."""
         return self._rows(self.versions())
@@ -73,69 +70,85 @@ class Table:
         """The rows whose key occurs in ``wanted``."""
         return self._rows(self.versions(), wanted.select(*self.key).distinct())
 
-    def written_by(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows that those writes stored, with their ``REMOVED`` flag."""
-        return self._scan(versions).drop("version")
+    def changes(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows that those writes took away and added."""
+        return changes_between(self._scan(versions, removed=True), self._scan(versions))
 
     def replace(self, rows: DataFrame, label: str = "", audit: Audit | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, "replace", label, audit).drop(REMOVED)
+        return self._scan([self._write(rows, "replace", label, audit)])
 
     def append(self, rows: DataFrame, label: str = "", audit: Audit | None = None) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        return self._write(rows, "append", label, audit).drop(REMOVED)
+        return self._scan([self._labelled(label) or self._write(rows, "append", label, audit)])
 
     def merge(self, changes: DataFrame, label: str = "", audit: Audit | None = None) -> DataFrame:
-        """Replace all rows of each key in ``changes`` by its new rows, and return the changes as stored.
+        """Delete the keys of the ``REMOVED`` rows, then add the other rows. Returns the changes as stored."""
+        version = self._labelled(label) or self._write(changes, "merge", label, audit)
+        in_force = _in_force(self.versions())
+        if len(in_force) % MERGES_PER_CHECK == 0 and self._scan(in_force).count() > 2 * self.read().count():
+            self.compact()
+        return self.changes([version])
 
-        Rows flagged ``REMOVED`` are not new rows; a key that has only those is deleted.
-        """
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
+    def upsert(self, rows: DataFrame, label: str = "", audit: Audit | None = None) -> DataFrame:
+        """Put ``rows`` in the place of all stored rows with one of their keys, and return them as stored."""
         if not self.versions():
-            return self._write(changes.where(~F.col(REMOVED)), "append", label, audit)
-        stored = self._write(changes, "merge", label, audit)
-        if len(_in_force(self.versions())) > MERGES_PER_COMPACTION:
-            self.compact()
-        return stored
+            return self.append(rows, label, audit)
+        is_new = ~F.col(REMOVED)
+        values = {name: F.when(is_new, F.col(name)) for name in rows.columns if name not in self.key}
+        changes = rows.withColumn(REMOVED, F.explode(F.lit([False, True]))).withColumns(values)
+        return self.merge(changes, label, audit).where(is_new).drop(REMOVED)
 
     def compact(self) -> str:
         """Bring the rows into a single plain Parquet folder, unless they are in one, and name it."""
-        if len(_in_force(self.versions())) != 1:
-            self._write(self.read(), "compact", "", None)
-        return self.folder(self.versions()[-1])
+        in_force = _in_force(self.versions())
+        return self._folder(in_force[0] if len(in_force) == 1 else self._write(self.read(), "compact", "", None))
+
+    def _labelled(self, label: str) -> Version | None:
+        return next((version for version in self.versions() if version.label == label), None) if label else None
 
-    def _write(self, rows: DataFrame, kind: str, label: str, audit: Audit | None) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str, audit: Audit | None) -> Version:
         published = self.versions()
-        done = [version for version in published if label and version.label == label]
-        if done and kind != "replace":
-            return self.written_by(done)
-        version = Version(published[-1].number + 1 if published else 1, kind, files.unique_name("w"), label)
-        schema = f"{self.schema}, {REMOVED} boolean" if kind == "merge" else self.schema
-        rows.to(StructType.fromDDL(schema)).write.partitionBy(*self.partition_by).parquet(self.folder(version))
+        version = Version(len(published) + 1, kind, files.unique_name("write"), label)
+        if kind == "merge":
+            writer = rows.to(StructType.fromDDL(f"{self.schema}, {REMOVED} boolean")).write
+            writer.partitionBy(REMOVED, *self.partition_by).parquet(f"{self.path}/version={version.name}")
+        else:
+            writer = rows.to(StructType.fromDDL(self.schema)).write
+            writer.partitionBy(*self.partition_by).parquet(self._folder(version))
         if audit:
             audit(self._rows([*published, version]))
         files.write_text(self.spark, f"{self.path}/_published/{version.name}")
-        return self.written_by([version])
+        return version
 
     def _rows(self, versions: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
         versions = _in_force(versions)
-        rows = self._scan(versions)
+        rows = self._scan(versions, extra=["version"])
         if keys is not None:
             rows = join_null_safe(rows, keys, self.key, "left_semi")
-        merges = [version for version in versions if version.kind == "merge"]
-        if merges:
-            latest = self._scan(merges).groupBy(*self.key).agg(F.max("version").alias("_latest"))
-            outdated = F.col("version") < F.col("_latest")
-            rows = join_null_safe(rows.where(~F.col(REMOVED)), latest, self.key, "left_anti", outdated)
-        return rows.drop("version", REMOVED)
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = f"{self.schema}, {REMOVED} boolean, version string"
-        if not versions:
-            return literal_rows(self.spark, [], schema)
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.folder, versions))
-        return stored.select(*StructType.fromDDL(schema).names).fillna(False, [REMOVED])
+        if self._folders(versions, removed=True):
+            removals = self._scan(versions, removed=True, extra=["version"])
+            last_removal = removals.groupBy(*self.key).agg(F.max("version").alias("_removed_by"))
+            rows = join_null_safe(rows, last_removal, self.key, "left_anti", F.col("version") < F.col("_removed_by"))
+        return rows.drop("version")
+
+    def _scan(self, versions: Sequence[Version], removed: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+        schema = f"{self.schema}, version string"
+        folders = self._folders(versions, removed)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        stored = reader.parquet(*folders) if folders else literal_rows(self.spark, [], schema)
+        return stored.select(*StructType.fromDDL(self.schema).names, *extra)
+
+    def _folders(self, versions: Sequence[Version], removed: bool) -> list[str]:
+        """A merge has a folder for each side that it has rows of; any other write has that of new rows."""
+        return [
+            self._folder(version, removed)
+            for version in versions
+            if (files.exists(self.spark, self._folder(version, removed)) if version.kind == "merge" else not removed)
+        ]
+
+    def _folder(self, version: Version, removed: bool = False) -> str:
+        return f"{self.path}/version={version.name}/{REMOVED}={str(removed).lower()}"
 
 
 def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:

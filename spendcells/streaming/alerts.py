@@ -8,42 +8,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendcells.functions.numbers import money
+from spendcells.operators.hot_keys import hot_keys
 from spendcells.plans.lake import Lake
 from spendcells.schema import CATEGORIES_BY_NAME, MONEY
-from spendcells.sources.inputs import read_input, read_landed
+from spendcells.sources.inputs import read_landed
 from spendcells.sources.table import Table
-from spendcells.streaming.daily import add_totals
-from spendcells.streaming.first_arrivals import record_first_arrivals
-from spendcells.streaming.inbox import for_each_batch, replay, start
-from spendcells.streaming.layers import transaction_stream
+from spendcells.streaming.transactions import add_totals, record_first_arrivals, replay_transactions, start_batches
 
 
 def alerts_table(lake: Lake) -> Table:
-    schema = f"customer_id string, arrived_at timestamp_ntz, from_category string, to_category string, leader_spend {MONEY}"
-    return lake.table("switch_alerts", schema)
+    change = f"from_category string, to_category string, leader_spend {MONEY}"
+    return lake.table("switch_alerts", f"customer_id string, arrived_at timestamp_ntz, {change}")
 
 
 def category_sums(txns: DataFrame, *keys: str) -> DataFrame:
     """The signed spend per key, in a column per category. It is null for a category that wasn't used."""
-    sums = [F.sum(F.when(F.col("merchant_category") == name, F.col("amount"))).alias(name) for name in CATEGORIES_BY_NAME]
-    return txns.groupBy(*keys).agg(*sums)
+    category, amount = F.col("merchant_category"), F.col("amount")
+    return txns.groupBy(*keys).agg(*[F.sum(F.when(category == c, amount)).alias(c) for c in CATEGORIES_BY_NAME])
 
 
 def leader_changes(txns: DataFrame, opening: DataFrame) -> DataFrame:
     """The arrivals after which a customer's leader is another, given their ``opening`` category sums."""
-    in_order = Window.partitionBy("customer_id").orderBy("arrived_at")
+    in_order = Window.partitionBy("customer_id", "stretch").orderBy("arrived_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The opening sums have no time, so they sort first and supply the leader to compare with.
-    steps = category_sums(txns, "customer_id", "arrived_at").unionByName(opening, allowMissingColumns=True)
     leader = F.coalesce(*[F.when(F.col(name) == F.col("leader_spend"), name) for name in CATEGORIES_BY_NAME])
     return (
-        steps.withColumns({name: F.sum(name).over(so_far) for name in CATEGORIES_BY_NAME})
+        _stretches(txns, opening)
+        .withColumns({name: F.sum(name).over(so_far) for name in CATEGORIES_BY_NAME})
         .withColumn("leader_spend", F.greatest(*CATEGORIES_BY_NAME))
         .withColumn("to_category", leader)
         .withColumn("from_category", F.lag("to_category").over(in_order))
         .where(F.col("from_category") != F.col("to_category"))
-        .select("customer_id", "arrived_at", "from_category", "to_category", money(F.col("leader_spend")))
+        .select("customer_id", "arrived_at", "from_category", "to_category", "leader_spend")
     )
 
 
@@ -54,16 +50,31 @@ def start_switch_alerts(lake: Lake, inbox: str, customers: DataFrame, every: str
 
     def apply(batch: DataFrame, label: str) -> None:
         kept = record_first_arrivals(lake, "switch_alert_ledger", batch, customers, label)
-        # The alerts go first: should the batch be replayed before they are stored, the balances must still be the old ones.
+        # The alerts go first, because a replay that still has to find them needs the old balances.
         alerts_table(lake).append(leader_changes(kept, balances.lookup(kept)), label)
         add_totals(balances, category_sums(kept, "customer_id"), label)
 
-    return start(for_each_batch(transaction_stream(lake.spark, inbox), apply), f"{lake.checkpoint_dir}/switch_alerts", every)
+    return start_batches(lake, inbox, "switch_alerts", apply, every)
 
 
 def stream_switch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions and return an alert for every change of a customer's leading category."""
     lake, customers = Lake(spark), read_landed(spark, data_dir, "card_customers")
-    txns = read_input(spark, data_dir, "card_txns")
-    replay(txns, "arrived_at", lake.root, lambda inbox: start_switch_alerts(lake, inbox, customers))
+    replay_transactions(lake, data_dir, lambda inbox: start_switch_alerts(lake, inbox, customers))
     return alerts_table(lake).read()
+
+
+def _stretches(txns: DataFrame, opening: DataFrame) -> DataFrame:
+    """Category sums per arrival, in stretches that each begin with a row, without a time, of the sums before it.
+
+    Most customers have a single stretch. A hot one has a stretch per minute, for many tasks to share.
+    """
+    hot = list(hot_keys(txns, "customer_id"))
+    is_hot = F.col("customer_id").isin(hot)
+    txns = txns.withColumn("stretch", F.when(is_hot, F.substring(F.col("arrived_at").cast("string"), 1, 16)))
+    starts = opening.withColumn("stretch", F.lit(None).cast("string"))
+    if hot:
+        before = Window.partitionBy("customer_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+        totals = category_sums(txns, "customer_id", "stretch").unionByName(starts).where(is_hot)
+        starts = starts.unionByName(totals.withColumns({name: F.sum(name).over(before) for name in CATEGORIES_BY_NAME}))
+    return category_sums(txns, "customer_id", "stretch", "arrived_at").unionByName(starts, allowMissingColumns=True)

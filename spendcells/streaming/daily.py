@@ -13,11 +13,9 @@ from spendcells.operators.parallel import in_parallel
 from spendcells.plans.lake import Lake
 from spendcells.plans.silver import screen
 from spendcells.schema import MONEY, REJECT_REASONS
-from spendcells.sources.inputs import read_input, read_landed
+from spendcells.sources.inputs import read_landed
 from spendcells.sources.table import Table, schema_of
-from spendcells.streaming.first_arrivals import record_first_arrivals
-from spendcells.streaming.inbox import for_each_batch, replay, start
-from spendcells.streaming.layers import transaction_stream
+from spendcells.streaming.transactions import add_totals, record_first_arrivals, replay_transactions, start_batches
 
 # A day's spend is closed this many days after it.
 GRACE_DAYS = 7
@@ -48,7 +46,7 @@ def start_daily_spend(lake: Lake, inbox: str, customers: DataFrame, every: str |
             lambda: add_totals(daily_spend_table(lake), totals, label),
         )
 
-    return start(for_each_batch(transaction_stream(lake.spark, inbox), apply), f"{lake.checkpoint_dir}/daily_spend", every)
+    return start_batches(lake, inbox, "daily_spend", apply, every)
 
 
 def start_feed_quality(lake: Lake, inbox: str, customers: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -60,7 +58,7 @@ def start_feed_quality(lake: Lake, inbox: str, customers: DataFrame, every: str
         )
         add_totals(_quality_table(lake), counts, label)
 
-    return start(for_each_batch(transaction_stream(lake.spark, inbox), apply), f"{lake.checkpoint_dir}/feed_quality", every)
+    return start_batches(lake, inbox, "feed_quality", apply, every)
 
 
 def read_feed_quality(lake: Lake) -> DataFrame:
@@ -69,25 +67,17 @@ def read_feed_quality(lake: Lake) -> DataFrame:
     return _quality_table(lake).read().withColumn("alert", defects * 100 > F.col("rows_in") * ALERT_PERCENT)
 
 
-def add_totals(table: Table, totals: DataFrame, label: str) -> None:
-    """Add a batch's totals to the stored ones of the same keys, once per label."""
-    sums = [F.sum(name).alias(name) for name in totals.columns if name not in table.key]
-    table.merge(table.lookup(totals).unionByName(totals).groupBy(*table.key).agg(*sums), label)
-
-
 def stream_daily_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions into daily spend per category, closing each day after a week."""
     lake, customers = Lake(spark), read_landed(spark, data_dir, "card_customers")
-    txns = read_input(spark, data_dir, "card_txns")
-    replay(txns, "arrived_at", lake.root, lambda inbox: start_daily_spend(lake, inbox, customers))
+    replay_transactions(lake, data_dir, lambda inbox: start_daily_spend(lake, inbox, customers))
     return daily_spend_table(lake).read()
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions past the four rules, and return the defects and alerts per day of arrival."""
     lake, customers = Lake(spark), read_landed(spark, data_dir, "card_customers")
-    txns = read_input(spark, data_dir, "card_txns")
-    replay(txns, "arrived_at", lake.root, lambda inbox: start_feed_quality(lake, inbox, customers))
+    replay_transactions(lake, data_dir, lambda inbox: start_feed_quality(lake, inbox, customers))
     return read_feed_quality(lake)
 
 

@@ -73,7 +73,7 @@ class Warehouse:
         unlogged = {version.label for version in self.table.versions()} - {version.label for version in self.log.versions()}
         for version in self.decisions.versions():
             if version.label in unlogged:
-                self._log(self.decisions.written_by([version]), version.label)
+                self._log(self.decisions.changes([version]), version.label)
 
     def _log(self, decisions: DataFrame, run: str) -> None:
         last_id = or_zero(self.log.read().agg(F.max("load_id")).scalar())

@@ -25,7 +25,8 @@ class Stage:
     """Files that wait to be loaded.
 
     ``uploads`` has a row per file: upload_id, file_name, file_checksum and uploaded_at. ``records``
-    has a row per data line: upload_id, line_no, the eleven fields as text, and ``malformed``.
+    has a row per data line: upload_id, line_no, and either its line_text or else, if it is split
+    already, the eleven fields as text and ``malformed``.
     """
 
     uploads: DataFrame
@@ -34,7 +35,7 @@ class Stage:
     @classmethod
     def of_lines(cls, uploads: DataFrame, lines: DataFrame) -> "Stage":
         """A stage whose files are held as numbered lines. Line 1 is a header, whatever it says."""
-        return cls(uploads, with_fields(lines.where(F.col("line_no") != 1), GOLD_COLUMNS).drop("line_text"))
+        return cls(uploads, lines.where(F.col("line_no") != 1))
 
     @classmethod
     def of_inputs(cls, spark: SparkSession, data_dir: str) -> "Stage":
@@ -70,16 +71,15 @@ class Stage:
 
     def violations(self) -> DataFrame:
         """One row per faulty line, with its first fault."""
-        found = self.records.select("upload_id", "line_no", F.inline(F.array(self._first_fault())))
-        return found.dropna(subset="fault")
+        return _first_faults(_split(self.records)).dropna(subset="fault")
 
     def inspect(self, uploads: DataFrame) -> DataFrame:
         """The given uploads with their ``data_lines``, whether they are ``faulty``, and their ``first_bad_line``."""
-        lines = self._records_of(uploads).withColumn("bad", self._first_fault().isNotNull())
+        lines, is_bad = _first_faults(self._records_of(uploads)), F.col("fault").isNotNull()
         totals = lines.groupBy("upload_id").agg(
             F.count("*").alias("data_lines"),
-            F.bool_or("bad").alias("faulty"),
-            F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line"),
+            F.bool_or(is_bad).alias("faulty"),
+            F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
         )
         return uploads.join(totals, "upload_id", "left").fillna({"data_lines": 0, "faulty": False})
 
@@ -117,10 +117,7 @@ class Stage:
         return conform(self._records_of(uploads), TARGET).select(*uploads.columns, "line_no", *GOLD_COLUMNS)
 
     def _records_of(self, uploads: DataFrame) -> DataFrame:
-        return SkewedFacts(self.records, "upload_id").join(uploads)
-
-    def _first_fault(self) -> Column:
-        return F.when(F.col("malformed"), fault_of(None, "field_count")).otherwise(F.coalesce(*faults(self.records, TARGET)))
+        return _split(SkewedFacts(self.records, "upload_id").join(uploads))
 
 
 def to_load(decisions: DataFrame) -> DataFrame:
@@ -137,3 +134,13 @@ def stage_load_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each staged upload whether it is loaded, skipped as known, or aborted."""
     decisions = Stage.of_inputs(spark, data_dir).decisions(read_input(spark, data_dir, "load_log"))
     return decisions.select("upload_id", "file_name", "decision", "rows_loaded", "first_bad_line")
+
+
+def _split(records: DataFrame) -> DataFrame:
+    return with_fields(records, GOLD_COLUMNS) if "line_text" in records.columns else records
+
+
+def _first_faults(fields: DataFrame) -> DataFrame:
+    """Per line: the ``column_name`` and ``fault`` of its leftmost bad field; both are null on a good line."""
+    first = F.coalesce(F.when(F.col("malformed"), fault_of(None, "field_count")), *faults(fields, TARGET))
+    return fields.select("upload_id", "line_no", F.inline(F.array(first)))

@@ -35,7 +35,7 @@ def merge_uploads(table: Table, rows: DataFrame) -> DataFrame:
 
     stored = newest(table.lookup(rows), "stored")
     newer = join_null_safe(newest(rows, "offered"), stored, CUSTOMER_MONTH, "left_anti", F.col("stored") >= F.col("offered"))
-    return table.merge(join_null_safe(cells, newer, CUSTOMER_MONTH, "left_semi", upload == F.col("offered")))
+    return table.upsert(join_null_safe(cells, newer, CUSTOMER_MONTH, "left_semi", upload == F.col("offered")))
 
 
 def warehouse_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2025-06-15 00:00:00") -> DataFrame:
