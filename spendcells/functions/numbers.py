@@ -51,6 +51,14 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def money_ratio(part: Column, whole: Column) -> Column:
+    """The double nearest to the quotient of two sums of money; null if the whole is zero.
+
+    A double holds whole cents exactly but not hundredths, so the cents are divided.
+    """
+    return F.try_divide(F.rint(part.cast("double") * 100), F.rint(whole.cast("double") * 100))
+
+
 def rounded_ratio(part: Column, whole: Column, scale: int = 6) -> Column:
     """The exact quotient of two sums of money, rounded half away from zero; null if the whole is zero.
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcells.functions.numbers import money, ratio
+from spendcells.functions.numbers import money, money_ratio
 
 # A group's shares may miss 1 by this much.
 SHARE_TOLERANCE = Decimal("0.0001")
@@ -26,7 +26,7 @@ def with_share_and_dominance(
     return (
         cells.withColumn(flag, leads.cast("int"))
         .withColumn(total, money(F.sum(value).over(whole)))
-        .withColumn(share, ratio(F.col(value), F.col(total)))
+        .withColumn(share, money_ratio(F.col(value), F.col(total)))
     )
 
 

@@ -6,7 +6,7 @@ WITH cells AS (
 )
 SELECT customer_id, city, card_type, age_band, month, merchant_category, txns, spend,
     (sum(spend) OVER wallet)::DECIMAL(22, 2) AS customer_month_spend,
-    spend::DOUBLE / nullif(customer_month_spend, 0)::DOUBLE AS spend_share,
+    (spend * 100)::DOUBLE / nullif(customer_month_spend * 100, 0)::DOUBLE AS spend_share,
     (row_number() OVER (wallet ORDER BY spend DESC, merchant_category) = 1)::INTEGER AS is_dominant
 FROM cells
 JOIN landed_customers USING (customer_id)

@@ -12,6 +12,7 @@ from spendcells.warehouse.target import TABLE_NAME
 from tests.helpers import txn
 
 CUSTOMER_IDS = [*[f"CUST{n:04d}" for n in range(0, 44, 2)], "CUST10000", "CUST9999", "cust0004", "NULL", "X" * 17]
+SPECIAL_IDS = ["IDLE", "SPLIT", "TINY"]
 STRANGERS = [None, "", "CUST0001", " CUST0002", "Cust0004 ", "CUST0777"]
 CITIES = ["Alby"] * 4 + ["Brook", " Alby", "Alby ", "A, B", 'A "B"', "back\\slash", "two\nlines", "é" * 32, "é" * 33]
 MISSING = [None, "", "NULL"]
@@ -26,7 +27,7 @@ BAD_FIELDS = ["", '""', "NULL", '"NULL"', "x" * 33, "1e15", "\t1", "9.5", "999.9
 
 def odd_tables() -> dict[str, list[tuple]]:
     rng = random.Random(7)
-    customers = [(customer_id, *_attributes(rng)) for customer_id in [*CUSTOMER_IDS, "IDLE", "SPLIT", "TINY", ""]]
+    customers = [(customer_id, *_attributes(rng)) for customer_id in [*CUSTOMER_IDS, *SPECIAL_IDS, ""]]
     delivered = [*customers[:12], *[(rng.choice(CUSTOMER_IDS + STRANGERS * 3), *_attributes(rng)) for _ in range(25)]]
     uploads = _uploads(rng)
     return {
@@ -71,6 +72,7 @@ def _transactions(rng: random.Random) -> list[tuple]:
     for month in range(1, 7):
         purchases = [("Travel", "90"), ("Fuel", "1"), ("Fuel", "1")]
         rows += [txn(f"S{month}{n}", "SPLIT", f"2025-0{month}-02", "M0", *item) for n, item in enumerate(purchases)]
+    rows += [txn("W1", "TINY", "2025-01-02", category="Health"), txn("W2", "TINY", "2025-02-02", category="Dining")]
     huge_shares = [("Travel", "9999999999.99"), ("Fuel", "-9999999999.98")]
     return rows + [txn(f"Y{n}", "TINY", "2025-05-02", "ALONE", *item) for n, item in enumerate(huge_shares)]
 
