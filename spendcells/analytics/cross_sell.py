@@ -35,12 +35,13 @@ def association_rules(gold: DataFrame, min_support_percent: int = 1) -> DataFram
     items = F.col("items")
     together, everything = baskets_with(items + F.col("bit")), baskets_with(F.lit(0))
     confidence = together / baskets_with(items)
+    names = [F.when(_holds(items, F.lit(value)), name) for name, value in BITS.items()]
     return (
         support.withColumn("items", F.explode(F.map_keys("support")))
         .select("*", stack_rows({"consequent": F.lit(name), "bit": F.lit(value)} for name, value in BITS.items()))
         .where((items > 0) & ~_holds(items, F.col("bit")) & (together * 100 >= everything * min_support_percent))
         .select(
-            F.concat_ws(",", *[F.when(_holds(items, F.lit(value)), name) for name, value in BITS.items()]).alias("antecedent"),
+            F.concat_ws(",", *names).alias("antecedent"),
             "consequent",
             together.alias("baskets"),
             confidence.alias("confidence"),

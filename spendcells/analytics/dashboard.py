@@ -1,6 +1,6 @@
 """Summaries of the whole card base, for dashboards."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcells.analytics.dominance import dominant_cells
@@ -30,7 +30,8 @@ def attribute_cube(gold: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("in_category"), F.count_if("is_first").alias("in_any"), *sums)
     )
     customers = F.when(F.grouping("merchant_category") == 1, F.sum("in_any")).otherwise(F.sum("in_category"))
-    cube = summary.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), customers.alias("customers"), *sums)
+    rolled_up = F.grouping_id().cast("int")
+    cube = summary.cube(*dimensions).agg(rolled_up.alias("rolled_up"), customers.alias("customers"), *sums)
     return cube.select("rolled_up", *dimensions, "customers", "txns", "spend")
 
 
@@ -63,7 +64,7 @@ def segment_mix(gold: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("customers"))
     )
 
-    def share_within(*group: str):
+    def share_within(*group: str) -> Column:
         return F.col("customers") / F.sum("customers").over(Window.partitionBy("attribute", "month", *group))
 
     overall = counts.groupBy("attribute", *segment).agg(F.sum("customers").alias("customers"))
@@ -81,7 +82,11 @@ def leading_merchants(silver: DataFrame, size: int = 10) -> DataFrame:
     totals = (
         with_month(silver.dropna(subset="merchant_id"))
         .groupBy(*group, "merchant_id")
-        .agg(money_sum("amount").alias("spend"), F.count("*").alias("txns"), F.count_distinct("customer_id").alias("customers"))
+        .agg(
+            money_sum("amount").alias("spend"),
+            F.count("*").alias("txns"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
     )
     ranked = top_per_group(totals, group, [F.desc("spend"), F.asc("merchant_id")], size, "merchant_rank")
     return ranked.select(*group, "merchant_rank", "merchant_id", "spend", "txns", "customers")

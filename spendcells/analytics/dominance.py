@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcells.functions.dates import month_index, month_name
-from spendcells.functions.numbers import money, money_sum, or_zero, ratio, rounded_ratio
+from spendcells.functions.numbers import money, money_sum, or_zero, ratio
 from spendcells.operators.ranking import best_label, top_per_group
-from spendcells.plans.gold import derive_gold, with_month
+from spendcells.plans.gold import derive_gold, with_month, with_warehouse_share
 from spendcells.plans.silver import derive_silver
 from spendcells.schema import CELL_KEY, CUSTOMER_MONTH, REPORT_MONTHS
 
@@ -17,8 +17,8 @@ def dominant_cells(gold: DataFrame) -> DataFrame:
 
 
 def spend_leaders(gold: DataFrame) -> DataFrame:
-    """Each customer-month's dominant category, with its spend and its share to the warehouse's six decimals."""
-    share = rounded_ratio(F.col("spend"), F.col("customer_month_spend")).cast("double")
+    """Each customer-month's dominant category, with its spend and its share."""
+    share = F.col("spend_share").cast("double")
     return dominant_cells(gold).select(*CUSTOMER_MONTH, "dominant_category", "spend", share.alias("spend_share"))
 
 
@@ -88,21 +88,21 @@ def dominance_margins(gold: DataFrame) -> DataFrame:
     by_spend = month.orderBy(F.desc("spend"), "merchant_category")
     positive = F.when(F.col("spend") > 0, F.col("spend"))
     gross = F.sum(positive).over(month)
-    ranked = gold.withColumns(
-        {
-            "runner_up": F.lead("merchant_category").over(by_spend),
-            "lead_spend": money(F.col("spend") - F.lead("spend").over(by_spend)),
-            "concentration": ratio(F.sum(positive * positive).over(month), gross * gross),
-        }
-    )
-    return dominant_cells(ranked).select(*CUSTOMER_MONTH, "dominant_category", "runner_up", "lead_spend", "concentration")
+    margins = {
+        "runner_up": F.lead("merchant_category").over(by_spend),
+        "lead_spend": money(F.col("spend") - F.lead("spend").over(by_spend)),
+        "concentration": ratio(F.sum(positive * positive).over(month), gross * gross),
+    }
+    return dominant_cells(gold.withColumns(margins)).select(*CUSTOMER_MONTH, "dominant_category", *margins)
 
 
 def refund_effects(silver: DataFrame) -> DataFrame:
     """Per customer-month with a refund: spend before and after refunds, and whether they change the leader."""
     amount = F.col("amount")
     cells = with_month(silver).groupBy(*CELL_KEY).agg(
-        F.count_if(amount < 0).alias("refunds"), F.sum(amount).alias("net"), F.sum(F.when(amount > 0, amount)).alias("gross")
+        F.count_if(amount < 0).alias("refunds"),
+        F.sum(amount).alias("net"),
+        F.sum(F.when(amount > 0, amount)).alias("gross"),
     )
     gross = or_zero(F.sum("gross"))
     months = cells.groupBy(*CUSTOMER_MONTH).agg(
@@ -119,7 +119,7 @@ def refund_effects(silver: DataFrame) -> DataFrame:
 
 def dominant_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every customer-month to the category that took the most money."""
-    return spend_leaders(derive_gold(spark, data_dir))
+    return spend_leaders(with_warehouse_share(derive_gold(spark, data_dir)))
 
 
 def dominant_by_count(spark: SparkSession, data_dir: str) -> DataFrame:

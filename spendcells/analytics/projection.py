@@ -50,7 +50,8 @@ def project_sizes(gold: DataFrame, months: int = 12) -> DataFrame:
     for ahead in range(months + 1):
         rows += [(ahead, name, float(size)) for name, size in zip(names, sizes)]
         sizes = sizes @ rates
-    return literal_rows(gold.sparkSession, rows, "months_ahead int, merchant_category string, expected_customers double")
+    schema = "months_ahead int, merchant_category string, expected_customers double"
+    return literal_rows(gold.sparkSession, rows, schema)
 
 
 def segment_size_projection(spark: SparkSession, data_dir: str) -> DataFrame:

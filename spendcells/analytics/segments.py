@@ -99,7 +99,11 @@ def customer_segments(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def offer_audiences(
-    spark: SparkSession, data_dir: str, root: str | None = None, period: Period = ("2025-04", "2025-06"), size: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    period: Period = ("2025-04", "2025-06"),
+    size: int = 100,
 ) -> DataFrame:
     """Write the best customers per city and category as one list per category, and return the lists."""
     audiences = best_customers(derive_gold(spark, data_dir), period, size)

@@ -3,28 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendcells.functions.numbers import money_sum, ratio, rounded_ratio
+from spendcells.functions.numbers import money_sum, ratio
 from spendcells.operators.ranking import best_label
-from spendcells.plans.gold import derive_gold
+from spendcells.plans.gold import derive_gold, with_warehouse_share
 
 Period = tuple[str, str]
 
 
-def mean_monthly_shares(gold: DataFrame) -> DataFrame:
-    """The mean of each customer's monthly shares per category, taken to the warehouse's six decimals.
+def mean_monthly_shares(cells: DataFrame) -> DataFrame:
+    """The mean of each customer's monthly shares per category.
 
     Every month weighs the same, and months without the category don't count, so a customer's means
     need not add up to 1.
     """
-    return (
-        gold.withColumn("share", rounded_ratio(F.col("spend"), F.col("customer_month_spend")))
-        .groupBy("customer_id", "merchant_category")
-        .agg(
-            ratio(F.sum("share"), F.count("share")).alias("avg_monthly_spend_share"),
-            F.count("*").alias("months_present"),
-            money_sum("spend").alias("total_spend_across_months"),
-            F.sum("txns").alias("total_txns_across_months"),
-        )
+    return cells.groupBy("customer_id", "merchant_category").agg(
+        ratio(F.sum("spend_share"), F.count("spend_share")).alias("avg_monthly_spend_share"),
+        F.count("*").alias("months_present"),
+        money_sum("spend").alias("total_spend_across_months"),
+        F.sum("txns").alias("total_txns_across_months"),
     )
 
 
@@ -73,7 +69,7 @@ def shift_between(gold: DataFrame, earlier: Period, later: Period) -> DataFrame:
 
 def customer_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer what share of each customer's spend typically goes to each category."""
-    return mean_monthly_shares(derive_gold(spark, data_dir))
+    return mean_monthly_shares(with_warehouse_share(derive_gold(spark, data_dir)))
 
 
 def pooled_category_share(spark: SparkSession, data_dir: str) -> DataFrame:

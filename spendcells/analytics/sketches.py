@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcells.operators.joins import SkewedFacts
+from spendcells.operators.joins import join_skewed
 from spendcells.operators.rows import stack_rows
 from spendcells.plans.gold import with_month
 from spendcells.plans.silver import derive_silver, well_formed
@@ -24,23 +24,23 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def customer_sketches(silver: DataFrame) -> DataFrame:
     """Per month and category: the number of transactions and a mergeable sketch of their customers."""
-    sketch = F.hll_sketch_agg("customer_id", SKETCH_BITS)
-    return with_month(silver).groupBy("month", "merchant_category").agg(F.count("*").alias("txns"), sketch.alias("sketch"))
+    sketch = F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
+    return with_month(silver).groupBy("month", "merchant_category").agg(F.count("*").alias("txns"), sketch)
 
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct customers per month and category and for every subtotal, called 'ALL', from the sketches alone."""
-    customers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    totals = sketches.cube("month", "merchant_category").agg(F.sum("txns").alias("txns"), customers.alias("approx_customers"))
+    customers = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers")
+    totals = sketches.cube("month", "merchant_category").agg(F.sum("txns").alias("txns"), customers)
     return totals.fillna("ALL", ["month", "merchant_category"])
 
 
 def purchase_quantiles(txns: DataFrame, customers: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Quantiles of the known customers' positive amounts per category and card type."""
-    purchases = SkewedFacts(txns.where(F.col("amount") > 0), "customer_id", probe)
+    purchases = txns.where(F.col("amount") > 0)
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        purchases.join(customers.select("customer_id", "card_type"))
+        join_skewed(purchases, customers.select("customer_id", "card_type"), "customer_id", probe=probe)
         .groupBy("merchant_category", "card_type")
         .agg(F.count("*").alias("purchases"), *[quantiles[place].alias(name) for place, name in enumerate(QUANTILES)])
     )

@@ -4,7 +4,7 @@
 month differs from the last, two given months differ, or any two do. Each has its own function.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendcells.analytics.dominance import both_leaders, dominant_cells
@@ -167,7 +167,7 @@ def dominant_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells(derive_gold(spark, data_dir))
 
 
-def _in_time_order():
+def _in_time_order() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy("month")
 
 

@@ -3,11 +3,12 @@
 import logging
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from spendcells.operators.parallel import in_parallel
 from spendcells.operators.rows import literal_rows
 from spendcells.sources import files
-from spendcells.sources.table import Table
+from spendcells.sources.table import Table, save
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +20,13 @@ def save_model(spark: SparkSession, model: MLWritable, folder: str) -> None:
     files.write_text(spark, f"{folder}/models/_complete/{name}")
 
 
+def save_with_model(result: DataFrame, name: str, model: MLWritable, folder: str) -> DataFrame:
+    """Save the model, store its result beside it as the table ``name``, and return that as stored."""
+    spark = result.sparkSession
+    stored, _ = in_parallel(spark, lambda: save(result, f"{folder}/{name}"), lambda: save_model(spark, model, folder))
+    return stored
+
+
 def newest_model(spark: SparkSession, folder: str) -> str:
     """The path to load the folder's newest model from."""
     return f"{folder}/models/{files.list_names(spark, f'{folder}/models/_complete')[-1]}"

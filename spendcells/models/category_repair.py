@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from spendcells.functions.numbers import or_zero
 from spendcells.models.artifacts import report_metrics
 from spendcells.operators.checks import measure
-from spendcells.operators.joins import SkewedFacts
+from spendcells.operators.joins import join_skewed
 from spendcells.operators.parallel import in_parallel
 from spendcells.plans.silver import derive_screened
 from spendcells.schema import CATEGORIES_BY_NAME
 from spendcells.sources.scratch import materialize, work_folder
 from spendcells.sources.table import save
 
+PROPOSAL_COLUMNS = ("txn_id", "row_kind", "actual_category", "predicted_category", "confidence")
+
 
 def category_counts(training: DataFrame, *keys: str) -> DataFrame:
     """Per non-null key, the ``counts`` of its transactions in each category, in alphabetical order."""
@@ -21,39 +23,40 @@ def category_counts(training: DataFrame, *keys: str) -> DataFrame:
 
 
 def propose_categories(rows: DataFrame, merchants: DataFrame, customers: DataFrame, overall: list[int]) -> DataFrame:
-    """Add a ``predicted_category`` and its ``confidence`` from the ``category_counts`` of each row's merchant and customer.
+    """Add a ``predicted_category`` and its ``confidence``, given the merchants' and customers' ``category_counts``.
 
     The merchant's own history decides. It is smoothed towards the customer's, and that towards
     everybody's, so the customer's habits take over where a merchant is missing, new or rare.
     """
-    rows = SkewedFacts(rows, "merchant_id").join(merchants.withColumnRenamed("counts", "by_merchant"), "left")
-    rows = SkewedFacts(rows, "customer_id").join(customers.withColumnRenamed("counts", "by_customer"), "left")
+    known = join_skewed(rows, merchants.withColumnRenamed("counts", "by_merchant"), "merchant_id", "left")
+    known = join_skewed(known, customers.withColumnRenamed("counts", "by_customer"), "customer_id", "left", probe=rows)
     everybody = F.lit([(count + 1) / (sum(overall) + len(overall)) for count in overall])
     best = F.array_max("chances")
+    best_name = F.element_at(F.lit(list(CATEGORIES_BY_NAME)), F.array_position("chances", best).cast("int"))
     return (
-        rows.withColumn("chances", _smoothed("by_customer", everybody))
+        known.withColumn("chances", _smoothed("by_customer", everybody))
         .withColumn("chances", _smoothed("by_merchant", F.col("chances")))
-        .withColumn("predicted_category", F.element_at(F.lit(list(CATEGORIES_BY_NAME)), F.array_position("chances", best).cast("int")))
-        .withColumn("confidence", best)
+        .withColumns({"predicted_category": best_name, "confidence": best})
         .drop("by_merchant", "by_customer", "chances")
     )
 
 
-def category_repair(spark: SparkSession, data_dir: str, root: str | None = None, holdout_from: str = "2025-06-01") -> DataFrame:
-    """Write a proposed category for each transaction quarantined for its category. Silver is left as it is.
+def repair_categories(screened: DataFrame, folder: str, holdout_from: str) -> DataFrame:
+    """Write to ``folder`` a proposal for each screened row that is a reject for its category, and return them.
 
     The proposals are learned from the accepted transactions dated before ``holdout_from``. The later
     ones get a proposal too, made without their category, and give the reported accuracy.
     """
-    folder = work_folder(spark, root)
+    spark = screened.sparkSession
     is_accepted = F.col("reason").isNull()
     kind = (
         F.when(is_accepted & (F.col("txn_date") < holdout_from), "training")
         .when(is_accepted, "holdout")
         .when(F.col("reason") == "unknown_category", "repair")
     )
-    screened = derive_screened(spark, data_dir)
-    rows = materialize(screened.select("txn_id", "customer_id", "merchant_id", "merchant_category", kind.alias("row_kind")))
+    rows = materialize(
+        screened.select("txn_id", "customer_id", "merchant_id", "merchant_category", kind.alias("row_kind"))
+    )
     training = rows.where(F.col("row_kind") == "training")
     learned = in_parallel(
         spark,
@@ -62,15 +65,17 @@ def category_repair(spark: SparkSession, data_dir: str, root: str | None = None,
         lambda: category_counts(training).first().counts,
     )
     open_rows = rows.where(F.col("row_kind") != "training").withColumnRenamed("merchant_category", "actual_category")
-    proposals = save(
-        propose_categories(open_rows, *learned).select("txn_id", "row_kind", "actual_category", "predicted_category", "confidence"),
-        f"{folder}/proposals",
-    )
+    proposals = save(propose_categories(open_rows, *learned).select(*PROPOSAL_COLUMNS), f"{folder}/proposals")
     is_right = F.col("predicted_category") == F.col("actual_category")
     report_metrics(spark, folder, **measure(proposals, accuracy=F.avg(is_right.cast("double"))))
     return proposals
 
 
+def category_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Propose a category for the transactions quarantined without a usable one. Silver is left as it is."""
+    return repair_categories(derive_screened(spark, data_dir), work_folder(spark, root), holdout_from="2025-06-01")
+
+
 def _smoothed(counts: str, prior: Column) -> Column:
     """The distribution of the counts with ``prior`` added as one more observation."""
     seen = [or_zero(F.col(counts)[place]) for place in range(len(CATEGORIES_BY_NAME))]

@@ -5,8 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcells.models.artifacts import save_model
-from spendcells.operators.parallel import in_parallel
+from spendcells.models.artifacts import save_with_model
 from spendcells.operators.rows import literal_rows
 from spendcells.plans.gold import derive_gold
 from spendcells.schema import CATEGORIES_BY_NAME
@@ -66,34 +65,44 @@ def assign_clusters(points: DataFrame, model: KMeansModel) -> DataFrame:
     return model.transform(points.withColumn("vector", array_to_vector("features"))).drop("vector")
 
 
-def wallet_segment_refinement(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Refine the eight dominant-category segments, write their centres, and return each customer's segment."""
-    points = materialize(wallets(derive_gold(spark, data_dir)).drop("visits"))
+def refine_segments(gold: DataFrame, folder: str) -> DataFrame:
+    """Write the eight refined centres to ``folder``, and return each customer's segment with its size."""
+    points = materialize(wallets(gold).drop("visits"))
     centres = refine_centres(points)
-    save(literal_rows(spark, centres.items(), "segment string, wallet array<double>"), f"{work_folder(spark, root)}/centres")
+    save(literal_rows(gold.sparkSession, centres.items(), "segment string, wallet array<double>"), f"{folder}/centres")
     members = assign_segments(points, centres)
     sizes = members.groupBy("segment").agg(F.count("*").alias("segment_size"))
     return members.join(F.broadcast(sizes), "segment").select("customer_id", "segment", "segment_size")
 
 
-def behaviour_clusters(spark: SparkSession, data_dir: str, root: str | None = None, clusters: int = 12) -> DataFrame:
-    """Learn clusters from spend and visits, save the model and their profiles, and return each customer's cluster.
+def cluster_customers(gold: DataFrame, folder: str, clusters: int = 12) -> DataFrame:
+    """Fit k-means on all customers, keep the model and the clusters' profiles in ``folder``, and assign everyone.
 
     ``distance`` is the squared distance to the mean of the cluster's members.
     """
-    folder = work_folder(spark, root)
-    points = materialize(behaviour_features(derive_gold(spark, data_dir)))
+    points = materialize(behaviour_features(gold))
     if points.isEmpty():
-        return literal_rows(spark, [], "customer_id string, cluster int, distance double")
+        return literal_rows(gold.sparkSession, [], "customer_id string, cluster int, distance double")
     estimator = KMeans(k=clusters, featuresCol="vector", predictionCol="cluster", seed=0, tol=1e-3)
     model = estimator.fit(points.select(array_to_vector("features").alias("vector")))
     members = assign_clusters(points, model)
-    profiles = members.groupBy("cluster").agg(F.count("*").alias("size"), _mean("features", 2 * WALLET_SIZE).alias("mean"))
-    profiles, _ = in_parallel(spark, lambda: save(profiles, f"{folder}/profiles"), lambda: save_model(spark, model, folder))
+    mean = _mean("features", 2 * WALLET_SIZE)
+    profiles = members.groupBy("cluster").agg(F.count("*").alias("size"), mean.alias("mean"))
+    profiles = save_with_model(profiles, "profiles", model, folder)
     distance = _squared_distance(F.col("features"), F.col("mean"))
     return members.join(F.broadcast(profiles), "cluster").select("customer_id", "cluster", distance.alias("distance"))
 
 
+def wallet_segment_refinement(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refine the eight dominant-category segments by moving each customer to the most similar average wallet."""
+    return refine_segments(derive_gold(spark, data_dir), work_folder(spark, root))
+
+
+def behaviour_clusters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Learn up to twelve customer segments from both where the money goes and where the visits go."""
+    return cluster_customers(derive_gold(spark, data_dir), work_folder(spark, root))
+
+
 def _total(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value)
 

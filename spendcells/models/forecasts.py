@@ -1,134 +1,50 @@
 """Next month's dominant category, chance of a switch, and spend.
 
 All three learn from pairs of consecutive months up to ``last_month``, and predict for the customers
-who are active in it. The month after is held out: it is read only to report how well they did.
+who are active in it. The month after is held out: it is read only to report how well they did. The
+model, its predictions and its metrics are kept in ``folder``.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.analytics.dominance import dominant_cells
 from spendcells.functions.dates import month_index
-from spendcells.functions.numbers import or_zero, ratio
-from spendcells.models.artifacts import report_metrics, save_model
+from spendcells.models.artifacts import report_metrics, save_with_model
+from spendcells.models.habits import LARGEST_GAP, category_habits, spend_habits
 from spendcells.operators.checks import measure
-from spendcells.operators.parallel import in_parallel
 from spendcells.operators.ranking import best_label
 from spendcells.operators.rows import literal_rows
 from spendcells.plans.gold import derive_gold
-from spendcells.schema import CATEGORIES, CUSTOMER_MONTH
+from spendcells.schema import CELL_KEY, CUSTOMER_MONTH
 from spendcells.sources.scratch import materialize, work_folder
-from spendcells.sources.table import save
 
 LAST_MONTH = "2025-05"
-HABIT_FEATURES = (
-    "share",
-    "visit_share",
-    "leads",
-    "share_before",
-    "led_before",
-    "mean_share",
-    "mean_visit_share",
-    "lead_rate",
-)
-SWITCH_FEATURES = (*[name for name in HABIT_FEATURES if name != "leads"], "rival_share", "rival_mean_share", "activity")
+HABITS = ("share", "visit_share", "share_before", "led_before", "mean_share", "mean_visit_share", "lead_rate")
+DOMINANCE_FEATURES = (*HABITS, "leads")
+SWITCH_FEATURES = (*HABITS, "rival_share", "rival_mean_share", "activity")
 SPEND_FEATURES = ("last_gap", "mean_gap")
-# Spend is modelled on a logarithmic scale, where no month counts as further than this from the usual.
-LARGEST_GAP = 1.0
 
 
-def category_habits(gold: DataFrame) -> DataFrame:
-    """Per active customer-month and each of the eight categories: how it stands now and has stood so far.
-
-    ``leads_next`` says whether it is dominant in the next calendar month; null if that has no cells.
-    """
-    is_own = F.col("category") == F.col("merchant_category")
-    # Every month has one dominant cell, which stands in for the categories that have none.
-    categories = F.when(F.col("is_dominant") == 1, F.lit(list(CATEGORIES))).otherwise(F.array("merchant_category"))
-    values = {"spend": F.greatest("spend", F.lit(0)), "txns": F.col("txns"), "leads": F.col("is_dominant")}
-    dense = (
-        gold.withColumn("category", F.explode(categories))
-        .repartition("customer_id")
-        .groupBy(*CUSTOMER_MONTH, "category")
-        .agg(*[or_zero(F.sum(F.when(is_own, value.cast("double")))).alias(name) for name, value in values.items()])
-    )
-    month = Window.partitionBy(*CUSTOMER_MONTH)
-    so_far = Window.partitionBy("customer_id", "category").orderBy("month")
-    is_rival = F.col("leads") == 0
-    return (
-        dense.withColumns(
-            {
-                "share": or_zero(ratio(F.col("spend"), F.sum("spend").over(month))),
-                "visit_share": F.col("txns") / F.sum("txns").over(month),
-                "activity": F.log(F.sum("txns").over(month)),
-            }
-        )
-        .withColumns(
-            {
-                "share_before": F.coalesce(F.lag("share").over(so_far), "share"),
-                "led_before": F.coalesce(F.lag("leads").over(so_far), "share"),
-                "mean_share": F.avg("share").over(so_far),
-                "mean_visit_share": F.avg("visit_share").over(so_far),
-                "lead_rate": (F.sum("leads").over(so_far) + 0.5) / (F.count("*").over(so_far) + 1),
-                "leads_next": _next_month(F.col("leads"), so_far),
-            }
-        )
-        .withColumns({f"rival_{name}": F.max(F.when(is_rival, F.col(name))).over(month) for name in ("share", "mean_share")})
-    )
-
-
-def spend_habits(gold: DataFrame) -> DataFrame:
-    """Per active customer-month: the ``usual`` level of spend so far, and other levels as gaps from it.
-
-    A level is the inverse hyperbolic sine of a total: like a logarithm, but defined for any sign.
-    """
-    so_far = Window.partitionBy("customer_id").orderBy("month")
-    level = F.asinh(F.col("customer_month_spend").cast("double"))
-
-    def gap(other: Column) -> Column:
-        clipped = F.greatest(F.least(other - F.col("usual"), F.lit(LARGEST_GAP)), F.lit(-LARGEST_GAP))
-        return F.when(other.isNotNull(), clipped)
-
-    levels = dominant_cells(gold).withColumns(
-        {
-            "usual": F.percentile(level, 0.5).over(so_far),
-            "mean": F.avg(level).over(so_far),
-            "next": _next_month(level, so_far),
-        }
-    )
-    return levels.select(
-        *CUSTOMER_MONTH,
-        F.col("customer_month_spend").alias("last_spend"),
-        "usual",
-        gap(level).alias("last_gap"),
-        gap(F.col("mean")).alias("mean_gap"),
-        gap(F.col("next")).alias("next_gap"),
-    )
-
-
-def next_dominant_forecast(
-    spark: SparkSession, data_dir: str, root: str | None = None, last_month: str = LAST_MONTH
-) -> DataFrame:
-    """Predict each active customer's dominant category for the next month.
+def forecast_dominant(gold: DataFrame, folder: str, last_month: str) -> DataFrame:
+    """Each active customer's likeliest dominant category in the next month.
 
     One logistic regression scores every category from the customer's habits in it, and the best
     wins. Accuracy is reported beside that of repeating the last category.
     """
-    folder = work_folder(spark, root)
-    known, held_out = _split(derive_gold(spark, data_dir), last_month)
-    habits = materialize(category_habits(known).select(*CUSTOMER_MONTH, "category", *HABIT_FEATURES, "leads_next"))
-    model = _fit(_classifier(), habits, HABIT_FEATURES, F.col("leads_next"), prior_labels=(0, 1))
+    known, held_out = _split(gold, last_month)
+    habits = materialize(category_habits(known).select(*CUSTOMER_MONTH, "category", *DOMINANCE_FEATURES, "leads_next"))
+    model = _fit_logistic(habits, DOMINANCE_FEATURES, F.col("leads_next"))
     chance = F.col("chance")
     forecast = (
         habits.where(F.col("month") == last_month)
-        .withColumn("chance", _probability(model, HABIT_FEATURES))
+        .withColumn("chance", _probability(model, DOMINANCE_FEATURES))
         .groupBy("customer_id")
         .agg(
             F.max_by("category", "leads").alias("last_category"),
@@ -142,91 +58,109 @@ def next_dominant_forecast(
     def accuracy(guess: str) -> Column:
         return F.avg((F.col(guess) == F.col("actual_category")).cast("double"))
 
-    forecast = _keep(model, forecast, folder)
+    forecast = save_with_model(forecast, "predictions", model, folder)
     scores = measure(forecast, accuracy=accuracy("predicted_category"), baseline_accuracy=accuracy("last_category"))
-    report_metrics(spark, folder, **scores)
+    report_metrics(gold.sparkSession, folder, **scores)
     return forecast
 
 
-def switch_propensity(spark: SparkSession, data_dir: str, root: str | None = None, last_month: str = LAST_MONTH) -> DataFrame:
-    """Score how likely each active customer is to have another dominant category in the next month.
+def score_switches(gold: DataFrame, folder: str, last_month: str) -> DataFrame:
+    """Each active customer's chance of having another dominant category in the next month.
 
     A logistic regression weighs how clear and how habitual the present leader is. The area under
     the ROC curve and the calibration on the held-out month are reported.
     """
-    folder = work_folder(spark, root)
-    known, held_out = _split(derive_gold(spark, data_dir), last_month)
+    known, held_out = _split(gold, last_month)
     leaders = materialize(category_habits(known).where(F.col("leads") == 1))
-    model = _fit(_classifier(), leaders, SWITCH_FEATURES, 1 - F.col("leads_next"), prior_labels=(0, 1))
-    scored = leaders.where(F.col("month") == last_month).join(held_out, "customer_id", "left").select(
+    model = _fit_logistic(leaders, SWITCH_FEATURES, 1 - F.col("leads_next"))
+    latest = leaders.where(F.col("month") == last_month)
+    scored = latest.join(held_out, "customer_id", "left").select(
         "customer_id",
         (F.col("actual_category") != F.col("category")).alias("switched"),
         _probability(model, SWITCH_FEATURES).alias("probability"),
     )
 
-    scored = _keep(model, scored, folder)
+    scored = save_with_model(scored, "predictions", model, folder)
     judged = scored.dropna().withColumn("label", F.col("switched").cast("double"))
     rates = measure(judged, switch_rate=F.avg("label"), mean_probability=F.avg("probability"))
     has_both_kinds = 0 < (rates["switch_rate"] or 0) < 1
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(judged) if has_both_kinds else None
-    report_metrics(spark, folder, area_under_roc=area, **rates)
+    report_metrics(gold.sparkSession, folder, area_under_roc=area, **rates)
     return scored
 
 
-def next_month_spend_forecast(
-    spark: SparkSession, data_dir: str, root: str | None = None, last_month: str = LAST_MONTH
-) -> DataFrame:
-    """Predict each active customer's net spend in the next month.
+def forecast_spend(gold: DataFrame, folder: str, last_month: str) -> DataFrame:
+    """Each active customer's likely net spend in the next month.
 
     A linear regression corrects the customer's own usual level, so a fleet account and a rarely
     used card are served by one model. The median error is reported beside that of repeating the
     last total.
     """
-    folder = work_folder(spark, root)
-    known, held_out = _split(derive_gold(spark, data_dir), last_month)
+    known, held_out = _split(gold, last_month)
     habits = spend_habits(known)
-    model = _fit(LinearRegression(regParam=1e-4), habits, SPEND_FEATURES, F.col("next_gap"), (-LARGEST_GAP, LARGEST_GAP))
+    estimator = LinearRegression(regParam=1e-4)
+    model = _fit(estimator, habits, SPEND_FEATURES, F.col("next_gap"), prior_labels=(-LARGEST_GAP, LARGEST_GAP))
     predicted = F.sinh(F.col("usual") + _linear_score(model, SPEND_FEATURES))
-    forecast = habits.where(F.col("month") == last_month).join(held_out, "customer_id", "left").select(
-        "customer_id", "last_spend", "actual_spend", predicted.alias("predicted_spend")
+    forecast = (
+        habits.where(F.col("month") == last_month)
+        .join(held_out, "customer_id", "left")
+        .select("customer_id", "last_spend", "actual_spend", predicted.alias("predicted_spend"))
     )
 
-    def median_error(guess: str) -> Column:
+    def error(guess: str) -> Column:
         return F.percentile_approx(F.abs(F.col(guess) - F.col("actual_spend")).cast("double"), 0.5)
 
-    forecast = _keep(model, forecast, folder)
-    errors = measure(forecast, median_error=median_error("predicted_spend"), baseline_median_error=median_error("last_spend"))
-    report_metrics(spark, folder, **errors)
+    forecast = save_with_model(forecast, "predictions", model, folder)
+    errors = measure(forecast, median_error=error("predicted_spend"), baseline_median_error=error("last_spend"))
+    report_metrics(gold.sparkSession, folder, **errors)
     return forecast
 
 
-def _next_month(value: Column, in_order) -> Column:
-    index = month_index(F.col("month"))
-    return F.when(F.lead(index).over(in_order) == index + 1, F.lead(value).over(in_order))
+def next_dominant_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Predict each active customer's dominant category for next month, to choose the offer in advance."""
+    return forecast_dominant(derive_gold(spark, data_dir), work_folder(spark, root), LAST_MONTH)
+
+
+def switch_propensity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Score how likely each active customer is to change dominant category next month."""
+    return score_switches(derive_gold(spark, data_dir), work_folder(spark, root), LAST_MONTH)
+
+
+def next_month_spend_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Predict each active customer's net spend for next month, to size offers."""
+    return forecast_spend(derive_gold(spark, data_dir), work_folder(spark, root), LAST_MONTH)
 
 
 def _split(gold: DataFrame, last_month: str) -> tuple[DataFrame, DataFrame]:
     """The cells that may be learned from, and what each customer really did in the month after."""
-    cells = materialize(gold.select(*CUSTOMER_MONTH, "merchant_category", "txns", "spend", "customer_month_spend", "is_dominant"))
-    held_out = dominant_cells(cells).where(month_index(F.col("month")) == month_index(F.lit(last_month)) + 1)
-    return cells.where(F.col("month") <= last_month), held_out.select(
-        "customer_id", F.col("dominant_category").alias("actual_category"), F.col("customer_month_spend").alias("actual_spend")
+    cells = materialize(gold.select(*CELL_KEY, "txns", "spend", "customer_month_spend", "is_dominant"))
+    next_month = dominant_cells(cells).where(month_index(F.col("month")) == month_index(F.lit(last_month)) + 1)
+    held_out = next_month.select(
+        "customer_id",
+        F.col("dominant_category").alias("actual_category"),
+        F.col("customer_month_spend").alias("actual_spend"),
     )
+    return cells.where(F.col("month") <= last_month), held_out
 
 
-def _classifier() -> LogisticRegression:
-    return LogisticRegression(regParam=1e-3, tol=1e-4)
+def _fit_logistic(rows: DataFrame, features: Sequence[str], label: Column) -> Model:
+    """Logistic regression by Newton's method, which with so few features needs only a handful of passes."""
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-2)
+    return _fit(estimator, rows, features, label, prior_labels=(0, 1))
 
 
-def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], label: Column, prior_labels: Sequence[float]) -> Model:
+def _fit(
+    estimator: Estimator, rows: DataFrame, features: Sequence[str], label: Column, prior_labels: Sequence[float]
+) -> Model:
     """Fit on the rows that have a label.
 
     One neutral pseudo-observation per prior label makes the model say "don't know", instead of
     failing, while the history is too short to hold examples of every kind.
     """
-    prior = literal_rows(rows.sparkSession, [([0.0] * len(features), y) for y in prior_labels], "x array<double>, label double")
-    examples = rows.select(F.array(*features).alias("x"), label.alias("label")).dropna().union(prior)
-    return estimator.fit(examples.select(array_to_vector("x").alias("features"), "label"))
+    neutral = [([0.0] * len(features), value) for value in prior_labels]
+    prior = literal_rows(rows.sparkSession, neutral, "features array<double>, label double")
+    examples = rows.select(F.array(*features).alias("features"), label.alias("label")).dropna().unionByName(prior)
+    return estimator.fit(examples.withColumn("features", array_to_vector("features")))
 
 
 def _linear_score(model: Model, features: Sequence[str]) -> Column:
@@ -237,9 +171,3 @@ def _linear_score(model: Model, features: Sequence[str]) -> Column:
 
 def _probability(model: Model, features: Sequence[str]) -> Column:
     return 1 / (1 + F.exp(-_linear_score(model, features)))
-
-
-def _keep(model: Model, predictions: DataFrame, folder: str) -> DataFrame:
-    spark = predictions.sparkSession
-    stored, _ = in_parallel(spark, lambda: save(predictions, f"{folder}/predictions"), lambda: save_model(spark, model, folder))
-    return stored

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcells.operators.joins import SkewedFacts
+from spendcells.operators.joins import join_skewed, repeated_join
 from spendcells.operators.ranking import best_label
 from spendcells.plans.silver import derive_silver
 from spendcells.sources.scratch import materialize
@@ -26,7 +26,7 @@ def seeded_links(silver: DataFrame, segment: str) -> DataFrame:
         .agg((best_label("merchant_category", F.col("spend")) == segment).alias("is_seed"))
     )
     links = dealings.where("bought").select("customer_id", "merchant_id").dropna().distinct()
-    return SkewedFacts(links, "customer_id", probe=dealings).join(seeds)
+    return join_skewed(links, seeds, "customer_id", probe=dealings)
 
 
 def spread_scores(links: DataFrame, iterations: int = 10) -> DataFrame:
@@ -37,15 +37,15 @@ def spread_scores(links: DataFrame, iterations: int = 10) -> DataFrame:
     size to choose its join by.
     """
     links = materialize(links)
-    by_customer, by_merchant = SkewedFacts(links, "customer_id"), SkewedFacts(links, "merchant_id")
     seed = F.col("is_seed").cast("double")
+    score = (DAMPING * F.avg("value") + (1 - DAMPING) * seed).alias("score")
     scored_links = links.withColumn("score", seed)
     scores = scored_links.drop("merchant_id").distinct()
-    for _ in range(iterations):
-        merchants = materialize(scored_links.groupBy("merchant_id").agg(F.avg("score").alias("value")))
-        score = DAMPING * F.avg("value") + (1 - DAMPING) * seed
-        scores = materialize(by_merchant.join(merchants).groupBy("customer_id", "is_seed").agg(score.alias("score")))
-        scored_links = by_customer.join(scores.drop("is_seed"))
+    with repeated_join(links, "customer_id") as by_customer, repeated_join(links, "merchant_id") as by_merchant:
+        for _ in range(iterations):
+            merchants = materialize(scored_links.groupBy("merchant_id").agg(F.avg("score").alias("value")))
+            scores = materialize(by_merchant(merchants).groupBy("customer_id", "is_seed").agg(score))
+            scored_links = by_customer(scores.drop("is_seed"))
     return scores
 
 

@@ -7,13 +7,13 @@ number that the customer has used there. Looking that far finds the exact best o
 without pairing customers with all of them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.functions.numbers import or_zero
 from spendcells.models.artifacts import report_metrics
 from spendcells.operators.checks import measure
-from spendcells.operators.joins import SkewedFacts
+from spendcells.operators.joins import join_skewed
 from spendcells.operators.parallel import in_parallel
 from spendcells.operators.ranking import best_label, top_per_group, with_position
 from spendcells.operators.rows import expand_ranges, literal_rows
@@ -23,6 +23,7 @@ from spendcells.sources.scratch import materialize, work_folder
 from spendcells.sources.table import save
 
 LIST_LENGTH = 10
+LIST_SCHEMA = "customer_id string, offer_rank int, merchant_id string, score double"
 # A customer's taste starts as everybody's, with the weight of this many purchases.
 PRIOR_PURCHASES = 2
 
@@ -43,17 +44,18 @@ def recommend(history: DataFrame, merchants: DataFrame, length: int = LIST_LENGT
     ``history`` has the ``purchases`` per customer and merchant, and ``merchants`` their profiles.
     """
     ranked = with_position(merchants, [F.asc("category"), F.desc("customers"), F.asc("merchant_id")], "place")
-    used = materialize(SkewedFacts(history, "merchant_id").join(ranked).select("customer_id", "category", "place", "purchases"))
+    placed = join_skewed(history, ranked, "merchant_id")
+    used = materialize(placed.select("customer_id", "category", "place", "purchases"))
     shelves = (
         ranked.groupBy("category")
         .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.sum("customers").alias("links"))
         .collect()
     )
     if not shelves:
-        return literal_rows(history.sparkSession, [], "customer_id string, offer_rank int, merchant_id string, score double")
+        return literal_rows(history.sparkSession, [], LIST_SCHEMA)
     all_links = sum(shelf.links for shelf in shelves)
 
-    def worth_a_look(shelf) -> Column:
+    def worth_a_look(shelf: Row) -> Column:
         """Aggregate: the places of one category that can make a customer's list, and their weight per customer."""
         here = F.col("category") == shelf.category
         purchases = or_zero(F.sum(F.when(here, F.col("purchases")))) + PRIOR_PURCHASES * shelf.links / all_links
@@ -66,7 +68,8 @@ def recommend(history: DataFrame, merchants: DataFrame, length: int = LIST_LENGT
     ranges = used.groupBy("customer_id").agg(F.array(*map(worth_a_look, shelves)).alias("ranges"))
     candidates = expand_ranges(ranges.select("customer_id", F.inline("ranges")), "first", "last", "place")
     unused = candidates.join(used, ["customer_id", "place"], "left_anti")
-    scored = SkewedFacts(unused, "place", probe=candidates).join(ranked).withColumn("score", F.col("weight") * F.col("customers"))
+    score = F.col("weight") * F.col("customers")
+    scored = join_skewed(unused, ranked, "place", probe=candidates).withColumn("score", score)
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("merchant_id")], length, "offer_rank")
     return best.select("customer_id", "offer_rank", "merchant_id", "score")
 
@@ -78,16 +81,14 @@ def hit_rate(lists: DataFrame, discoveries: DataFrame) -> float | None:
     return measure(hits, rate=F.avg("hit"))["rate"]
 
 
-def merchant_recommendations(
-    spark: SparkSession, data_dir: str, root: str | None = None, holdout_month: str = "2025-06"
-) -> DataFrame:
-    """Write ten unused merchants for each customer, learned from the purchases before ``holdout_month``.
+def build_offer_lists(silver: DataFrame, folder: str, holdout_month: str) -> DataFrame:
+    """Write each customer's list to ``folder``, learned from the purchases before ``holdout_month``, and return them.
 
     The hit rate in that month is reported beside that of offering the most popular unused merchants.
     """
-    folder = work_folder(spark, root)
+    spark = silver.sparkSession
     is_known = F.col("month") < holdout_month
-    purchases = with_month(derive_silver(spark, data_dir)).where(F.col("amount") > 0).dropna(subset="merchant_id")
+    purchases = with_month(silver).where(F.col("amount") > 0).dropna(subset="merchant_id")
     links = materialize(
         purchases.groupBy("customer_id", "merchant_id").agg(
             F.count_if(is_known).alias("purchases"),
@@ -98,7 +99,7 @@ def merchant_recommendations(
     history = links.where(F.col("purchases") > 0)
     merchants = materialize(merchant_profiles(history))
     new_links = links.where(F.col("in_holdout") & (F.col("purchases") == 0))
-    discoveries = SkewedFacts(new_links, "merchant_id").join(merchants, "left_semi")
+    discoveries = join_skewed(new_links, merchants, "merchant_id", "left_semi")
 
     def personal() -> tuple[DataFrame, float | None]:
         stored = save(recommend(history, merchants), f"{folder}/recommendations")
@@ -110,3 +111,8 @@ def merchant_recommendations(
     (lists, rate), baseline = in_parallel(spark, personal, by_popularity)
     report_metrics(spark, folder, hit_rate=rate, baseline_hit_rate=baseline)
     return lists
+
+
+def merchant_recommendations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Recommend ten merchants that each customer has not used yet, for personal offers."""
+    return build_offer_lists(derive_silver(spark, data_dir), work_folder(spark, root), holdout_month="2025-06")

@@ -50,7 +50,8 @@ def departures(gold: DataFrame) -> DataFrame:
         (F.sum(F.abs(value - F.col("normal"))) + F.greatest(unused, F.lit(0.0))).alias("moved"),
     )
     by_month = by_month.withColumn("usual_spend", F.percentile("total", 0.5).over(customer))
-    return by_month.withColumn("departure", F.when(months > MIN_OTHER_MONTHS, ratio(F.col("moved"), F.col("usual_spend"))))
+    departure = F.when(months > MIN_OTHER_MONTHS, ratio(F.col("moved"), F.col("usual_spend")))
+    return by_month.withColumn("departure", departure)
 
 
 def flag_unusual_months(gold: DataFrame) -> DataFrame:
@@ -70,7 +71,8 @@ def flag_unusual_months(gold: DataFrame) -> DataFrame:
 
     dominant = F.col("dominant_category")
     before, after = (neighbour(dominant).over(customer.orderBy("month")) for neighbour in (F.lag, F.lead))
-    is_one_off = is_unusual & (dominant == F.col("standout_category")) & ~dominant.eqNullSafe(before) & ~dominant.eqNullSafe(after)
+    lasts = dominant.eqNullSafe(before) | dominant.eqNullSafe(after)
+    is_one_off = is_unusual & (dominant == F.col("standout_category")) & ~lasts
     return months.select(
         *CUSTOMER_MONTH,
         "spend",

@@ -6,6 +6,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendcells.functions.numbers import or_zero
+
 
 class CheckFailed(RuntimeError):
     """One or more checks failed. ``failures`` maps the name of each to what was found."""
@@ -45,6 +47,17 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).count().where(F.col("count") > 1)
 
 
+def key_totals(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: the frame's ``rows``, its ``distinct_keys``, the ``repeated_keys`` and their ``extra_rows``."""
+    copies = F.col("count")
+    return df.groupBy(*keys).count().agg(
+        or_zero(F.sum(copies)).alias("rows"),
+        F.count("*").alias("distinct_keys"),
+        F.count_if(copies > 1).alias("repeated_keys"),
+        or_zero(F.sum(copies - 1)).alias("extra_rows"),
+    )
+
+
 def value_counts(df: DataFrame, columns: Sequence[str], name: str, value: str) -> DataFrame:
     """The ``count`` of every value of each column, null included, from one pass over the frame."""
     return df.unpivot([], list(columns), name, value).groupBy(name, value).count()

@@ -5,40 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcells.operators.hot_keys import hot_keys
-
 Order = Sequence[Column | str]
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """The smallest row of each key by ``order``, nulls first, and the key's number of ``copies``.
+    """The smallest row of each key by ``order``, nulls first. Null keys form one key.
 
-    Null keys form one key. The remaining columns break ties, so the choice never depends on row
-    order. Every map task reduces its own copies first, so a hot key leaves it as a single row.
+    Spark drops the losers in every map task before the shuffle, so a hot key leaves each task as a
+    single row. ``order`` must tell apart all rows that differ.
     """
-    named = [*keys, *[name for name in order if isinstance(name, str)]]
-    others = [name for name in df.columns if name not in named]
-    return (
-        df.groupBy(*keys)
-        .agg(F.min(F.struct(*order, *others)).alias("_first"), F.count("*").alias("copies"))
-        .select(*keys, "_first.*", "copies")
-        .select(*df.columns, "copies")
-    )
-
-
-def first_per_id(df: DataFrame, key: str, order: Order, probe: DataFrame | None = None) -> DataFrame:
-    """``first_per_key`` for a key that is nearly unique, such as an id with a few resent copies.
-
-    Reducing such rows before the shuffle costs a sort and saves nothing. So only hot keys, found in
-    ``probe`` or else in the frame, are reduced there. The other rows are shuffled as they are, and
-    what ``order`` computes from them never crosses the network.
-    """
-    hot = hot_keys(df if probe is None else probe, key)
-    if not hot:
-        return first_per_key(df.repartition(key), [key], order)
-    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(set(hot) - {None}))
-    usual = first_per_key(df.where(~is_hot).repartition(key), [key], order)
-    return usual.unionByName(first_per_key(df.where(is_hot), [key], order))
+    return df.withColumn("_place", _place(keys, order)).where(F.col("_place") == 1).drop("_place")
 
 
 def flag_first(df: DataFrame, keys: Sequence[str], order: Order, flag: str) -> DataFrame:
@@ -47,10 +23,15 @@ def flag_first(df: DataFrame, keys: Sequence[str], order: Order, flag: str) -> D
     Rows are ranked within their input partition first. Only those winners meet in the second
     ranking; the losers stay spread out, so no task holds all the copies of a hot key.
     """
-    leads = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)) == 1
+    leads = _place([*keys, "_slice"], order) == 1
     return (
         df.withColumn("_slice", F.spark_partition_id())
         .withColumn("_slice", F.when(~leads, F.col("_slice")))
         .withColumn(flag, F.col("_slice").isNull() & leads)
         .drop("_slice")
     )
+
+
+def _place(keys: Sequence[str], order: Order) -> Column:
+    # Spark sorts by a key's first eight bytes where it can. Ids share those; their hashes don't.
+    return F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))

@@ -15,8 +15,11 @@ PIECES_PER_PARTITION = 4
 # However many partitions there are, a piece is no smaller than one part in this many of all rows.
 MAX_PIECES = 20_000
 
+# The number of pieces that each hot key needs.
+Pieces = dict[Any, int]
 
-def hot_keys(df: DataFrame, key: str) -> dict[Any, int]:
+
+def hot_keys(df: DataFrame, key: str) -> Pieces:
     """The values of ``key``, null included, that are too large for one piece, with the pieces that each needs.
 
     Each holds more than a piece's part of the rows, so there are never more than ``MAX_PIECES``.

@@ -1,15 +1,18 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
-from functools import cached_property, reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcells.operators.hot_keys import hot_keys
+from spendcells.operators.hot_keys import Pieces, hot_keys
 from spendcells.operators.rows import literal_rows
 
+_SALT = "_salt"
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
@@ -31,35 +34,61 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-class SkewedFacts:
-    """Fact rows whose ``key`` may be hot, ready to be joined to dimensions with few rows per key.
+def join_skewed(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join of any kind from facts whose ``key`` may be hot to a dimension with few rows per key.
 
     A dimension of a checked size is broadcast. For a larger one, the rows of each hot key are
-    salted by the partition they come from, and only that key's dimension rows are repeated. Hot
-    keys are looked for in ``probe``, a cheaper frame with the same skew, or else in the facts.
+    salted, and only that key's dimension rows are repeated. Hot keys are looked for in ``probe``,
+    a cheaper frame with the same skew, or else in the facts.
     """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    pieces = hot_keys(facts if probe is None else probe, key)
+    if not pieces:
+        return facts.join(dimension, key, how)
+    return _join_salted(_salted(facts, key, pieces), dimension, key, pieces, how)
+
+
+@contextmanager
+def repeated_join(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that does the inner ``join_skewed`` of the same facts with one dimension after another.
+
+    The first dimension that is too large to broadcast has the facts salted, partitioned, sorted and
+    cached. From then on only the dimensions are shuffled.
+    """
+    with ExitStack() as cleanup:
+
+        @cache
+        def arranged() -> tuple[DataFrame, Pieces]:
+            pieces = hot_keys(facts, key)
+            salted = _salted(facts, key, pieces).repartition(key, _SALT).sortWithinPartitions(key, _SALT).persist()
+            cleanup.callback(salted.unpersist)
+            # Spark relies on a cache's partitioning only once the cache is filled.
+            salted.count()
+            return salted, pieces
+
+        def join(dimension: DataFrame) -> DataFrame:
+            if fits_broadcast(dimension):
+                return facts.join(F.broadcast(dimension), key)
+            salted, pieces = arranged()
+            return _join_salted(salted, dimension, key, pieces, "inner")
+
+        yield join
+
+
+def _salted(facts: DataFrame, key: str, pieces: Pieces) -> DataFrame:
+    """The salt is the partition that a row comes from, which spreads even identical rows."""
+    return _with_pieces(facts, key, pieces).withColumn(_SALT, F.spark_partition_id() % F.col("_pieces")).drop("_pieces")
+
+
+def _join_salted(salted: DataFrame, dimension: DataFrame, key: str, pieces: Pieces, how: str) -> DataFrame:
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    copies = _with_pieces(dimension, key, pieces).withColumn(_SALT, every_salt).drop("_pieces")
+    return salted.join(copies, [key, _SALT], how).drop(_SALT)
+
 
-    def __init__(self, facts: DataFrame, key: str, probe: DataFrame | None = None):
-        self.facts = facts
-        self.key = key
-        self.probe = facts if probe is None else probe
-
-    def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join of any kind from the facts to the dimension."""
-        if fits_broadcast(dimension):
-            return self.facts.join(F.broadcast(dimension), self.key, how)
-        if not self._hot_keys:
-            return self.facts.join(dimension, self.key, how)
-        pieces = F.coalesce("_pieces", F.lit(1))
-        facts = self._with_pieces(self.facts).withColumn("_salt", F.spark_partition_id() % pieces)
-        copies = self._with_pieces(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return facts.drop("_pieces").join(copies.drop("_pieces"), [self.key, "_salt"], how).drop("_salt")
-
-    @cached_property
-    def _hot_keys(self) -> dict:
-        return hot_keys(self.probe, self.key)
-
-    def _with_pieces(self, df: DataFrame) -> DataFrame:
-        schema = f"{self.key} {dict(df.dtypes)[self.key]}, _pieces int"
-        pieces = literal_rows(df.sparkSession, self._hot_keys.items(), schema)
-        return join_null_safe(df, F.broadcast(pieces), [self.key], "left")
+def _with_pieces(df: DataFrame, key: str, pieces: Pieces) -> DataFrame:
+    hot = literal_rows(df.sparkSession, pieces.items(), f"{key} {dict(df.dtypes)[key]}, _pieces int")
+    return join_null_safe(df, F.broadcast(hot), [key], "left").fillna(1, ["_pieces"])

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from spendcells.functions.numbers import or_zero
 from spendcells.functions.text import ascii_lower
-from spendcells.operators.joins import join_null_safe
 from spendcells.plans.lake import Lake
 from spendcells.schema import TXN_COLUMNS, TXN_SCHEMA
 from spendcells.sources.csv_files import with_fields
@@ -22,7 +21,8 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     A line without exactly six fields keeps what it has, and its whole text as ``corrupt_record``.
     """
     corrupt_record = F.when(F.col("malformed"), F.col("line_text")).alias("corrupt_record")
-    return with_fields(lines.where(_is_data()), TXN_COLUMNS).select("file_name", "line_no", *TXN_COLUMNS, corrupt_record)
+    fields = with_fields(lines.where(_is_data()), TXN_COLUMNS)
+    return fields.select("file_name", "line_no", *TXN_COLUMNS, corrupt_record)
 
 
 def land_feed(lake: Lake, lines: DataFrame) -> DataFrame:
@@ -35,20 +35,22 @@ def land_feed(lake: Lake, lines: DataFrame) -> DataFrame:
 def audit_files(lines: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per file: whether its header is right, and its malformed, repeated and already ``delivered`` rows.
 
-    Equal lines are counted first, so each distinct line is split and looked up only once.
+    Equal lines are counted first and then equal ids, so a file looks up even a hot id only once.
     """
     is_right_header = (F.col("line_no") == 1) & ascii_lower(F.col("line_text")).isin(HEADER, BYTE_ORDER_MARK + HEADER)
     texts = lines.groupBy("file_name", "line_text").agg(
         F.count_if(_is_data()).alias("copies"), F.bool_or(is_right_header).alias("header_ok")
     )
-    known_ids = delivered.select("txn_id").dropna().distinct().withColumn("known", F.lit(True))
-    rows = join_null_safe(with_fields(texts, TXN_COLUMNS), known_ids, ["txn_id"], "left")
     copies = F.col("copies")
-    return rows.groupBy("file_name").agg(
+    ids = with_fields(texts, TXN_COLUMNS).groupBy("file_name", "txn_id", "malformed").agg(
+        F.bool_or("header_ok").alias("header_ok"), F.sum(copies).alias("copies"), F.count_if(copies > 0).alias("texts")
+    )
+    known_ids = delivered.select("txn_id").distinct().withColumn("known", F.lit(True))
+    return ids.join(known_ids, "txn_id", "left").groupBy("file_name").agg(
         F.bool_or("header_ok").alias("header_ok"),
         F.sum(copies).alias("data_rows"),
         or_zero(F.sum(F.when(F.col("malformed"), copies))).alias("malformed_rows"),
-        (F.sum(copies) - F.count_if(copies > 0)).alias("repeated_rows"),
+        F.sum(copies - F.col("texts")).alias("repeated_rows"),
         or_zero(F.sum(F.when(F.col("known") & ~F.col("malformed"), copies))).alias("resent_rows"),
     )
 

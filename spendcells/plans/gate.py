@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcells.analytics.switches import customer_switch_flags, in_block_switches, numbered_leaders
-from spendcells.operators.checks import CheckFailed, measure, repeated_keys
+from spendcells.analytics.switches import in_block_switches, numbered_leaders
+from spendcells.operators.checks import CheckFailed, key_totals, measure
 from spendcells.operators.parallel import in_parallel
 from spendcells.operators.rows import literal_rows
 from spendcells.plans.bronze import store_bronze
@@ -16,9 +16,9 @@ from spendcells.plans.gold import build_gold, gold_totals
 from spendcells.plans.lake import Lake
 from spendcells.plans.silver import build_silver, read_rejects, read_silver
 from spendcells.quality.customers import attribute_mix, id_coverage
-from spendcells.quality.expectations import Expectations
+from spendcells.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from spendcells.quality.raw_feed import anomaly_levels
-from spendcells.quality.rosters import roster_checks
+from spendcells.quality.rosters import expected_rosters, roster_checks
 from spendcells.schema import REJECT_REASONS
 
 log = logging.getLogger(__name__)
@@ -36,22 +36,21 @@ class Check(NamedTuple):
         return "FAIL" if self.observed else "PASS"
 
 
-def measure_lake(lake: Lake, expected: Expectations = Expectations()) -> dict[str, int]:
-    """The control totals of the written tables, by name. Each table is measured in as few passes as can be."""
-    customers = lake.silver_customers.read()
-    failed = ~F.col("passed")
+def measure_lake(lake: Lake, expected: Expectations = DEFAULT_EXPECTATIONS) -> dict[str, int]:
+    """The control totals of the written tables, by name. The measurements are independent and run side by side."""
+    customers, silver, gold = lake.silver_customers.read(), read_silver(lake), lake.gold.read()
+    by_reason = {f"{reason}_rejects": F.count_if(F.col("reason") == reason) for reason in REJECT_REASONS}
     parts = in_parallel(
         lake.spark,
-        lambda: _segment_totals(lake, expected),
-        lambda: _bronze_totals(lake, expected),
-        lambda: _silver_totals(lake),
-        lambda: gold_totals(lake.gold.read(), expected.categories_per_month),
-        lambda: {
-            "customers": customers.count(),
-            "repeated_customer_ids": repeated_keys(customers, ["customer_id"]).count(),
-            "customer_ids_off_range": id_coverage(customers, expected).count(),
-            "attribute_values_off_mix": attribute_mix(customers, expected).where(failed).count(),
-        },
+        lambda: _segment_totals(gold, customers, expected),
+        lambda: _bronze_totals(lake.bronze_transactions.read(), customers, expected),
+        lambda: gold_totals(gold, expected.categories_per_month),
+        lambda: _id_totals(silver, "txn_id", "silver_rows"),
+        lambda: _id_totals(customers, "customer_id", "customers"),
+        lambda: measure(silver, silver_categories=F.count_distinct("merchant_category")),
+        lambda: measure(read_rejects(lake), reject_rows=F.count("*"), **by_reason),
+        lambda: measure(id_coverage(customers, expected), customer_ids_off_range=F.count("*")),
+        lambda: measure(attribute_mix(customers, expected), attribute_values_off_mix=F.count_if(~F.col("passed"))),
     )
     return {name: value for part in parts for name, value in part.items()}
 
@@ -83,7 +82,7 @@ def checks_of(totals: Mapping[str, int], strict: bool, exact_totals: Mapping[str
     ]
 
 
-def validate(lake: Lake, expected: Expectations = Expectations(), strict: bool = False) -> DataFrame:
+def validate(lake: Lake, expected: Expectations = DEFAULT_EXPECTATIONS, strict: bool = False) -> DataFrame:
     """Store and return the report of all checks; then raise ``CheckFailed`` if a blocking one failed."""
     checks = checks_of(measure_lake(lake, expected), strict, expected.exact_totals)
     rows = [(*check, check.status) for check in checks]
@@ -115,9 +114,13 @@ def _all_layers(spark: SparkSession, data_dir: str, root: str | None) -> Lake:
     return lake
 
 
-def _bronze_totals(lake: Lake, expected: Expectations) -> dict[str, int]:
-    bronze = lake.bronze_transactions.read()
-    levels = anomaly_levels(bronze, lake.silver_customers.read(), expected).collect()
+def _id_totals(df: DataFrame, id_column: str, rows_name: str) -> dict[str, int]:
+    totals = key_totals(df, [id_column]).first()
+    return {rows_name: totals.rows, f"repeated_{id_column}s": totals.repeated_keys}
+
+
+def _bronze_totals(bronze: DataFrame, customers: DataFrame, expected: Expectations) -> dict[str, int]:
+    levels = anomaly_levels(bronze, customers, expected).collect()
     return {
         "bronze_rows": bronze.count(),
         **{level.measure: level.observed for level in levels},
@@ -125,21 +128,12 @@ def _bronze_totals(lake: Lake, expected: Expectations) -> dict[str, int]:
     }
 
 
-def _silver_totals(lake: Lake) -> dict[str, int]:
-    silver = read_silver(lake)
-    by_reason = {f"{reason}_rejects": F.count_if(F.col("reason") == reason) for reason in REJECT_REASONS}
-    return {
-        "repeated_txn_ids": repeated_keys(silver, ["txn_id"]).count(),
-        **measure(silver, silver_rows=F.count("*"), silver_categories=F.count_distinct("merchant_category")),
-        **measure(read_rejects(lake), reject_rows=F.count("*"), **by_reason),
-    }
-
-
-def _segment_totals(lake: Lake, expected: Expectations) -> dict[str, int]:
-    leaders = numbered_leaders(lake.gold.read())
-    rosters = roster_checks(customer_switch_flags(leaders), lake.silver_customers.read(), expected).collect()
+def _segment_totals(gold: DataFrame, customers: DataFrame, expected: Expectations) -> dict[str, int]:
+    spark = gold.sparkSession
+    leaders, rosters = in_parallel(spark, lambda: numbered_leaders(gold), lambda: expected_rosters(customers, expected))
+    segments, unexpected = in_parallel(spark, roster_checks(leaders, rosters).collect, in_block_switches(leaders).count)
     return {
-        **{roster.segment: roster.observed for roster in rosters},
-        "segments_off_roster": sum(not roster.passed for roster in rosters),
-        "unexpected_switches": in_block_switches(leaders).count(),
+        **{segment.segment: segment.observed for segment in segments},
+        "segments_off_roster": sum(not segment.passed for segment in segments),
+        "unexpected_switches": unexpected,
     }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.functions.dates import month_of
-from spendcells.functions.numbers import money_sum, or_zero
+from spendcells.functions.numbers import money_sum, or_zero, rounded_ratio
 from spendcells.operators.checks import measure, require_zero
 from spendcells.operators.shares import shares_miss_one, with_share_and_dominance
 from spendcells.plans.lake import Lake
@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def with_month(silver: DataFrame) -> DataFrame:
+    """Add the ``month`` of each transaction as YYYY-MM."""
     return silver.withColumn("month", month_of(F.col("txn_date")))
 
 
@@ -45,6 +46,11 @@ def finish_cells(cells: DataFrame, customers: DataFrame) -> DataFrame:
     return shared.join(customers.select(*CUSTOMER_COLUMNS), "customer_id").select(*GOLD_COLUMNS)
 
 
+def with_warehouse_share(gold: DataFrame) -> DataFrame:
+    """Gold with each share as the warehouse holds it: the exact quotient, rounded to six decimals."""
+    return gold.withColumn("spend_share", rounded_ratio(F.col("spend"), F.col("customer_month_spend")))
+
+
 def gold_totals(gold: DataFrame, usual_categories: int = USUAL_CATEGORIES) -> dict[str, int]:
     """Gold's rows and transactions, and how many customer-months break each structural rule."""
     months = gold.groupBy(*CUSTOMER_MONTH).agg(

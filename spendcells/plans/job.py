@@ -19,7 +19,7 @@ from spendcells.plans.gate import validate
 from spendcells.plans.gold import build_gold
 from spendcells.plans.lake import Lake
 from spendcells.plans.silver import build_silver
-from spendcells.quality.expectations import Expectations
+from spendcells.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from spendcells.sources import files
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ class JobConfig:
     namespace: str = "spendcells"
     customers_path: str | None = None
     transactions_path: str | None = None
-    expectations: Expectations = Expectations()
+    expectations: Expectations = DEFAULT_EXPECTATIONS
     strict: bool = False
     single_file: bool = False
 

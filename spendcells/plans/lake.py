@@ -27,7 +27,7 @@ class Lake:
         # both and one marker publishes both, so an id is never in both or in neither.
         self.survivors = self.table(
             "silver",
-            f"{SILVER_SCHEMA}, amount_raw string, reason string, copies bigint, part string",
+            f"{SILVER_SCHEMA}, amount_raw string, reason string, part string",
             key=["txn_id"],
             partition_by=["part"],
         )

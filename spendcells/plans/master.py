@@ -22,7 +22,8 @@ def compare_delivery(master: DataFrame, delivery: DataFrame) -> DataFrame:
     """
     attributes = F.struct(*ATTRIBUTES)
     held = master.dropna(subset="customer_id").select("customer_id", attributes.alias("held"))
-    sent = delivery.dropna(subset="customer_id").groupBy("customer_id").agg(F.max_by(attributes, "row_no").alias("sent"))
+    last_sent = F.max_by(attributes, "row_no").alias("sent")
+    sent = delivery.dropna(subset="customer_id").groupBy("customer_id").agg(last_sent)
     action = (
         F.when(F.col("held").isNull(), "inserted")
         .when(F.col("sent").isNull(), "absent")

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.functions.dates import parse_day
-from spendcells.functions.numbers import or_zero, parse_decimal
+from spendcells.functions.numbers import parse_decimal
 from spendcells.functions.text import canonical_label, row_hash
-from spendcells.operators.checks import measure, require_equal
-from spendcells.operators.dedupe import Order, first_per_id
-from spendcells.operators.joins import SkewedFacts
+from spendcells.operators.checks import key_totals, measure, require_equal
+from spendcells.operators.dedupe import Order, first_per_key
+from spendcells.operators.joins import join_skewed
 from spendcells.operators.parallel import in_parallel
 from spendcells.plans.bronze import store_bronze
 from spendcells.plans.lake import Lake
@@ -25,13 +25,17 @@ REJECTED_PART = "silver_rejects"
 
 
 def survivor_order() -> Order:
-    """Of an id's raw copies, the smallest by these texts survives; nulls come first."""
-    return ["txn_date", "merchant_id", "amount", row_hash(TXN_COLUMNS).alias("_row_hash")]
+    """Of an id's raw copies, the smallest by these values survives; nulls come first.
+
+    The row hash sorts the same as bytes, and is half as long to shuffle. The customer decides only
+    between rows that hash alike because a value holds the hash's separator.
+    """
+    return ["txn_date", "merchant_id", "amount", F.unhex(row_hash(TXN_COLUMNS)).alias("_row_hash"), "customer_id"]
 
 
 def survivors(raw: DataFrame) -> DataFrame:
-    """The surviving raw row of every transaction id, with the id's number of ``copies``."""
-    return first_per_id(raw.select(*TXN_COLUMNS), "txn_id", survivor_order())
+    """The surviving raw row of every transaction id."""
+    return first_per_key(raw.select(*TXN_COLUMNS), ["txn_id"], survivor_order())
 
 
 def parse_amount(text: Column) -> Column:
@@ -67,7 +71,7 @@ def screen(raw: DataFrame, customers: DataFrame, probe: DataFrame | None = None)
     ``probe`` is a cheaper frame than ``raw`` in which to look for hot customers.
     """
     known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    rows = SkewedFacts(with_clean_values(raw), "customer_id", probe).join(known, "left")
+    rows = join_skewed(with_clean_values(raw), known, "customer_id", "left", probe)
     reason = F.when(F.col("_known").isNull(), "unknown_customer").otherwise(F.col("reason"))
     return rows.withColumn("reason", reason).drop("_known")
 
@@ -117,21 +121,15 @@ def store_silver(lake: Lake, bronze: DataFrame, customers: DataFrame) -> None:
     """Replace the Silver customers, transactions and rejects, provided that every Bronze row is accounted for."""
     is_reject = F.col("part") == REJECTED_PART
 
+    counts = {
+        "rejects": F.count_if(is_reject & F.col("reason").isNotNull()),
+        "accepted": F.count_if(~is_reject & F.col("reason").isNull()),
+    }
+
     def rows_reconcile(stored: DataFrame) -> None:
-        found, bronze_rows = in_parallel(
-            lake.spark,
-            lambda: measure(
-                stored,
-                survivors=F.count("*"),
-                duplicates=or_zero(F.sum(F.col("copies") - 1)),
-                rejects=F.count_if(is_reject & F.col("reason").isNotNull()),
-                accepted=F.count_if(~is_reject & F.col("reason").isNull()),
-            ),
-            bronze.count,
-        )
-        found["bronze_rows"] = found["duplicates"] + found["rejects"] + found["accepted"]
-        expected = {"bronze_rows": bronze_rows, "rejects": found["survivors"] - found["accepted"]}
-        require_equal("Silver", found, expected)
+        found, ids = in_parallel(lake.spark, lambda: measure(stored, **counts), key_totals(bronze, ["txn_id"]).first)
+        found["bronze_rows"] = ids.extra_rows + found["rejects"] + found["accepted"]
+        require_equal("Silver", found, {"bronze_rows": ids.rows, "rejects": ids.distinct_keys - found["accepted"]})
 
     in_parallel(
         lake.spark,

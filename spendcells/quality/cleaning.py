@@ -10,7 +10,7 @@ from spendcells.functions.numbers import money_sum, or_zero
 from spendcells.functions.text import loose_key, row_hash
 from spendcells.operators.dedupe import flag_first
 from spendcells.operators.rows import stack_rows
-from spendcells.plans.silver import derive_screened, parse_amount, rejected, screen, survivor_order
+from spendcells.plans.silver import clean, derive_screened, parse_amount, rejected, screen, survivor_order
 from spendcells.schema import REJECT_REASONS, TXN_COLUMNS
 from spendcells.sources.inputs import read_input, read_landed
 
@@ -23,13 +23,15 @@ def trace_rows(bronze: DataFrame, customers: DataFrame) -> DataFrame:
     return screen(hashed, customers, probe=bronze).select("txn_id", "_row_hash", outcome.alias("outcome"))
 
 
-def stage_counts(screened: DataFrame) -> DataFrame:
+def stage_counts(bronze: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows into, removed by and out of each cleaning stage, from one pass over the screened survivors."""
     stages = ("duplicate", *REJECT_REASONS)
-    totals = screened.agg(
-        or_zero(F.sum("copies")).alias("bronze_rows"),
-        or_zero(F.sum(F.col("copies") - 1)).alias("duplicate"),
-        *[F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECT_REASONS],
+    rejects = [F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECT_REASONS]
+    totals = (
+        clean(bronze, customers)
+        .agg(F.count("*").alias("survivors"), *rejects)
+        .withColumn("bronze_rows", bronze.agg(F.count("*")).scalar())
+        .withColumn("duplicate", F.col("bronze_rows") - F.col("survivors"))
     )
     remaining = list(accumulate(map(F.col, stages), sub, initial=F.col("bronze_rows")))
     return totals.select(
@@ -66,7 +68,7 @@ def row_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the row counts of the five cleaning stages from Bronze to Silver."""
-    return stage_counts(derive_screened(spark, data_dir))
+    return stage_counts(read_landed(spark, data_dir, "card_txns"), read_landed(spark, data_dir, "card_customers"))
 
 
 def unknown_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:

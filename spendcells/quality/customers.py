@@ -10,7 +10,7 @@ from spendcells.operators.checks import value_counts
 from spendcells.operators.compare import count_differences
 from spendcells.operators.rows import literal_rows
 from spendcells.plans.gold import derive_gold
-from spendcells.quality.expectations import Expectations
+from spendcells.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from spendcells.schema import ATTRIBUTES, CUSTOMER_COLUMNS
 from spendcells.sources.inputs import read_input, read_landed
 
@@ -18,7 +18,7 @@ from spendcells.sources.inputs import read_input, read_landed
 MIX_TOLERANCE_PARTS = 20
 
 
-def attribute_mix(customers: DataFrame, expected: Expectations = Expectations()) -> DataFrame:
+def attribute_mix(customers: DataFrame, expected: Expectations = DEFAULT_EXPECTATIONS) -> DataFrame:
     """Per attribute value: its customers, the number expected, and whether the two are close enough."""
     promised = [("card_type", card_type, 0) for card_type in expected.card_types]
     counts = (
@@ -40,7 +40,7 @@ def attribute_mix(customers: DataFrame, expected: Expectations = Expectations())
     )
 
 
-def id_coverage(customers: DataFrame, expected: Expectations = Expectations()) -> DataFrame:
+def id_coverage(customers: DataFrame, expected: Expectations = DEFAULT_EXPECTATIONS) -> DataFrame:
     """The ids 'missing' from, and 'unexpected' in, the unbroken range from 0 that n customers should fill."""
     unbroken = customers.sparkSession.range(customers.count())
     expected_ids = unbroken.select(F.format_string(expected.id_format, "id").alias("customer_id"))
@@ -86,7 +86,8 @@ def customer_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_file_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the new customer delivery with the master in both directions, counting repeated rows."""
-    return delivery_diff(read_landed(spark, data_dir, "card_customers"), read_landed(spark, data_dir, "customer_refresh"))
+    master = read_landed(spark, data_dir, "card_customers")
+    return delivery_diff(master, read_landed(spark, data_dir, "customer_refresh"))
 
 
 def enrichment_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,6 @@ class Expectations:
     switcher_percent: int = 15
     disagreeing_percent: int = 25
     exact_totals: Mapping[str, int] = field(default_factory=dict)
+
+
+DEFAULT_EXPECTATIONS = Expectations()

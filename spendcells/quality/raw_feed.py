@@ -2,21 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendcells.functions.dates import month_of, parse_day
 from spendcells.functions.numbers import or_zero
 from spendcells.functions.text import normalize_label
-from spendcells.operators.checks import repeated_keys, value_counts
-from spendcells.operators.joins import join_null_safe
+from spendcells.operators.checks import key_totals, repeated_keys, value_counts
+from spendcells.operators.joins import join_skewed
 from spendcells.operators.rows import literal_rows, stack_rows
 from spendcells.plans.silver import parse_amount
-from spendcells.quality.expectations import KNOWN_MISSPELLINGS, STANDARD_FEED_ROWS, Expectations
+from spendcells.quality.expectations import DEFAULT_EXPECTATIONS, KNOWN_MISSPELLINGS, STANDARD_FEED_ROWS, Expectations
 from spendcells.schema import CATEGORIES, CUSTOMER_COLUMNS, MISSING_AMOUNT, PLACEHOLDER_CUSTOMER, TXN_COLUMNS
 from spendcells.sources.inputs import read_input, read_landed
+from spendcells.sources.scratch import materialize
 
 
-def anomaly_levels(bronze: DataFrame, customers: DataFrame, expected: Expectations = Expectations()) -> DataFrame:
+def anomaly_levels(bronze: DataFrame, customers: DataFrame, expected: Expectations = DEFAULT_EXPECTATIONS) -> DataFrame:
     """One row per known kind of defect: how often it is observed, how often allowed, and whether that passes."""
     is_placeholder = F.col("customer_id") == PLACEHOLDER_CUSTOMER
     amount = F.col("amount")
@@ -28,10 +30,12 @@ def anomaly_levels(bronze: DataFrame, customers: DataFrame, expected: Expectatio
         "spelling_anomalies": F.col("merchant_category").isin(*KNOWN_MISSPELLINGS),
     }
     by_spelling = bronze.groupBy("merchant_category").agg(*[F.count_if(t).alias(n) for n, t in row_tests.items()])
-    extras = repeated_keys(bronze, ["txn_id"]).agg(or_zero(F.sum(F.col("count") - 1)))
     counts = by_spelling.agg(F.count("*").alias("raw_spellings"), *[or_zero(F.sum(n)).alias(n) for n in row_tests])
     counts = counts.withColumns(
-        {"duplicate_extras": extras.scalar(), "placeholder_in_master": customers.agg(F.count_if(is_placeholder)).scalar()}
+        {
+            "duplicate_extras": key_totals(bronze, ["txn_id"]).select("extra_rows").scalar(),
+            "placeholder_in_master": customers.agg(F.count_if(is_placeholder)).scalar(),
+        }
     )
     allowed = {
         **{name: F.expr(f"rows * {level} div {STANDARD_FEED_ROWS}") for name, level in expected.defect_levels.items()},
@@ -48,19 +52,33 @@ def anomaly_levels(bronze: DataFrame, customers: DataFrame, expected: Expectatio
 def repeated_transactions(txns: DataFrame) -> DataFrame:
     """Per id with several rows: how many are extra, how many versions there are, and where they differ."""
     compared = TXN_COLUMNS[1:]
-    # Most ids occur once. Finding the others from the ids alone spares them both aggregations.
-    repeated = join_null_safe(txns, repeated_keys(txns, ["txn_id"]), ["txn_id"], "left_semi")
-    versions = repeated.groupBy(*TXN_COLUMNS).agg(
+    # Most ids occur once. Finding the others from the ids' hashes alone spares them both aggregations.
+    hashed = txns.withColumn("id_hash", F.xxhash64("txn_id"))
+    suspects = join_skewed(hashed, materialize(repeated_keys(hashed, ["id_hash"])), "id_hash", "left_semi")
+    versions = suspects.groupBy(*TXN_COLUMNS).agg(
         F.count("*").alias("copies"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
     )
     differing = F.concat_ws(",", *[F.when(_has_several_values(name), name) for name in compared])
-    return versions.groupBy("txn_id").agg(
+    report = versions.groupBy("txn_id").agg(
         (F.sum("copies") - 1).alias("extra_rows"),
         F.count("*").alias("versions"),
         F.when(F.count("*") > 1, differing).alias("differing_columns"),
         F.min("first").alias("first_arrival"),
         F.max("last").alias("last_arrival"),
     )
+    return report.where(F.col("extra_rows") > 0)
+
+
+def arrival_lags(txns: DataFrame) -> DataFrame:
+    """Per month of purchase and days until arrival: the raw rows, and the part of the month that is in by then."""
+    lag_days = F.datediff(F.to_date("arrived_at"), parse_day(F.col("txn_date")))
+    lags = txns.select(month_of(F.col("txn_date")).alias("month"), lag_days.alias("lag_days")).dropna()
+    month, rows = Window.partitionBy("month"), F.sum("row_total")
+    return (
+        lags.groupBy("month", "lag_days")
+        .agg(F.count("*").alias("row_total"))
+        .withColumn("share_arrived", rows.over(month.orderBy("lag_days")) / rows.over(month))
+    )
 
 
 def spelling_map(txns: DataFrame) -> DataFrame:
@@ -110,6 +128,11 @@ def duplicate_txn_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_transactions(read_landed(spark, data_dir, "card_txns"))
 
 
+def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each month's transactions take to arrive, to decide when a day or month can be closed."""
+    return arrival_lags(read_input(spark, data_dir, "card_txns"))
+
+
 def category_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every raw category spelling to its normalised label."""
     return spelling_map(read_landed(spark, data_dir, "card_txns"))

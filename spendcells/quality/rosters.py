@@ -4,45 +4,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.analytics.switches import customer_switch_flags, numbered_leaders
+from spendcells.operators.parallel import in_parallel
 from spendcells.operators.ranking import with_position
 from spendcells.operators.rows import stack_rows
 from spendcells.plans.gold import derive_gold
-from spendcells.quality.expectations import Expectations
+from spendcells.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from spendcells.sources.inputs import read_input
 
+# Per segment: the flag that makes a customer a member, and the one that puts them on its roster.
+SEGMENTS = {
+    "switchers_mid_period": ("mid_period", "among_first"),
+    "switchers_first_last": ("first_last", "among_first"),
+    "always_disagreeing_customers": ("always_disagrees", "among_last"),
+}
 
-def roster_checks(flags: DataFrame, customers: DataFrame, expected: Expectations = Expectations()) -> DataFrame:
-    """Per segment: its members, its roster's size, and the customers that are in only one of the two.
 
-    In the order of their ids, the first customers should be the switchers and the last ones those
-    whose spend and visits always disagree. ``flags`` comes from ``customer_switch_flags``.
+def expected_rosters(customers: DataFrame, expected: Expectations = DEFAULT_EXPECTATIONS) -> DataFrame:
+    """Per customer: whether they are ``among_first`` or ``among_last`` in the order of their ids.
+
+    The first customers should be the switchers, and the last those whose spend and visits always disagree.
     """
     ids = with_position(customers.select("customer_id"), [F.length("customer_id"), F.col("customer_id")], "place")
-    everyone = customers.count()
-    among_first = F.col("place") <= everyone * expected.switcher_percent // 100
-    among_last = F.col("place") > everyone - everyone * expected.disagreeing_percent // 100
-    segments = {
-        "switchers_mid_period": ("mid_period", "among_first"),
-        "switchers_first_last": ("first_last", "among_first"),
-        "always_disagreeing_customers": ("always_disagrees", "among_last"),
-    }
-    rosters = ids.withColumns({"among_first": among_first, "among_last": among_last})
-    counts = rosters.join(flags, "customer_id", "full").fillna(False).agg(
-        *[
-            F.struct(
-                F.count_if(member).alias("observed"),
-                F.count_if(listed).alias("expected"),
-                F.count_if(F.col(listed) & ~F.col(member)).alias("missing"),
-                F.count_if(F.col(member) & ~F.col(listed)).alias("unexpected"),
-            ).alias(segment)
-            for segment, (member, listed) in segments.items()
-        ]
+    everyone, place = customers.count(), F.col("place")
+    return ids.select(
+        "customer_id",
+        (place <= everyone * expected.switcher_percent // 100).alias("among_first"),
+        (place > everyone - everyone * expected.disagreeing_percent // 100).alias("among_last"),
+    )
+
+
+def roster_checks(leaders: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Per segment of ``numbered_leaders``: its members, its roster's size, and the customers in only one of the two."""
+    counts = [
+        F.struct(
+            F.count_if(member).alias("observed"),
+            F.count_if(listed).alias("expected"),
+            F.count_if(F.col(listed) & ~F.col(member)).alias("missing"),
+            F.count_if(F.col(member) & ~F.col(listed)).alias("unexpected"),
+        ).alias(segment)
+        for segment, (member, listed) in SEGMENTS.items()
+    ]
+    return (
+        rosters.join(customer_switch_flags(leaders), "customer_id", "full")
+        .fillna(False)
+        .agg(*counts)
+        .select(stack_rows({"segment": F.lit(segment), "counts": F.col(segment)} for segment in SEGMENTS))
+        .select("segment", "counts.*")
+        .withColumn("passed", F.col("missing") + F.col("unexpected") == 0)
     )
-    rows = counts.select(stack_rows({"segment": F.lit(segment), "counts": F.col(segment)} for segment in segments))
-    return rows.select("segment", "counts.*").withColumn("passed", F.col("missing") + F.col("unexpected") == 0)
 
 
 def segment_roster_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the size and the membership of the behavioural segments against their expected rosters."""
-    flags = customer_switch_flags(numbered_leaders(derive_gold(spark, data_dir)))
-    return roster_checks(flags, read_input(spark, data_dir, "card_customers"))
+    leaders, rosters = in_parallel(
+        spark,
+        lambda: numbered_leaders(derive_gold(spark, data_dir)),
+        lambda: expected_rosters(read_input(spark, data_dir, "card_customers")),
+    )
+    return roster_checks(leaders, rosters)

@@ -15,5 +15,6 @@ WITH attribute_values AS (
     FROM attribute_values
     GROUP BY attribute, attribute_value
 )
-SELECT attribute, attribute_value, customers, target::DOUBLE AS expected, abs(customers - target) * 20 <= target AS passed
+SELECT attribute, attribute_value, customers, target::DOUBLE AS expected,
+    abs(customers - target) * 20 <= target AS passed
 FROM counts

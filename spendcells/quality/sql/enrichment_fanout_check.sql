@@ -4,6 +4,7 @@ WITH totals AS (
     FROM gold_cells g
     GROUP BY customer_id
 )
-SELECT customer_id, matches, cells, cells * matches AS joined_cells, (spend * (matches - 1))::DECIMAL(22, 2) AS spend_error
+SELECT customer_id, matches, cells, cells * matches AS joined_cells,
+    (spend * (matches - 1))::DECIMAL(22, 2) AS spend_error
 FROM totals
 WHERE matches <> 1

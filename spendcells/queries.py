@@ -54,6 +54,7 @@ from spendcells.quality.customers import (
     enrichment_fanout_check,
 )
 from spendcells.quality.raw_feed import (
+    arrival_lag_profile,
     bronze_anomaly_checks,
     category_spelling_map,
     duplicate_txn_report,
@@ -73,6 +74,7 @@ from spendcells.warehouse.audits import (
 )
 from spendcells.warehouse.load import warehouse_load, warehouse_load_resume
 from spendcells.warehouse.publish import warehouse_publish
+from spendcells.warehouse.questions import warehouse_category_share, warehouse_dominant_category, warehouse_switchers
 from spendcells.warehouse.stage import stage_line_violations, stage_load_decisions
 from spendcells.warehouse.target import gold_conform_violations
 from spendcells.warehouse.upsert import warehouse_upsert
@@ -83,6 +85,7 @@ __all__ = [
     "approx_amount_quantiles",
     "approx_audience_overlap",
     "approx_heavy_keys",
+    "arrival_lag_profile",
     "behaviour_clusters",
     "bronze_anomaly_checks",
     "bronze_customers",
@@ -161,11 +164,14 @@ __all__ = [
     "wallet_concentration",
     "wallet_segment_refinement",
     "wallet_shift",
+    "warehouse_category_share",
     "warehouse_dominance_violations",
+    "warehouse_dominant_category",
     "warehouse_group_size_offenders",
     "warehouse_load",
     "warehouse_load_resume",
     "warehouse_publish",
     "warehouse_share_violations",
+    "warehouse_switchers",
     "warehouse_upsert",
 ]

@@ -62,6 +62,10 @@ class Table:
         """The published writes, oldest first."""
         return [Version.parse(name) for name in files.list_names(self.spark, f"{self.path}/_published")]
 
+    def labels(self) -> set[str]:
+        """The labels of the published writes."""
+        return {version.label for version in self.versions() if version.label}
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't affect the returned frame."""
         return self._rows(self.versions())
@@ -104,6 +108,12 @@ class Table:
         in_force = _in_force(self.versions())
         return self._folder(in_force[0] if len(in_force) == 1 else self._write(self.read(), "compact", "", None))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the present rows don't need: those of replaced versions and of unpublished writes."""
+        needed = {f"version={version.name}" for version in _in_force(self.versions())}
+        names = files.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith("version=") and name not in needed]
+
     def _labelled(self, label: str) -> Version | None:
         return next((version for version in self.versions() if version.label == label), None) if label else None
 
@@ -118,6 +128,8 @@ class Table:
             writer.partitionBy(*self.partition_by).parquet(self._folder(version))
         if audit:
             audit(self._rows([*published, version]))
+        if self.versions() != published:
+            raise FileExistsError(f"another run wrote to {self.path} meanwhile; this write is not published")
         files.write_text(self.spark, f"{self.path}/_published/{version.name}")
         return version
 
@@ -162,6 +174,7 @@ def save(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFram
 
 
 def schema_of(df: DataFrame) -> str:
+    """The frame's columns and types as a table declares them."""
     return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
 
 

@@ -50,7 +50,9 @@ class Warehouse:
             decided = stage.decisions(self.log.read(), self.table_name).withColumn("decided_at", utc_now())
             decisions = self.decisions.append(decided, run)
             outcome = measure(
-                decisions, new_rows=or_zero(F.sum("rows_loaded")), failed_files=F.count_if(F.col("decision") == "failed")
+                decisions,
+                new_rows=or_zero(F.sum("rows_loaded")),
+                failed_files=F.count_if(F.col("decision") == "failed"),
             )
             if outcome["new_rows"]:
                 self._append_rows(stage.rows_of(to_load(decisions).select("upload_id")), outcome["new_rows"], run)
@@ -70,7 +72,7 @@ class Warehouse:
         self.table.append(rows, run, has_the_decided_rows)
 
     def _log_unlogged_runs(self) -> None:
-        unlogged = {version.label for version in self.table.versions()} - {version.label for version in self.log.versions()}
+        unlogged = self.table.labels() - self.log.labels()
         for version in self.decisions.versions():
             if version.label in unlogged:
                 self._log(self.decisions.changes([version]), version.label)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendcells.operators.checks import require_equal, require_zero
 from spendcells.operators.conform import conform, faults
 from spendcells.operators.parallel import in_parallel
-from spendcells.plans.gold import derive_gold
+from spendcells.plans.gold import derive_gold, with_warehouse_share
 from spendcells.schema import GOLD_COLUMNS
 from spendcells.sources import files
 from spendcells.sources.csv_files import write_csv
@@ -14,7 +14,7 @@ from spendcells.sources.scratch import materialize
 from spendcells.sources.table import save
 from spendcells.warehouse.load import Warehouse
 from spendcells.warehouse.stage import Stage
-from spendcells.warehouse.target import TARGET, with_warehouse_share
+from spendcells.warehouse.target import TARGET
 
 
 def publish_gold(gold: DataFrame, warehouse: Warehouse) -> DataFrame:

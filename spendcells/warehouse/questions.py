@@ -1,23 +1,44 @@
 """The standing segmentation questions, asked of the loaded warehouse table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.analytics.dominance import always_disagreeing, spend_leaders
 from spendcells.analytics.shares import mean_monthly_shares
 from spendcells.analytics.switches import count_switchers, first_last_switches
-from spendcells.operators.dedupe import flag_first
+from spendcells.operators.dedupe import first_per_key
 from spendcells.schema import CUSTOMER_MONTH
+from spendcells.warehouse.load import derive_warehouse_rows
+
+
+def top_rows(rows: DataFrame) -> DataFrame:
+    """Each customer-month's row with the highest spend, flagged as dominant. The loaded flags can be wrong."""
+    order = [F.desc("spend"), "merchant_category", "spend_share"]
+    return first_per_key(rows, CUSTOMER_MONTH, order).withColumn("is_dominant", F.lit(1))
 
 
 def answers(rows: DataFrame) -> dict[str, DataFrame]:
-    """The answer to each question, by name. Dominance is worked out from spend, as loaded flags can be wrong."""
-    ranked = flag_first(rows, CUSTOMER_MONTH, [F.desc("spend"), "merchant_category"], "is_dominant")
-    cells = ranked.withColumn("is_dominant", F.col("is_dominant").cast("int"))
+    """The answer to each question, by name."""
+    dominant = top_rows(rows)
     return {
         "customer_category_share": mean_monthly_shares(rows),
-        "dominant_by_spend": spend_leaders(cells),
-        "switcher_count": count_switchers(cells),
-        "switchers_first_last": first_last_switches(cells),
+        "dominant_by_spend": spend_leaders(dominant),
+        "switcher_count": count_switchers(dominant),
+        "switchers_first_last": first_last_switches(dominant),
         "always_disagreeing_customers": always_disagreeing(rows),
     }
+
+
+def warehouse_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average the loaded monthly shares per customer and category, for history that has no transactions."""
+    return mean_monthly_shares(derive_warehouse_rows(spark, data_dir))
+
+
+def warehouse_dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign every loaded customer-month to the category that took the most money, whatever its flags say."""
+    return spend_leaders(top_rows(derive_warehouse_rows(spark, data_dir)))
+
+
+def warehouse_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers whose dominant category differs between their first and last loaded month."""
+    return first_last_switches(top_rows(derive_warehouse_rows(spark, data_dir)))

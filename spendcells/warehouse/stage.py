@@ -9,7 +9,7 @@ from spendcells.functions.numbers import or_zero
 from spendcells.functions.text import row_hash
 from spendcells.operators.conform import conform, fault_of, faults
 from spendcells.operators.dedupe import first_per_key
-from spendcells.operators.joins import SkewedFacts, join_null_safe
+from spendcells.operators.joins import join_null_safe, join_skewed
 from spendcells.schema import GOLD_COLUMNS, text_schema
 from spendcells.sources.csv_files import read_csv, with_fields
 from spendcells.sources.inputs import read_input
@@ -117,7 +117,7 @@ class Stage:
         return conform(self._records_of(uploads), TARGET).select(*uploads.columns, "line_no", *GOLD_COLUMNS)
 
     def _records_of(self, uploads: DataFrame) -> DataFrame:
-        return _split(SkewedFacts(self.records, "upload_id").join(uploads))
+        return _split(join_skewed(self.records, uploads, "upload_id"))
 
 
 def to_load(decisions: DataFrame) -> DataFrame:

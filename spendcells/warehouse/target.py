@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcells.functions.numbers import rounded_ratio
 from spendcells.operators.conform import Number, Text, faults, target_schema
-from spendcells.plans.gold import derive_gold
+from spendcells.plans.gold import derive_gold, with_warehouse_share
 from spendcells.schema import CELL_KEY
 
 TABLE_NAME = "GOLD_CUSTOMER_CATEGORY_MONTH"
@@ -27,11 +26,6 @@ TARGET = (
 TARGET_SCHEMA = target_schema(TARGET)
 
 
-def with_warehouse_share(gold: DataFrame) -> DataFrame:
-    """Gold with each share as the exact quotient to six decimals, in place of the floating-point one."""
-    return gold.withColumn("spend_share", rounded_ratio(F.col("spend"), F.col("customer_month_spend")))
-
-
 def cell_violations(gold: DataFrame) -> DataFrame:
     """One row per cell and column that breaks the warehouse's schema."""
     cells = with_warehouse_share(gold)

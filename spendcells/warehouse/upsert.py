@@ -33,8 +33,8 @@ def merge_uploads(table: Table, rows: DataFrame) -> DataFrame:
     def newest(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy(*CUSTOMER_MONTH).agg(F.max(upload).alias(name))
 
-    stored = newest(table.lookup(rows), "stored")
-    newer = join_null_safe(newest(rows, "offered"), stored, CUSTOMER_MONTH, "left_anti", F.col("stored") >= F.col("offered"))
+    offered, stored = newest(rows, "offered"), newest(table.lookup(rows), "stored")
+    newer = join_null_safe(offered, stored, CUSTOMER_MONTH, "left_anti", F.col("stored") >= F.col("offered"))
     return table.upsert(join_null_safe(cells, newer, CUSTOMER_MONTH, "left_semi", upload == F.col("offered")))
 
 

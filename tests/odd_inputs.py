@@ -7,6 +7,7 @@ and one customer, transaction id, merchant, file and upload each hold about a th
 import random
 from datetime import datetime, timedelta
 
+from spendcells.plans.feed import BYTE_ORDER_MARK
 from spendcells.schema import CATEGORIES, GOLD_COLUMNS, TXN_COLUMNS
 from spendcells.warehouse.target import TABLE_NAME
 from tests.helpers import txn
@@ -17,7 +18,8 @@ STRANGERS = [None, "", "CUST0001", " CUST0002", "Cust0004 ", "CUST0777"]
 CITIES = ["Alby"] * 4 + ["Brook", " Alby", "Alby ", "A, B", 'A "B"', "back\\slash", "two\nlines", "é" * 32, "é" * 33]
 MISSING = [None, "", "NULL"]
 DAYS = ["2024-11-30", "2024-12-31", *[f"2025-{month:02d}-{day:02d}" for month in (1, 3, 4, 5, 6) for day in (1, 9)]]
-BAD_DAYS = [None, "", "2025-02-29", "2025-1-5", "01/02/2025", " 2025-01-01", "2025-01-01T", "2025-01-01\n", "0000-00-00"]
+BAD_DAYS = [None, "", "2025-02-29", "2025-1-5", "01/02/2025", "0000-00-00"]
+BAD_DAYS += [" 2025-01-01", "2025-01-01T", "2025-01-01\n"]
 AMOUNTS = ["10", "10.00", "-10", "5.", "0", "-0.004", "0.005", " 2.5e1 ", "\t+20\n", ".01", "33.335", "-7.50"]
 BAD_AMOUNTS = [None, "", "NA", "NaN", "$5", "1,200.50", "9999999999.995", "1e", "٣", "5\xa0", "1_0", "--1"]
 SPELLINGS = ["groceries ", "DINING", " Fuel", "  tRAVEL  "]
@@ -85,7 +87,7 @@ def _csv_line(rng: random.Random, values) -> str:
 
 def _feed_lines(rng: random.Random) -> list[tuple]:
     header = ",".join(TXN_COLUMNS)
-    headers = [header, "﻿" + header.upper(), "﻿﻿" + header, header + ",extra", "", None]
+    headers = [header, BYTE_ORDER_MARK + header.upper(), BYTE_ORDER_MARK * 2 + header, header + ",extra", "", None]
     rows = [("only_header.csv", 1, header)]
     for number, first in enumerate(headers):
         lines = [_csv_line(rng, _raw_transaction(rng, ids=3000)) for _ in range(60 if number else 150)]
@@ -109,7 +111,8 @@ def _stage_lines(rng: random.Random, upload_ids: list[int]) -> list[tuple]:
     for upload_id in upload_ids:
         lines = [",".join(GOLD_COLUMNS)] if upload_id % 13 != 12 else []
         for _ in range(25 if upload_id == 0 else rng.choice([0, 1, 1, 2])):
-            owner = (rng.choice(CUSTOMER_IDS[:20]), rng.choice(CITIES[:-1]), "Gold", "18-25", f"2024-0{rng.randint(7, 9)}")
+            owner = (rng.choice(CUSTOMER_IDS[:20]), rng.choice(CITIES[:-1]), "Gold", "18-25")
+            month = f"2024-0{rng.randint(7, 9)}"
             for place, category in enumerate(sorted(rng.choices(CATEGORIES, k=4))):
                 numbers = (
                     rng.choice(["1", " 2.5 ", "1e1"]),
@@ -118,7 +121,7 @@ def _stage_lines(rng: random.Random, upload_ids: list[int]) -> list[tuple]:
                     _pick(rng, ["0.25"], ["0.2501", "0.2501005"], 0.2),
                     _pick(rng, ["0.5" if place == 0 else "0"], ["0", "1", "2"], 0.2),
                 )
-                fields = [_csv_line(rng, [value]) for value in (*owner, category, *numbers)]
+                fields = [_csv_line(rng, [value]) for value in (*owner, month, category, *numbers)]
                 if upload_id % 4 == 1:
                     fields[rng.randrange(11)] = rng.choice(BAD_FIELDS)
                 lines.append(",".join(fields))
