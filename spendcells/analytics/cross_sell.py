@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.operators.rows import stack_rows
-from spendcells.plans.gold import derive_gold
+from spendcells.plans.layers import load_gold
 from spendcells.schema import CATEGORIES_BY_NAME, CUSTOMER_MONTH
 
 # A set of categories is held as the sum of these bits.
@@ -52,7 +52,7 @@ def association_rules(gold: DataFrame, min_support_percent: int = 1) -> DataFram
 
 def category_cross_sell_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which sets of categories go with another category in the same monthly wallet."""
-    return association_rules(derive_gold(spark, data_dir))
+    return association_rules(load_gold(spark, data_dir))
 
 
 def _holds(whole: Column, part: Column) -> Column:

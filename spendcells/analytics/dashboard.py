@@ -7,8 +7,8 @@ from spendcells.analytics.dominance import dominant_cells
 from spendcells.functions.dates import month_index
 from spendcells.functions.numbers import money, money_sum, ratio
 from spendcells.operators.ranking import top_per_group
-from spendcells.plans.gold import derive_gold, with_month
-from spendcells.plans.silver import derive_silver
+from spendcells.plans.gold import with_month
+from spendcells.plans.layers import load_gold, load_silver
 from spendcells.schema import ATTRIBUTES
 
 
@@ -94,19 +94,19 @@ def leading_merchants(silver: DataFrame, size: int = 10) -> DataFrame:
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give spend, transactions and customers for every combination of city, card type, age band and category."""
-    return attribute_cube(derive_gold(spark, data_dir))
+    return attribute_cube(load_gold(spark, data_dir))
 
 
 def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each category's spend, customers and dominance month by month."""
-    return category_trend(derive_gold(spark, data_dir))
+    return category_trend(load_gold(spark, data_dir))
 
 
 def segment_mix_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which dominant categories are over- or under-represented in each city, card type and age band."""
-    return segment_mix(derive_gold(spark, data_dir))
+    return segment_mix(load_gold(spark, data_dir))
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten merchants that take the most net spend in each category and month."""
-    return leading_merchants(derive_silver(spark, data_dir))
+    return leading_merchants(load_silver(spark, data_dir))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spendcells.functions.dates import month_index, month_name
 from spendcells.functions.numbers import money, money_sum, or_zero, ratio
 from spendcells.operators.ranking import best_label, top_per_group
-from spendcells.plans.gold import derive_gold, with_month, with_warehouse_share
-from spendcells.plans.silver import derive_silver
+from spendcells.plans.gold import with_month, with_warehouse_share
+from spendcells.plans.layers import load_gold, load_silver
 from spendcells.schema import CELL_KEY, CUSTOMER_MONTH, REPORT_MONTHS
 
 
@@ -119,34 +119,34 @@ def refund_effects(silver: DataFrame) -> DataFrame:
 
 def dominant_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every customer-month to the category that took the most money."""
-    return spend_leaders(with_warehouse_share(derive_gold(spark, data_dir)))
+    return spend_leaders(with_warehouse_share(load_gold(spark, data_dir)))
 
 
 def dominant_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every customer-month to the category that was used most often."""
-    return visit_leaders(derive_gold(spark, data_dir))
+    return visit_leaders(load_gold(spark, data_dir))
 
 
 def spend_count_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every customer-month's leader by money with its leader by number of transactions."""
-    return both_leaders(derive_gold(spark, data_dir))
+    return both_leaders(load_gold(spark, data_dir))
 
 
 def always_disagreeing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers whose leaders by money and by visits differ in all six months."""
-    return always_disagreeing(derive_gold(spark, data_dir))
+    return always_disagreeing(load_gold(spark, data_dir))
 
 
 def rolling_dominant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign a steadier segment from each customer's trailing three months."""
-    return trailing_leaders(derive_gold(spark, data_dir))
+    return trailing_leaders(load_gold(spark, data_dir))
 
 
 def wallet_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how clear each dominant category is."""
-    return dominance_margins(derive_gold(spark, data_dir))
+    return dominance_margins(load_gold(spark, data_dir))
 
 
 def refund_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far refunds reduce each customer-month, and where they change its dominant category."""
-    return refund_effects(derive_silver(spark, data_dir))
+    return refund_effects(load_silver(spark, data_dir))

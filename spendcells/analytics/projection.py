@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spendcells.functions.dates import month_index
 from spendcells.operators.rows import literal_rows
-from spendcells.plans.gold import derive_gold
+from spendcells.plans.layers import load_gold
 
 
 def category_flows(gold: DataFrame) -> DataFrame:
@@ -56,4 +56,4 @@ def project_sizes(gold: DataFrame, months: int = 12) -> DataFrame:
 
 def segment_size_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project the size of each dominant-category segment twelve months ahead from the observed switching rates."""
-    return project_sizes(derive_gold(spark, data_dir))
+    return project_sizes(load_gold(spark, data_dir))

@@ -9,9 +9,7 @@ from spendcells.analytics.switches import switch_flags
 from spendcells.functions.numbers import money, money_sum, or_zero
 from spendcells.operators.checks import measure
 from spendcells.operators.ranking import best_label, top_per_group, with_position
-from spendcells.plans.gold import derive_gold
-from spendcells.plans.silver import derive_silver
-from spendcells.sources.inputs import read_input
+from spendcells.plans.layers import load_customers, load_gold, load_silver
 from spendcells.sources.scratch import materialize, work_folder
 from spendcells.sources.table import save
 
@@ -94,7 +92,7 @@ def rfm_scores(silver: DataFrame) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write one segment record for every customer, inactive ones too, and return the table."""
-    records = segment_records(derive_gold(spark, data_dir), read_input(spark, data_dir, "card_customers"))
+    records = segment_records(load_gold(spark, data_dir), load_customers(spark, data_dir))
     return save(records, f"{work_folder(spark, root)}/customer_segments")
 
 
@@ -106,13 +104,13 @@ def offer_audiences(
     size: int = 100,
 ) -> DataFrame:
     """Write the best customers per city and category as one list per category, and return the lists."""
-    audiences = best_customers(derive_gold(spark, data_dir), period, size)
+    audiences = best_customers(load_gold(spark, data_dir), period, size)
     return save(audiences, f"{work_folder(spark, root)}/offer_audiences", partition_by=["merchant_category"])
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every active customer on recency, frequency and money against the whole customer base."""
-    return rfm_scores(derive_silver(spark, data_dir))
+    return rfm_scores(load_silver(spark, data_dir))
 
 
 def _quintiles(customers: DataFrame, columns: list[str], size: int) -> dict[str, list]:

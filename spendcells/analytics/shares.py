@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spendcells.functions.numbers import money_sum, ratio
 from spendcells.operators.ranking import best_label
-from spendcells.plans.gold import derive_gold, with_warehouse_share
+from spendcells.plans.gold import with_warehouse_share
+from spendcells.plans.layers import load_gold
 
 Period = tuple[str, str]
 
@@ -69,16 +70,16 @@ def shift_between(gold: DataFrame, earlier: Period, later: Period) -> DataFrame:
 
 def customer_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer what share of each customer's spend typically goes to each category."""
-    return mean_monthly_shares(with_warehouse_share(derive_gold(spark, data_dir)))
+    return mean_monthly_shares(with_warehouse_share(load_gold(spark, data_dir)))
 
 
 def pooled_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's category share as a ratio of sums."""
-    return pooled_shares(derive_gold(spark, data_dir))
+    return pooled_shares(load_gold(spark, data_dir))
 
 
 def wallet_shift(
     spark: SparkSession, data_dir: str, earlier: Period = ("2025-01", "2025-03"), later: Period = ("2025-04", "2025-06")
 ) -> DataFrame:
     """Measure how much of each customer's wallet moved between two quarters."""
-    return shift_between(derive_gold(spark, data_dir), earlier, later)
+    return shift_between(load_gold(spark, data_dir), earlier, later)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from spendcells.operators.joins import join_skewed
 from spendcells.operators.rows import stack_rows
 from spendcells.plans.gold import with_month
-from spendcells.plans.silver import derive_silver, well_formed
+from spendcells.plans.layers import load_bronze, load_customers, load_silver
 from spendcells.schema import CATEGORIES_BY_NAME
-from spendcells.sources.inputs import read_landed
+from spendcells.sources.inputs import as_landed
 from spendcells.sources.scratch import work_folder
 from spendcells.sources.table import save
 
@@ -35,9 +35,9 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     return totals.fillna("ALL", ["month", "merchant_category"])
 
 
-def purchase_quantiles(txns: DataFrame, customers: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-    """Quantiles of the known customers' positive amounts per category and card type."""
-    purchases = txns.where(F.col("amount") > 0)
+def purchase_quantiles(silver: DataFrame, customers: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """Quantiles of the positive amounts per category and card type. Hot customers are looked for in ``probe``."""
+    purchases = silver.where(F.col("amount") > 0)
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         join_skewed(purchases, customers.select("customer_id", "card_type"), "customer_id", probe=probe)
@@ -96,21 +96,21 @@ def audience_overlaps(silver: DataFrame) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a sketch per month and category, and estimate active customers with all subtotals from them."""
-    sketches = customer_sketches(derive_silver(spark, data_dir))
+    sketches = customer_sketches(load_silver(spark, data_dir))
     return roll_up_sketches(save(sketches, f"{work_folder(spark, root)}/customer_sketches"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and large purchase amounts per category and card type, to set offer thresholds."""
-    txns = read_landed(spark, data_dir, "card_txns")
-    return purchase_quantiles(well_formed(txns), read_landed(spark, data_dir, "card_customers"), probe=txns)
+    customers = as_landed(load_customers(spark, data_dir))
+    return purchase_quantiles(load_silver(spark, data_dir), customers, probe=load_bronze(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the customers and merchants that hold 1 percent or more of the raw feed."""
-    return heavy_keys(read_landed(spark, data_dir, "card_txns"), ["customer_id", "merchant_id"])
+    return heavy_keys(load_bronze(spark, data_dir), ["customer_id", "merchant_id"])
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many customers two category campaigns would reach together, and how many would get both."""
-    return audience_overlaps(derive_silver(spark, data_dir))
+    return audience_overlaps(load_silver(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendcells.analytics.dominance import both_leaders, dominant_cells
 from spendcells.functions.dates import month_index
 from spendcells.functions.numbers import money_sum
-from spendcells.plans.gold import derive_gold
+from spendcells.plans.layers import load_gold
 from spendcells.schema import REPORT_MONTHS
 from spendcells.sources.scratch import materialize
 
@@ -124,47 +124,47 @@ def spells(gold: DataFrame) -> DataFrame:
 
 def switchers_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers who changed dominant category between their first and last month."""
-    return first_last_switches(derive_gold(spark, data_dir))
+    return first_last_switches(load_gold(spark, data_dir))
 
 
 def switcher_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers who changed dominant category between their first and last month."""
-    return count_switchers(derive_gold(spark, data_dir))
+    return count_switchers(load_gold(spark, data_dir))
 
 
 def dominant_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out each customer's dominant category over the first six months of the data."""
-    return leader_matrix(numbered_leaders(derive_gold(spark, data_dir)))
+    return leader_matrix(numbered_leaders(load_gold(spark, data_dir)))
 
 
 def switchers_mid_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers whose dominant category changes between the third and the fourth month of the data."""
-    return switches_after(numbered_leaders(derive_gold(spark, data_dir)), MID_PERIOD)
+    return switches_after(numbered_leaders(load_gold(spark, data_dir)), MID_PERIOD)
 
 
 def unexpected_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find changes of dominant category inside the two three-month blocks that should be stable."""
-    return in_block_switches(numbered_leaders(derive_gold(spark, data_dir)))
+    return in_block_switches(numbered_leaders(load_gold(spark, data_dir)))
 
 
 def dominant_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every change of dominant category, also across idle months."""
-    return all_switches(derive_gold(spark, data_dir))
+    return all_switches(load_gold(spark, data_dir))
 
 
 def switch_definition_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far the three meanings of a switch agree on who the switchers are."""
-    return definition_overlap(numbered_leaders(derive_gold(spark, data_dir)))
+    return definition_overlap(numbered_leaders(load_gold(spark, data_dir)))
 
 
 def dominant_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how customers flow between dominant categories from each calendar month to the next."""
-    return transitions(derive_gold(spark, data_dir))
+    return transitions(load_gold(spark, data_dir))
 
 
 def dominant_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each customer's months into a history of spells with the same dominant category."""
-    return spells(derive_gold(spark, data_dir))
+    return spells(load_gold(spark, data_dir))
 
 
 def _in_time_order() -> WindowSpec:

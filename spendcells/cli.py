@@ -1,31 +1,46 @@
-"""The command line: run the batch job, load the warehouse, and answer questions."""
+"""The command line: build and update a lake, load the warehouse, and answer questions."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcells import queries
 from spendcells.operators.checks import CheckFailed, require_zero
-from spendcells.plans.job import JobConfig, run_job
+from spendcells.plans.incremental import merge_transaction_files
+from spendcells.plans.job import TASKS, JobConfig, run_job
+from spendcells.plans.lake import Lake
+from spendcells.plans.master import merge_customer_files
 from spendcells.quality.expectations import Expectations
 from spendcells.session import build_session
+from spendcells.streaming.alerts import start_switch_alerts
+from spendcells.streaming.daily import start_daily_spend, start_feed_quality
+from spendcells.streaming.layers import start_bronze, start_gold, start_silver
 from spendcells.warehouse.load import Warehouse
 from spendcells.warehouse.questions import answers
 from spendcells.warehouse.stage import Stage
 
 log = logging.getLogger("spendcells")
 
+STREAMS = {
+    "bronze": start_bronze,
+    "silver": start_silver,
+    "gold": start_gold,
+    "daily-spend": start_daily_spend,
+    "feed-quality": start_feed_quality,
+    "switch-alerts": start_switch_alerts,
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Carry out a command. The exit status is 1 if a check failed or the place is taken."""
+    """Carry out a command. The exit status is 1 if a check failed, or the place is taken or holds no lake."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         args.command(spark or build_session(args.cores), args)
-    except (CheckFailed, FileExistsError) as error:
+    except (CheckFailed, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -40,10 +55,30 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         expectations=Expectations(exact_totals=dict(args.expect)),
         strict=args.strict,
         single_file=args.single_file,
+        first_task=args.first_task,
     )
     run_job(spark, config, resume=args.resume)
 
 
+def _merge_transactions(spark: SparkSession, args: argparse.Namespace) -> None:
+    changes = merge_transaction_files(_built_lake(spark, args.root), args.files, args.delivery)
+    log.info("%d Silver transactions changed", changes.count())
+
+
+def _merge_customers(spark: SparkSession, args: argparse.Namespace) -> None:
+    actions = merge_customer_files(_built_lake(spark, args.root), args.files)
+    log.info("customers: %s", dict(actions.groupBy("action").count().collect()))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    STREAMS[args.job](_built_lake(spark, args.root), args.inbox, args.every).awaitTermination()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in _built_lake(spark, args.root).compact():
+        print(folder)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     outcome = Warehouse(spark, args.warehouse).load(Stage.of_folder(spark, args.stage, args.multiline))
     log.info("loaded %d new rows", outcome["new_rows"])
@@ -59,6 +94,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(args.name, getattr(queries, args.name)(spark, args.data), args.out)
 
 
+def _built_lake(spark: SparkSession, root: str) -> Lake:
+    lake = Lake.find(spark, root)
+    if lake is None:
+        raise FileNotFoundError(f"{root} holds no lake; build one with the command 'run'")
+    return lake
+
+
 def _deliver(name: str, result: DataFrame, out: str | None) -> None:
     if out:
         result.write.parquet(f"{out}/{name}")
@@ -77,32 +119,46 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    run = commands.add_parser("run", help="raw CSV to Bronze, Silver, Gold, validation and export")
-    run.set_defaults(command=_run)
-    run.add_argument("--root", required=True, help="folder for all tables and the export")
+    def command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(command=action)
+        return added
+
+    run = command("run", _run, "raw CSV to Bronze, Silver, Gold, validation and export")
     run.add_argument("--customers", help="CSV file or folder; default ROOT/raw/customers.csv")
     run.add_argument("--transactions", help="CSV file or folder; default ROOT/raw/card_txns.csv")
     run.add_argument("--namespace", default=JobConfig.namespace, help="catalog namespace for the tables")
     run.add_argument("--strict", action="store_true", help="let every failed check block the export")
     run.add_argument("--expect", type=_total, nargs="+", default=[], metavar="TOTAL=N", help="pin control totals")
     run.add_argument("--single-file", action="store_true", help="export one named CSV file")
+    run.add_argument("--first-task", choices=TASKS, default=JobConfig.first_task, help="leave out the tasks before")
     run.add_argument("--resume", action="store_true", help="continue the latest run")
 
-    load = commands.add_parser("load", help="load a folder's new CSV files into the warehouse table")
-    load.set_defaults(command=_load)
+    transactions = command("merge-transactions", _merge_transactions, "fold new transaction files into all layers")
+    transactions.add_argument("--delivery", required=True, help="name under which the files are taken only once")
+    customers = command("merge-customers", _merge_customers, "merge a new customer file, and catch up Silver and Gold")
+    compact = command("compact", _compact, "rewrite merged tables as plain ones, and list the folders left unused")
+
+    stream = command("stream", _stream, "keep a table current from an inbox of Parquet deliveries")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder that the deliveries are moved into")
+    stream.add_argument("--every", help="interval such as '5 minutes'; default: take what is there and stop")
+
+    load = command("load", _load, "load a folder's new CSV files into the warehouse table")
     load.add_argument("--stage", required=True, help="folder of exported CSV files")
     load.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted values")
+    answer = command("answer", _answer, "ask the standing segmentation questions of the warehouse table")
 
-    answer = commands.add_parser("answer", help="ask the standing segmentation questions of the warehouse table")
-    answer.set_defaults(command=_answer)
-
-    query = commands.add_parser("query", help="run one named query on the input tables")
-    query.set_defaults(command=_query)
+    query = command("query", _query, "run one named query")
     query.add_argument("name", choices=queries.__all__, metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of the input tables")
-
-    for command in (load, answer):
-        command.add_argument("--warehouse", required=True, help="folder of the warehouse table and its log")
-    for command in (answer, query):
-        command.add_argument("--out", help="write Parquet under this folder instead of showing the first rows")
+    query.add_argument("--data", required=True, help="folder of the input tables, or for a report a lake's root")
+
+    for each in (run, transactions, customers, compact, stream):
+        each.add_argument("--root", required=True, help="folder of the lake: all tables and the export")
+    for each in (transactions, customers):
+        each.add_argument("--files", required=True, help="CSV file or folder")
+    for each in (load, answer):
+        each.add_argument("--warehouse", required=True, help="folder of the warehouse table and its log")
+    for each in (answer, query):
+        each.add_argument("--out", help="write Parquet under this folder instead of showing the first rows")
     return parser

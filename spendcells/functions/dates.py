@@ -30,6 +30,11 @@ def instant(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def utc_now() -> Column:
-    """The current UTC time as a timestamp without a zone."""
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+def epoch_seconds(time: Column) -> Column:
+    """A timestamp without a zone as the exact seconds since 1970, whatever the session's zone."""
+    return (time - instant("1970-01-01")).cast("decimal(18,6)")
+
+
+def in_utc(moment: Column) -> Column:
+    """A timestamp as its UTC time without a zone, as the inputs store times."""
+    return instant("1970-01-01") + F.make_dt_interval(secs=moment.cast("decimal(18,6)"))

@@ -8,7 +8,7 @@ from spendcells.models.artifacts import report_metrics
 from spendcells.operators.checks import measure
 from spendcells.operators.joins import join_skewed
 from spendcells.operators.parallel import in_parallel
-from spendcells.plans.silver import derive_screened
+from spendcells.plans.layers import load_screened
 from spendcells.schema import CATEGORIES_BY_NAME
 from spendcells.sources.scratch import materialize, work_folder
 from spendcells.sources.table import save
@@ -73,7 +73,7 @@ def repair_categories(screened: DataFrame, folder: str, holdout_from: str) -> Da
 
 def category_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Propose a category for the transactions quarantined without a usable one. Silver is left as it is."""
-    return repair_categories(derive_screened(spark, data_dir), work_folder(spark, root), holdout_from="2025-06-01")
+    return repair_categories(load_screened(spark, data_dir), work_folder(spark, root), holdout_from="2025-06-01")
 
 
 def _smoothed(counts: str, prior: Column) -> Column:

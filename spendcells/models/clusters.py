@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendcells.models.artifacts import save_with_model
 from spendcells.operators.rows import literal_rows
-from spendcells.plans.gold import derive_gold
+from spendcells.plans.layers import load_gold
 from spendcells.schema import CATEGORIES_BY_NAME
 from spendcells.sources.scratch import materialize, work_folder
 from spendcells.sources.table import save
@@ -83,7 +83,8 @@ def cluster_customers(gold: DataFrame, folder: str, clusters: int = 12) -> DataF
     points = materialize(behaviour_features(gold))
     if points.isEmpty():
         return literal_rows(gold.sparkSession, [], "customer_id string, cluster int, distance double")
-    estimator = KMeans(k=clusters, featuresCol="vector", predictionCol="cluster", seed=0, tol=1e-3)
+    # Spark's block solver fails when there are fewer distinct points than clusters.
+    estimator = KMeans(k=clusters, featuresCol="vector", predictionCol="cluster", seed=0, tol=1e-3, solver="row")
     model = estimator.fit(points.select(array_to_vector("features").alias("vector")))
     members = assign_clusters(points, model)
     mean = _mean("features", 2 * WALLET_SIZE)
@@ -95,12 +96,12 @@ def cluster_customers(gold: DataFrame, folder: str, clusters: int = 12) -> DataF
 
 def wallet_segment_refinement(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refine the eight dominant-category segments by moving each customer to the most similar average wallet."""
-    return refine_segments(derive_gold(spark, data_dir), work_folder(spark, root))
+    return refine_segments(load_gold(spark, data_dir), work_folder(spark, root))
 
 
 def behaviour_clusters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Learn up to twelve customer segments from both where the money goes and where the visits go."""
-    return cluster_customers(derive_gold(spark, data_dir), work_folder(spark, root))
+    return cluster_customers(load_gold(spark, data_dir), work_folder(spark, root))
 
 
 def _total(vector: Column) -> Column:

@@ -19,9 +19,8 @@ from spendcells.functions.dates import month_index
 from spendcells.models.artifacts import report_metrics, save_with_model
 from spendcells.models.habits import LARGEST_GAP, category_habits, spend_habits
 from spendcells.operators.checks import measure
-from spendcells.operators.ranking import best_label
 from spendcells.operators.rows import literal_rows
-from spendcells.plans.gold import derive_gold
+from spendcells.plans.layers import load_gold
 from spendcells.schema import CELL_KEY, CUSTOMER_MONTH
 from spendcells.sources.scratch import materialize, work_folder
 
@@ -36,7 +35,7 @@ def forecast_dominant(gold: DataFrame, folder: str, last_month: str) -> DataFram
     """Each active customer's likeliest dominant category in the next month.
 
     One logistic regression scores every category from the customer's habits in it, and the best
-    wins. Accuracy is reported beside that of repeating the last category.
+    wins, a tie going to the present leader. Accuracy is reported beside that of repeating the last category.
     """
     known, held_out = _split(gold, last_month)
     habits = materialize(category_habits(known).select(*CUSTOMER_MONTH, "category", *DOMINANCE_FEATURES, "leads_next"))
@@ -48,7 +47,7 @@ def forecast_dominant(gold: DataFrame, folder: str, last_month: str) -> DataFram
         .groupBy("customer_id")
         .agg(
             F.max_by("category", "leads").alias("last_category"),
-            best_label("category", chance).alias("predicted_category"),
+            F.max(F.struct(chance, "leads", "category"))["category"].alias("predicted_category"),
             (F.max(chance) / F.sum(chance)).alias("confidence"),
         )
         .join(held_out, "customer_id", "left")
@@ -118,17 +117,17 @@ def forecast_spend(gold: DataFrame, folder: str, last_month: str) -> DataFrame:
 
 def next_dominant_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Predict each active customer's dominant category for next month, to choose the offer in advance."""
-    return forecast_dominant(derive_gold(spark, data_dir), work_folder(spark, root), LAST_MONTH)
+    return forecast_dominant(load_gold(spark, data_dir), work_folder(spark, root), LAST_MONTH)
 
 
 def switch_propensity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score how likely each active customer is to change dominant category next month."""
-    return score_switches(derive_gold(spark, data_dir), work_folder(spark, root), LAST_MONTH)
+    return score_switches(load_gold(spark, data_dir), work_folder(spark, root), LAST_MONTH)
 
 
 def next_month_spend_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Predict each active customer's net spend for next month, to size offers."""
-    return forecast_spend(derive_gold(spark, data_dir), work_folder(spark, root), LAST_MONTH)
+    return forecast_spend(load_gold(spark, data_dir), work_folder(spark, root), LAST_MONTH)
 
 
 def _split(gold: DataFrame, last_month: str) -> tuple[DataFrame, DataFrame]:

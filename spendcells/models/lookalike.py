@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendcells.operators.joins import join_skewed, repeated_join
 from spendcells.operators.ranking import best_label
-from spendcells.plans.silver import derive_silver
+from spendcells.plans.layers import load_silver
 from spendcells.sources.scratch import materialize
 
 # The part of a customer's score that comes from their merchants; the rest is for being a seed.
@@ -51,4 +51,4 @@ def spread_scores(links: DataFrame, iterations: int = 10) -> DataFrame:
 
 def lookalike_audience(spark: SparkSession, data_dir: str, segment: str = "Travel") -> DataFrame:
     """Score customers from 0 to 1 by how much they shop at the same merchants as a spend segment."""
-    return spread_scores(seeded_links(derive_silver(spark, data_dir), segment))
+    return spread_scores(seeded_links(load_silver(spark, data_dir), segment))

@@ -18,7 +18,7 @@ from spendcells.operators.parallel import in_parallel
 from spendcells.operators.ranking import best_label, top_per_group, with_position
 from spendcells.operators.rows import expand_ranges, literal_rows
 from spendcells.plans.gold import with_month
-from spendcells.plans.silver import derive_silver
+from spendcells.plans.layers import load_silver
 from spendcells.sources.scratch import materialize, work_folder
 from spendcells.sources.table import save
 
@@ -75,10 +75,11 @@ def recommend(history: DataFrame, merchants: DataFrame, length: int = LIST_LENGT
 
 
 def hit_rate(lists: DataFrame, discoveries: DataFrame) -> float | None:
-    """The part of the customers with a discovery, a first purchase at a known merchant, whose list held one."""
+    """Of the customers with a list and a discovery, a first purchase at a known merchant: those whose list held one."""
     found = discoveries.join(lists, ["customer_id", "merchant_id"], "left")
     hits = found.groupBy("customer_id").agg((F.count("offer_rank") > 0).cast("double").alias("hit"))
-    return measure(hits, rate=F.avg("hit"))["rate"]
+    with_list = hits.join(lists.where(F.col("offer_rank") == 1), "customer_id", "left_semi")
+    return measure(with_list, rate=F.avg("hit"))["rate"]
 
 
 def build_offer_lists(silver: DataFrame, folder: str, holdout_month: str) -> DataFrame:
@@ -115,4 +116,4 @@ def build_offer_lists(silver: DataFrame, folder: str, holdout_month: str) -> Dat
 
 def merchant_recommendations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Recommend ten merchants that each customer has not used yet, for personal offers."""
-    return build_offer_lists(derive_silver(spark, data_dir), work_folder(spark, root), holdout_month="2025-06")
+    return build_offer_lists(load_silver(spark, data_dir), work_folder(spark, root), holdout_month="2025-06")

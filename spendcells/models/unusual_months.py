@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendcells.functions.numbers import money_sum, or_zero, ratio
 from spendcells.operators.checks import measure
 from spendcells.operators.ranking import best_label
-from spendcells.plans.gold import derive_gold
+from spendcells.plans.layers import load_gold
 from spendcells.schema import CUSTOMER_MONTH
 from spendcells.sources.scratch import materialize
 
@@ -87,7 +87,7 @@ def flag_unusual_months(gold: DataFrame) -> DataFrame:
 
 def unusual_wallet_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag months that depart from the customer's normal pattern, so that one-off purchases don't change a segment."""
-    return flag_unusual_months(derive_gold(spark, data_dir))
+    return flag_unusual_months(load_gold(spark, data_dir))
 
 
 def _nth_largest(place: Column) -> Column:

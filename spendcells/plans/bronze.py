@@ -11,11 +11,19 @@ from spendcells.functions.numbers import or_zero
 from spendcells.functions.text import row_hash
 from spendcells.operators.checks import measure, require_equal
 from spendcells.operators.parallel import in_parallel
+from spendcells.operators.rows import literal_rows
 from spendcells.plans.lake import Lake
-from spendcells.schema import CUSTOMER_COLUMNS, MISSING_AMOUNT, PLACEHOLDER_CUSTOMER, TXN_COLUMNS, text_schema
+from spendcells.schema import (
+    CUSTOMER_COLUMNS,
+    MISSING_AMOUNT,
+    PLACEHOLDER_CUSTOMER,
+    PROVENANCE_SCHEMA,
+    TXN_COLUMNS,
+    text_schema,
+)
 from spendcells.sources import files
 from spendcells.sources.csv_files import publish_folder, read_csv, write_csv
-from spendcells.sources.inputs import read_landed
+from spendcells.sources.inputs import INPUT_SCHEMAS, read_landed
 from spendcells.sources.table import Table
 
 # Lies among a delivery's CSV files and holds its control totals. Spark's reader skips it.
@@ -79,6 +87,19 @@ def land(feed: Feed, path: str, table: Table) -> DataFrame:
     return table.replace(with_provenance(raw, feed.columns, F.lit(feed.file_name)), audit=nothing_lost)
 
 
+def read_streamed_bronze(lake: Lake) -> DataFrame:
+    """The transactions that the Bronze stream has committed so far."""
+    schema = f"{INPUT_SCHEMAS['card_txns']}, {PROVENANCE_SCHEMA}"
+    if not files.exists(lake.spark, lake.streamed_bronze_dir):
+        return literal_rows(lake.spark, [], schema)
+    return lake.spark.read.schema(schema).parquet(lake.streamed_bronze_dir)
+
+
+def read_bronze(lake: Lake) -> DataFrame:
+    """All landed transactions, whether they came as files or by stream."""
+    return lake.bronze_transactions.read().unionByName(read_streamed_bronze(lake).drop("arrived_at"))
+
+
 def store_bronze(lake: Lake, data_dir: str) -> None:
     """Write both Bronze tables straight from the input tables, without the way through CSV."""
 

@@ -2,14 +2,18 @@
 
 from spendcells.plans.lake import Lake
 from spendcells.plans.silver import ACCEPTED_PART, REJECTED_PART
-from spendcells.schema import SILVER_SCHEMA, text_schema
+from spendcells.schema import SCREENED_SCHEMA, SILVER_SCHEMA
 
-_REJECT_SCHEMA = text_schema(
-    ["txn_id", "customer_id", "txn_date", "merchant_id", "merchant_category_raw", "amount_raw", "reason"]
-)
+_REJECTS_VIEW = """
+CREATE OR REPLACE VIEW {namespace}.silver_rejects AS
+SELECT txn_id, customer_id, txn_date, merchant_id, merchant_category_raw AS merchant_category,
+    amount_raw AS amount, reason
+FROM {namespace}.silver_rejects_stored
+"""
 
 
 def create_namespace(lake: Lake, namespace: str) -> None:
+    """Create the namespace unless it is there. Spark refuses a name that is no identifier."""
     lake.spark.sql(
         "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
         {"name": namespace, "folder": lake.tables_dir},
@@ -18,7 +22,7 @@ def create_namespace(lake: Lake, namespace: str) -> None:
 
 def register_tables(lake: Lake, namespace: str) -> None:
     """Point one external table per output at its present rows. Call it again after later writes."""
-    silver = lake.survivors.compact()
+    create_namespace(lake, namespace)
     whole_tables = {
         "bronze_customers": lake.bronze_customers,
         "bronze_transactions": lake.bronze_transactions,
@@ -26,12 +30,17 @@ def register_tables(lake: Lake, namespace: str) -> None:
         "gold_cells": lake.gold,
         "validation_gate": lake.validation,
     }
-    entries = {
-        **{name: (table.schema, table.compact()) for name, table in whole_tables.items()},
-        ACCEPTED_PART: (SILVER_SCHEMA, f"{silver}/part={ACCEPTED_PART}"),
-        REJECTED_PART: (_REJECT_SCHEMA, f"{silver}/part={REJECTED_PART}"),
-    }
-    for name, (schema, folder) in entries.items():
-        place = {"name": f"{namespace}.{name}", "folder": folder}
-        lake.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) USING parquet LOCATION :folder", place)
+    for name, table in whole_tables.items():
+        _point(lake, f"{namespace}.{name}", table.schema, table.compact())
+    silver = lake.survivors.compact()
+    _point(lake, f"{namespace}.silver_transactions", SILVER_SCHEMA, f"{silver}/part={ACCEPTED_PART}")
+    _point(lake, f"{namespace}.silver_rejects_stored", SCREENED_SCHEMA, f"{silver}/part={REJECTED_PART}")
+    lake.spark.sql(_REJECTS_VIEW.format(namespace=namespace))
+
+
+def _point(lake: Lake, name: str, schema: str, folder: str) -> None:
+    place = {"name": name, "folder": folder}
+    if lake.spark.catalog.tableExists(name):
         lake.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", place)
+    else:
+        lake.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) USING parquet LOCATION :folder", place)

@@ -1,13 +1,13 @@
 """Incoming transaction files, line by line: landing them and auditing them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.functions.numbers import or_zero
 from spendcells.functions.text import ascii_lower
 from spendcells.plans.lake import Lake
 from spendcells.schema import TXN_COLUMNS, TXN_SCHEMA
-from spendcells.sources.csv_files import with_fields
+from spendcells.sources.csv_files import is_data_line, with_fields
 from spendcells.sources.inputs import read_input
 
 LANDING_SCHEMA = f"file_name string, line_no bigint, {TXN_SCHEMA}, corrupt_record string"
@@ -21,15 +21,18 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     A line without exactly six fields keeps what it has, and its whole text as ``corrupt_record``.
     """
     corrupt_record = F.when(F.col("malformed"), F.col("line_text")).alias("corrupt_record")
-    fields = with_fields(lines.where(_is_data()), TXN_COLUMNS)
+    fields = with_fields(lines.where(is_data_line()), TXN_COLUMNS)
     return fields.select("file_name", "line_no", *TXN_COLUMNS, corrupt_record)
 
 
-def land_feed(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Store the well-formed rows as the part 'landed' and the others as 'quarantined', and return both."""
+def land_feed(lake: Lake, lines: DataFrame, delivery: str = "") -> DataFrame:
+    """Add the well-formed rows to the part 'landed' and the others to 'quarantined', and return both.
+
+    A named ``delivery`` is added only once.
+    """
     table = lake.table("feed_landing", f"{LANDING_SCHEMA}, part string", partition_by=["part"])
     part = F.when(F.col("corrupt_record").isNull(), "landed").otherwise("quarantined")
-    return table.replace(parse_feed(lines).withColumn("part", part))
+    return table.append(parse_feed(lines).withColumn("part", part), delivery)
 
 
 def audit_files(lines: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def audit_files(lines: DataFrame, delivered: DataFrame) -> DataFrame:
     """
     is_right_header = (F.col("line_no") == 1) & ascii_lower(F.col("line_text")).isin(HEADER, BYTE_ORDER_MARK + HEADER)
     texts = lines.groupBy("file_name", "line_text").agg(
-        F.count_if(_is_data()).alias("copies"), F.bool_or(is_right_header).alias("header_ok")
+        F.count_if(is_data_line()).alias("copies"), F.bool_or(is_right_header).alias("header_ok")
     )
     copies = F.col("copies")
     ids = with_fields(texts, TXN_COLUMNS).groupBy("file_name", "txn_id", "malformed").agg(
@@ -55,15 +58,11 @@ def audit_files(lines: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def feed_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the incoming files, quarantining malformed lines instead of losing them. Returns both kinds."""
-    return land_feed(Lake(spark, root), read_input(spark, data_dir, "feed_lines")).drop("part")
+    return land_feed(Lake(spark), read_input(spark, data_dir, "feed_lines")).drop("part")
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each incoming file for header drift, malformed lines, repeats and resent transactions."""
     return audit_files(read_input(spark, data_dir, "feed_lines"), read_input(spark, data_dir, "card_txns"))
-
-
-def _is_data() -> Column:
-    return (F.col("line_no") != 1) & (F.trim("line_text") != "")

@@ -11,7 +11,7 @@ from spendcells.analytics.switches import in_block_switches, numbered_leaders
 from spendcells.operators.checks import CheckFailed, key_totals, measure
 from spendcells.operators.parallel import in_parallel
 from spendcells.operators.rows import literal_rows
-from spendcells.plans.bronze import store_bronze
+from spendcells.plans.bronze import read_bronze, store_bronze
 from spendcells.plans.gold import build_gold, gold_totals
 from spendcells.plans.lake import Lake
 from spendcells.plans.silver import build_silver, read_rejects, read_silver
@@ -43,7 +43,7 @@ def measure_lake(lake: Lake, expected: Expectations = DEFAULT_EXPECTATIONS) -> d
     parts = in_parallel(
         lake.spark,
         lambda: _segment_totals(gold, customers, expected),
-        lambda: _bronze_totals(lake.bronze_transactions.read(), customers, expected),
+        lambda: _bronze_totals(read_bronze(lake), customers, expected),
         lambda: gold_totals(gold, expected.categories_per_month),
         lambda: _id_totals(silver, "txn_id", "silver_rows"),
         lambda: _id_totals(customers, "customer_id", "customers"),

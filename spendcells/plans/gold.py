@@ -10,9 +10,8 @@ from spendcells.functions.numbers import money_sum, or_zero, rounded_ratio
 from spendcells.operators.checks import measure, require_zero
 from spendcells.operators.shares import shares_miss_one, with_share_and_dominance
 from spendcells.plans.lake import Lake
-from spendcells.plans.silver import lake_with_silver, read_silver, well_formed
+from spendcells.plans.silver import accepted, lake_with_silver, read_silver, survivors, with_clean_values
 from spendcells.schema import CELL_KEY, CUSTOMER_COLUMNS, CUSTOMER_MONTH, GOLD_COLUMNS, USUAL_CATEGORIES
-from spendcells.sources.inputs import read_landed
 
 log = logging.getLogger(__name__)
 
@@ -90,14 +89,14 @@ def build_gold(lake: Lake) -> DataFrame:
     return lake.gold.replace(cells, silver_label(lake), is_sound)
 
 
-def derive_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold cells of the input tables, as a plan that stores nothing.
+def derive_gold(bronze: DataFrame, customers: DataFrame) -> DataFrame:
+    """Gold straight from landed rows, as a plan that stores nothing.
 
     Unknown customers drop out at the join with the master, after summing. That gives the same
     cells as rejecting their transactions one by one, without joining the transactions at all.
     """
-    cells = sum_cells(well_formed(read_landed(spark, data_dir, "card_txns")))
-    return finish_cells(cells, read_landed(spark, data_dir, "card_customers"))
+    well_formed = accepted(with_clean_values(survivors(bronze)))
+    return finish_cells(sum_cells(well_formed), customers)
 
 
 def gold_cells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

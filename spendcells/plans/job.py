@@ -30,7 +30,8 @@ class JobConfig:
     """Every name, path and choice of the job. All outputs lie under ``root``.
 
     The inputs default to ``raw/customers.csv`` and ``raw/card_txns.csv`` there; each may be a file
-    or a folder of files. ``strict`` makes every check blocking.
+    or a folder of files. ``strict`` makes every check blocking. A new run leaves out the tasks
+    before ``first_task``, for instance to validate and export again after a merge.
     """
 
     root: str
@@ -40,6 +41,7 @@ class JobConfig:
     expectations: Expectations = DEFAULT_EXPECTATIONS
     strict: bool = False
     single_file: bool = False
+    first_task: str = "setup"
 
 
 class Outcome(NamedTuple):
@@ -93,14 +95,13 @@ def run_job(
     a task's name once its data are written and before it counts as finished.
     """
     lake = Lake(spark, config.root)
-    with files.exclusive(spark, f"{lake.checkpoint_dir}/lock"):
+    with lake.lock():
         earlier = latest_outcomes(lake)
         run = max((outcome.run for outcome in earlier), default=0)
         if not (resume and earlier):
             run, earlier = run + 1, []
         attempt = max((outcome.attempt for outcome in earlier), default=0) + 1
-        finished = {outcome.task for outcome in earlier if outcome.status == "succeeded"}
-        pending = [(task_no, task) for task_no, task in enumerate(TASKS, 1) if task not in finished]
+        pending = _pending(earlier, config.first_task)
 
         for place, (task_no, task) in enumerate(pending):
             try:
@@ -124,6 +125,14 @@ def latest_outcomes(lake: Lake) -> list[Outcome]:
     return [latest[task_no] for task_no in sorted(latest)]
 
 
+def _pending(earlier: list[Outcome], first_task: str) -> list[tuple[int, str]]:
+    """The numbered tasks that a run with these outcomes still has to do. A resumed run keeps its first task."""
+    numbered = list(enumerate(TASKS, 1))
+    start = list(TASKS).index(earlier[0].task if earlier else first_task)
+    finished = {outcome.task for outcome in earlier if outcome.status == "succeeded"}
+    return [(task_no, task) for task_no, task in numbered[start:] if task not in finished]
+
+
 def _record(lake: Lake, outcome: Outcome) -> None:
     log.info("run %d, attempt %d: task %d, %s, %s", *outcome)
     files.write_text(lake.spark, f"{lake.checkpoint_dir}/journal/{'.'.join(map(str, outcome))}")

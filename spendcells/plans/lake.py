@@ -1,5 +1,7 @@
 """The tables of the three layers, in one place."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import SparkSession
 
 from spendcells.schema import (
@@ -7,55 +9,57 @@ from spendcells.schema import (
     CUSTOMER_SCHEMA,
     GOLD_SCHEMA,
     PROVENANCE_SCHEMA,
-    SILVER_SCHEMA,
+    SCREENED_SCHEMA,
     TXN_SCHEMA,
 )
+from spendcells.sources import files
 from spendcells.sources.scratch import work_folder
 from spendcells.sources.table import Table
 
 
 class Lake:
-    """The Bronze, Silver and Gold tables under ``root``, or in a new scratch place without one."""
+    """The Bronze, Silver and Gold tables and the job's folders under ``root``, or in a new scratch place."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = work_folder(spark, root)
+        self.tables_dir = f"{self.root}/tables"
+        self.streamed_bronze_dir = f"{self.tables_dir}/bronze_stream"
+        self.raw_dir = f"{self.root}/raw"
+        self.export_dir = f"{self.root}/export"
+        self.checkpoint_dir = f"{self.root}/checkpoints"
+        self.temp_dir = f"{self.root}/temp"
+
         self.bronze_customers = self.table("bronze_customers", f"{CUSTOMER_SCHEMA}, {PROVENANCE_SCHEMA}")
         self.bronze_transactions = self.table("bronze_transactions", f"{TXN_SCHEMA}, {PROVENANCE_SCHEMA}")
         self.silver_customers = self.table("silver_customers", CUSTOMER_SCHEMA, key=["customer_id"])
         # Silver transactions and their rejects are the two parts of this table. One pass writes
         # both and one marker publishes both, so an id is never in both or in neither.
-        self.survivors = self.table(
-            "silver",
-            f"{SILVER_SCHEMA}, amount_raw string, reason string, part string",
-            key=["txn_id"],
-            partition_by=["part"],
-        )
+        self.survivors = self.table("silver", f"{SCREENED_SCHEMA}, part string", key=["txn_id"], partition_by=["part"])
         self.gold = self.table("gold_cells", GOLD_SCHEMA, key=CUSTOMER_MONTH)
         self.validation = self.table(
             "validation_gate", "check_name string, blocking boolean, observed bigint, status string"
         )
 
+    @classmethod
+    def find(cls, spark: SparkSession, root: str) -> "Lake | None":
+        """The lake that was built under ``root``, if there is one."""
+        lake = cls(spark, root)
+        return lake if files.exists(spark, lake.silver_customers.path) else None
+
     def table(self, name: str, schema: str, **layout) -> Table:
         """A table of this lake."""
         return Table(self.spark, f"{self.tables_dir}/{name}", schema, **layout)
 
-    @property
-    def tables_dir(self) -> str:
-        return f"{self.root}/tables"
-
-    @property
-    def raw_dir(self) -> str:
-        return f"{self.root}/raw"
-
-    @property
-    def export_dir(self) -> str:
-        return f"{self.root}/export"
-
-    @property
-    def checkpoint_dir(self) -> str:
-        return f"{self.root}/checkpoints"
+    def lock(self) -> AbstractContextManager[None]:
+        """Held by a batch job while it writes, so that only one runs at a time."""
+        return files.exclusive(self.spark, f"{self.checkpoint_dir}/lock")
 
-    @property
-    def temp_dir(self) -> str:
-        return f"{self.root}/temp"
+    def compact(self) -> list[str]:
+        """Rewrite the layers that were merged into, so that reading them is a plain scan. Returns unused folders."""
+        tables = (self.bronze_customers, self.bronze_transactions, self.silver_customers, self.survivors, self.gold)
+        with self.lock():
+            for table in tables:
+                if table.key:
+                    table.compact()
+            return [folder for table in tables for folder in table.unused_folders()]

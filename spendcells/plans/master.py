@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from spendcells.operators.checks import measure, repeated_keys, require_equal, require_zero
 from spendcells.operators.parallel import in_parallel
-from spendcells.plans.gold import derive_gold
-from spendcells.plans.incremental import install_survivors, reopened
+from spendcells.operators.ranking import with_position
+from spendcells.plans.incremental import install_survivors, refresh_gold, reopened
 from spendcells.plans.lake import Lake
+from spendcells.plans.layers import load_gold
 from spendcells.plans.silver import REJECTED_PART, lake_with_silver, screen
 from spendcells.schema import ATTRIBUTES, CUSTOMER_COLUMNS
+from spendcells.sources.csv_files import is_data_line, read_lines, with_fields
 from spendcells.sources.inputs import INPUT_SCHEMAS, read_landed
 from spendcells.sources.table import REMOVED
 
@@ -76,6 +78,22 @@ def replay_rejects(lake: Lake) -> DataFrame:
     return changes.where(~F.col(REMOVED)).drop(REMOVED)
 
 
+def merge_customer_files(lake: Lake, path: str) -> DataFrame:
+    """Merge the customer CSV at ``path`` into the master, catch up Silver and Gold, and return the actions.
+
+    A line without exactly four fields would wipe or shift attributes, so it stops the merge.
+    """
+    fields = with_fields(read_lines(lake.spark, path).where(is_data_line()), CUSTOMER_COLUMNS)
+    delivery = with_position(fields, [F.col("file_name"), F.col("line_no")], "row_no")
+    require_zero("customer delivery", malformed_lines=delivery.where("malformed").count())
+    with lake.lock():
+        actions = merge_master(lake, delivery)
+        replay_rejects(lake)
+        refresh_gold(lake)
+        refresh_gold_attributes(lake)
+    return actions
+
+
 def customer_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the master, merge the new delivery into it, and return each customer with what happened to them."""
     lake = Lake(spark)
@@ -87,7 +105,7 @@ def gold_attribute_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Gold, merge the new customer delivery, and return Gold with its attributes brought up to date."""
     lake = Lake(spark)
     in_parallel(
-        spark, lambda: lake.gold.replace(derive_gold(spark, data_dir)), lambda: _store_and_merge_master(lake, data_dir)
+        spark, lambda: lake.gold.replace(load_gold(spark, data_dir)), lambda: _store_and_merge_master(lake, data_dir)
     )
     refreshed = refresh_gold_attributes(lake).select("customer_id", F.lit(True).alias("refreshed")).distinct()
     return lake.gold.read().join(refreshed, "customer_id", "left").fillna(False, ["refreshed"])

@@ -15,7 +15,7 @@ from spendcells.operators.checks import key_totals, measure, require_equal
 from spendcells.operators.dedupe import Order, first_per_key
 from spendcells.operators.joins import join_skewed
 from spendcells.operators.parallel import in_parallel
-from spendcells.plans.bronze import store_bronze
+from spendcells.plans.bronze import read_bronze, store_bronze
 from spendcells.plans.lake import Lake
 from spendcells.schema import AMOUNT, CATEGORIES, SILVER_COLUMNS, TXN_COLUMNS
 from spendcells.sources.inputs import read_landed
@@ -102,11 +102,6 @@ def rejected(screened: DataFrame) -> DataFrame:
     return raw_values(screened.where(F.col("reason").isNotNull()), "reason")
 
 
-def well_formed(bronze: DataFrame) -> DataFrame:
-    """The Silver transactions plus those of unknown customers, for plans that join the master later anyway."""
-    return accepted(with_clean_values(survivors(bronze)))
-
-
 def read_silver(lake: Lake) -> DataFrame:
     """The stored Silver transaction table."""
     return accepted(lake.survivors.read().where(F.col("part") == ACCEPTED_PART))
@@ -140,7 +135,7 @@ def store_silver(lake: Lake, bronze: DataFrame, customers: DataFrame) -> None:
 
 def build_silver(lake: Lake) -> None:
     """Clean the stored Bronze tables into the Silver ones."""
-    store_silver(lake, lake.bronze_transactions.read(), lake.bronze_customers.read())
+    store_silver(lake, read_bronze(lake), lake.bronze_customers.read())
 
 
 def lake_with_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> Lake:
@@ -150,16 +145,6 @@ def lake_with_silver(spark: SparkSession, data_dir: str, root: str | None = None
     return lake
 
 
-def derive_screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The screened survivors of the input tables, as a plan that stores nothing."""
-    return clean(read_landed(spark, data_dir, "card_txns"), read_landed(spark, data_dir, "card_customers"))
-
-
-def derive_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver transactions of the input tables, as a plan that stores nothing."""
-    return accepted(derive_screened(spark, data_dir))
-
-
 def silver_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write Bronze, clean it into Silver, and return the accepted transactions as stored."""
     lake = Lake(spark, root)

@@ -6,13 +6,13 @@ from operator import sub
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcells.functions.numbers import money_sum, or_zero
+from spendcells.functions.numbers import money_sum
 from spendcells.functions.text import loose_key, row_hash
 from spendcells.operators.dedupe import flag_first
 from spendcells.operators.rows import stack_rows
-from spendcells.plans.silver import clean, derive_screened, parse_amount, rejected, screen, survivor_order
+from spendcells.plans.layers import load_bronze, load_customers, load_screened
+from spendcells.plans.silver import clean, parse_amount, rejected, screen, survivor_order
 from spendcells.schema import REJECT_REASONS, TXN_COLUMNS
-from spendcells.sources.inputs import read_input, read_landed
 
 
 def trace_rows(bronze: DataFrame, customers: DataFrame) -> DataFrame:
@@ -63,14 +63,14 @@ def unknown_customers(rejects: DataFrame, customers: DataFrame) -> DataFrame:
 
 def row_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every Bronze row to its fate in Silver, including the duplicates that no table keeps."""
-    return trace_rows(read_landed(spark, data_dir, "card_txns"), read_landed(spark, data_dir, "card_customers"))
+    return trace_rows(load_bronze(spark, data_dir), load_customers(spark, data_dir))
 
 
 def silver_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the row counts of the five cleaning stages from Bronze to Silver."""
-    return stage_counts(read_landed(spark, data_dir, "card_txns"), read_landed(spark, data_dir, "card_customers"))
+    return stage_counts(load_bronze(spark, data_dir), load_customers(spark, data_dir))
 
 
 def unknown_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which unknown customer ids cost Silver transactions and money."""
-    return unknown_customers(rejected(derive_screened(spark, data_dir)), read_input(spark, data_dir, "card_customers"))
+    return unknown_customers(rejected(load_screened(spark, data_dir)), load_customers(spark, data_dir))

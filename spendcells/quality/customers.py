@@ -9,10 +9,10 @@ from spendcells.functions.numbers import money
 from spendcells.operators.checks import value_counts
 from spendcells.operators.compare import count_differences
 from spendcells.operators.rows import literal_rows
-from spendcells.plans.gold import derive_gold
+from spendcells.plans.layers import load_customers, load_gold
 from spendcells.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from spendcells.schema import ATTRIBUTES, CUSTOMER_COLUMNS
-from spendcells.sources.inputs import read_input, read_landed
+from spendcells.sources.inputs import as_landed, read_input, read_landed
 
 # A value's count may miss the expected one by one part in this many.
 MIX_TOLERANCE_PARTS = 20
@@ -76,12 +76,12 @@ def join_fanout(gold: DataFrame, delivery: DataFrame) -> DataFrame:
 
 def customer_attribute_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the customer base's mix of cities, card types and age bands against the expected mix."""
-    return attribute_mix(read_landed(spark, data_dir, "card_customers"))
+    return attribute_mix(as_landed(load_customers(spark, data_dir)))
 
 
 def customer_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the master's ids with the unbroken range that is expected, in both directions."""
-    return id_coverage(read_input(spark, data_dir, "card_customers"))
+    return id_coverage(load_customers(spark, data_dir))
 
 
 def customer_file_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def customer_file_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the cells and spend that would be lost or multiplied if the new delivery supplied Gold's attributes."""
-    return join_fanout(derive_gold(spark, data_dir), read_input(spark, data_dir, "customer_refresh"))
+    return join_fanout(load_gold(spark, data_dir), read_input(spark, data_dir, "customer_refresh"))
 
 
 def _expected_part(expected: Expectations) -> Column:

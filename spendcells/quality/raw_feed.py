@@ -11,6 +11,7 @@ from spendcells.functions.text import normalize_label
 from spendcells.operators.checks import key_totals, repeated_keys, value_counts
 from spendcells.operators.joins import join_skewed
 from spendcells.operators.rows import literal_rows, stack_rows
+from spendcells.plans.layers import load_bronze, load_customers
 from spendcells.plans.silver import parse_amount
 from spendcells.quality.expectations import DEFAULT_EXPECTATIONS, KNOWN_MISSPELLINGS, STANDARD_FEED_ROWS, Expectations
 from spendcells.schema import CATEGORIES, CUSTOMER_COLUMNS, MISSING_AMOUNT, PLACEHOLDER_CUSTOMER, TXN_COLUMNS
@@ -120,7 +121,7 @@ def profile_columns(df: DataFrame, table_name: str, columns: Sequence[str]) -> D
 
 def bronze_anomaly_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the known kinds of defect in the feed and compare each with its expected level."""
-    return anomaly_levels(read_landed(spark, data_dir, "card_txns"), read_input(spark, data_dir, "card_customers"))
+    return anomaly_levels(load_bronze(spark, data_dir), load_customers(spark, data_dir))
 
 
 def duplicate_txn_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every raw category spelling to its normalised label."""
-    return spelling_map(read_landed(spark, data_dir, "card_txns"))
+    return spelling_map(load_bronze(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ from spendcells.analytics.switches import customer_switch_flags, numbered_leader
 from spendcells.operators.parallel import in_parallel
 from spendcells.operators.ranking import with_position
 from spendcells.operators.rows import stack_rows
-from spendcells.plans.gold import derive_gold
+from spendcells.plans.layers import load_customers, load_gold
 from spendcells.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
-from spendcells.sources.inputs import read_input
 
 # Per segment: the flag that makes a customer a member, and the one that puts them on its roster.
 SEGMENTS = {
@@ -58,7 +57,7 @@ def segment_roster_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the size and the membership of the behavioural segments against their expected rosters."""
     leaders, rosters = in_parallel(
         spark,
-        lambda: numbered_leaders(derive_gold(spark, data_dir)),
-        lambda: expected_rosters(read_input(spark, data_dir, "card_customers")),
+        lambda: numbered_leaders(load_gold(spark, data_dir)),
+        lambda: expected_rosters(load_customers(spark, data_dir)),
     )
     return roster_checks(leaders, rosters)

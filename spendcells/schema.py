@@ -56,6 +56,7 @@ CUSTOMER_SCHEMA = text_schema(CUSTOMER_COLUMNS)
 TXN_SCHEMA = text_schema(TXN_COLUMNS)
 PROVENANCE_SCHEMA = "_source_file string, _ingested_at timestamp, _row_hash string"
 SILVER_SCHEMA = f"{text_schema(SILVER_COLUMNS[:-1])}, amount {AMOUNT}"
+SCREENED_SCHEMA = f"{SILVER_SCHEMA}, amount_raw string, reason string"
 GOLD_SCHEMA = (
     f"{CUSTOMER_SCHEMA}, month string, merchant_category string, txns bigint, spend {MONEY}, "
     f"customer_month_spend {MONEY}, spend_share double, is_dominant int"

@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcells.functions.delimited import split_fields
 from spendcells.functions.text import empty_to_null
 from spendcells.sources import files
+from spendcells.sources.scratch import materialize
 
 # Standard CSV with a header: inner quotes are doubled, and outer white space is part of the value.
 FORMAT = {
@@ -40,6 +41,27 @@ def read_csv(
     return reader.schema(schema).csv(path)
 
 
+def source_file_name() -> Column:
+    """The ``file_name`` that a row is being read from. Spark gives it escaped, as in the path of a URI."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line_text`` of the file or folder, with its ``file_name`` and its ``line_no`` from 1.
+
+    A large file is still read in blocks by many tasks. Each numbers its own lines, and only the
+    blocks' sizes are summed in order.
+    """
+    block = ["file_name", "file_block_start"]
+    slot = F.monotonically_increasing_id().alias("slot")
+    lines = materialize(spark.read.text(path).select(source_file_name(), "_metadata.file_block_start", "value", slot))
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    shifts = lines.groupBy(*block).agg((last_line_no - F.max("slot")).alias("shift"))
+    return lines.join(shifts, block).select(
+        "file_name", (F.col("slot") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
+    )
+
+
 def write_csv(
     df: DataFrame, folder: str, totals: Mapping[str, Column] | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> dict[str, Any]:
@@ -77,6 +99,11 @@ def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
     files.move(spark, staged, target)
 
 
+def is_data_line() -> Column:
+    """Whether a numbered line is neither its file's header nor blank."""
+    return (F.col("line_no") != 1) & (F.trim("line_text") != "")
+
+
 def with_fields(lines: DataFrame, columns: Sequence[str], line: str = "line_text") -> DataFrame:
     """Add the line's fields by position as text ``columns``, and ``malformed`` if their number differs.
 

@@ -17,7 +17,15 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid4().hex[:16]}"
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same to the catalog and to other processes."""
+    system, location = _resolve(spark, path)
+    is_relative = not (location.isAbsolute() or location.toUri().getScheme())
+    return (system.makeQualified(location) if is_relative else location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 

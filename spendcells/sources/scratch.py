@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, root: str | None = None) -> str:
     """Where a job keeps its outputs: ``root``, or else a new and empty place in the shared folder."""
-    return root or f"{shared_folder(spark)}/{files.unique_name('run')}"
+    return files.absolute(spark, root) if root else f"{shared_folder(spark)}/{files.unique_name('run')}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

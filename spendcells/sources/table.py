@@ -6,6 +6,7 @@ that it updates, and nothing is ever overwritten. A merge stores only the rows t
 rows that go; reading is a scan, and an anti join with the latter if there are any.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -115,9 +116,13 @@ class Table:
         return [f"{self.path}/{name}" for name in names if name.startswith("version=") and name not in needed]
 
     def _labelled(self, label: str) -> Version | None:
-        return next((version for version in self.versions() if version.label == label), None) if label else None
+        """The write that has this label since the table was last replaced."""
+        candidates = _since(self.versions(), "replace") if label else []
+        return next((version for version in candidates if version.label == label), None)
 
     def _write(self, rows: DataFrame, kind: str, label: str, audit: Audit | None) -> Version:
+        if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
+            raise ValueError(f"the label {label!r} may hold only letters, digits, '_', '.' and '-'")
         published = self.versions()
         version = Version(len(published) + 1, kind, files.unique_name("write"), label)
         if kind == "merge":
@@ -179,5 +184,10 @@ def schema_of(df: DataFrame) -> str:
 
 
 def _in_force(versions: Sequence[Version]) -> Sequence[Version]:
-    whole = [place for place, version in enumerate(versions) if version.kind in ("replace", "compact")]
-    return versions[whole[-1] :] if whole else versions
+    """The writes that make up the present rows."""
+    return _since(versions, "replace", "compact")
+
+
+def _since(versions: Sequence[Version], *kinds: str) -> Sequence[Version]:
+    starts = [place for place, version in enumerate(versions) if version.kind in kinds]
+    return versions[max(starts, default=0) :]

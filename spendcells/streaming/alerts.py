@@ -4,19 +4,21 @@ Per-key streaming state would push every transaction of a fleet account through
 batch is summed per customer and arrival first, and the sums carried between batches are a table.
 """
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendcells.functions.dates import epoch_seconds
 from spendcells.operators.hot_keys import hot_keys
 from spendcells.plans.lake import Lake
 from spendcells.schema import CATEGORIES_BY_NAME, MONEY
-from spendcells.sources.inputs import read_landed
 from spendcells.sources.table import Table
 from spendcells.streaming.transactions import add_totals, record_first_arrivals, replay_transactions, start_batches
 
 
 def alerts_table(lake: Lake) -> Table:
+    """One row per change of a customer's leader."""
     change = f"from_category string, to_category string, leader_spend {MONEY}"
     return lake.table("switch_alerts", f"customer_id string, arrived_at timestamp_ntz, {change}")
 
@@ -43,13 +45,13 @@ def leader_changes(txns: DataFrame, opening: DataFrame) -> DataFrame:
     )
 
 
-def start_switch_alerts(lake: Lake, inbox: str, customers: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_switch_alerts(lake: Lake, inbox: str, every: str | None = None) -> StreamingQuery:
     """Append each change of leader to the alert table, exactly once."""
     sums = ", ".join(f"{name} {MONEY}" for name in CATEGORIES_BY_NAME)
     balances = lake.table("category_balances", f"customer_id string, {sums}", key=["customer_id"])
 
     def apply(batch: DataFrame, label: str) -> None:
-        kept = record_first_arrivals(lake, "switch_alert_ledger", batch, customers, label)
+        kept = record_first_arrivals(lake, "switch_alert_ledger", batch, label)
         # The alerts go first, because a replay that still has to find them needs the old balances.
         alerts_table(lake).append(leader_changes(kept, balances.lookup(kept)), label)
         add_totals(balances, category_sums(kept, "customer_id"), label)
@@ -59,22 +61,31 @@ def start_switch_alerts(lake: Lake, inbox: str, customers: DataFrame, every: str
 
 def stream_switch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions and return an alert for every change of a customer's leading category."""
-    lake, customers = Lake(spark), read_landed(spark, data_dir, "card_customers")
-    replay_transactions(lake, data_dir, lambda inbox: start_switch_alerts(lake, inbox, customers))
-    return alerts_table(lake).read()
+    return alerts_table(replay_transactions(spark, data_dir, start_switch_alerts)).read()
 
 
 def _stretches(txns: DataFrame, opening: DataFrame) -> DataFrame:
     """Category sums per arrival, in stretches that each begin with a row, without a time, of the sums before it.
 
-    Most customers have a single stretch. A hot one has a stretch per minute, for many tasks to share.
+    Most customers have a single stretch. The arrivals of a hot one are cut at their quantiles, for
+    many tasks to share.
     """
-    hot = list(hot_keys(txns, "customer_id"))
-    is_hot = F.col("customer_id").isin(hot)
-    txns = txns.withColumn("stretch", F.when(is_hot, F.substring(F.col("arrived_at").cast("string"), 1, 16)))
-    starts = opening.withColumn("stretch", F.lit(None).cast("string"))
+    arrivals = txns.select("customer_id", "arrived_at").distinct()
+    hot = hot_keys(arrivals, "customer_id")
+    steps = category_sums(txns, "customer_id", "arrived_at")
+    starts = opening.withColumn("stretch", F.lit(None).cast("double"))
     if hot:
-        before = Window.partitionBy("customer_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-        totals = category_sums(txns, "customer_id", "stretch").unionByName(starts).where(is_hot)
-        starts = starts.unionByName(totals.withColumns({name: F.sum(name).over(before) for name in CATEGORIES_BY_NAME}))
-    return category_sums(txns, "customer_id", "stretch", "arrived_at").unionByName(starts, allowMissingColumns=True)
+        is_hot, time = F.col("customer_id").isin(list(hot)), epoch_seconds(F.col("arrived_at"))
+        cutter = QuantileDiscretizer(numBuckets=max(hot.values()), inputCol="time", outputCol="stretch")
+        cuts = cutter.fit(arrivals.where(is_hot).withColumn("time", time))
+        steps = cuts.transform(steps.withColumn("time", time)).drop("time")
+        steps = steps.withColumn("stretch", F.when(is_hot, F.col("stretch")))
+        starts = starts.unionByName(_sums_before(steps.unionByName(starts, allowMissingColumns=True).where(is_hot)))
+    return steps.unionByName(starts, allowMissingColumns=True)
+
+
+def _sums_before(steps: DataFrame) -> DataFrame:
+    """Per customer and stretch, the category sums of all earlier stretches."""
+    before = Window.partitionBy("customer_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sums = [F.sum(F.sum(name)).over(before).alias(name) for name in CATEGORIES_BY_NAME]
+    return steps.groupBy("customer_id", "stretch").agg(*sums)

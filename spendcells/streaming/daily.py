@@ -13,9 +13,14 @@ from spendcells.operators.parallel import in_parallel
 from spendcells.plans.lake import Lake
 from spendcells.plans.silver import screen
 from spendcells.schema import MONEY, REJECT_REASONS
-from spendcells.sources.inputs import read_landed
-from spendcells.sources.table import Table, schema_of
-from spendcells.streaming.transactions import add_totals, record_first_arrivals, replay_transactions, start_batches
+from spendcells.sources.table import Table
+from spendcells.streaming.transactions import (
+    ARRIVAL_SCHEMA,
+    add_totals,
+    record_first_arrivals,
+    replay_transactions,
+    start_batches,
+)
 
 # A day's spend is closed this many days after it.
 GRACE_DAYS = 7
@@ -24,15 +29,21 @@ ALERT_PERCENT = 5
 
 
 def daily_spend_table(lake: Lake) -> Table:
+    """The spend, transactions and late transactions per day and category."""
     schema = f"txn_date date, merchant_category string, txns bigint, spend {MONEY}, late_txns bigint"
     return lake.table("daily_category_spend", schema, key=["txn_date", "merchant_category"])
 
 
-def start_daily_spend(lake: Lake, inbox: str, customers: DataFrame, every: str | None = None) -> StreamingQuery:
+def late_rows_table(lake: Lake) -> Table:
+    """The transactions that came after their day was closed."""
+    return lake.table("late_transactions", ARRIVAL_SCHEMA)
+
+
+def start_daily_spend(lake: Lake, inbox: str, every: str | None = None) -> StreamingQuery:
     """Keep the spend per day and category. A row for a closed day is only counted, and set aside in a table."""
 
     def apply(batch: DataFrame, label: str) -> None:
-        kept = record_first_arrivals(lake, "daily_spend_ledger", batch, customers, label)
+        kept = record_first_arrivals(lake, "daily_spend_ledger", batch, label)
         day = F.col("txn_date").cast("date")
         is_late = F.datediff(F.to_date("arrived_at"), day) > GRACE_DAYS
         totals = kept.groupBy(day.alias("txn_date"), "merchant_category").agg(
@@ -42,18 +53,19 @@ def start_daily_spend(lake: Lake, inbox: str, customers: DataFrame, every: str |
         )
         in_parallel(
             lake.spark,
-            lambda: lake.table("late_transactions", schema_of(kept)).append(kept.where(is_late), label),
+            lambda: late_rows_table(lake).append(kept.where(is_late), label),
             lambda: add_totals(daily_spend_table(lake), totals, label),
         )
 
     return start_batches(lake, inbox, "daily_spend", apply, every)
 
 
-def start_feed_quality(lake: Lake, inbox: str, customers: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_feed_quality(lake: Lake, inbox: str, every: str | None = None) -> StreamingQuery:
     """Keep, per day of arrival, the number of raw rows and how many fail each rule first."""
 
     def apply(batch: DataFrame, label: str) -> None:
-        counts = screen(batch, customers).groupBy(F.to_date("arrived_at").alias("arrival_day")).agg(
+        screened = screen(batch, lake.silver_customers.read())
+        counts = screened.groupBy(F.to_date("arrived_at").alias("arrival_day")).agg(
             F.count("*").alias("rows_in"), *[F.count_if(F.col("reason") == name).alias(name) for name in REJECT_REASONS]
         )
         add_totals(_quality_table(lake), counts, label)
@@ -69,16 +81,12 @@ def read_feed_quality(lake: Lake) -> DataFrame:
 
 def stream_daily_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions into daily spend per category, closing each day after a week."""
-    lake, customers = Lake(spark), read_landed(spark, data_dir, "card_customers")
-    replay_transactions(lake, data_dir, lambda inbox: start_daily_spend(lake, inbox, customers))
-    return daily_spend_table(lake).read()
+    return daily_spend_table(replay_transactions(spark, data_dir, start_daily_spend)).read()
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions past the four rules, and return the defects and alerts per day of arrival."""
-    lake, customers = Lake(spark), read_landed(spark, data_dir, "card_customers")
-    replay_transactions(lake, data_dir, lambda inbox: start_feed_quality(lake, inbox, customers))
-    return read_feed_quality(lake)
+    return read_feed_quality(replay_transactions(spark, data_dir, start_feed_quality))
 
 
 def _quality_table(lake: Lake) -> Table:

@@ -11,7 +11,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcells.functions.dates import instant, utc_now
+from spendcells.functions.dates import in_utc, instant
 from spendcells.functions.numbers import money, or_zero
 from spendcells.operators.checks import DrillStop, measure, require_equal, require_zero
 from spendcells.sources import files
@@ -47,8 +47,8 @@ class Warehouse:
         with files.exclusive(self.spark, f"{self.root}/lock"):
             self._log_unlogged_runs()
             run = files.unique_name("load")
-            decided = stage.decisions(self.log.read(), self.table_name).withColumn("decided_at", utc_now())
-            decisions = self.decisions.append(decided, run)
+            decided = stage.decisions(self.log.read(), self.table_name)
+            decisions = self.decisions.append(decided.withColumn("decided_at", in_utc(F.current_timestamp())), run)
             outcome = measure(
                 decisions,
                 new_rows=or_zero(F.sum("rows_loaded")),

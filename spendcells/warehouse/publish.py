@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spendcells.operators.checks import require_equal, require_zero
 from spendcells.operators.conform import conform, faults
 from spendcells.operators.parallel import in_parallel
-from spendcells.plans.gold import derive_gold, with_warehouse_share
+from spendcells.plans.gold import with_warehouse_share
+from spendcells.plans.layers import load_gold
 from spendcells.schema import GOLD_COLUMNS
 from spendcells.sources import files
 from spendcells.sources.csv_files import write_csv
@@ -47,4 +48,4 @@ def publish_gold(gold: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry Gold through CSV export and the stage into a new warehouse, and return the table."""
-    return publish_gold(derive_gold(spark, data_dir), Warehouse(spark))
+    return publish_gold(load_gold(spark, data_dir), Warehouse(spark))

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcells.functions.dates import in_utc
 from spendcells.functions.numbers import or_zero
 from spendcells.functions.text import row_hash
 from spendcells.operators.conform import conform, fault_of, faults
 from spendcells.operators.dedupe import first_per_key
 from spendcells.operators.joins import join_null_safe, join_skewed
 from spendcells.schema import GOLD_COLUMNS, text_schema
-from spendcells.sources.csv_files import read_csv, with_fields
+from spendcells.sources.csv_files import read_csv, source_file_name, with_fields
 from spendcells.sources.inputs import read_input
 from spendcells.warehouse.target import TABLE_NAME, TARGET
 
@@ -60,8 +61,8 @@ class Stage:
         checksums = records.groupBy("upload_id").agg(F.sum("hash").cast("string").alias("file_checksum"))
         listing = spark.read.format("binaryFile").load(folder).select(
             upload_id.alias("upload_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+            source_file_name(),
+            in_utc(F.col("modificationTime")).alias("uploaded_at"),
         )
         return cls(listing.join(checksums, "upload_id", "left").fillna("0", ["file_checksum"]), records.drop("hash"))
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.operators.conform import Number, Text, faults, target_schema
-from spendcells.plans.gold import derive_gold, with_warehouse_share
+from spendcells.plans.gold import with_warehouse_share
+from spendcells.plans.layers import load_gold
 from spendcells.schema import CELL_KEY
 
 TABLE_NAME = "GOLD_CUSTOMER_CATEGORY_MONTH"
@@ -34,4 +35,4 @@ def cell_violations(gold: DataFrame) -> DataFrame:
 
 def gold_conform_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the Gold values that the warehouse's widths, precisions and not-null rules would refuse."""
-    return cell_violations(derive_gold(spark, data_dir))
+    return cell_violations(load_gold(spark, data_dir))

@@ -41,12 +41,33 @@ def empty_data(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["medium_data", "odd_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
-def no_broadcast(spark):
-    """Plan as if every table were too large to broadcast, and keep all shuffle partitions apart."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
         spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+
+
+@pytest.fixture
+def no_broadcast(configure):
+    """Plan as if every table were too large to broadcast, and keep all shuffle partitions apart."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "16",
+        }
+    )

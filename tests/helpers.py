@@ -1,7 +1,10 @@
 """Building small inputs and comparing results."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -9,9 +12,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcells.operators.rows import literal_rows
-from spendcells.sources.inputs import INPUT_SCHEMAS
+from spendcells.plans.gold import build_gold, derive_gold
+from spendcells.plans.lake import Lake
+from spendcells.plans.silver import store_silver
+from spendcells.sources.inputs import INPUT_SCHEMAS, as_landed
+from spendcells.sources.scratch import materialize
 from spendcells.sqlspec import statement
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
@@ -32,7 +40,47 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame
     return literal_rows(spark, rows, INPUT_SCHEMAS[name])
 
 
+def write_csv_file(path: Path, columns: Sequence[str], rows: Iterable[Sequence]) -> str:
+    """Write a CSV file with a header, as another system would deliver it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n").writerows([columns, *[row[: len(columns)] for row in rows]])
+    return str(path)
+
+
+def built_lake(spark: SparkSession, txns: Iterable[Sequence], customers: Iterable[Sequence]) -> Lake:
+    """A new lake with Silver and Gold built from the rows."""
+    lake = Lake(spark)
+    store_silver(lake, as_landed(frame(spark, "card_txns", txns)), as_landed(frame(spark, "card_customers", customers)))
+    build_gold(lake)
+    return lake
+
+
+def gold_of(spark: SparkSession, purchases: Sequence[tuple[str, str, str, object]]) -> DataFrame:
+    """The Gold cells of made-up purchases, each given as customer, month, category and amount."""
+    txns = [
+        txn(f"T{number}", buyer, f"{month}-01", category=category, amount=str(amount))
+        for number, (buyer, month, category, amount) in enumerate(purchases)
+    ]
+    customers = map(customer, sorted({purchase[0] for purchase in purchases}))
+    return materialize(derive_gold(frame(spark, "card_txns", txns), frame(spark, "card_customers", customers)))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def largest_partition(df: DataFrame) -> float:
+    """The part of the frame's rows that its busiest task handles."""
+    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> None:
+    """Write the rows as a Parquet file in the schema of an input table."""
     columns = [column.split() for column in INPUT_SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     path.parent.mkdir(parents=True, exist_ok=True)
