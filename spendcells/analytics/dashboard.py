@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcells.analytics.dominance import dominant_cells
+from spendcells.analytics.segments import segment_records
 from spendcells.functions.dates import month_index
 from spendcells.functions.numbers import money, money_sum, ratio
 from spendcells.operators.ranking import top_per_group
 from spendcells.plans.gold import with_month
-from spendcells.plans.layers import load_gold, load_silver
+from spendcells.plans.layers import load_customers, load_gold, load_silver
 from spendcells.schema import ATTRIBUTES
+from spendcells.sources.scratch import materialize
 
 
 def attribute_cube(gold: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def category_trend(gold: DataFrame) -> DataFrame:
 def segment_mix(gold: DataFrame) -> DataFrame:
     """Per attribute value and month: each dominant category's share of customers, and its lift over all customers."""
     segment = ("month", "dominant_category")
-    counts = (
+    counts = materialize(
         dominant_cells(gold)
         .unpivot(list(segment), list(ATTRIBUTES), "attribute", "attribute_value")
         .groupBy("attribute", "attribute_value", *segment)
@@ -92,6 +94,33 @@ def leading_merchants(silver: DataFrame, size: int = 10) -> DataFrame:
     return ranked.select(*group, "merchant_rank", "merchant_id", "spend", "txns", "customers")
 
 
+def cohort_activity(gold: DataFrame) -> DataFrame:
+    """Customers by their first month and its dominant category: how many are active, and still led by it, later."""
+    in_order = Window.partitionBy("customer_id").orderBy("month")
+    cohort = {
+        "first_month": F.first("month").over(in_order),
+        "first_category": F.first("dominant_category").over(in_order),
+    }
+    counts = dominant_cells(gold).withColumns(cohort).groupBy(*cohort, "month").agg(
+        F.count("*").alias("active_customers"),
+        F.count_if(F.col("dominant_category") == F.col("first_category")).alias("same_category_customers"),
+        money_sum("customer_month_spend").alias("net_spend"),
+    )
+    size = F.max("active_customers").over(Window.partitionBy(*cohort))
+    return counts.withColumn("active_share", F.col("active_customers") / size)
+
+
+def segment_totals(records: DataFrame) -> DataFrame:
+    """From ``segment_records``: the customers, transactions and spend of each behaviour and spend segment."""
+    return records.groupBy("behaviour", "spend_segment").agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("visit_segment") != F.col("spend_segment")).alias("visiting_elsewhere"),
+        F.sum("txns").alias("txns"),
+        money_sum("net_spend").alias("net_spend"),
+        ratio(F.sum("net_spend"), F.sum("active_months")).alias("spend_per_active_month"),
+    )
+
+
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give spend, transactions and customers for every combination of city, card type, age band and category."""
     return attribute_cube(load_gold(spark, data_dir))
@@ -107,6 +136,16 @@ def segment_mix_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_mix(load_gold(spark, data_dir))
 
 
+def activity_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each starting segment through the months, to see how many stay active and how many stay in it."""
+    return cohort_activity(load_gold(spark, data_dir))
+
+
+def segment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and value every combination of behaviour and spend segment, inactive customers included."""
+    return segment_totals(segment_records(load_gold(spark, data_dir), load_customers(spark, data_dir)))
+
+
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten merchants that take the most net spend in each category and month."""
     return leading_merchants(load_silver(spark, data_dir))

@@ -1,14 +1,14 @@
 """Which category leads a customer's month: by money, by visits, or over a trailing period."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcells.functions.dates import month_index, month_name
-from spendcells.functions.numbers import money, money_sum, or_zero, ratio
+from spendcells.functions.numbers import money, money_sum, ratio
 from spendcells.operators.ranking import best_label, top_per_group
-from spendcells.plans.gold import with_month, with_warehouse_share
-from spendcells.plans.layers import load_gold, load_silver
-from spendcells.schema import CELL_KEY, CUSTOMER_MONTH, REPORT_MONTHS
+from spendcells.plans.gold import with_warehouse_share
+from spendcells.plans.layers import load_gold
+from spendcells.schema import CUSTOMER_MONTH, REPORT_MONTHS
 
 
 def dominant_cells(gold: DataFrame) -> DataFrame:
@@ -31,13 +31,14 @@ def visit_leaders(gold: DataFrame) -> DataFrame:
     )
 
 
-def both_leaders(gold: DataFrame) -> DataFrame:
-    """Each customer-month's leading category by money and by transactions, and whether they differ."""
+def both_leaders(gold: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each customer-month's leader by money and by transactions, whether they differ, and any other ``aggregates``."""
     return (
         gold.groupBy(*CUSTOMER_MONTH)
         .agg(
             best_label("merchant_category", F.col("spend")).alias("dom_by_spend"),
             best_label("merchant_category", F.col("txns")).alias("dom_by_count"),
+            *aggregates,
         )
         .withColumn("disagrees", F.col("dom_by_spend") != F.col("dom_by_count"))
     )
@@ -96,27 +97,6 @@ def dominance_margins(gold: DataFrame) -> DataFrame:
     return dominant_cells(gold.withColumns(margins)).select(*CUSTOMER_MONTH, "dominant_category", *margins)
 
 
-def refund_effects(silver: DataFrame) -> DataFrame:
-    """Per customer-month with a refund: spend before and after refunds, and whether they change the leader."""
-    amount = F.col("amount")
-    cells = with_month(silver).groupBy(*CELL_KEY).agg(
-        F.count_if(amount < 0).alias("refunds"),
-        F.sum(amount).alias("net"),
-        F.sum(F.when(amount > 0, amount)).alias("gross"),
-    )
-    gross = or_zero(F.sum("gross"))
-    months = cells.groupBy(*CUSTOMER_MONTH).agg(
-        F.sum("refunds").alias("refunds"),
-        money(F.sum("net") - gross).alias("refund_amount"),
-        money(gross).alias("gross_spend"),
-        money_sum("net").alias("net_spend"),
-        best_label("merchant_category", F.col("net")).alias("dominant_net"),
-        best_label("merchant_category", F.col("gross")).alias("dominant_gross"),
-    )
-    flipped = F.coalesce(F.col("dominant_gross") != F.col("dominant_net"), F.lit(False))
-    return months.where(F.col("refunds") > 0).withColumn("flipped", flipped)
-
-
 def dominant_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every customer-month to the category that took the most money."""
     return spend_leaders(with_warehouse_share(load_gold(spark, data_dir)))
@@ -145,8 +125,3 @@ def rolling_dominant(spark: SparkSession, data_dir: str) -> DataFrame:
 def wallet_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how clear each dominant category is."""
     return dominance_margins(load_gold(spark, data_dir))
-
-
-def refund_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far refunds reduce each customer-month, and where they change its dominant category."""
-    return refund_effects(load_silver(spark, data_dir))

@@ -1,6 +1,6 @@
 """Segment records, scores and audiences for marketing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcells.analytics.dominance import both_leaders
@@ -8,7 +8,7 @@ from spendcells.analytics.shares import Period
 from spendcells.analytics.switches import switch_flags
 from spendcells.functions.numbers import money, money_sum, or_zero
 from spendcells.operators.checks import measure
-from spendcells.operators.ranking import best_label, top_per_group, with_position
+from spendcells.operators.ranking import best_entry, top_per_group, with_position
 from spendcells.plans.layers import load_customers, load_gold, load_silver
 from spendcells.sources.scratch import materialize, work_folder
 from spendcells.sources.table import save
@@ -18,18 +18,25 @@ TOP_SCORE = 5
 
 def segment_records(gold: DataFrame, customers: DataFrame) -> DataFrame:
     """One record per customer: where the money goes, where the visits go, and how stable that is."""
-    totals = (
-        gold.groupBy("customer_id", "merchant_category")
-        .agg(F.sum("txns").alias("txns"), F.sum("spend").alias("spend"))
-        .groupBy("customer_id")
-        .agg(
-            F.sum("txns").alias("txns"),
-            F.sum("spend").alias("net_spend"),
-            best_label("merchant_category", F.col("spend")).alias("spend_segment"),
-            best_label("merchant_category", F.col("txns")).alias("visit_segment"),
-        )
+    in_category = Window.partitionBy("customer_id", "merchant_category")
+    cells = gold.repartition("customer_id").withColumns(
+        {"category_spend": F.sum("spend").over(in_category), "category_txns": F.sum("txns").over(in_category)}
+    )
+    months = both_leaders(
+        cells,
+        F.sum("txns").alias("txns"),
+        F.sum("spend").alias("spend"),
+        best_entry("merchant_category", F.col("category_spend")).alias("most_spent"),
+        best_entry("merchant_category", F.col("category_txns")).alias("most_visited"),
+    )
+    active = months.groupBy("customer_id").agg(
+        F.count("*").alias("active_months"),
+        F.sum("txns").alias("txns"),
+        F.sum("spend").alias("net_spend"),
+        F.min("most_spent")["label"].alias("spend_segment"),
+        F.min("most_visited")["label"].alias("visit_segment"),
+        *switch_flags(),
     )
-    habits = both_leaders(gold).groupBy("customer_id").agg(F.count("*").alias("active_months"), *switch_flags())
     behaviour = (
         F.when(F.col("active_months").isNull(), "inactive")
         .when(F.col("first_last"), "switcher")
@@ -37,7 +44,7 @@ def segment_records(gold: DataFrame, customers: DataFrame) -> DataFrame:
         .when(~F.col("any_change"), "loyal")
         .otherwise("mixed")
     )
-    return customers.join(totals.join(habits, "customer_id"), "customer_id", "left").select(
+    return customers.join(active, "customer_id", "left").select(
         "customer_id",
         or_zero("active_months").alias("active_months"),
         or_zero("txns").alias("txns"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcells import queries
 from spendcells.operators.checks import CheckFailed, require_zero
+from spendcells.plans.export import read_export
 from spendcells.plans.incremental import merge_transaction_files
 from spendcells.plans.job import TASKS, JobConfig, run_job
 from spendcells.plans.lake import Lake
@@ -18,6 +19,7 @@ from spendcells.streaming.alerts import start_switch_alerts
 from spendcells.streaming.daily import start_daily_spend, start_feed_quality
 from spendcells.streaming.layers import start_bronze, start_gold, start_silver
 from spendcells.warehouse.load import Warehouse
+from spendcells.warehouse.publish import publish_gold
 from spendcells.warehouse.questions import answers
 from spendcells.warehouse.stage import Stage
 
@@ -52,6 +54,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         namespace=args.namespace,
         customers_path=args.customers,
         transactions_path=args.transactions,
+        multiline=args.multiline,
         expectations=Expectations(exact_totals=dict(args.expect)),
         strict=args.strict,
         single_file=args.single_file,
@@ -85,6 +88,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     require_zero("load", failed_files=outcome["failed_files"])
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    exported = read_export(_built_lake(spark, args.root))
+    if not exported.inputFiles():
+        raise FileNotFoundError(f"no run in {args.root} has passed the gate and exported Gold")
+    log.info("published %d cells", publish_gold(exported, Warehouse(spark, args.warehouse)).count())
+
+
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     for name, result in answers(Warehouse(spark, args.warehouse).table.read()).items():
         _deliver(name, result, args.out)
@@ -146,18 +156,20 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "load a folder's new CSV files into the warehouse table")
     load.add_argument("--stage", required=True, help="folder of exported CSV files")
-    load.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted values")
+    publish = command("publish", _publish, "replace the warehouse table by the lake's export, less its refused cells")
     answer = command("answer", _answer, "ask the standing segmentation questions of the warehouse table")
 
     query = command("query", _query, "run one named query")
     query.add_argument("name", choices=queries.__all__, metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the input tables, or for a report a lake's root")
 
-    for each in (run, transactions, customers, compact, stream):
+    for each in (run, transactions, customers, compact, stream, publish):
         each.add_argument("--root", required=True, help="folder of the lake: all tables and the export")
     for each in (transactions, customers):
         each.add_argument("--files", required=True, help="CSV file or folder")
-    for each in (load, answer):
+    for each in (run, load):
+        each.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted values")
+    for each in (load, publish, answer):
         each.add_argument("--warehouse", required=True, help="folder of the warehouse table and its log")
     for each in (answer, query):
         each.add_argument("--out", help="write Parquet under this folder instead of showing the first rows")

@@ -13,10 +13,15 @@ from spendcells.sources.scratch import materialize
 _ROW_BITS = 33
 
 
+def best_entry(label: str, score: Column) -> Column:
+    """Aggregate: a struct with the ``label`` that ``best_label`` gives. Of several such, the smallest is the best."""
+    entry = F.struct((-score).alias("rank"), F.col(label).alias("label"))
+    return F.min(F.when(score.isNotNull(), entry))
+
+
 def best_label(label: str, score: Column) -> Column:
     """Aggregate: the label of the highest non-null score, ties going to the smallest label."""
-    entry = F.struct((-score).alias("rank"), F.col(label).alias("label"))
-    return F.min(F.when(score.isNotNull(), entry))["label"]
+    return best_entry(label, score)["label"]
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank: str) -> DataFrame:

@@ -20,14 +20,12 @@ def with_share_and_dominance(
     The share is null if the total is zero. The flag is 1 on exactly one cell per group: that with
     the highest value, ties going to the smallest ``label``. A group must hold few cells.
     """
-    whole = Window.partitionBy(*group)
-    leads = F.row_number().over(whole.orderBy(F.desc(value), label)) == 1
-    # Ranking comes first because its sort also serves the total.
-    return (
-        cells.withColumn(flag, leads.cast("int"))
-        .withColumn(total, money(F.sum(value).over(whole)))
-        .withColumn(share, money_ratio(F.col(value), F.col(total)))
-    )
+    ranked = Window.partitionBy(*group).orderBy(F.desc(value), label)
+    # The total has the ranking's order too, so that Spark computes both in one pass.
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leads = F.row_number().over(ranked) == 1
+    totalled = cells.withColumns({total: money(F.sum(value).over(whole)), flag: leads.cast("int")})
+    return totalled.withColumn(share, money_ratio(F.col(value), F.col(total)))
 
 
 def shares_miss_one(share: str) -> Column:

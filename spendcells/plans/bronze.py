@@ -1,6 +1,7 @@
 """Bronze: the delivered files as they arrived, every value as text, with provenance on each row."""
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.functions.numbers import or_zero
-from spendcells.functions.text import row_hash
+from spendcells.functions.text import empty_to_null, row_hash
 from spendcells.operators.checks import measure, require_equal
 from spendcells.operators.parallel import in_parallel
 from spendcells.operators.rows import literal_rows
@@ -26,6 +27,8 @@ from spendcells.sources.csv_files import publish_folder, read_csv, write_csv
 from spendcells.sources.inputs import INPUT_SCHEMAS, read_landed
 from spendcells.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 # Lies among a delivery's CSV files and holds its control totals. Spark's reader skips it.
 MANIFEST = "_manifest.json"
 
@@ -37,7 +40,11 @@ class Feed:
     input_name: str
     file_name: str
     columns: Sequence[str]
-    defect_totals: Callable[[], dict[str, Column]] = dict
+    defect_totals: Callable[[], dict[str, Column]]
+
+
+def _customer_defects() -> dict[str, Column]:
+    return {"rows_without_id": F.count("*") - F.count(empty_to_null(F.col("customer_id")))}
 
 
 def _transaction_defects() -> dict[str, Column]:
@@ -49,7 +56,7 @@ def _transaction_defects() -> dict[str, Column]:
     }
 
 
-CUSTOMERS = Feed("card_customers", "customers.csv", CUSTOMER_COLUMNS)
+CUSTOMERS = Feed("card_customers", "customers.csv", CUSTOMER_COLUMNS, _customer_defects)
 TRANSACTIONS = Feed("card_txns", "card_txns.csv", TXN_COLUMNS, _transaction_defects)
 
 
@@ -68,22 +75,27 @@ def deliver(lake: Lake, feed: Feed, rows: DataFrame) -> None:
     publish_folder(lake.spark, staged, f"{lake.raw_dir}/{feed.file_name}")
 
 
-def land(feed: Feed, path: str, table: Table) -> DataFrame:
-    """Replace ``table`` by the CSV file or folder at ``path``.
+def land(feed: Feed, path: str, table: Table, multiline: bool = False) -> DataFrame:
+    """Replace ``table`` by the CSV file or folder at ``path``. ``multiline`` allows line breaks in quoted values.
 
     The new table is published only if it has the delivered number of rows and still has the
     delivered defects. The manifest says what those are; without one the files are measured.
     """
-    spark = table.spark
-    manifest = f"{path}/{MANIFEST}"
-    declared = json.loads(files.read_text(spark, manifest)) if MANIFEST in files.list_names(spark, path) else {}
-    raw = read_csv(spark, path, text_schema(feed.columns), multiline=declared.pop("multiline", False))
+    spark, schema = table.spark, text_schema(feed.columns)
     totals = {"rows": F.count("*"), **feed.defect_totals()}
-    delivered = declared or measure(raw, **totals)
+    if MANIFEST in files.list_names(spark, path):
+        delivered = json.loads(files.read_text(spark, f"{path}/{MANIFEST}"))
+        multiline = delivered.pop("multiline", multiline)
+    else:
+        lines = read_csv(spark, path, schema, multiline, malformed="bad_line")
+        delivered = measure(lines, **totals, malformed=F.count("bad_line"))
+        if malformed := delivered.pop("malformed"):
+            log.warning("%d lines of %s have too few or too many fields, and land padded or cut", malformed, path)
 
     def nothing_lost(landed: DataFrame) -> None:
         require_equal(f"landing of {feed.file_name}", measure(landed, **totals), delivered)
 
+    raw = read_csv(spark, path, schema, multiline)
     return table.replace(with_provenance(raw, feed.columns, F.lit(feed.file_name)), audit=nothing_lost)
 
 

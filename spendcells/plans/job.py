@@ -30,14 +30,16 @@ class JobConfig:
     """Every name, path and choice of the job. All outputs lie under ``root``.
 
     The inputs default to ``raw/customers.csv`` and ``raw/card_txns.csv`` there; each may be a file
-    or a folder of files. ``strict`` makes every check blocking. A new run leaves out the tasks
-    before ``first_task``, for instance to validate and export again after a merge.
+    or a folder of files, with line breaks inside quoted values only if ``multiline``. ``strict``
+    makes every check blocking. A new run leaves out the tasks before ``first_task``, for instance
+    to validate and export again after a merge.
     """
 
     root: str
     namespace: str = "spendcells"
     customers_path: str | None = None
     transactions_path: str | None = None
+    multiline: bool = False
     expectations: Expectations = DEFAULT_EXPECTATIONS
     strict: bool = False
     single_file: bool = False
@@ -65,8 +67,8 @@ def _bronze(lake: Lake, config: JobConfig) -> None:
     customers = config.customers_path or f"{lake.raw_dir}/{CUSTOMERS.file_name}"
     in_parallel(
         lake.spark,
-        lambda: land(TRANSACTIONS, transactions, lake.bronze_transactions),
-        lambda: land(CUSTOMERS, customers, lake.bronze_customers),
+        lambda: land(TRANSACTIONS, transactions, lake.bronze_transactions, config.multiline),
+        lambda: land(CUSTOMERS, customers, lake.bronze_customers, config.multiline),
     )
 
 

@@ -13,7 +13,7 @@ from spendcells.plans.silver import REJECTED_PART, lake_with_silver, screen
 from spendcells.schema import ATTRIBUTES, CUSTOMER_COLUMNS
 from spendcells.sources.csv_files import is_data_line, read_lines, with_fields
 from spendcells.sources.inputs import INPUT_SCHEMAS, read_landed
-from spendcells.sources.table import REMOVED
+from spendcells.sources.table import added
 
 
 def compare_delivery(master: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -74,8 +74,7 @@ def replay_rejects(lake: Lake) -> DataFrame:
     Each goes to Silver, or stays a reject for the next rule that it fails.
     """
     retried = screen(reopened(_waiting_for_customer(lake)), lake.silver_customers.read())
-    changes = install_survivors(lake, retried.where(~F.col("reason").eqNullSafe("unknown_customer")))
-    return changes.where(~F.col(REMOVED)).drop(REMOVED)
+    return added(install_survivors(lake, retried.where(~F.col("reason").eqNullSafe("unknown_customer"))))
 
 
 def merge_customer_files(lake: Lake, path: str) -> DataFrame:

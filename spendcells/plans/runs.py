@@ -107,11 +107,12 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delivered(spark: SparkSession, data_dir: str, root: str | None = None) -> Lake:
     lake = Lake(spark, root)
-    in_parallel(
-        spark,
-        lambda: deliver(lake, TRANSACTIONS, read_input(spark, data_dir, TRANSACTIONS.input_name)),
-        lambda: deliver(lake, CUSTOMERS, read_input(spark, data_dir, CUSTOMERS.input_name)),
-    )
+    with lake.lock():
+        in_parallel(
+            spark,
+            lambda: deliver(lake, TRANSACTIONS, read_input(spark, data_dir, TRANSACTIONS.input_name)),
+            lambda: deliver(lake, CUSTOMERS, read_input(spark, data_dir, CUSTOMERS.input_name)),
+        )
     return lake
 
 

@@ -14,9 +14,6 @@ from spendcells.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from spendcells.schema import ATTRIBUTES, CUSTOMER_COLUMNS
 from spendcells.sources.inputs import as_landed, read_input, read_landed
 
-# A value's count may miss the expected one by one part in this many.
-MIX_TOLERANCE_PARTS = 20
-
 
 def attribute_mix(customers: DataFrame, expected: Expectations = DEFAULT_EXPECTATIONS) -> DataFrame:
     """Per attribute value: its customers, the number expected, and whether the two are close enough."""
@@ -36,7 +33,7 @@ def attribute_mix(customers: DataFrame, expected: Expectations = DEFAULT_EXPECTA
         "attribute_value",
         "customers",
         (target / F.col("part.denominator")).alias("expected"),
-        (gap * MIX_TOLERANCE_PARTS <= target).alias("passed"),
+        (gap * expected.mix_tolerance.denominator <= target * expected.mix_tolerance.numerator).alias("passed"),
     )
 
 

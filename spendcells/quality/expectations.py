@@ -26,6 +26,7 @@ KNOWN_MISSPELLINGS = ("groceries ", "DINING", " Fuel")
 class Expectations:
     """The levels, mixes and rosters that the checks compare with. They hold for a feed of any size.
 
+    An attribute value's customers may miss their expected number by ``mix_tolerance`` of it.
     ``exact_totals`` pins control totals, such as ``bronze_rows`` or ``gold_rows``, to the figures of
     one known data set; each becomes a blocking check.
     """
@@ -34,6 +35,7 @@ class Expectations:
     cities: int = 10
     age_bands: int = 5
     card_types: Mapping[str, Fraction] = field(default_factory=CARD_TYPE_MIX.copy)
+    mix_tolerance: Fraction = Fraction(1, 20)
     defect_levels: Mapping[str, int] = field(default_factory=DEFECT_LEVELS.copy)
     raw_spellings: int = 11
     categories_per_month: int = USUAL_CATEGORIES

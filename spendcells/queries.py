@@ -1,17 +1,24 @@
 """Every ready-made query. Each takes a session and the folder of the input tables, and returns a DataFrame."""
 
 from spendcells.analytics.cross_sell import category_cross_sell_rules
-from spendcells.analytics.dashboard import monthly_category_trend, segment_mix_by_attribute, spend_cube, top_merchants
+from spendcells.analytics.dashboard import (
+    activity_cohorts,
+    monthly_category_trend,
+    segment_mix_by_attribute,
+    segment_overview,
+    spend_cube,
+    top_merchants,
+)
 from spendcells.analytics.dominance import (
     always_disagreeing_customers,
     dominant_by_count,
     dominant_by_spend,
-    refund_impact,
     rolling_dominant,
     spend_count_disagreement,
     wallet_concentration,
 )
 from spendcells.analytics.projection import segment_size_projection
+from spendcells.analytics.refunds import refund_impact, refund_origins
 from spendcells.analytics.segments import customer_rfm_scores, customer_segments, offer_audiences
 from spendcells.analytics.shares import customer_category_share, pooled_category_share, wallet_shift
 from spendcells.analytics.sketches import (
@@ -80,6 +87,7 @@ from spendcells.warehouse.target import gold_conform_violations
 from spendcells.warehouse.upsert import warehouse_upsert
 
 __all__ = [
+    "activity_cohorts",
     "always_disagreeing_customers",
     "approx_active_customers",
     "approx_amount_quantiles",
@@ -130,10 +138,12 @@ __all__ = [
     "pooled_category_share",
     "raw_column_profile",
     "refund_impact",
+    "refund_origins",
     "reject_replay",
     "rolling_dominant",
     "row_disposition",
     "segment_mix_by_attribute",
+    "segment_overview",
     "segment_roster_checks",
     "segment_size_projection",
     "silver_merge_feed",

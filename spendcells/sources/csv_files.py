@@ -32,9 +32,7 @@ def read_csv(
     ``multiline`` allows line breaks inside quoted values, at the price of not splitting a file.
     ``malformed`` names a further column for the text of each line with too few or too many fields.
     """
-    reader = spark.read.options(**FORMAT)
-    if multiline:
-        reader = reader.options(multiLine=True, lineSep="\n")
+    reader = spark.read.options(**FORMAT, multiLine=multiline)
     if malformed:
         reader = reader.option("columnNameOfCorruptRecord", malformed).option("columnPruning", False)
         schema = f"{schema}, {malformed} string"

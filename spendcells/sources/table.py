@@ -59,6 +59,14 @@ class Table:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
+    def create_if_absent(self) -> None:
+        """Record the table's schema. If it was created before, it must have been with the same one."""
+        record = f"{self.path}/_schema"
+        if not files.exists(self.spark, record):
+            files.write_text(self.spark, record, self.schema)
+        elif (found := files.read_text(self.spark, record)) != self.schema:
+            raise FileExistsError(f"{self.path} holds a table with other columns: {found}")
+
     def versions(self) -> list[Version]:
         """The published writes, oldest first."""
         return [Version.parse(name) for name in files.list_names(self.spark, f"{self.path}/_published")]
@@ -99,10 +107,10 @@ class Table:
         """Put ``rows`` in the place of all stored rows with one of their keys, and return them as stored."""
         if not self.versions():
             return self.append(rows, label, audit)
-        is_new = ~F.col(REMOVED)
-        values = {name: F.when(is_new, F.col(name)) for name in rows.columns if name not in self.key}
+        # Each row is doubled into itself and its bare key, so that ``rows`` is computed only once.
+        values = {name: F.when(~F.col(REMOVED), F.col(name)) for name in rows.columns if name not in self.key}
         changes = rows.withColumn(REMOVED, F.explode(F.lit([False, True]))).withColumns(values)
-        return self.merge(changes, label, audit).where(is_new).drop(REMOVED)
+        return added(self.merge(changes, label, audit))
 
     def compact(self) -> str:
         """Bring the rows into a single plain Parquet folder, unless they are in one, and name it."""
@@ -169,8 +177,14 @@ class Table:
 
 
 def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The changes that take away the ``old`` rows and put the ``new`` ones in their place."""
-    return old.withColumn(REMOVED, F.lit(True)).unionByName(new.withColumn(REMOVED, F.lit(False)))
+    """The changes that take away the ``old`` rows, of which the keys are enough, and add the ``new`` ones."""
+    going = old.withColumn(REMOVED, F.lit(True))
+    return new.withColumn(REMOVED, F.lit(False)).unionByName(going, allowMissingColumns=True)
+
+
+def added(changes: DataFrame) -> DataFrame:
+    """The new rows among the changes."""
+    return changes.where(~F.col(REMOVED)).drop(REMOVED)
 
 
 def save(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -22,6 +22,7 @@ from spendcells.warehouse.target import TABLE_NAME, TARGET_SCHEMA
 
 
 def streamed_table(spark: SparkSession, root: str) -> Table:
+    """The typed warehouse table that the stream fills."""
     return Table(spark, f"{root}/{TABLE_NAME}", f"file_name string, line_no bigint, {TARGET_SCHEMA}")
 
 
@@ -36,6 +37,7 @@ def start_warehouse_load(
 ) -> StreamingQuery:
     """Append each new and faultless file to the table. ``read_lines`` gives the stage's lines as of now."""
     table, considered = streamed_table(spark, root), considered_files(spark, root)
+    table.create_if_absent()
 
     def apply(uploads: DataFrame, label: str) -> None:
         stage = Stage.of_lines(uploads, read_lines())

@@ -5,8 +5,8 @@ before the rows are published, it has left no trace that counts. If it stops aft
 finds rows without log entries and writes those from the stored decisions before doing anything else.
 """
 
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from spendcells.operators.checks import DrillStop, measure, require_equal, requi
 from spendcells.sources import files
 from spendcells.sources.inputs import INPUT_SCHEMAS, read_input
 from spendcells.sources.scratch import materialize, work_folder
-from spendcells.sources.table import Table
+from spendcells.sources.table import Audit, Table
 from spendcells.warehouse.stage import IDENTITY, Stage, to_load
 from spendcells.warehouse.target import TABLE_NAME, TARGET_SCHEMA
 
@@ -44,32 +44,38 @@ class Warehouse:
 
         ``on_written`` is called once the rows are in the table and before they are logged.
         """
-        with files.exclusive(self.spark, f"{self.root}/lock"):
-            self._log_unlogged_runs()
-            run = files.unique_name("load")
-            decided = stage.decisions(self.log.read(), self.table_name)
-            decisions = self.decisions.append(decided.withColumn("decided_at", in_utc(F.current_timestamp())), run)
-            outcome = measure(
-                decisions,
-                new_rows=or_zero(F.sum("rows_loaded")),
-                failed_files=F.count_if(F.col("decision") == "failed"),
-            )
+        with self._run() as run:
+            decisions, outcome = self._decide(stage, self.log.read(), run)
             if outcome["new_rows"]:
-                self._append_rows(stage.rows_of(to_load(decisions).select("upload_id")), outcome["new_rows"], run)
+                rows = stage.rows_of(to_load(decisions).select("upload_id"))
+                self.table.append(rows, run, _holds(self.table.read().count() + outcome["new_rows"]))
             if on_written:
                 on_written()
             self._log(decisions, run)
             return outcome
 
-    def _append_rows(self, rows: DataFrame, decided_rows: int, run: str) -> None:
-        """A file that changed or left the stage since it was examined must not be logged as loaded."""
-        before = self.table.read()
+    def reload(self, stage: Stage) -> dict[str, int]:
+        """Make the stage's files the whole table, as for a fresh export. One faulty file leaves the table as it was."""
+        with self._run() as run:
+            decisions, outcome = self._decide(stage, self.log.read().limit(0), run)
+            require_zero("refusing to reload", failed_files=outcome["failed_files"])
+            self.table.replace(stage.rows_of(to_load(decisions).select("upload_id")), run, _holds(outcome["new_rows"]))
+            self._log(decisions, run)
+            return outcome
 
-        def has_the_decided_rows(after: DataFrame) -> None:
-            added = measure(after, new_rows=F.count("*") - before.agg(F.count("*")).scalar())
-            require_equal("load", added, {"new_rows": decided_rows})
+    @contextmanager
+    def _run(self) -> Iterator[str]:
+        """Gives the label of a new run, once it is the only one and the log is up to date."""
+        with files.exclusive(self.spark, f"{self.root}/lock"):
+            self.table.create_if_absent()
+            self._log_unlogged_runs()
+            yield files.unique_name("load")
 
-        self.table.append(rows, run, has_the_decided_rows)
+    def _decide(self, stage: Stage, log: DataFrame, run: str) -> tuple[DataFrame, dict[str, int]]:
+        decided = stage.decisions(log, self.table_name).withColumn("decided_at", in_utc(F.current_timestamp()))
+        decisions = self.decisions.append(decided, run)
+        failed = F.count_if(F.col("decision") == "failed")
+        return decisions, measure(decisions, new_rows=or_zero(F.sum("rows_loaded")), failed_files=failed)
 
     def _log_unlogged_runs(self) -> None:
         unlogged = self.table.labels() - self.log.labels()
@@ -138,6 +144,11 @@ def warehouse_load_resume(spark: SparkSession, data_dir: str, cutoff: str = "202
     )
 
 
+def _holds(rows: int) -> Audit:
+    """A file that changed or left the stage since it was examined must not be logged as loaded."""
+    return lambda table: require_equal("load", {"rows": table.count()}, {"rows": rows})
+
+
 def _with_input_log(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse(spark)
     warehouse.log.replace(read_input(spark, data_dir, "load_log"))

@@ -19,14 +19,12 @@ from spendcells.warehouse.target import TARGET
 
 
 def publish_gold(gold: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Fill an empty warehouse table with Gold, and return its rows.
+    """Make Gold the content of the warehouse table, and return its rows.
 
-    One refused value would abort its whole file, so such cells are quarantined beforehand. The load
-    is run twice, and the table must end up with exactly the exported rows.
+    One refused value would abort its whole file, so such cells are quarantined beforehand. A
+    second load must add nothing, and the table must end up with exactly the exported rows.
     """
     spark = warehouse.spark
-    # A second export has other file names, so loading it would double every cell.
-    require_zero("refusing to publish", earlier_loads=len(warehouse.table.versions()))
     cells = materialize(with_warehouse_share(gold))
     cells = cells.select(*GOLD_COLUMNS, F.inline(F.array(F.coalesce(*faults(cells, TARGET)))))
     is_refused = F.col("fault").isNotNull()
@@ -39,7 +37,7 @@ def publish_gold(gold: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
     stage = Stage.of_folder(spark, folder, exported["multiline"])
-    require_equal("load", warehouse.load(stage), {"failed_files": 0, "new_rows": exported["rows"]})
+    warehouse.reload(stage)
     require_zero("second load", **warehouse.load(stage))
     table = warehouse.table.read()
     require_equal("warehouse", {"rows": table.count()}, {"rows": exported["rows"]})

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spendcells.functions.dates import in_utc
 from spendcells.functions.numbers import or_zero
-from spendcells.functions.text import row_hash
 from spendcells.operators.conform import conform, fault_of, faults
 from spendcells.operators.dedupe import first_per_key
 from spendcells.operators.joins import join_null_safe, join_skewed
@@ -51,12 +50,13 @@ class Stage:
         """
         upload_id = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
         parsed = read_csv(spark, folder, text_schema(GOLD_COLUMNS), multiline, malformed="bad_line")
+        values = [F.coalesce(name, F.lit("")) for name in parsed.columns]
         records = parsed.select(
             upload_id.alias("upload_id"),
             F.lit(None).cast("bigint").alias("line_no"),
             *GOLD_COLUMNS,
             F.col("bad_line").isNotNull().alias("malformed"),
-            F.xxhash64(row_hash([*GOLD_COLUMNS, "bad_line"], unambiguous=True)).cast("decimal(20,0)").alias("hash"),
+            F.xxhash64(*values).cast("decimal(20,0)").alias("hash"),
         )
         checksums = records.groupBy("upload_id").agg(F.sum("hash").cast("string").alias("file_checksum"))
         listing = spark.read.format("binaryFile").load(folder).select(

@@ -12,7 +12,7 @@ from spendcells.plans.bronze import CUSTOMERS, TRANSACTIONS, deliver, land
 from spendcells.plans.lake import Lake
 from spendcells.plans.layers import load_bronze, load_gold, load_silver
 from spendcells.plans.silver import accepted, clean, read_rejects, rejected, store_silver
-from spendcells.schema import REJECT_REASONS
+from spendcells.schema import CUSTOMER_COLUMNS, REJECT_REASONS
 from tests.helpers import assert_same_rows, built_lake, customer, frame, gold_of, plan_of, rows, txn
 from tests.odd_inputs import odd_tables
 
@@ -41,6 +41,15 @@ def test_a_delivery_that_lost_a_file_is_not_landed(spark):
     assert lake.bronze_transactions.versions() == []
 
 
+def test_landing_a_foreign_file_warns_of_malformed_lines(spark, tmp_path, caplog):
+    # The short line is made up for the test.
+    path = tmp_path / "customers.csv"
+    path.write_bytes(b'id,city,card,age\r\nC1,"two\nlines",Gold,18-25\r\nC2,short\r\n')
+    landed = land(CUSTOMERS, str(path), Lake(spark).bronze_customers, multiline=True)
+    assert rows(landed, *CUSTOMER_COLUMNS) == [customer("C1", "two\nlines"), ("C2", "short", None, None)]
+    assert "1 lines of" in caplog.text
+
+
 def test_the_survivor_is_chosen_before_any_rule(spark):
     txns = [
         *[txn("as text", amount=amount) for amount in ("9.00", "10.00")],

@@ -48,7 +48,7 @@ def distances_to_group_means(points: np.ndarray, labels: np.ndarray) -> np.ndarr
     return ((points - np.array([means[label] for label in labels])) ** 2).sum(axis=1)
 
 
-def test_refined_segments_match_ten_plain_rounds(spark, any_data, tmp_path):
+def test_refined_segments_match_ten_plain_iterations(spark, any_data, tmp_path):
     shares = shares_by_customer(any_data, "spend")
     points, centres = np.array(list(shares.values())), np.eye(8)
 
@@ -67,7 +67,7 @@ def test_refined_segments_match_ten_plain_rounds(spark, any_data, tmp_path):
     assert np.allclose([wallet for _, wallet in written], centres)
 
 
-def test_lookalike_scores_match_ten_plain_rounds(spark, any_data):
+def test_lookalike_scores_match_ten_plain_iterations(spark, any_data):
     links = purchase_links(any_data)
     merchants_of, customers_of = grouped(links), grouped(link[::-1] for link in links)
     select = "SELECT customer_id, spend_segment = 'Travel' FROM result"

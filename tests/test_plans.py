@@ -37,6 +37,10 @@ def test_a_question_per_customer_adds_no_shuffle_to_building_gold(spark, small_d
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_segment_records_clean_the_transactions_only_once(spark, small_data):
+    assert plan_of(queries.segment_overview(spark, small_data)).count("FileScan parquet [txn_id") == 1
+
+
 def test_only_the_needed_column_is_read(spark, small_data):
     assert "ReadSchema: struct<merchant_category:string>" in plan_of(queries.category_spelling_map(spark, small_data))
 

@@ -6,6 +6,7 @@ import pytest
 
 from spendcells.operators.checks import CheckFailed, DrillStop, repeated_keys
 from spendcells.schema import GOLD_COLUMNS
+from spendcells.streaming.warehouse import streamed_table
 from spendcells.warehouse.load import Warehouse
 from spendcells.warehouse.publish import publish_gold
 from spendcells.warehouse.stage import Stage
@@ -90,10 +91,25 @@ def test_each_table_has_its_own_history(spark, warehouse, upload):
     assert Warehouse(spark, warehouse.root, "GOLD_SANDBOX").load(stage)["new_rows"] == 1
 
 
-def test_publishing_quarantines_refused_cells_and_is_not_repeated(spark, warehouse):
+def test_publishing_quarantines_refused_cells_and_replaces_the_last_export(spark, warehouse):
     gold = gold_of(spark, [("C1", "2025-01", "Fuel", 5), ("no share", "2025-01", "Fuel", 0)])
     assert rows(publish_gold(gold, warehouse), "customer_id") == [("C1",)]
     refused = spark.read.parquet(f"{warehouse.root}/refused_cells")
     assert rows(refused, "customer_id", "column_name", "fault") == [("no share", "spend_share", "null_value")]
-    with pytest.raises(CheckFailed, match="refusing to publish"):
-        publish_gold(gold, warehouse)
+    assert rows(publish_gold(gold.replace("C1", "C2"), warehouse), "customer_id") == [("C2",)]
+
+
+def test_a_reload_with_a_faulty_file_leaves_the_table_alone(warehouse, upload):
+    warehouse.load(upload("a.csv", cell("C1")))
+    upload("a.csv", cell("C2"))
+    with pytest.raises(CheckFailed, match="refusing to reload"):
+        warehouse.reload(upload("b.csv", "C3,short"))
+    assert loaded(warehouse) == ["C1"]
+    warehouse.reload(upload("b.csv", cell("C3")))
+    assert loaded(warehouse) == ["C2", "C3"]
+
+
+def test_a_table_with_other_columns_is_not_loaded_into(spark, warehouse, upload):
+    streamed_table(spark, warehouse.root).create_if_absent()
+    with pytest.raises(FileExistsError, match="other columns"):
+        warehouse.load(upload("a.csv", cell("C1")))
