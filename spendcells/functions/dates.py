@@ -31,8 +31,8 @@ def instant(text: str) -> Column:
 
 
 def epoch_seconds(time: Column) -> Column:
-    """A timestamp without a zone as the exact seconds since 1970, whatever the session's zone."""
-    return (time - instant("1970-01-01")).cast("decimal(18,6)")
+    """A timestamp without a zone as seconds since 1970, whatever the session's zone."""
+    return (time - instant("1970-01-01")).cast("decimal(18,6)").cast("double")
 
 
 def in_utc(moment: Column) -> Column:

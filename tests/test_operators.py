@@ -85,7 +85,7 @@ def test_repeated_join_shuffles_the_facts_only_once(skewed, dimension, no_broadc
         again = join(dimension.where("key < 500"))
         assert len(again.collect()) == skewed.where("key < 500").count()
         above_the_facts, _ = plan_of(again).split("InMemoryTableScan", 1)
-    assert "SortMergeJoin" in above_the_facts and "Exchange" not in above_the_facts
+    assert "ShuffledHashJoin" in above_the_facts and "Exchange" not in above_the_facts
 
 
 def test_null_safe_join_matches_null_with_null(spark):
