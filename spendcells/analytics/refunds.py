@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendcells.functions.numbers import money, money_sum, or_zero
 from spendcells.operators.ranking import best_label
 from spendcells.plans.gold import with_month
-from spendcells.plans.layers import load_silver
+from spendcells.plans.layers import load_per_customer, load_silver
 from spendcells.schema import CELL_KEY, CUSTOMER_MONTH
 
 
@@ -53,7 +53,7 @@ def trace_refunds(silver: DataFrame) -> DataFrame:
 
 def refund_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far refunds reduce each customer-month, and where they change its dominant category."""
-    return refund_effects(load_silver(spark, data_dir))
+    return load_per_customer(spark, data_dir, refund_effects)
 
 
 def refund_origins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from spendcells.analytics.switches import switch_flags
 from spendcells.functions.numbers import money, money_sum, or_zero
 from spendcells.operators.checks import measure
 from spendcells.operators.ranking import best_entry, top_per_group, with_position
-from spendcells.plans.layers import load_customers, load_gold, load_silver
+from spendcells.plans.layers import load_customers, load_gold, load_per_customer
 from spendcells.sources.scratch import materialize, work_folder
 from spendcells.sources.table import save
 
@@ -68,19 +68,22 @@ def best_customers(gold: DataFrame, period: Period, size: int) -> DataFrame:
     return ranked.select("city", "merchant_category", "audience_rank", "customer_id", "net_spend", "txns")
 
 
-def rfm_scores(silver: DataFrame) -> DataFrame:
-    """Score customers from 1 to 5 on recency, frequency and money, by the exact part of them that is worse.
+def rfm_values(silver: DataFrame) -> DataFrame:
+    """Per customer: their ``last_day`` as a day number, their transactions and their net spend."""
+    return silver.groupBy("customer_id").agg(
+        F.max(F.unix_date(F.col("txn_date").cast("date"))).alias("last_day"),
+        F.count("*").alias("txns"),
+        money_sum("amount").alias("net_spend"),
+    )
+
+
+def rfm_scores(values: DataFrame) -> DataFrame:
+    """Score ``rfm_values`` from 1 to 5 on recency, frequency and money, by the exact part of customers that is worse.
 
     A score rises where a value passes a quintile of its measure. So twelve exact cut values are all
     that is needed, and they are picked from one distributed sort instead of a single-task window.
     """
-    customers = materialize(
-        silver.groupBy("customer_id").agg(
-            F.max(F.unix_date(F.col("txn_date").cast("date"))).alias("last_day"),
-            F.count("*").alias("txns"),
-            money_sum("amount").alias("net_spend"),
-        )
-    )
+    customers = materialize(values)
     whole = measure(customers, size=F.count("*"), last_day=F.max("last_day"))
     scored = {"r_score": "last_day", "f_score": "txns", "m_score": "net_spend"}
     cuts = _quintiles(customers, list(scored.values()), whole["size"])
@@ -117,7 +120,7 @@ def offer_audiences(
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every active customer on recency, frequency and money against the whole customer base."""
-    return rfm_scores(load_silver(spark, data_dir))
+    return rfm_scores(load_per_customer(spark, data_dir, rfm_values))
 
 
 def _quintiles(customers: DataFrame, columns: list[str], size: int) -> dict[str, list]:

@@ -6,12 +6,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcells.operators.joins import join_skewed
 from spendcells.operators.rows import stack_rows
 from spendcells.plans.gold import with_month
-from spendcells.plans.layers import load_bronze, load_customers, load_silver
+from spendcells.plans.layers import load_bronze, load_silver, load_silver_with
 from spendcells.schema import CATEGORIES_BY_NAME
-from spendcells.sources.inputs import as_landed
 from spendcells.sources.scratch import work_folder
 from spendcells.sources.table import save
 
@@ -35,13 +33,12 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     return totals.fillna("ALL", ["month", "merchant_category"])
 
 
-def purchase_quantiles(silver: DataFrame, customers: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-    """Quantiles of the positive amounts per category and card type. Hot customers are looked for in ``probe``."""
-    purchases = silver.where(F.col("amount") > 0)
+def purchase_quantiles(txns: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number and the quantiles of the positive amounts per key."""
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        join_skewed(purchases, customers.select("customer_id", "card_type"), "customer_id", probe=probe)
-        .groupBy("merchant_category", "card_type")
+        txns.where(F.col("amount") > 0)
+        .groupBy(*keys)
         .agg(F.count("*").alias("purchases"), *[quantiles[place].alias(name) for place, name in enumerate(QUANTILES)])
     )
 
@@ -102,8 +99,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str, root: str | None
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and large purchase amounts per category and card type, to set offer thresholds."""
-    customers = as_landed(load_customers(spark, data_dir))
-    return purchase_quantiles(load_silver(spark, data_dir), customers, probe=load_bronze(spark, data_dir))
+    return purchase_quantiles(load_silver_with(spark, data_dir, "card_type"), ["merchant_category", "card_type"])
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

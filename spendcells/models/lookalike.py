@@ -19,7 +19,7 @@ def seeded_links(silver: DataFrame, segment: str) -> DataFrame:
             F.sum("amount").alias("spend"), F.bool_or(F.col("amount") > 0).alias("bought")
         )
     )
-    seeds = (
+    seeds = materialize(
         dealings.groupBy("customer_id", "merchant_category")
         .agg(F.sum("spend").alias("spend"))
         .groupBy("customer_id")

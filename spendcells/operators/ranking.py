@@ -6,7 +6,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcells.operators.rows import literal_rows
 from spendcells.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
@@ -41,9 +40,8 @@ def with_position(df: DataFrame, order: Sequence[Column], position: str) -> Data
     """
     slot = F.monotonically_increasing_id()
     ranges = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_slot", slot))
-    ranges = ranges.withColumn("_range", F.shiftright("_slot", _ROW_BITS))
-    sizes = sorted(ranges.groupBy("_range").count().collect())
-    starts = zip((row["_range"] for row in sizes), accumulate((row["count"] for row in sizes), initial=1))
-    offsets = literal_rows(df.sparkSession, starts, "_range bigint, _start bigint")
-    place = F.col("_slot").bitwiseAND(2**_ROW_BITS - 1)
-    return ranges.join(F.broadcast(offsets), "_range").select(*df.columns, (place + F.col("_start")).alias(position))
+    range_no, place = F.shiftright("_slot", _ROW_BITS).cast("int"), F.col("_slot").bitwiseAND(2**_ROW_BITS - 1)
+    sizes = dict(ranges.groupBy(range_no).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[range_no]
+    return ranges.select(*df.columns, (start + place).alias(position))

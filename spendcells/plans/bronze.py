@@ -83,7 +83,7 @@ def land(feed: Feed, path: str, table: Table, multiline: bool = False) -> DataFr
     """
     spark, schema = table.spark, text_schema(feed.columns)
     totals = {"rows": F.count("*"), **feed.defect_totals()}
-    if MANIFEST in files.list_names(spark, path):
+    if files.is_folder(spark, path) and files.exists(spark, f"{path}/{MANIFEST}"):
         delivered = json.loads(files.read_text(spark, f"{path}/{MANIFEST}"))
         multiline = delivered.pop("multiline", multiline)
     else:

@@ -21,11 +21,10 @@ def create_namespace(lake: Lake, namespace: str) -> None:
 
 
 def register_tables(lake: Lake, namespace: str) -> None:
-    """Point one external table per output at its present rows. Call it again after later writes."""
+    """Point one table or view per output at its present rows. Call it again after later writes."""
     create_namespace(lake, namespace)
     whole_tables = {
         "bronze_customers": lake.bronze_customers,
-        "bronze_transactions": lake.bronze_transactions,
         "silver_customers": lake.silver_customers,
         "gold_cells": lake.gold,
         "validation_gate": lake.validation,
@@ -36,6 +35,9 @@ def register_tables(lake: Lake, namespace: str) -> None:
     _point(lake, f"{namespace}.silver_transactions", SILVER_SCHEMA, f"{silver}/part={ACCEPTED_PART}")
     _point(lake, f"{namespace}.silver_rejects_stored", SCREENED_SCHEMA, f"{silver}/part={REJECTED_PART}")
     lake.spark.sql(_REJECTS_VIEW.format(namespace=namespace))
+    # The largest table is only ever appended to, so a view over its folders spares rewriting it.
+    bronze = lake.bronze_transactions.plain_pattern().replace("`", "``")
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.bronze_transactions AS SELECT * FROM parquet.`{bronze}`")
 
 
 def _point(lake: Lake, name: str, schema: str, folder: str) -> None:

@@ -10,7 +10,7 @@ from spendcells.functions.numbers import money_sum, or_zero, rounded_ratio
 from spendcells.operators.checks import measure, require_zero
 from spendcells.operators.shares import shares_miss_one, with_share_and_dominance
 from spendcells.plans.lake import Lake
-from spendcells.plans.silver import accepted, lake_with_silver, read_silver, survivors, with_clean_values
+from spendcells.plans.silver import lake_with_silver, read_silver, well_formed
 from spendcells.schema import CELL_KEY, CUSTOMER_COLUMNS, CUSTOMER_MONTH, GOLD_COLUMNS, USUAL_CATEGORIES
 
 log = logging.getLogger(__name__)
@@ -95,8 +95,7 @@ def derive_gold(bronze: DataFrame, customers: DataFrame) -> DataFrame:
     Unknown customers drop out at the join with the master, after summing. That gives the same
     cells as rejecting their transactions one by one, without joining the transactions at all.
     """
-    well_formed = accepted(with_clean_values(survivors(bronze)))
-    return finish_cells(sum_cells(well_formed), customers)
+    return finish_cells(sum_cells(well_formed(bronze)), customers)
 
 
 def gold_cells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -5,12 +5,15 @@ scan of Gold or Silver. Otherwise it holds the input tables, and the layer is a
 stores nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcells.operators.joins import join_skewed
 from spendcells.plans.bronze import read_bronze
 from spendcells.plans.gold import derive_gold
 from spendcells.plans.lake import Lake
-from spendcells.plans.silver import accepted, clean, read_silver
+from spendcells.plans.silver import accepted, clean, read_silver, well_formed
 from spendcells.schema import TXN_COLUMNS
 from spendcells.sources.inputs import as_landed, read_input, read_landed
 
@@ -43,6 +46,24 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(load_screened(spark, data_dir))
 
 
+def load_silver_with(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """The Silver transactions with attributes of their customers, from a single join with the master."""
+    lake, bronze = Lake.find(spark, data_dir), load_bronze(spark, data_dir)
+    customers = as_landed(load_customers(spark, data_dir)).select("customer_id", *attributes)
+    return join_skewed(read_silver(lake) if lake else well_formed(bronze), customers, "customer_id", probe=bronze)
+
+
+def load_per_customer(spark: SparkSession, data_dir: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A summary of Silver that treats each customer on their own, and leaves few rows of each.
+
+    Unknown customers are dropped from the summary, which spares the transactions a join.
+    """
+    if lake := Lake.find(spark, data_dir):
+        return summarize(read_silver(lake))
+    summary = summarize(well_formed(load_bronze(spark, data_dir)))
+    return summary.join(load_customers(spark, data_dir).select("customer_id"), "customer_id")
+
+
 def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold cells."""
     if lake := Lake.find(spark, data_dir):

@@ -102,6 +102,11 @@ def rejected(screened: DataFrame) -> DataFrame:
     return raw_values(screened.where(F.col("reason").isNotNull()), "reason")
 
 
+def well_formed(bronze: DataFrame) -> DataFrame:
+    """The Silver transactions plus those of unknown customers, for plans that meet the master later anyway."""
+    return accepted(with_clean_values(survivors(bronze)))
+
+
 def read_silver(lake: Lake) -> DataFrame:
     """The stored Silver transaction table."""
     return accepted(lake.survivors.read().where(F.col("part") == ACCEPTED_PART))

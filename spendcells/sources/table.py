@@ -117,6 +117,13 @@ class Table:
         in_force = _in_force(self.versions())
         return self._folder(in_force[0] if len(in_force) == 1 else self._write(self.read(), "compact", "", None))
 
+    def plain_pattern(self) -> str:
+        """A path pattern under which plain Parquet holds the present rows. Only merges make that need a rewrite."""
+        if any(version.kind == "merge" for version in _in_force(self.versions())) or not self.versions():
+            return self.compact()
+        names = ",".join(version.name for version in _in_force(self.versions()))
+        return f"{self.path}/version={{{names}}}/{REMOVED}=false"
+
     def unused_folders(self) -> list[str]:
         """The folders that the present rows don't need: those of replaced versions and of unpublished writes."""
         needed = {f"version={version.name}" for version in _in_force(self.versions())}

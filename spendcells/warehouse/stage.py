@@ -9,10 +9,11 @@ from spendcells.functions.dates import in_utc
 from spendcells.functions.numbers import or_zero
 from spendcells.operators.conform import conform, fault_of, faults
 from spendcells.operators.dedupe import first_per_key
-from spendcells.operators.joins import join_null_safe, join_skewed
+from spendcells.operators.joins import fits_broadcast, join_null_safe, join_skewed
 from spendcells.schema import GOLD_COLUMNS, text_schema
 from spendcells.sources.csv_files import read_csv, source_file_name, with_fields
 from spendcells.sources.inputs import read_input
+from spendcells.sources.scratch import materialize
 from spendcells.warehouse.target import TABLE_NAME, TARGET
 
 # A file is the same file only if both its name and its content are.
@@ -39,6 +40,7 @@ class Stage:
 
     @classmethod
     def of_inputs(cls, spark: SparkSession, data_dir: str) -> "Stage":
+        """The stage that the input tables describe."""
         return cls.of_lines(read_input(spark, data_dir, "stage_uploads"), read_input(spark, data_dir, "stage_lines"))
 
     @classmethod
@@ -64,7 +66,9 @@ class Stage:
             source_file_name(),
             in_utc(F.col("modificationTime")).alias("uploaded_at"),
         )
-        return cls(listing.join(checksums, "upload_id", "left").fillna("0", ["file_checksum"]), records.drop("hash"))
+        # Until it is stored, Spark takes this short list to be as large as the files.
+        uploads = materialize(listing.join(checksums, "upload_id", "left").fillna("0", ["file_checksum"]))
+        return cls(uploads, records.drop("hash"))
 
     def where(self, condition: Column) -> "Stage":
         """The stage with only the uploads that meet the condition."""
@@ -75,9 +79,13 @@ class Stage:
         return _first_faults(_split(self.records)).dropna(subset="fault")
 
     def inspect(self, uploads: DataFrame) -> DataFrame:
-        """The given uploads with their ``data_lines``, whether they are ``faulty``, and their ``first_bad_line``."""
-        lines, is_bad = _first_faults(self._records_of(uploads)), F.col("fault").isNotNull()
-        totals = lines.groupBy("upload_id").agg(
+        """The given uploads with their ``data_lines``, whether they are ``faulty``, and their ``first_bad_line``.
+
+        Lines are never shuffled for this. If the uploads are too many to broadcast, all lines are examined.
+        """
+        ids, is_bad = uploads.select("upload_id"), F.col("fault").isNotNull()
+        records = self.records.join(F.broadcast(ids), "upload_id", "left_semi") if fits_broadcast(ids) else self.records
+        totals = _first_faults(_split(records)).groupBy("upload_id").agg(
             F.count("*").alias("data_lines"),
             F.bool_or(is_bad).alias("faulty"),
             F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
@@ -88,8 +96,7 @@ class Stage:
         """Every upload with its ``decision``, which is the first of these that applies.
 
         'already_loaded': the log has loaded that file into the table. 'repeat': the same file was
-        uploaded earlier. 'failed': it has a faulty line. Else 'loaded'. Only the lines of files
-        that get as far as the last two are examined.
+        uploaded earlier. 'failed': it has a faulty line. Else 'loaded'.
         """
         is_load = (F.col("status") == "LOADED") & (F.col("table_name") == table_name)
         known = log.where(is_load).select(*IDENTITY).distinct().withColumn("known", F.lit(True))
@@ -115,10 +122,8 @@ class Stage:
 
     def rows_of(self, uploads: DataFrame) -> DataFrame:
         """The data lines of the given uploads in the warehouse's types, with the uploads' other columns."""
-        return conform(self._records_of(uploads), TARGET).select(*uploads.columns, "line_no", *GOLD_COLUMNS)
-
-    def _records_of(self, uploads: DataFrame) -> DataFrame:
-        return _split(join_skewed(self.records, uploads, "upload_id"))
+        fields = _split(join_skewed(self.records, uploads, "upload_id"))
+        return conform(fields, TARGET).select(*uploads.columns, "line_no", *GOLD_COLUMNS)
 
 
 def to_load(decisions: DataFrame) -> DataFrame:

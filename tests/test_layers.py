@@ -114,3 +114,5 @@ def test_a_built_lake_answers_like_its_inputs_from_stored_tables(spark, odd_data
         stored = load(spark, str(tmp_path))
         assert "Exchange" not in plan_of(stored)
         assert_same_rows(stored.collect(), load(spark, odd_data).collect())
+    for query in (queries.refund_impact, queries.approx_amount_quantiles):
+        assert rows(query(spark, str(tmp_path))) == rows(query(spark, odd_data))

@@ -51,6 +51,12 @@ def test_validating_staged_lines_needs_no_shuffle(spark, small_data):
     assert "Not(EqualTo(line_no,1))" in plan
 
 
+def test_deciding_on_uploads_sums_their_lines_before_any_shuffle(spark, small_data):
+    plan = plan_of(queries.stage_load_decisions(spark, small_data))
+    above_the_lines, _ = re.split(r"FileScan parquet \S*line_text", plan)
+    assert "partial_count" in above_the_lines.rpartition("Exchange")[2]
+
+
 def test_filters_reach_the_stored_tables(spark):
     lake = built_lake(spark, [txn("T1"), txn("T2", amount="NA")], [customer("C1")])
     assert "EqualTo(is_dominant,1)" in plan_of(first_last_switches(lake.gold.read()))
