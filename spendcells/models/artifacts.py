@@ -40,6 +40,7 @@ def report_metrics(spark: SparkSession, folder: str, **metrics: float | None) ->
 
 
 def read_metrics(spark: SparkSession, folder: str) -> dict[str, float | None]:
+    """The figures that were last reported for the folder's model."""
     return dict(_metrics_table(spark, folder).read().collect())
 
 

@@ -22,6 +22,7 @@ class Text:
     misfit = "too_long"
 
     def fit(self, value: Column, is_text: bool) -> Column:
+        """The value as it is stored; null if it is too long."""
         return F.when(F.length(value) <= self.width, value if is_text else value.cast("string"))
 
 
@@ -39,6 +40,7 @@ class Number:
         return self.integer_type or self.decimal_type
 
     def fit(self, value: Column, is_text: bool) -> Column:
+        """The value as it is stored; null if it is no number or too large."""
         exact = parse_decimal(value, self.decimal_type, " ") if is_text else value.try_cast(self.decimal_type)
         return exact.cast(self.stored_as)
 

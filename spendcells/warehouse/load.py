@@ -18,7 +18,7 @@ from spendcells.sources import files
 from spendcells.sources.inputs import INPUT_SCHEMAS, read_input
 from spendcells.sources.scratch import materialize, work_folder
 from spendcells.sources.table import Audit, Table
-from spendcells.warehouse.stage import IDENTITY, Stage, to_load
+from spendcells.warehouse.stage import IDENTITY, Stage, logged_loads, to_load
 from spendcells.warehouse.target import TABLE_NAME, TARGET_SCHEMA
 
 LOG_STATUS = {"loaded": "LOADED", "failed": "LOAD_FAILED", "repeat": "LOAD_SKIPPED", "already_loaded": "LOAD_SKIPPED"}
@@ -133,8 +133,7 @@ def warehouse_load_resume(spark: SparkSession, data_dir: str, cutoff: str = "202
     warehouse.load(stage)
 
     stored = warehouse.table.read().groupBy("upload_id").agg(F.count("*").alias("rows"), F.sum("spend").alias("spend"))
-    is_load = (F.col("status") == "LOADED") & (F.col("table_name") == warehouse.table_name)
-    entries = warehouse.log.read().where(is_load).groupBy(*IDENTITY).count()
+    entries = logged_loads(warehouse.log.read(), warehouse.table_name).groupBy(*IDENTITY).count()
     uploads = to_load(warehouse.decisions.read()).select("upload_id", *IDENTITY).distinct()
     return uploads.join(stored, "upload_id", "left").join(entries, list(IDENTITY), "left").select(
         "upload_id",

@@ -98,26 +98,25 @@ class Stage:
         'already_loaded': the log has loaded that file into the table. 'repeat': the same file was
         uploaded earlier. 'failed': it has a faulty line. Else 'loaded'.
         """
-        is_load = (F.col("status") == "LOADED") & (F.col("table_name") == table_name)
-        known = log.where(is_load).select(*IDENTITY).distinct().withColumn("known", F.lit(True))
-        new = join_null_safe(self.uploads.select(*IDENTITY, *UPLOAD_ORDER), known, IDENTITY, "left_anti")
-        inspected = self.inspect(first_per_key(new, IDENTITY, UPLOAD_ORDER).select("upload_id"))
+        # A logged load has no upload time, so it comes before every upload of its file.
+        sightings = self.uploads.select(*IDENTITY, *UPLOAD_ORDER).unionByName(
+            logged_loads(log, table_name).select(*IDENTITY), allowMissingColumns=True
+        )
+        new = first_per_key(sightings, IDENTITY, UPLOAD_ORDER).dropna(subset="upload_id").drop("uploaded_at")
+        inspected = self.inspect(new).withColumnRenamed("upload_id", "first_upload")
+        is_first = F.col("upload_id") == F.col("first_upload")
         decision = (
-            F.when(F.col("known"), "already_loaded")
-            .when(F.col("faulty").isNull(), "repeat")
+            F.when(F.col("first_upload").isNull(), "already_loaded")
+            .when(~is_first, "repeat")
             .when(F.col("faulty"), "failed")
             .otherwise("loaded")
         )
-        return (
-            join_null_safe(self.uploads, known, IDENTITY, "left")
-            .join(inspected, "upload_id", "left")
-            .select(
-                *self.uploads.columns,
-                decision.alias("decision"),
-                or_zero(F.when(~F.col("faulty"), F.col("data_lines"))).alias("rows_loaded"),
-                or_zero("data_lines").alias("rows_parsed"),
-                "first_bad_line",
-            )
+        return join_null_safe(self.uploads, inspected, IDENTITY, "left").select(
+            *self.uploads.columns,
+            decision.alias("decision"),
+            or_zero(F.when(is_first & ~F.col("faulty"), F.col("data_lines"))).alias("rows_loaded"),
+            or_zero(F.when(is_first, F.col("data_lines"))).alias("rows_parsed"),
+            F.when(is_first, F.col("first_bad_line")).alias("first_bad_line"),
         )
 
     def rows_of(self, uploads: DataFrame) -> DataFrame:
@@ -126,6 +125,11 @@ class Stage:
         return conform(fields, TARGET).select(*uploads.columns, "line_no", *GOLD_COLUMNS)
 
 
+def logged_loads(log: DataFrame, table_name: str) -> DataFrame:
+    """The log's entries for files that were loaded into the table."""
+    return log.where((F.col("status") == "LOADED") & (F.col("table_name") == table_name))
+
+
 def to_load(decisions: DataFrame) -> DataFrame:
     """The uploads whose rows go into the table."""
     return decisions.where(F.col("decision") == "loaded")

@@ -234,6 +234,6 @@ def test_departures_match_plain_medians(spark, odd_data):
         values = np.array(list(months.values()))
         usual = np.median(values.sum(axis=1))
         moved = np.abs(values - np.median(values, axis=0)).sum(axis=1)
-        can_judge = usual and len(months) >= 3
-        expected += [(buyer, month, float(gap / usual) if can_judge else None) for month, gap in zip(months, moved)]
+        has_normal = usual and len(months) >= 3
+        expected += [(buyer, month, float(gap / usual) if has_normal else None) for month, gap in zip(months, moved)]
     assert_same_rows(rows(departures(load_gold(spark, odd_data)), "customer_id", "month", "departure"), expected)
