@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,24 +57,29 @@ def target_schema(target: Target) -> str:
 def conform(df: DataFrame, target: Target) -> DataFrame:
     """The frame with the target's columns in their types; a value that doesn't fit becomes null."""
     types = dict(df.dtypes)
-    return df.withColumns({f.name: f.fit(F.col(f.name), types[f.name] == "string") for f in target})
+    return df.withColumns({field.name: _fitted(field, types[field.name] == "string") for field in target})
 
 
 def faults(df: DataFrame, target: Target) -> list[Column]:
     """Per target column, in order: null if the value conforms, else its ``fault_of`` struct."""
     types = dict(df.dtypes)
-    found = []
-    for field in target:
-        value, is_text = F.col(field.name), types[field.name] == "string"
-        missing = value.isNull() | (value == NULL_WORD) if is_text else value.isNull()
-        found.append(
-            F.when(missing, fault_of(field.name, "null_value")).when(
-                field.fit(value, is_text).isNull(), fault_of(field.name, field.misfit)
-            )
-        )
-    return found
+    return [_fault(field, types[field.name] == "string") for field in target]
 
 
 def fault_of(column_name: str | None, fault: str) -> Column:
     """A struct that names a column and what is wrong with it."""
     return F.struct(F.lit(column_name).cast("string").alias("column_name"), F.lit(fault).alias("fault"))
+
+
+# These expressions are slow to build and the same for every load, so they are built once.
+@cache
+def _fitted(field: Text | Number, is_text: bool) -> Column:
+    return field.fit(F.col(field.name), is_text)
+
+
+@cache
+def _fault(field: Text | Number, is_text: bool) -> Column:
+    value = F.col(field.name)
+    missing = value.isNull() | (value == NULL_WORD) if is_text else value.isNull()
+    misfits = _fitted(field, is_text).isNull()
+    return F.when(missing, fault_of(field.name, "null_value")).when(misfits, fault_of(field.name, field.misfit))

@@ -17,11 +17,7 @@ _SALT = "_salt"
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
-    """An inner or left join of any kind on ``keys`` and ``where``, in which null equals null.
-
-    Spark shuffles both sides afresh for such a join, also a side that was just aggregated by the
-    same keys. That is the shape in which adaptive execution can split a skewed left side.
-    """
+    """An inner or left join of any kind on ``keys`` and ``where``, in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     condition = reduce(and_, matches if where is None else [*matches, where])

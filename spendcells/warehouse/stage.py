@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from spendcells.functions.dates import in_utc
 from spendcells.functions.numbers import or_zero
+from spendcells.functions.text import row_hash
 from spendcells.operators.conform import conform, fault_of, faults
 from spendcells.operators.dedupe import first_per_key
-from spendcells.operators.joins import fits_broadcast, join_null_safe, join_skewed
+from spendcells.operators.joins import fits_broadcast, join_skewed
 from spendcells.schema import GOLD_COLUMNS, text_schema
 from spendcells.sources.csv_files import read_csv, source_file_name, with_fields
 from spendcells.sources.inputs import read_input
@@ -98,11 +99,11 @@ class Stage:
         'already_loaded': the log has loaded that file into the table. 'repeat': the same file was
         uploaded earlier. 'failed': it has a faulty line. Else 'loaded'.
         """
+        file_id = row_hash(IDENTITY, unambiguous=True).alias("file_id")
         # A logged load has no upload time, so it comes before every upload of its file.
-        sightings = self.uploads.select(*IDENTITY, *UPLOAD_ORDER).unionByName(
-            logged_loads(log, table_name).select(*IDENTITY), allowMissingColumns=True
-        )
-        new = first_per_key(sightings, IDENTITY, UPLOAD_ORDER).dropna(subset="upload_id").drop("uploaded_at")
+        loads = logged_loads(log, table_name).select(file_id)
+        sightings = self.uploads.select(file_id, *UPLOAD_ORDER).unionByName(loads, allowMissingColumns=True)
+        new = first_per_key(sightings, ["file_id"], UPLOAD_ORDER).dropna(subset="upload_id").drop("uploaded_at")
         inspected = self.inspect(new).withColumnRenamed("upload_id", "first_upload")
         is_first = F.col("upload_id") == F.col("first_upload")
         decision = (
@@ -111,7 +112,7 @@ class Stage:
             .when(F.col("faulty"), "failed")
             .otherwise("loaded")
         )
-        return join_null_safe(self.uploads, inspected, IDENTITY, "left").select(
+        return join_skewed(self.uploads.select("*", file_id), inspected, "file_id", "left").select(
             *self.uploads.columns,
             decision.alias("decision"),
             or_zero(F.when(is_first & ~F.col("faulty"), F.col("data_lines"))).alias("rows_loaded"),
