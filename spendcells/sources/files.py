@@ -52,6 +52,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Gives a new folder in ``parent`` that goes away when the block ends."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _resolve(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in the folder; none if there is no such folder."""
     system, location = _resolve(spark, folder)
@@ -61,11 +73,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file. It is an error if the file exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It is an error if the file exists."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

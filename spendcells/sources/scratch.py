@@ -2,11 +2,19 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcells.sources import files
 
+# Computes a frame once and gives back its written copy.
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This library's place in ``spark.checkpoint.dir``. Only a single machine may leave that unset."""
@@ -15,8 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendcells-"))
-        folder = context.getCheckpointDir()
+        folder = _single_machine_folder()
     return f"{folder.rstrip('/')}/spendcells"
 
 
@@ -25,12 +32,41 @@ def work_folder(spark: SparkSession, root: str | None = None) -> str:
     return files.absolute(spark, root) if root else f"{shared_folder(spark)}/{files.unique_name('run')}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the frame once and read it back, for frames that are used twice or must not change.
 
-    Unlike a cache, the copy survives lost executors, cuts the lineage and has a known size.
+    Unlike a cache, the copy survives lost executors, cuts the lineage and has a known size. It
+    lasts until the application ends, so it suits frames that a result is read from. Others belong
+    in a ``scratch``.
+    """
+    folder = files.make_temporary_folder(df.sparkSession, shared_folder(df.sparkSession))
+    return _written(df, f"{folder}/rows", compression)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like ``materialize`` whose copies are removed when the block ends.
+
+    The shuffle files behind a copy are released as soon as it is written.
     """
-    spark = df.sparkSession
-    path = f"{files.make_temporary_folder(spark, shared_folder(spark))}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+
+        def store(df: DataFrame) -> DataFrame:
+            before = spark.conf.get(_RELEASE_SHUFFLES)
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+            try:
+                return _written(df, f"{folder}/{files.unique_name('rows')}")
+            finally:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
+
+        yield store
+
+
+def _written(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    df.write.parquet(path, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="spendcells-")
