@@ -1,6 +1,5 @@
 """Finding the keys that would overload a task, so that they alone get special treatment."""
 
-from math import ceil
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,11 +22,11 @@ def hot_keys(df: DataFrame, key: str) -> Pieces:
     """The values of ``key``, null included, that are too large for one piece, with the pieces that each needs.
 
     Each holds more than a piece's part of the rows, so there are never more than ``MAX_PIECES``.
+    No other key leaves the executors.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
     probed = df.select(key).sample(PROBE_FRACTION, seed=0)
-    counts = probed.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(slots)
-    pieces = {row[key]: ceil(row.rows / largest[0].rows * slots) for row in largest[1:] if row.rows >= MIN_PROBED_ROWS}
-    return {value: count for value, count in pieces.items() if count > 1}
+    counts = probed.groupBy(key).agg(F.count("*").alias("_rows"))
+    pieces = F.ceil(F.col("_rows") * slots / counts.agg(F.sum("_rows")).scalar())
+    return dict(counts.where((F.col("_rows") >= MIN_PROBED_ROWS) & (pieces > 1)).select(key, pieces).collect())
