@@ -34,10 +34,14 @@ def refund_effects(silver: DataFrame) -> DataFrame:
 def trace_refunds(silver: DataFrame) -> DataFrame:
     """Per customer, merchant and day with refunds: the latest day until then with a purchase there, if any.
 
-    Transactions are summed per day first, so looking back passes over days and never over rows.
+    Every refund is counted; one without a merchant has no purchase. Only the purchases of a customer
+    and merchant with a refund go on, and they are summed per day, so looking back passes over few rows.
     """
-    amount, pair = F.col("amount"), ("customer_id", "merchant_id")
-    days = silver.dropna(subset="merchant_id").groupBy(*pair, "txn_date").agg(
+    amount, pair = F.col("amount"), ["customer_id", "merchant_id"]
+    txns = silver.select(*pair, "txn_date", "amount")
+    refunds = txns.where(amount < 0)
+    purchases = txns.where(amount > 0).join(refunds.select(*pair).distinct(), pair, "left_semi")
+    days = refunds.unionByName(purchases).groupBy(*pair, "txn_date").agg(
         F.count_if(amount < 0).alias("refunds"),
         money_sum(F.when(amount < 0, amount)).alias("refund_amount"),
         F.bool_or(amount > 0).alias("bought"),

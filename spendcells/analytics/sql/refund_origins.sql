@@ -2,7 +2,7 @@ WITH refunds AS (
     SELECT customer_id, merchant_id, try_cast(txn_date AS DATE) AS refund_date, count(*) AS refunds,
         sum(amount)::DECIMAL(22, 2) AS refund_amount
     FROM silver_transactions
-    WHERE amount < 0 AND merchant_id IS NOT NULL
+    WHERE amount < 0
     GROUP BY ALL
 ), traced AS (
     SELECT *, (
