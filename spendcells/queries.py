@@ -1,187 +1,120 @@
-"""Every ready-made query. Each takes a session and the folder of the input tables, and returns a DataFrame."""
+"""Every ready-made query by name. Each takes a session and a data folder, and returns a DataFrame."""
 
-from spendcells.analytics.cross_sell import category_cross_sell_rules
-from spendcells.analytics.dashboard import (
-    activity_cohorts,
-    monthly_category_trend,
-    segment_mix_by_attribute,
-    segment_overview,
-    spend_cube,
-    top_merchants,
+from spendcells.analytics import (
+    cross_sell,
+    dashboard,
+    dominance,
+    projection,
+    refunds,
+    segments,
+    shares,
+    sketches,
+    switches,
 )
-from spendcells.analytics.dominance import (
-    always_disagreeing_customers,
-    dominant_by_count,
-    dominant_by_spend,
-    rolling_dominant,
-    spend_count_disagreement,
-    wallet_concentration,
-)
-from spendcells.analytics.projection import segment_size_projection
-from spendcells.analytics.refunds import refund_impact, refund_origins
-from spendcells.analytics.segments import customer_rfm_scores, customer_segments, offer_audiences
-from spendcells.analytics.shares import customer_category_share, pooled_category_share, wallet_shift
-from spendcells.analytics.sketches import (
-    approx_active_customers,
-    approx_amount_quantiles,
-    approx_audience_overlap,
-    approx_heavy_keys,
-)
-from spendcells.analytics.switches import (
-    dominant_matrix,
-    dominant_spells,
-    dominant_switches,
-    dominant_transitions,
-    switch_definition_comparison,
-    switcher_count,
-    switchers_first_last,
-    switchers_mid_period,
-    unexpected_switches,
-)
-from spendcells.models.category_repair import category_repair
-from spendcells.models.clusters import behaviour_clusters, wallet_segment_refinement
-from spendcells.models.forecasts import next_dominant_forecast, next_month_spend_forecast, switch_propensity
-from spendcells.models.lookalike import lookalike_audience
-from spendcells.models.recommendations import merchant_recommendations
-from spendcells.models.unusual_months import unusual_wallet_months
-from spendcells.plans.bronze import bronze_customers, bronze_transactions
-from spendcells.plans.export import gold_export
-from spendcells.plans.feed import feed_file_audit, feed_landing
-from spendcells.plans.gate import control_totals, validation_gate
-from spendcells.plans.gold import gold_cells
-from spendcells.plans.incremental import gold_incremental_refresh, silver_merge_feed
-from spendcells.plans.master import customer_master_upsert, gold_attribute_refresh, reject_replay
-from spendcells.plans.runs import medallion_resume, medallion_run, medallion_run_strict
-from spendcells.plans.silver import silver_rejects, silver_transactions
-from spendcells.quality.cleaning import row_disposition, silver_stage_counts, unknown_customer_report
-from spendcells.quality.customers import (
-    customer_attribute_mix,
-    customer_file_diff,
-    customer_id_coverage,
-    enrichment_fanout_check,
-)
-from spendcells.quality.raw_feed import (
-    arrival_lag_profile,
-    bronze_anomaly_checks,
-    category_spelling_map,
-    duplicate_txn_report,
-    raw_column_profile,
-)
-from spendcells.quality.rosters import segment_roster_checks
-from spendcells.streaming.alerts import stream_switch_alerts
-from spendcells.streaming.daily import stream_daily_category_spend, stream_feed_quality
-from spendcells.streaming.layers import stream_bronze_landing, stream_gold_refresh, stream_silver_upsert
-from spendcells.streaming.warehouse import stream_warehouse_load
-from spendcells.warehouse.audits import (
-    load_history,
-    load_reconciliation,
-    warehouse_dominance_violations,
-    warehouse_group_size_offenders,
-    warehouse_share_violations,
+from spendcells.models import category_repair, clusters, forecasts, lookalike, recommendations, unusual_months
+from spendcells.plans import bronze, export, feed, gate, gold, incremental, master, runs, silver
+from spendcells.quality import cleaning, customers, raw_feed, rosters
+from spendcells.streaming import alerts, daily, layers, warehouse
+from spendcells.warehouse import audits, load, publish, questions, stage, target, upsert
+
+_ALL = (
+    bronze.bronze_customers,
+    bronze.bronze_transactions,
+    silver.silver_transactions,
+    silver.silver_rejects,
+    gold.gold_cells,
+    gate.validation_gate,
+    export.gold_export,
+    runs.medallion_run,
+    runs.medallion_run_strict,
+    runs.medallion_resume,
+    feed.feed_landing,
+    feed.feed_file_audit,
+    master.customer_master_upsert,
+    master.gold_attribute_refresh,
+    master.reject_replay,
+    incremental.silver_merge_feed,
+    incremental.gold_incremental_refresh,
+    gate.control_totals,
+    cleaning.row_disposition,
+    cleaning.silver_stage_counts,
+    raw_feed.bronze_anomaly_checks,
+    raw_feed.duplicate_txn_report,
+    cleaning.unknown_customer_report,
+    raw_feed.category_spelling_map,
+    raw_feed.raw_column_profile,
+    customers.customer_attribute_mix,
+    customers.customer_id_coverage,
+    rosters.segment_roster_checks,
+    customers.customer_file_diff,
+    customers.enrichment_fanout_check,
+    publish.warehouse_publish,
+    load.warehouse_load,
+    stage.stage_line_violations,
+    stage.stage_load_decisions,
+    load.warehouse_load_resume,
+    audits.load_history,
+    audits.load_reconciliation,
+    audits.warehouse_group_size_offenders,
+    audits.warehouse_share_violations,
+    audits.warehouse_dominance_violations,
+    upsert.warehouse_upsert,
+    target.gold_conform_violations,
+    shares.customer_category_share,
+    dominance.dominant_by_spend,
+    switches.switcher_count,
+    switches.switchers_first_last,
+    dominance.spend_count_disagreement,
+    dominance.always_disagreeing_customers,
+    shares.pooled_category_share,
+    switches.dominant_matrix,
+    switches.switchers_mid_period,
+    switches.unexpected_switches,
+    switches.switch_definition_comparison,
+    segments.customer_segments,
+    dashboard.segment_mix_by_attribute,
+    switches.dominant_transitions,
+    switches.dominant_spells,
+    dominance.rolling_dominant,
+    dominance.wallet_concentration,
+    shares.wallet_shift,
+    refunds.refund_impact,
+    segments.offer_audiences,
+    segments.customer_rfm_scores,
+    dashboard.spend_cube,
+    dashboard.monthly_category_trend,
+    dashboard.top_merchants,
+    cross_sell.category_cross_sell_rules,
+    sketches.approx_active_customers,
+    sketches.approx_amount_quantiles,
+    sketches.approx_heavy_keys,
+    sketches.approx_audience_overlap,
+    projection.segment_size_projection,
+    dominance.dominant_by_count,
+    switches.dominant_switches,
+    raw_feed.arrival_lag_profile,
+    questions.warehouse_category_share,
+    questions.warehouse_dominant_category,
+    questions.warehouse_switchers,
+    refunds.refund_origins,
+    dashboard.activity_cohorts,
+    dashboard.segment_overview,
+    layers.stream_bronze_landing,
+    layers.stream_silver_upsert,
+    layers.stream_gold_refresh,
+    warehouse.stream_warehouse_load,
+    daily.stream_daily_category_spend,
+    daily.stream_feed_quality,
+    alerts.stream_switch_alerts,
+    clusters.wallet_segment_refinement,
+    lookalike.lookalike_audience,
+    clusters.behaviour_clusters,
+    forecasts.next_dominant_forecast,
+    forecasts.switch_propensity,
+    forecasts.next_month_spend_forecast,
+    recommendations.merchant_recommendations,
+    category_repair.category_repair,
+    unusual_months.unusual_wallet_months,
 )
-from spendcells.warehouse.load import warehouse_load, warehouse_load_resume
-from spendcells.warehouse.publish import warehouse_publish
-from spendcells.warehouse.questions import warehouse_category_share, warehouse_dominant_category, warehouse_switchers
-from spendcells.warehouse.stage import stage_line_violations, stage_load_decisions
-from spendcells.warehouse.target import gold_conform_violations
-from spendcells.warehouse.upsert import warehouse_upsert
 
-__all__ = [
-    "activity_cohorts",
-    "always_disagreeing_customers",
-    "approx_active_customers",
-    "approx_amount_quantiles",
-    "approx_audience_overlap",
-    "approx_heavy_keys",
-    "arrival_lag_profile",
-    "behaviour_clusters",
-    "bronze_anomaly_checks",
-    "bronze_customers",
-    "bronze_transactions",
-    "category_cross_sell_rules",
-    "category_repair",
-    "category_spelling_map",
-    "control_totals",
-    "customer_attribute_mix",
-    "customer_category_share",
-    "customer_file_diff",
-    "customer_id_coverage",
-    "customer_master_upsert",
-    "customer_rfm_scores",
-    "customer_segments",
-    "dominant_by_count",
-    "dominant_by_spend",
-    "dominant_matrix",
-    "dominant_spells",
-    "dominant_switches",
-    "dominant_transitions",
-    "duplicate_txn_report",
-    "enrichment_fanout_check",
-    "feed_file_audit",
-    "feed_landing",
-    "gold_attribute_refresh",
-    "gold_cells",
-    "gold_conform_violations",
-    "gold_export",
-    "gold_incremental_refresh",
-    "load_history",
-    "load_reconciliation",
-    "lookalike_audience",
-    "medallion_resume",
-    "medallion_run",
-    "medallion_run_strict",
-    "merchant_recommendations",
-    "monthly_category_trend",
-    "next_dominant_forecast",
-    "next_month_spend_forecast",
-    "offer_audiences",
-    "pooled_category_share",
-    "raw_column_profile",
-    "refund_impact",
-    "refund_origins",
-    "reject_replay",
-    "rolling_dominant",
-    "row_disposition",
-    "segment_mix_by_attribute",
-    "segment_overview",
-    "segment_roster_checks",
-    "segment_size_projection",
-    "silver_merge_feed",
-    "silver_rejects",
-    "silver_stage_counts",
-    "silver_transactions",
-    "spend_count_disagreement",
-    "spend_cube",
-    "stage_line_violations",
-    "stage_load_decisions",
-    "stream_bronze_landing",
-    "stream_daily_category_spend",
-    "stream_feed_quality",
-    "stream_gold_refresh",
-    "stream_silver_upsert",
-    "stream_switch_alerts",
-    "stream_warehouse_load",
-    "switch_definition_comparison",
-    "switch_propensity",
-    "switcher_count",
-    "switchers_first_last",
-    "switchers_mid_period",
-    "top_merchants",
-    "unexpected_switches",
-    "unknown_customer_report",
-    "unusual_wallet_months",
-    "validation_gate",
-    "wallet_concentration",
-    "wallet_segment_refinement",
-    "wallet_shift",
-    "warehouse_category_share",
-    "warehouse_dominance_violations",
-    "warehouse_dominant_category",
-    "warehouse_group_size_offenders",
-    "warehouse_load",
-    "warehouse_load_resume",
-    "warehouse_publish",
-    "warehouse_share_violations",
-    "warehouse_switchers",
-    "warehouse_upsert",
-]
+QUERIES = {query.__name__: query for query in _ALL}

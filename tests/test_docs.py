@@ -3,9 +3,9 @@
 import re
 from pathlib import Path
 
-from spendcells import queries
+from spendcells.queries import QUERIES
 
 
 def test_every_query_is_listed_once():
     page = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
-    assert sorted(re.findall(r"^\| `(\w+)` \|[^|]+\|$", page, re.MULTILINE)) == sorted(queries.__all__)
+    assert sorted(re.findall(r"^\| `(\w+)` \|[^|]+\|$", page, re.MULTILINE)) == sorted(QUERIES)

@@ -6,19 +6,19 @@ from pathlib import Path
 
 import pytest
 
-from spendcells import queries
 from spendcells.operators.checks import CheckFailed
 from spendcells.plans.bronze import CUSTOMERS, TRANSACTIONS, deliver, land
 from spendcells.plans.lake import Lake
 from spendcells.plans.layers import load_bronze, load_gold, load_silver
 from spendcells.plans.silver import accepted, clean, read_rejects, rejected, store_silver
+from spendcells.queries import QUERIES
 from spendcells.schema import CUSTOMER_COLUMNS, REJECT_REASONS
 from tests.helpers import assert_same_rows, built_lake, customer, frame, gold_of, plan_of, rows, txn
 from tests.odd_inputs import odd_tables
 
 
 @pytest.mark.parametrize(
-    ("query", "feed"), [(queries.bronze_customers, CUSTOMERS), (queries.bronze_transactions, TRANSACTIONS)]
+    ("query", "feed"), [(QUERIES["bronze_customers"], CUSTOMERS), (QUERIES["bronze_transactions"], TRANSACTIONS)]
 )
 def test_landing_changes_nothing_but_empty_text(spark, odd_data, tmp_path, query, feed):
     expected = []
@@ -109,10 +109,10 @@ def test_gold_is_not_published_if_a_repeated_customer_doubles_its_cells(spark):
 
 
 def test_a_built_lake_answers_like_its_inputs_from_stored_tables(spark, odd_data, tmp_path):
-    queries.medallion_run(spark, odd_data, str(tmp_path))
+    QUERIES["medallion_run"](spark, odd_data, str(tmp_path))
     for load in (load_bronze, load_silver, load_gold):
         stored = load(spark, str(tmp_path))
         assert "Exchange" not in plan_of(stored)
         assert_same_rows(stored.collect(), load(spark, odd_data).collect())
-    for query in (queries.refund_impact, queries.approx_amount_quantiles):
+    for query in (QUERIES["refund_impact"], QUERIES["approx_amount_quantiles"]):
         assert rows(query(spark, str(tmp_path))) == rows(query(spark, odd_data))

@@ -7,8 +7,8 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from spendcells import queries
 from spendcells.analytics.sketches import QUANTILES, audience_overlaps, heavy_keys
+from spendcells.queries import QUERIES
 from tests.helpers import assert_same_rows, rows, sql_result
 
 
@@ -22,7 +22,7 @@ def test_active_customers(spark, any_data):
     for month, category, buyer in silver(any_data, "left(txn_date, 7), merchant_category, customer_id"):
         for group in product((month, "ALL"), (category, "ALL")):
             buyers[group].append(buyer)
-    result = rows(queries.approx_active_customers(spark, any_data))
+    result = rows(QUERIES["approx_active_customers"](spark, any_data))
     assert [row[:3] for row in result] == sorted((*group, len(found)) for group, found in buyers.items())
     for month, category, _, estimate in result:
         assert estimate == pytest.approx(len(set(buyers[month, category])), rel=0.05, abs=2)
@@ -33,7 +33,7 @@ def test_amount_quantiles(spark, any_data):
     for category, card_type, amount in silver(any_data, "merchant_category, nullif(card_type, ''), amount"):
         if amount > 0:
             amounts[category, card_type].append(amount)
-    result = queries.approx_amount_quantiles(spark, any_data).collect()
+    result = QUERIES["approx_amount_quantiles"](spark, any_data).collect()
     assert_same_rows([row[:3] for row in result], [(*group, len(found)) for group, found in amounts.items()])
     for row, (name, quantile) in product(result, QUANTILES.items()):
         ordered = sorted(amounts[row[:2]])
@@ -47,7 +47,7 @@ def test_heavy_keys(spark, any_data):
         counts = Counter(sql_result(any_data, "landed_transactions", f"SELECT {column} FROM result").fetchall())
         expected += [(column, key, count) for (key,), count in counts.items() if key and count * 100 >= counts.total()]
     assert expected
-    assert rows(queries.approx_heavy_keys(spark, any_data)) == sorted(expected)
+    assert rows(QUERIES["approx_heavy_keys"](spark, any_data)) == sorted(expected)
 
 
 def test_a_key_of_exactly_one_percent_is_found_among_unique_ones(spark):
@@ -60,7 +60,7 @@ def test_audience_overlap(spark, any_data):
     for category, buyer, amount in silver(any_data, "merchant_category, customer_id, amount"):
         if amount > 0:
             audiences[category].add(buyer)
-    result = rows(queries.approx_audience_overlap(spark, any_data))
+    result = rows(QUERIES["approx_audience_overlap"](spark, any_data))
     assert [row[:2] for row in result] == list(combinations(sorted(audiences), 2))
     for a, b, either, both in result:
         exact = (len(audiences[a] | audiences[b]), len(audiences[a] & audiences[b]))
