@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 from spendcells.analytics.dominance import dominant_cells
 from spendcells.functions.dates import month_index
 from spendcells.models.artifacts import report_metrics, save_with_model
-from spendcells.models.habits import LARGEST_GAP, category_habits, spend_habits
+from spendcells.models.habits import LARGEST_GAP, category_habits, leader_habits, spend_habits
 from spendcells.operators.checks import measure
 from spendcells.operators.rows import literal_rows
 from spendcells.plans.layers import load_gold
-from spendcells.schema import CELL_KEY, CUSTOMER_MONTH
+from spendcells.schema import CATEGORIES, CELL_KEY, CUSTOMER_MONTH
 from spendcells.sources.scratch import materialize, work_folder
 
 LAST_MONTH = "2025-05"
 HABITS = ("share", "visit_share", "share_before", "led_before", "mean_share", "mean_visit_share", "lead_rate")
 DOMINANCE_FEATURES = (*HABITS, "leads")
-SWITCH_FEATURES = (*HABITS, "rival_share", "rival_mean_share", "activity")
+FIRMNESS = ("usual_visits", "history_trust", "firm_lead", "firm_mean_share", "firm_mean_lead", "firm_money_lead")
+SWITCH_FEATURES = (*HABITS, "rival_share", "rival_mean_share", "activity", *FIRMNESS, *CATEGORIES[1:])
 SPEND_FEATURES = ("last_gap", "mean_gap")
 
 
@@ -70,7 +71,7 @@ def score_switches(gold: DataFrame, folder: str, last_month: str) -> DataFrame:
     the ROC curve and the calibration on the held-out month are reported.
     """
     known, held_out = _split(gold, last_month)
-    leaders = materialize(category_habits(known).where(F.col("leads") == 1))
+    leaders = materialize(leader_habits(known))
     model = _fit_logistic(leaders, SWITCH_FEATURES, 1 - F.col("leads_next"))
     latest = leaders.where(F.col("month") == last_month)
     scored = latest.join(held_out, "customer_id", "left").select(

@@ -10,6 +10,8 @@ from spendcells.schema import CATEGORIES, CUSTOMER_MONTH
 
 # Spend is modelled on a logarithmic scale, where no month counts as further than this from the usual.
 LARGEST_GAP = 1.0
+# A share counts half if it rests on this many transactions of one month, or on twice as many of all months.
+PRIOR_TXNS = 4
 
 
 def category_habits(gold: DataFrame) -> DataFrame:
@@ -37,6 +39,35 @@ def category_habits(gold: DataFrame) -> DataFrame:
     return _all_categories(gold).withColumns(now).withColumns(history).withColumns(rivals)
 
 
+def leader_habits(gold: DataFrame) -> DataFrame:
+    """The ``category_habits`` of each month's dominant category, with how well founded its lead is.
+
+    A large share of two transactions says little, so shares and leads shrink with the transactions behind them.
+    """
+    month = Window.partitionBy(*CUSTOMER_MONTH)
+    so_far = Window.partitionBy("customer_id", "category").orderBy("month")
+    totals = {
+        "all_txns": F.sum("txns").over(so_far),
+        "all_spend": F.sum("spend").over(so_far),
+        "usual_visits": F.log(F.avg("txns").over(so_far)),
+    }
+
+    def trust(txns: str, prior: int) -> Column:
+        return F.sum(txns).over(month) / (F.sum(txns).over(month) + prior)
+
+    history_trust = trust("all_txns", 2 * PRIOR_TXNS)
+    money_lead = F.col("all_spend") - F.max(F.when(F.col("leads") == 0, F.col("all_spend"))).over(month)
+    shrunk = {
+        "history_trust": history_trust,
+        "firm_lead": (F.col("share") - F.col("rival_share")) * trust("txns", PRIOR_TXNS),
+        "firm_mean_share": F.col("mean_share") * history_trust,
+        "firm_mean_lead": (F.col("mean_share") - F.col("rival_mean_share")) * history_trust,
+        "firm_money_lead": or_zero(ratio(money_lead, F.sum("all_spend").over(month))) * history_trust,
+        **{name: (F.col("category") == name).cast("double") for name in CATEGORIES},
+    }
+    return category_habits(gold).withColumns(totals).withColumns(shrunk).where(F.col("leads") == 1)
+
+
 def spend_habits(gold: DataFrame) -> DataFrame:
     """Per active customer-month: the ``usual`` level of spend so far, and other levels as gaps from it.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendcells.functions.numbers import money_sum, or_zero, ratio
 from spendcells.operators.checks import measure
-from spendcells.operators.ranking import best_label
+from spendcells.operators.ranking import best_entry, best_label
 from spendcells.plans.layers import load_gold
 from spendcells.schema import CUSTOMER_MONTH
 from spendcells.sources.scratch import materialize
@@ -44,12 +44,17 @@ def departures(gold: DataFrame) -> DataFrame:
     by_month = cells.groupBy(*CUSTOMER_MONTH, "months").agg(
         best_label("merchant_category", F.col("spend")).alias("dominant_category"),
         best_label("merchant_category", value - F.col("normal")).alias("standout_category"),
-        best_label("merchant_category", F.col("normal")).alias("usual_category"),
+        best_entry("merchant_category", F.col("normal")).alias("most_normal"),
         money_sum("spend").alias("spend"),
         F.sum(value).alias("total"),
         (F.sum(F.abs(value - F.col("normal"))) + F.greatest(unused, F.lit(0.0))).alias("moved"),
     )
-    by_month = by_month.withColumn("usual_spend", F.percentile("total", 0.5).over(customer))
+    by_month = by_month.withColumns(
+        {
+            "usual_spend": F.percentile("total", 0.5).over(customer),
+            "usual_category": F.min("most_normal").over(customer)["label"],
+        }
+    )
     departure = F.when(months > MIN_OTHER_MONTHS, ratio(F.col("moved"), F.col("usual_spend")))
     return by_month.withColumn("departure", departure)
 
@@ -59,7 +64,8 @@ def flag_unusual_months(gold: DataFrame) -> DataFrame:
 
     The score is the month's departure over the customer's typical one; it is null with too little
     history. An unusual month's dominant category is a one-off if it is what stands out and neither
-    neighbouring month shares it. The month then keeps the category that usually takes most.
+    neighbouring month shares it. The month then keeps the category that usually takes most,
+    even if it has no cell of that.
     """
     months = materialize(departures(gold))
     overall = measure(months, typical=F.percentile_approx("departure", 0.5))["typical"] or 0.0

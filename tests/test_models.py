@@ -9,15 +9,17 @@ import pytest
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
-from spendcells import queries
 from spendcells.models.artifacts import newest_model, read_metrics
 from spendcells.models.clusters import assign_clusters, behaviour_features, cluster_customers
 from spendcells.models.forecasts import forecast_dominant, forecast_spend, score_switches
 from spendcells.models.lookalike import spread_scores
 from spendcells.models.unusual_months import departures, flag_unusual_months
 from spendcells.operators.rows import literal_rows
+from spendcells.plans.gold import derive_gold
 from spendcells.plans.layers import load_gold
+from spendcells.queries import QUERIES
 from spendcells.schema import CATEGORIES, CATEGORIES_BY_NAME
+from spendcells.sources.inputs import read_landed
 from spendcells.sources.scratch import materialize
 from tests.helpers import assert_same_rows, gold_of, rows, sql_result
 
@@ -62,7 +64,7 @@ def test_refined_segments_match_ten_plain_iterations(spark, any_data, tmp_path):
             centres[label] = points[labels == label].mean(axis=0)
     names = [CATEGORIES_BY_NAME[label] for label in nearest()]
     expected = [(buyer, name, names.count(name)) for buyer, name in zip(shares, names)]
-    assert rows(queries.wallet_segment_refinement(spark, any_data, str(tmp_path))) == expected
+    assert rows(QUERIES["wallet_segment_refinement"](spark, any_data, str(tmp_path))) == expected
     written = rows(spark.read.parquet(str(tmp_path / "centres")), "segment", "wallet")
     assert np.allclose([wallet for _, wallet in written], centres)
 
@@ -77,7 +79,7 @@ def test_lookalike_scores_match_ten_plain_iterations(spark, any_data):
         values = {shop: mean(map(scores.get, buyers)) for shop, buyers in customers_of.items()}
         scores = {c: 0.85 * mean(map(values.get, shops)) + 0.15 * is_seed[c] for c, shops in merchants_of.items()}
     expected = [(buyer, is_seed[buyer], score) for buyer, score in scores.items()]
-    assert_same_rows(queries.lookalike_audience(spark, any_data).collect(), expected)
+    assert_same_rows(QUERIES["lookalike_audience"](spark, any_data).collect(), expected)
 
 
 def test_scores_reach_only_customers_linked_to_a_seed(spark, no_broadcast):
@@ -89,7 +91,7 @@ def test_scores_reach_only_customers_linked_to_a_seed(spark, no_broadcast):
 def test_clusters_are_tighter_than_the_largest_category_and_can_be_reloaded(spark, any_data, tmp_path):
     spend, visits = shares_by_customer(any_data, "spend"), shares_by_customer(any_data, "txns")
     points = np.array([[*spend[buyer], *visits[buyer]] for buyer in spend])
-    buyers, labels, distances = zip(*rows(queries.behaviour_clusters(spark, any_data, str(tmp_path))))
+    buyers, labels, distances = zip(*rows(QUERIES["behaviour_clusters"](spark, any_data, str(tmp_path))))
     assert list(buyers) == list(spend) and set(labels) <= set(range(12))
     assert np.allclose(distances, distances_to_group_means(points, np.array(labels)))
     assert sum(distances) <= 0.98 * distances_to_group_means(points, points[:, :8].argmax(axis=1)).sum()
@@ -107,7 +109,7 @@ def test_fewer_kinds_of_customer_than_clusters(spark, tmp_path, kinds):
 
 
 def test_the_category_forecast_is_about_as_good_as_repeating_the_last_or_better(spark, medium_data, tmp_path):
-    result = queries.next_dominant_forecast(spark, medium_data, str(tmp_path)).collect()
+    result = QUERIES["next_dominant_forecast"](spark, medium_data, str(tmp_path)).collect()
     judged = [row for row in result if row.actual_category]
     accuracy = mean(row.predicted_category == row.actual_category for row in judged)
     baseline = mean(row.last_category == row.actual_category for row in judged)
@@ -117,7 +119,7 @@ def test_the_category_forecast_is_about_as_good_as_repeating_the_last_or_better(
 
 
 def test_switch_chances_rank_well_and_are_calibrated(spark, medium_data, tmp_path):
-    chances = grouped(rows(queries.switch_propensity(spark, medium_data, str(tmp_path)), "switched", "probability"))
+    chances = grouped(rows(QUERIES["switch_propensity"](spark, medium_data, str(tmp_path)), "switched", "probability"))
     switchers, others = chances[True], chances[False]
     area = (np.sign(np.subtract.outer(switchers, others)).mean() + 1) / 2
     assert area >= 0.68
@@ -125,8 +127,16 @@ def test_switch_chances_rank_well_and_are_calibrated(spark, medium_data, tmp_pat
     assert read_metrics(spark, str(tmp_path))["area_under_roc"] == pytest.approx(area, abs=0.005)
 
 
+def test_switch_chances_still_rank_well_on_a_fifth_of_each_history(spark, data_root, tmp_path):
+    txns, customers = (read_landed(spark, f"{data_root}/sf0.1", name) for name in ("card_txns", "card_customers"))
+    score_switches(derive_gold(txns.where(F.xxhash64("txn_id") % 5 == 0), customers), str(tmp_path), "2025-05")
+    metrics = read_metrics(spark, str(tmp_path))
+    assert metrics["area_under_roc"] >= 0.68
+    assert metrics["mean_probability"] == pytest.approx(metrics["switch_rate"], abs=0.05)
+
+
 def test_the_spend_forecast_beats_repeating_the_last_total(spark, medium_data, tmp_path):
-    judged = queries.next_month_spend_forecast(spark, medium_data, str(tmp_path)).dropna().collect()
+    judged = QUERIES["next_month_spend_forecast"](spark, medium_data, str(tmp_path)).dropna().collect()
     error = median(abs(row.predicted_spend - float(row.actual_spend)) for row in judged)
     assert error <= median(abs(row.last_spend - row.actual_spend) for row in judged)
     assert read_metrics(spark, str(tmp_path))["median_error"] == pytest.approx(error, rel=0.02)
@@ -157,7 +167,7 @@ def test_forecasts_work_with_hardly_anything_to_learn_from(spark, tmp_path, mont
 def test_offer_lists_hold_ten_unused_merchants_in_order(spark, any_data):
     used = grouped(purchase_links(any_data, "txn_date < '2025-06-01'"))
     known = {shop for shops in used.values() for shop in shops}
-    lists = grouped((row[0], row[1:]) for row in rows(queries.merchant_recommendations(spark, any_data)))
+    lists = grouped((row[0], row[1:]) for row in rows(QUERIES["merchant_recommendations"](spark, any_data)))
     assert set(lists) == {buyer for buyer, shops in used.items() if len(shops) < len(known)}
     for buyer, offers in lists.items():
         ranks, shops, scores = map(list, zip(*offers))
@@ -173,7 +183,7 @@ def test_offer_lists_hit_more_often_than_the_most_popular_merchants(spark, mediu
     popular = sorted(reach, key=lambda shop: (-reach[shop], shop))
     june = purchase_links(medium_data, "txn_date LIKE '2025-06%'")
     found = grouped((c, shop) for c, shop in june if c in used and shop in reach and shop not in used[c])
-    offers = queries.merchant_recommendations(spark, medium_data, str(tmp_path))
+    offers = QUERIES["merchant_recommendations"](spark, medium_data, str(tmp_path))
 
     def rate(lists: dict[str, list]) -> float:
         return mean(bool(set(shops) & set(lists[buyer])) for buyer, shops in found.items())
@@ -192,7 +202,7 @@ def test_category_proposals_are_as_good_as_the_merchants_usual_category(spark, m
         FROM result LEFT JOIN usual USING (merchant_id) WHERE txn_date >= '2025-06-01'
     """
     ((baseline,),) = sql_result(medium_data, "silver_transactions", select).fetchall()
-    held_out = queries.category_repair(spark, medium_data, str(tmp_path)).where("row_kind = 'holdout'").collect()
+    held_out = QUERIES["category_repair"](spark, medium_data, str(tmp_path)).where("row_kind = 'holdout'").collect()
     accuracy = mean(row.predicted_category == row.actual_category for row in held_out)
     assert accuracy >= baseline - 0.03
     assert read_metrics(spark, str(tmp_path)) == pytest.approx({"accuracy": accuracy})
@@ -204,7 +214,7 @@ def test_every_held_out_and_quarantined_row_gets_one_proposal(spark, odd_data):
         WHERE survives AND (reason = 'unknown_category' OR reason IS NULL AND txn_date >= '2025-06-01')
     """
     is_usable = F.col("predicted_category").isin(*CATEGORIES) & F.col("confidence").between(0, 1)
-    proposals = queries.category_repair(spark, odd_data).where(is_usable)
+    proposals = QUERIES["category_repair"](spark, odd_data).where(is_usable)
     expected = sql_result(odd_data, "judged_transactions", select).fetchall()
     assert_same_rows(rows(proposals, "txn_id", "row_kind", "actual_category"), expected)
 
@@ -224,6 +234,15 @@ def test_a_one_off_purchase_is_flagged_but_a_lasting_change_moves_the_segment(sp
     assert rows(flagged.where("score IS NULL"), "customer_id") == [("new",)]
 
 
+def test_a_one_off_month_keeps_the_usual_category_even_without_a_cell_of_it(spark):
+    months = [f"2025-{number:02d}" for number in range(1, 7)]
+    main = [(month, *(("Travel", 2000) if month == "2025-03" else ("Groceries", 300))) for month in months]
+    purchases = [(buyer, *purchase) for buyer in ("plain", "with fuel") for purchase in main]
+    purchases += [("with fuel", month, "Fuel", 20) for month in months]
+    march = flag_unusual_months(gold_of(spark, purchases)).where("month = '2025-03'")
+    assert rows(march, "is_unusual", "dominant_category", "steady_category") == [(True, "Travel", "Groceries")] * 2
+
+
 def test_departures_match_plain_medians(spark, odd_data):
     spend = defaultdict(lambda: defaultdict(lambda: np.zeros(8)))
     select = "SELECT customer_id, month, merchant_category, greatest(spend, 0) FROM result"
