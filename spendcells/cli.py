@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcells import queries
 from spendcells.operators.checks import CheckFailed, require_zero
 from spendcells.plans.export import read_export
 from spendcells.plans.incremental import merge_transaction_files
@@ -14,14 +13,15 @@ from spendcells.plans.job import TASKS, JobConfig, run_job
 from spendcells.plans.lake import Lake
 from spendcells.plans.master import merge_customer_files
 from spendcells.quality.expectations import Expectations
+from spendcells.queries import QUERIES
 from spendcells.session import build_session
 from spendcells.streaming.alerts import start_switch_alerts
 from spendcells.streaming.daily import start_daily_spend, start_feed_quality
 from spendcells.streaming.layers import start_bronze, start_gold, start_silver
+from spendcells.warehouse.audits import audit_warehouse, require_sound
 from spendcells.warehouse.load import Warehouse
 from spendcells.warehouse.publish import publish_gold
 from spendcells.warehouse.questions import answers
-from spendcells.warehouse.stage import Stage
 
 log = logging.getLogger("spendcells")
 
@@ -59,6 +59,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         strict=args.strict,
         single_file=args.single_file,
         first_task=args.first_task,
+        table_format=args.format,
     )
     run_job(spark, config, resume=args.resume)
 
@@ -74,7 +75,7 @@ def _merge_customers(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    STREAMS[args.job](_built_lake(spark, args.root), args.inbox, args.every).awaitTermination()
+    STREAMS[args.job](_built_lake(spark, args.root, args.keep_versions), args.inbox, args.every).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +84,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    outcome = Warehouse(spark, args.warehouse).load(Stage.of_folder(spark, args.stage, args.multiline))
+    warehouse = Warehouse(spark, args.warehouse)
+    outcome = warehouse.load(warehouse.stage(args.stage, args.multiline))
     log.info("loaded %d new rows", outcome["new_rows"])
     require_zero("load", failed_files=outcome["failed_files"])
 
@@ -96,17 +98,24 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
-    for name, result in answers(Warehouse(spark, args.warehouse).table.read()).items():
+    for name, result in answers(Warehouse(spark, args.warehouse)).items():
         _deliver(name, result, args.out)
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    audits = audit_warehouse(Warehouse(spark, args.warehouse), args.as_of, args.days)
+    for name, result in audits.items():
+        _deliver(name, result, args.out)
+    require_sound(audits)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(args.name, getattr(queries, args.name)(spark, args.data), args.out)
+    _deliver(args.name, QUERIES[args.name](spark, args.data), args.out)
 
 
-def _built_lake(spark: SparkSession, root: str) -> Lake:
-    lake = Lake.find(spark, root)
-    if lake is None:
+def _built_lake(spark: SparkSession, root: str, keep_versions: int | None = None) -> Lake:
+    lake = Lake(spark, root, keep_versions=keep_versions)
+    if not (lake.silver_customers.version().number and lake.survivors.version().number):
         raise FileNotFoundError(f"{root} holds no lake; build one with the command 'run'")
     return lake
 
@@ -142,25 +151,30 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--expect", type=_total, nargs="+", default=[], metavar="TOTAL=N", help="pin control totals")
     run.add_argument("--single-file", action="store_true", help="export one named CSV file")
     run.add_argument("--first-task", choices=TASKS, default=JobConfig.first_task, help="leave out the tasks before")
+    run.add_argument("--format", default=JobConfig.table_format, help="file format of the tables, such as orc")
     run.add_argument("--resume", action="store_true", help="continue the latest run")
 
     transactions = command("merge-transactions", _merge_transactions, "fold new transaction files into all layers")
     transactions.add_argument("--delivery", required=True, help="name under which the files are taken only once")
     customers = command("merge-customers", _merge_customers, "merge a new customer file, and catch up Silver and Gold")
-    compact = command("compact", _compact, "rewrite merged tables as plain ones, and list the folders left unused")
+    compact = command("compact", _compact, "gather the files of merged tables, and list the folders left unused")
 
     stream = command("stream", _stream, "keep a table current from an inbox of Parquet deliveries")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder that the deliveries are moved into")
     stream.add_argument("--every", help="interval such as '5 minutes'; default: take what is there and stop")
+    stream.add_argument("--keep-versions", type=int, help="free what this stream wrote once so many versions are newer")
 
     load = command("load", _load, "load a folder's new CSV files into the warehouse table")
     load.add_argument("--stage", required=True, help="folder of exported CSV files")
     publish = command("publish", _publish, "replace the warehouse table by the lake's export, less its refused cells")
     answer = command("answer", _answer, "ask the standing segmentation questions of the warehouse table")
+    audit = command("audit", _audit, "show the warehouse's recent loads, and check its table against its log")
+    audit.add_argument("--as-of", help="end of the load history in UTC; default: now")
+    audit.add_argument("--days", type=int, default=7, help="length of the load history")
 
     query = command("query", _query, "run one named query")
-    query.add_argument("name", choices=queries.__all__, metavar="NAME")
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the input tables, or for a report a lake's root")
 
     for each in (run, transactions, customers, compact, stream, publish):
@@ -169,8 +183,8 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--files", required=True, help="CSV file or folder")
     for each in (run, load):
         each.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted values")
-    for each in (load, publish, answer):
+    for each in (load, publish, answer, audit):
         each.add_argument("--warehouse", required=True, help="folder of the warehouse table and its log")
-    for each in (answer, query):
+    for each in (answer, audit, query):
         each.add_argument("--out", help="write Parquet under this folder instead of showing the first rows")
     return parser

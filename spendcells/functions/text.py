@@ -42,3 +42,14 @@ def row_hash(columns: Sequence[str], unambiguous: bool = False) -> Column:
     if unambiguous:
         return F.sha2(F.to_json(F.array(*columns)), 256)
     return F.sha2(F.concat_ws("||", *[F.coalesce(name, F.lit("")) for name in columns]), 256)
+
+
+def serial_range(identifier: Column) -> Column:
+    """The range that the number at the end of an id falls into; 0 without one.
+
+    A range spans 2**20 numbers, or about a hundredth of all numbers below it if that is more. So
+    there are under a thousand for twelve digits, and each is a small part of a table of any size.
+    """
+    block = F.shiftright(F.coalesce(F.regexp_substr(identifier, F.lit("[0-9]+$")).try_cast("bigint"), F.lit(0)), 20)
+    span = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.greatest(F.length(F.bin(block)) - 7, F.lit(0)))
+    return block - block % span

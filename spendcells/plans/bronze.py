@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcells.functions.dates import in_utc
 from spendcells.functions.numbers import or_zero
 from spendcells.functions.text import empty_to_null, row_hash
 from spendcells.operators.checks import measure, require_equal
@@ -108,8 +109,9 @@ def read_streamed_bronze(lake: Lake) -> DataFrame:
 
 
 def read_bronze(lake: Lake) -> DataFrame:
-    """All landed transactions, whether they came as files or by stream."""
-    return lake.bronze_transactions.read().unionByName(read_streamed_bronze(lake).drop("arrived_at"))
+    """All landed transactions: the full feed, later deliveries and the stream. A file ``arrived_at`` its landing."""
+    from_files = lake.bronze_transactions.read().unionByName(lake.bronze_deliveries.read())
+    return from_files.withColumn("arrived_at", in_utc(F.col("_ingested_at"))).unionByName(read_streamed_bronze(lake))
 
 
 def store_bronze(lake: Lake, data_dir: str) -> None:

@@ -1,15 +1,19 @@
 """Catalog entries for the lake's tables, so that they can be queried by name in Spark SQL."""
 
+from collections.abc import Mapping
+
+from pyspark.sql.types import StructType
+
+from spendcells.plans.bronze import read_streamed_bronze
 from spendcells.plans.lake import Lake
 from spendcells.plans.silver import ACCEPTED_PART, REJECTED_PART
-from spendcells.schema import SCREENED_SCHEMA, SILVER_SCHEMA
+from spendcells.schema import GOLD_COLUMNS, SCREENED_SCHEMA, SILVER_COLUMNS
+from spendcells.sources.table import Table
 
-_REJECTS_VIEW = """
-CREATE OR REPLACE VIEW {namespace}.silver_rejects AS
-SELECT txn_id, customer_id, txn_date, merchant_id, merchant_category_raw AS merchant_category,
-    amount_raw AS amount, reason
-FROM {namespace}.silver_rejects_stored
-"""
+_REJECT_COLUMNS = (
+    "txn_id, customer_id, txn_date, merchant_id, merchant_category_raw AS merchant_category, "
+    "amount_raw AS amount, reason"
+)
 
 
 def create_namespace(lake: Lake, namespace: str) -> None:
@@ -21,28 +25,57 @@ def create_namespace(lake: Lake, namespace: str) -> None:
 
 
 def register_tables(lake: Lake, namespace: str) -> None:
-    """Point one table or view per output at its present rows. Call it again after later writes."""
+    """Point one table or view per output at its present rows, columns and format. Call it again after later writes."""
     create_namespace(lake, namespace)
+
+    def view(name: str, select: str) -> None:
+        lake.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {select}")
+
+    lake.silver_customers.consolidate()
     whole_tables = {
         "bronze_customers": lake.bronze_customers,
         "silver_customers": lake.silver_customers,
-        "gold_cells": lake.gold,
         "validation_gate": lake.validation,
     }
     for name, table in whole_tables.items():
-        _point(lake, f"{namespace}.{name}", table.schema, table.compact())
-    silver = lake.survivors.compact()
-    _point(lake, f"{namespace}.silver_transactions", SILVER_SCHEMA, f"{silver}/part={ACCEPTED_PART}")
-    _point(lake, f"{namespace}.silver_rejects_stored", SCREENED_SCHEMA, f"{silver}/part={REJECTED_PART}")
-    lake.spark.sql(_REJECTS_VIEW.format(namespace=namespace))
-    # The largest table is only ever appended to, so a view over its folders spares rewriting it.
-    bronze = lake.bronze_transactions.plain_pattern().replace("`", "``")
-    lake.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.bronze_transactions AS SELECT * FROM parquet.`{bronze}`")
-
-
-def _point(lake: Lake, name: str, schema: str, folder: str) -> None:
-    place = {"name": name, "folder": folder}
-    if lake.spark.catalog.tableExists(name):
-        lake.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", place)
-    else:
-        lake.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) USING parquet LOCATION :folder", place)
+        for folder in table.folders():
+            register(table, f"{namespace}.{name}", f"{table.path}/{folder}")
+
+    register(lake.gold, f"{namespace}.gold_cells_stored", lake.gold.consolidate())
+    view("gold_cells", f"SELECT {', '.join(GOLD_COLUMNS)} FROM {namespace}.gold_cells_stored")
+    ranges = lake.survivors.consolidate()
+    for part, columns in ((ACCEPTED_PART, ", ".join(SILVER_COLUMNS)), (REJECTED_PART, _REJECT_COLUMNS)):
+        folders = {value: f"{folder}/part={part}" for value, folder in ranges.items()}
+        register(lake.survivors, f"{namespace}.{part}_stored", folders, f"{SCREENED_SCHEMA}, id_range bigint")
+        view(part, f"SELECT {columns} FROM {namespace}.{part}_stored")
+    if sources := _bronze_sources(lake):
+        columns = ", ".join(StructType.fromDDL(lake.bronze_transactions.schema).names)
+        view("bronze_transactions", " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources))
+
+
+def register(table: Table, name: str, place: str | Mapping[str, str], schema: str | None = None) -> None:
+    """Define ``name`` anew as an external table over one folder, or over a folder per value of the first partition."""
+    spark, is_partitioned = table.spark, not isinstance(place, str)
+    if spark.catalog.tableExists(name):
+        # Dropping an external table leaves its files alone. Dropping any other would delete somebody's data.
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} is in the catalog, and is not an external table")
+        spark.sql("DROP TABLE IDENTIFIER(?)", [name])
+    layout = f"PARTITIONED BY ({table.partition_by[0]})" if is_partitioned else ""
+    definition = f"({schema or table.schema}) USING {table.version().format} {layout} LOCATION ?"
+    spark.sql(f"CREATE TABLE IDENTIFIER(?) {definition}", [name, table.path if is_partitioned else place])
+    if is_partitioned and place:
+        partitions = f" PARTITION ({table.partition_by[0]} = ?) LOCATION ?" * len(place)
+        spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD{partitions}", [name, *sum(place.items(), ())])
+
+
+def _bronze_sources(lake: Lake) -> list[str]:
+    """The largest table is only ever added to, so a view over its folders spares rewriting it."""
+    places = [
+        (table.version().format, f"{table.path}/{{{','.join(folders)}}}")
+        for table in (lake.bronze_transactions, lake.bronze_deliveries)
+        if (folders := table.folders())
+    ]
+    if read_streamed_bronze(lake).inputFiles():
+        places.append(("parquet", lake.streamed_bronze_dir))
+    return [f"{file_format}.`{path.replace('`', '``')}`" for file_format, path in places]

@@ -1,5 +1,8 @@
 """The CSV export of Gold: guarded before the write, verified after it, published only then."""
 
+import json
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcells.operators.checks import require_equal
@@ -12,8 +15,8 @@ from spendcells.sources import files
 from spendcells.sources.csv_files import publish_folder, read_csv, write_csv
 
 SINGLE_FILE_NAME = "GOLD_CUSTOMER_CATEGORY_MONTH.csv"
-# One task writes a single file, so a larger export is refused in that form.
-SINGLE_FILE_MAX_ROWS = 50_000_000
+
+log = logging.getLogger(__name__)
 
 
 def export_gold(lake: Lake, single_file: bool = False) -> DataFrame:
@@ -29,13 +32,18 @@ def export_gold(lake: Lake, single_file: bool = False) -> DataFrame:
     require_equal("export", {"rows_read_back": read_back}, {"rows_read_back": rows})
 
     own_files = [name for name in files.list_names(spark, staged) if name.endswith(".csv")]
+    _note_line_breaks(lake, True)
     publish_folder(spark, staged, lake.export_dir)
+    _note_line_breaks(lake, written["multiline"])
     require_equal("export", {"folder": files.list_names(spark, lake.export_dir)}, {"folder": own_files})
-    return read_export(lake, written["multiline"])
+    return read_export(lake)
 
 
-def read_export(lake: Lake, multiline: bool = True) -> DataFrame:
-    """The rows in the lake's export folder."""
+def read_export(lake: Lake) -> DataFrame:
+    """The rows in the lake's export folder. Many tasks share a file, unless a value in it holds a line break."""
+    notes = f"{lake.checkpoint_dir}/export_line_breaks"
+    latest = files.last_number(lake.spark, notes)
+    multiline = not latest or json.loads(files.read_text(lake.spark, f"{notes}/{latest}"))
     return read_csv(lake.spark, lake.export_dir, GOLD_SCHEMA, multiline)
 
 
@@ -46,10 +54,15 @@ def gold_export(spark: SparkSession, data_dir: str, root: str | None = None, sin
     return export_gold(lake, single_file)
 
 
+def _note_line_breaks(lake: Lake, multiline: bool) -> None:
+    """Reading as multiline is right for any export, so that is what holds while one replaces another."""
+    notes = f"{lake.checkpoint_dir}/export_line_breaks"
+    files.write_whole(lake.spark, f"{notes}/{files.last_number(lake.spark, notes) + 1}", json.dumps(multiline))
+
+
 def _write_single_file(gold: DataFrame, folder: str, rows: int) -> dict:
-    if rows > SINGLE_FILE_MAX_ROWS:
-        raise ValueError(f"{rows} rows are too many for a single file; export them as several")
-    written = write_csv(gold.coalesce(1), folder, rows_per_file=SINGLE_FILE_MAX_ROWS)
+    log.warning("one task writes all %d rows of a single-file export; several files are faster", rows)
+    written = write_csv(gold.coalesce(1), folder, rows_per_file=0)
     (part,) = files.list_names(gold.sparkSession, folder)
     files.move(gold.sparkSession, f"{folder}/{part}", f"{folder}/{SINGLE_FILE_NAME}")
     return written

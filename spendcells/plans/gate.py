@@ -12,14 +12,13 @@ from spendcells.operators.checks import CheckFailed, key_totals, measure
 from spendcells.operators.parallel import in_parallel
 from spendcells.operators.rows import literal_rows
 from spendcells.plans.bronze import read_bronze, store_bronze
-from spendcells.plans.gold import build_gold, gold_totals
+from spendcells.plans.gold import build_gold, stored_gold_totals
 from spendcells.plans.lake import Lake
-from spendcells.plans.silver import build_silver, read_rejects, read_silver
+from spendcells.plans.silver import bronze_id_totals, build_silver, read_silver, survivor_totals
 from spendcells.quality.customers import attribute_mix, id_coverage
 from spendcells.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from spendcells.quality.raw_feed import anomaly_levels
 from spendcells.quality.rosters import expected_rosters, roster_checks
-from spendcells.schema import REJECT_REASONS
 
 log = logging.getLogger(__name__)
 
@@ -37,22 +36,23 @@ class Check(NamedTuple):
 
 
 def measure_lake(lake: Lake, expected: Expectations = DEFAULT_EXPECTATIONS) -> dict[str, int]:
-    """The control totals of the written tables, by name. The measurements are independent and run side by side."""
-    customers, silver, gold = lake.silver_customers.read(), read_silver(lake), lake.gold.read()
-    by_reason = {f"{reason}_rejects": F.count_if(F.col("reason") == reason) for reason in REJECT_REASONS}
+    """The control totals of the written tables, by name.
+
+    The measurements run side by side. Those that the audits took of these very rows are reused.
+    """
+    customers, gold = lake.silver_customers.read(), lake.gold.read()
     parts = in_parallel(
         lake.spark,
         lambda: _segment_totals(gold, customers, expected),
-        lambda: _bronze_totals(read_bronze(lake), customers, expected),
-        lambda: gold_totals(gold, expected.categories_per_month),
-        lambda: _id_totals(silver, "txn_id", "silver_rows"),
+        lambda: _bronze_totals(lake, customers, expected),
+        lambda: stored_gold_totals(lake, gold, expected.categories_per_month),
+        lambda: survivor_totals(lake, lake.survivors.read()),
+        lambda: _id_totals(read_silver(lake), "txn_id", "silver_rows"),
         lambda: _id_totals(customers, "customer_id", "customers"),
-        lambda: measure(silver, silver_categories=F.count_distinct("merchant_category")),
-        lambda: measure(read_rejects(lake), reject_rows=F.count("*"), **by_reason),
         lambda: measure(id_coverage(customers, expected), customer_ids_off_range=F.count("*")),
         lambda: measure(attribute_mix(customers, expected), attribute_values_off_mix=F.count_if(~F.col("passed"))),
     )
-    return {name: value for part in parts for name, value in part.items()}
+    return {name: value for part in parts for name, value in part.items() if name != "net_spend"}
 
 
 def checks_of(totals: Mapping[str, int], strict: bool, exact_totals: Mapping[str, int]) -> list[Check]:
@@ -119,10 +119,11 @@ def _id_totals(df: DataFrame, id_column: str, rows_name: str) -> dict[str, int]:
     return {rows_name: totals.rows, f"repeated_{id_column}s": totals.repeated_keys}
 
 
-def _bronze_totals(bronze: DataFrame, customers: DataFrame, expected: Expectations) -> dict[str, int]:
-    levels = anomaly_levels(bronze, customers, expected).collect()
+def _bronze_totals(lake: Lake, customers: DataFrame, expected: Expectations) -> dict[str, int]:
+    ids = bronze_id_totals(lake)
+    levels = anomaly_levels(read_bronze(lake), customers, expected, ids["extra_rows"]).collect()
     return {
-        "bronze_rows": bronze.count(),
+        "bronze_rows": ids["rows"],
         **{level.measure: level.observed for level in levels},
         "anomalies_over_level": sum(not level.passed for level in levels),
     }

@@ -70,14 +70,19 @@ def gold_totals(gold: DataFrame, usual_categories: int = USUAL_CATEGORIES) -> di
 
 def silver_label(lake: Lake) -> str:
     """The label by which a write to Gold records the version of Silver that it reflects."""
-    return f"silver-{len(lake.survivors.versions())}"
+    return f"silver-{lake.survivors.version().number}"
+
+
+def stored_gold_totals(lake: Lake, stored: DataFrame, usual_categories: int = USUAL_CATEGORIES) -> dict[str, int]:
+    """The ``gold_totals`` of the stored table. Each build leaves them in the lake, under checkpoints/measurements."""
+    return lake.measure_once(f"gold-{usual_categories}", stored, lambda gold: gold_totals(gold, usual_categories))
 
 
 def build_gold(lake: Lake) -> DataFrame:
     """Replace Gold from the stored Silver tables, provided that its shares and dominant cells are sound."""
 
     def is_sound(stored: DataFrame) -> None:
-        totals = gold_totals(stored)
+        totals = stored_gold_totals(lake, stored)
         log.info("%d customer-months lack exactly %d cells", totals["months_of_unusual_size"], USUAL_CATEGORIES)
         require_zero(
             "Gold",

@@ -32,7 +32,8 @@ class JobConfig:
     The inputs default to ``raw/customers.csv`` and ``raw/card_txns.csv`` there; each may be a file
     or a folder of files, with line breaks inside quoted values only if ``multiline``. ``strict``
     makes every check blocking. A new run leaves out the tasks before ``first_task``, for instance
-    to validate and export again after a merge.
+    to validate and export again after a merge. ``table_format`` is a file format that carries its
+    own schema, such as 'parquet' or 'orc'.
     """
 
     root: str
@@ -44,6 +45,7 @@ class JobConfig:
     strict: bool = False
     single_file: bool = False
     first_task: str = "setup"
+    table_format: str = "parquet"
 
 
 class Outcome(NamedTuple):
@@ -96,7 +98,7 @@ def run_job(
     ``resume`` continues the latest run instead of starting a new one. ``on_written`` is called with
     a task's name once its data are written and before it counts as finished.
     """
-    lake = Lake(spark, config.root)
+    lake = Lake(spark, config.root, config.table_format)
     with lake.lock():
         earlier = latest_outcomes(lake)
         run = max((outcome.run for outcome in earlier), default=0)

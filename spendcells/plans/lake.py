@@ -1,9 +1,14 @@
 """The tables of the three layers, in one place."""
 
+import json
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from hashlib import sha256
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from spendcells.functions.text import serial_range
 from spendcells.schema import (
     CUSTOMER_MONTH,
     CUSTOMER_SCHEMA,
@@ -13,16 +18,32 @@ from spendcells.schema import (
     TXN_SCHEMA,
 )
 from spendcells.sources import files
+from spendcells.sources.keyed_table import KeyedTable
 from spendcells.sources.scratch import work_folder
 from spendcells.sources.table import Table
 
+# In a set of changes, true on the old rows that go and false on the new rows that come.
+REMOVED = "removed"
+
 
 class Lake:
-    """The Bronze, Silver and Gold tables and the job's folders under ``root``, or in a new scratch place."""
+    """The Bronze, Silver and Gold tables and the job's folders under ``root``, or in a new scratch place.
+
+    Tables that are replaced are written in ``table_format``; any is read in the format that it has.
+    ``keep_versions`` lets a long-running job free what it wrote itself, see ``KeyedTable``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        table_format: str = "parquet",
+        keep_versions: int | None = None,
+    ):
         self.spark = spark
         self.root = work_folder(spark, root)
+        self.table_format = table_format
+        self.keep_versions = keep_versions
         self.tables_dir = f"{self.root}/tables"
         self.streamed_bronze_dir = f"{self.tables_dir}/bronze_stream"
         self.raw_dir = f"{self.root}/raw"
@@ -32,34 +53,59 @@ class Lake:
 
         self.bronze_customers = self.table("bronze_customers", f"{CUSTOMER_SCHEMA}, {PROVENANCE_SCHEMA}")
         self.bronze_transactions = self.table("bronze_transactions", f"{TXN_SCHEMA}, {PROVENANCE_SCHEMA}")
-        self.silver_customers = self.table("silver_customers", CUSTOMER_SCHEMA, key=["customer_id"])
+        # What was merged later lies apart, so that landing the full feed again doesn't lose it.
+        self.bronze_deliveries = self.table("bronze_deliveries", self.bronze_transactions.schema)
+        self.silver_customers = self.keyed_table("silver_customers", CUSTOMER_SCHEMA, ["customer_id"])
         # Silver transactions and their rejects are the two parts of this table. One pass writes
         # both and one marker publishes both, so an id is never in both or in neither.
-        self.survivors = self.table("silver", f"{SCREENED_SCHEMA}, part string", key=["txn_id"], partition_by=["part"])
-        self.gold = self.table("gold_cells", GOLD_SCHEMA, key=CUSTOMER_MONTH)
+        self.survivors = self.ranged_table("silver", f"{SCREENED_SCHEMA}, part string", "txn_id", "part")
+        self.silver_changes = self.table("silver_changes", f"{SCREENED_SCHEMA}, part string, {REMOVED} boolean")
+        self.gold = self.keyed_table("gold_cells", GOLD_SCHEMA, CUSTOMER_MONTH, partition_by=["month"])
         self.validation = self.table(
             "validation_gate", "check_name string, blocking boolean, observed bigint, status string"
         )
 
     @classmethod
     def find(cls, spark: SparkSession, root: str) -> "Lake | None":
-        """The lake that was built under ``root``, if there is one."""
+        """The lake that was begun under ``root``, if there is one."""
         lake = cls(spark, root)
-        return lake if files.exists(spark, lake.silver_customers.path) else None
+        return lake if files.exists(spark, lake.tables_dir) else None
+
+    def table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
+        """A table of this lake that is replaced or appended to."""
+        return Table(self.spark, f"{self.tables_dir}/{name}", schema, partition_by, self.table_format)
 
-    def table(self, name: str, schema: str, **layout) -> Table:
-        """A table of this lake."""
-        return Table(self.spark, f"{self.tables_dir}/{name}", schema, **layout)
+    def keyed_table(self, name: str, schema: str, key: Sequence[str], **layout) -> KeyedTable:
+        """A table of this lake that is updated by key."""
+        settings = {"format": self.table_format, "keep_versions": self.keep_versions}
+        return KeyedTable(self.spark, f"{self.tables_dir}/{name}", schema, key=key, **settings, **layout)
+
+    def ranged_table(self, name: str, schema: str, id_column: str, *partition_by: str) -> KeyedTable:
+        """A keyed table in partitions by ``id_range``. Ids are handed out in order, so a batch touches few ranges."""
+        layout = {"partition_by": ["id_range", *partition_by], "range_of": serial_range}
+        return self.keyed_table(name, f"{schema}, id_range bigint", [id_column], **layout)
 
     def lock(self) -> AbstractContextManager[None]:
         """Held by a batch job while it writes, so that only one runs at a time."""
         return files.exclusive(self.spark, f"{self.checkpoint_dir}/lock")
 
+    def measure_once(self, name: str, stored: DataFrame, measure: Callable[[DataFrame], dict]) -> dict[str, Any]:
+        """The figures that ``measure`` gives for a whole stored table.
+
+        They are kept under the names of the table's files. Those never change, so the figures are
+        reused for exactly the same rows, and measured afresh after any write.
+        """
+        digest = sha256("\n".join(sorted(stored.inputFiles())).encode()).hexdigest()[:32]
+        path = f"{self.checkpoint_dir}/measurements/{name}-{digest}.json"
+        if not files.exists(self.spark, path):
+            files.write_whole(self.spark, path, json.dumps(measure(stored)))
+        return json.loads(files.read_text(self.spark, path))
+
     def compact(self) -> list[str]:
-        """Rewrite the layers that were merged into, so that reading them is a plain scan. Returns unused folders."""
-        tables = (self.bronze_customers, self.bronze_transactions, self.silver_customers, self.survivors, self.gold)
+        """Bring each partition that was merged into back to one folder. Returns the folders that are no longer read."""
+        merged = (self.silver_customers, self.survivors, self.gold)
         with self.lock():
-            for table in tables:
-                if table.key:
-                    table.compact()
+            for table in merged:
+                table.consolidate()
+            tables = (self.bronze_customers, self.bronze_transactions, self.bronze_deliveries, *merged)
             return [folder for table in tables for folder in table.unused_folders()]

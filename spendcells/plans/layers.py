@@ -2,7 +2,7 @@
 
 If the folder is a lake that the job has built, its stored tables are read, so a question costs one
 scan of Gold or Silver. Otherwise it holds the input tables, and the layer is a plan over them that
-stores nothing.
+stores nothing. A layer that a lake has never had raises ``FileNotFoundError`` rather than pass for empty.
 """
 
 from collections.abc import Callable
@@ -15,42 +15,52 @@ from spendcells.plans.gold import derive_gold
 from spendcells.plans.lake import Lake
 from spendcells.plans.silver import accepted, clean, read_silver, well_formed
 from spendcells.schema import TXN_COLUMNS
-from spendcells.sources.inputs import as_landed, read_input, read_landed
+from spendcells.sources.inputs import as_landed, read_input
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer master as it is stored."""
     if lake := Lake.find(spark, data_dir):
-        return lake.silver_customers.read()
+        return lake.silver_customers.require_written().read()
     return read_input(spark, data_dir, "card_customers")
 
 
+def load_raw(spark: SparkSession, data_dir: str, input_name: str) -> DataFrame:
+    """The input table 'card_customers' or 'card_txns' as it is stored, or a lake's Bronze table of it."""
+    if not (lake := Lake.find(spark, data_dir)):
+        return read_input(spark, data_dir, input_name)
+    if input_name == "card_customers":
+        return lake.bronze_customers.require_written().read()
+    lake.bronze_transactions.require_written()
+    return read_bronze(lake)
+
+
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six text columns of the landed transactions."""
-    lake = Lake.find(spark, data_dir)
-    landed = read_bronze(lake) if lake else read_landed(spark, data_dir, "card_txns")
-    return landed.select(*TXN_COLUMNS)
+    return as_landed(load_raw(spark, data_dir, "card_txns").select(*TXN_COLUMNS))
 
 
 def load_screened(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survivor of every transaction id, with the ``reason`` against it if it is a reject."""
     if lake := Lake.find(spark, data_dir):
-        return lake.survivors.read()
+        return lake.survivors.require_written().read()
     return clean(load_bronze(spark, data_dir), load_customers(spark, data_dir))
 
 
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver transactions."""
     if lake := Lake.find(spark, data_dir):
-        return read_silver(lake)
+        return _stored_silver(lake)
     return accepted(load_screened(spark, data_dir))
 
 
 def load_silver_with(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
     """The Silver transactions with attributes of their customers, from a single join with the master."""
-    lake, bronze = Lake.find(spark, data_dir), load_bronze(spark, data_dir)
     customers = as_landed(load_customers(spark, data_dir)).select("customer_id", *attributes)
-    return join_skewed(read_silver(lake) if lake else well_formed(bronze), customers, "customer_id", probe=bronze)
+    if lake := Lake.find(spark, data_dir):
+        return join_skewed(_stored_silver(lake), customers, "customer_id")
+    bronze = load_bronze(spark, data_dir)
+    return join_skewed(well_formed(bronze), customers, "customer_id", probe=bronze)
 
 
 def load_per_customer(spark: SparkSession, data_dir: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -59,7 +69,7 @@ def load_per_customer(spark: SparkSession, data_dir: str, summarize: Callable[[D
     Unknown customers are dropped from the summary, which spares the transactions a join.
     """
     if lake := Lake.find(spark, data_dir):
-        return summarize(read_silver(lake))
+        return summarize(_stored_silver(lake))
     summary = summarize(well_formed(load_bronze(spark, data_dir)))
     return summary.join(load_customers(spark, data_dir).select("customer_id"), "customer_id")
 
@@ -67,5 +77,10 @@ def load_per_customer(spark: SparkSession, data_dir: str, summarize: Callable[[D
 def load_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold cells."""
     if lake := Lake.find(spark, data_dir):
-        return lake.gold.read()
+        return lake.gold.require_written().read()
     return derive_gold(load_bronze(spark, data_dir), as_landed(load_customers(spark, data_dir)))
+
+
+def _stored_silver(lake: Lake) -> DataFrame:
+    lake.survivors.require_written()
+    return read_silver(lake)

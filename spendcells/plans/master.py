@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from spendcells.operators.checks import measure, repeated_keys, require_equal, require_zero
 from spendcells.operators.parallel import in_parallel
 from spendcells.operators.ranking import with_position
-from spendcells.plans.incremental import install_survivors, refresh_gold, reopened
+from spendcells.plans.incremental import added, install_survivors, refresh_gold, reopened
 from spendcells.plans.lake import Lake
 from spendcells.plans.layers import load_gold
 from spendcells.plans.silver import REJECTED_PART, lake_with_silver, screen
 from spendcells.schema import ATTRIBUTES, CUSTOMER_COLUMNS
 from spendcells.sources.csv_files import is_data_line, read_lines, with_fields
 from spendcells.sources.inputs import INPUT_SCHEMAS, read_landed
-from spendcells.sources.table import added
+from spendcells.sources.scratch import materialize
 
 
 def compare_delivery(master: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -64,8 +64,9 @@ def refresh_gold_attributes(lake: Lake) -> DataFrame:
         after, before = in_parallel(lake.spark, lambda: measure(refreshed, **totals), lambda: measure(gold, **totals))
         require_equal("attribute refresh", after, before)
 
-    renewed = stale.withColumns({name: F.col("current")[name] for name in ATTRIBUTES})
-    return lake.gold.upsert(renewed, audit=totals_are_unchanged)
+    renewed = materialize(stale.withColumns({name: F.col("current")[name] for name in ATTRIBUTES}).drop("current"))
+    lake.gold.update(renewed, renewed, audit=totals_are_unchanged)
+    return renewed
 
 
 def replay_rejects(lake: Lake) -> DataFrame:

@@ -14,7 +14,8 @@ from spendcells.plans.bronze import CUSTOMERS, TRANSACTIONS, deliver
 from spendcells.plans.export import read_export
 from spendcells.plans.job import JobConfig, latest_outcomes, run_job
 from spendcells.plans.lake import Lake
-from spendcells.plans.silver import read_rejects, read_silver
+from spendcells.plans.silver import bronze_id_totals, read_rejects, read_silver, survivor_totals
+from spendcells.schema import MONEY
 from spendcells.sources.inputs import read_input
 
 # These runs keep out of the default namespace, whose entries may belong to a scheduled job.
@@ -29,6 +30,7 @@ MAIN_OUTPUTS = {
 }
 # The column that holds the money, in the outputs that have one.
 SPEND_COLUMNS = {"silver_transactions": "amount", "gold_cells": "spend", "gold_export": "spend"}
+_SUMMARY_SCHEMA = f"output_name string, row_total bigint, net_spend {MONEY}"
 
 
 def outputs(lake: Lake) -> dict[str, DataFrame]:
@@ -46,16 +48,23 @@ def outputs(lake: Lake) -> dict[str, DataFrame]:
 
 
 def summarize_outputs(lake: Lake) -> DataFrame:
-    """The rows in each output, and the net spend in those that hold money."""
-    summaries = [
-        rows.agg(
+    """The rows in each output, and the net spend in those that hold money. The two largest are not scanned again."""
+    silver = survivor_totals(lake, lake.survivors.read())
+    measured = {
+        "bronze_transactions": (bronze_id_totals(lake)["rows"], None),
+        "silver_transactions": (silver["silver_rows"], silver["net_spend"]),
+    }
+
+    def summary(name: str, rows: DataFrame) -> DataFrame:
+        if name in measured:
+            return literal_rows(lake.spark, [(name, *measured[name])], _SUMMARY_SCHEMA)
+        return rows.agg(
             F.lit(name).alias("output_name"),
             F.count("*").alias("row_total"),
             money(or_zero(F.sum(SPEND_COLUMNS[name])) if name in SPEND_COLUMNS else F.lit(None)).alias("net_spend"),
         )
-        for name, rows in outputs(lake).items()
-    ]
-    return reduce(DataFrame.unionByName, summaries)
+
+    return reduce(DataFrame.unionByName, [summary(name, rows) for name, rows in outputs(lake).items()])
 
 
 def medallion_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -71,7 +80,7 @@ def medallion_run_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         run_job(spark, JobConfig(lake.root, NAMESPACE, strict=True))
     except CheckFailed:
-        if not lake.validation.versions():
+        if not lake.validation.version().number:
             raise
     failed = lake.validation.read().where(F.col("status") == "FAIL")
     names = failed.agg(F.nullif(F.array_join(F.sort_array(F.collect_list("check_name")), ","), F.lit("")))

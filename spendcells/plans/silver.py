@@ -5,11 +5,13 @@ one and the choice doesn't depend on the order of arrival. The rules, in order:
 the master, the amount is a number, the category is a known one, and the date is a real day.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.functions.dates import parse_day
-from spendcells.functions.numbers import parse_decimal
+from spendcells.functions.numbers import or_zero, parse_decimal
 from spendcells.functions.text import canonical_label, row_hash
 from spendcells.operators.checks import key_totals, measure, require_equal
 from spendcells.operators.dedupe import Order, first_per_key
@@ -17,7 +19,7 @@ from spendcells.operators.joins import join_skewed
 from spendcells.operators.parallel import in_parallel
 from spendcells.plans.bronze import read_bronze, store_bronze
 from spendcells.plans.lake import Lake
-from spendcells.schema import AMOUNT, CATEGORIES, SILVER_COLUMNS, TXN_COLUMNS
+from spendcells.schema import AMOUNT, CATEGORIES, REJECT_REASONS, SILVER_COLUMNS, TXN_COLUMNS
 from spendcells.sources.inputs import read_landed
 
 ACCEPTED_PART = "silver_transactions"
@@ -117,19 +119,41 @@ def read_rejects(lake: Lake) -> DataFrame:
     return rejected(lake.survivors.read().where(F.col("part") == REJECTED_PART))
 
 
-def store_silver(lake: Lake, bronze: DataFrame, customers: DataFrame) -> None:
-    """Replace the Silver customers, transactions and rejects, provided that every Bronze row is accounted for."""
-    is_reject = F.col("part") == REJECTED_PART
+def bronze_id_totals(lake: Lake) -> dict[str, int]:
+    """The ``key_totals`` of the stored Bronze transactions."""
+    return lake.measure_once("bronze_ids", read_bronze(lake), _id_totals)
+
 
-    counts = {
-        "rejects": F.count_if(is_reject & F.col("reason").isNotNull()),
-        "accepted": F.count_if(~is_reject & F.col("reason").isNull()),
+def survivor_totals(lake: Lake, stored: DataFrame) -> dict:
+    """The rows in each part of the stored survivors, the rejects by reason, and Silver's categories and net spend."""
+    reason = F.col("reason")
+    is_reject = (F.col("part") == REJECTED_PART) & reason.isNotNull()
+    is_accepted = (F.col("part") == ACCEPTED_PART) & reason.isNull()
+    totals = {
+        "silver_rows": F.count_if(is_accepted),
+        "reject_rows": F.count_if(is_reject),
+        **{f"{name}_rejects": F.count_if(is_reject & (reason == name)) for name in REJECT_REASONS},
+        "silver_categories": F.size(F.collect_set(F.when(is_accepted, F.col("merchant_category")))),
+        "net_spend": or_zero(F.sum(F.when(is_accepted, F.col("amount")))).cast("string"),
     }
+    return lake.measure_once("silver", stored, lambda rows: measure(rows, **totals))
+
+
+def store_silver(
+    lake: Lake, bronze: DataFrame, customers: DataFrame, count_ids: Callable[[], dict[str, int]] | None = None
+) -> None:
+    """Replace the Silver customers, transactions and rejects, provided that every Bronze row is accounted for."""
 
     def rows_reconcile(stored: DataFrame) -> None:
-        found, ids = in_parallel(lake.spark, lambda: measure(stored, **counts), key_totals(bronze, ["txn_id"]).first)
-        found["bronze_rows"] = ids.extra_rows + found["rejects"] + found["accepted"]
-        require_equal("Silver", found, {"bronze_rows": ids.rows, "rejects": ids.distinct_keys - found["accepted"]})
+        parts, ids = in_parallel(
+            lake.spark, lambda: survivor_totals(lake, stored), count_ids or (lambda: _id_totals(bronze))
+        )
+        found = {
+            "bronze_rows": ids["extra_rows"] + parts["reject_rows"] + parts["silver_rows"],
+            "rejects": parts["reject_rows"],
+        }
+        expected = {"bronze_rows": ids["rows"], "rejects": ids["distinct_keys"] - parts["silver_rows"]}
+        require_equal("Silver", found, expected)
 
     in_parallel(
         lake.spark,
@@ -140,7 +164,7 @@ def store_silver(lake: Lake, bronze: DataFrame, customers: DataFrame) -> None:
 
 def build_silver(lake: Lake) -> None:
     """Clean the stored Bronze tables into the Silver ones."""
-    store_silver(lake, read_bronze(lake), lake.bronze_customers.read())
+    store_silver(lake, read_bronze(lake), lake.bronze_customers.read(), lambda: bronze_id_totals(lake))
 
 
 def lake_with_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> Lake:
@@ -159,5 +183,11 @@ def silver_transactions(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def silver_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Clean the transactions into Silver, and return the quarantined survivors as stored."""
-    return read_rejects(lake_with_silver(spark, data_dir, root))
+    """The quarantined survivors as stored: those of a lake, or else after cleaning the input tables into Silver."""
+    lake = Lake.find(spark, data_dir) or lake_with_silver(spark, data_dir, root)
+    lake.survivors.require_written()
+    return read_rejects(lake)
+
+
+def _id_totals(bronze: DataFrame) -> dict[str, int]:
+    return key_totals(bronze, ["txn_id"]).first().asDict()

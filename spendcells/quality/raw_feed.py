@@ -11,16 +11,22 @@ from spendcells.functions.text import normalize_label
 from spendcells.operators.checks import key_totals, repeated_keys, value_counts
 from spendcells.operators.joins import join_skewed
 from spendcells.operators.rows import literal_rows, stack_rows
-from spendcells.plans.layers import load_bronze, load_customers
+from spendcells.plans.layers import load_bronze, load_customers, load_raw
 from spendcells.plans.silver import parse_amount
 from spendcells.quality.expectations import DEFAULT_EXPECTATIONS, KNOWN_MISSPELLINGS, STANDARD_FEED_ROWS, Expectations
 from spendcells.schema import CATEGORIES, CUSTOMER_COLUMNS, MISSING_AMOUNT, PLACEHOLDER_CUSTOMER, TXN_COLUMNS
-from spendcells.sources.inputs import read_input, read_landed
+from spendcells.sources.inputs import as_landed
 from spendcells.sources.scratch import materialize
 
 
-def anomaly_levels(bronze: DataFrame, customers: DataFrame, expected: Expectations = DEFAULT_EXPECTATIONS) -> DataFrame:
-    """One row per known kind of defect: how often it is observed, how often allowed, and whether that passes."""
+def anomaly_levels(
+    bronze: DataFrame, customers: DataFrame, expected: Expectations = DEFAULT_EXPECTATIONS, extras: int | None = None
+) -> DataFrame:
+    """One row per known kind of defect: how often it is observed, how often allowed, and whether that passes.
+
+    ``extras`` is the number of rows that repeat an id, if it is known already.
+    """
+    counted_extras = key_totals(bronze, ["txn_id"]).select("extra_rows").scalar()
     is_placeholder = F.col("customer_id") == PLACEHOLDER_CUSTOMER
     amount = F.col("amount")
     row_tests = {
@@ -34,7 +40,7 @@ def anomaly_levels(bronze: DataFrame, customers: DataFrame, expected: Expectatio
     counts = by_spelling.agg(F.count("*").alias("raw_spellings"), *[or_zero(F.sum(n)).alias(n) for n in row_tests])
     counts = counts.withColumns(
         {
-            "duplicate_extras": key_totals(bronze, ["txn_id"]).select("extra_rows").scalar(),
+            "duplicate_extras": counted_extras if extras is None else F.lit(extras).cast("bigint"),
             "placeholder_in_master": customers.agg(F.count_if(is_placeholder)).scalar(),
         }
     )
@@ -126,12 +132,12 @@ def bronze_anomaly_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_txn_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each repeated transaction id, telling harmless copies from conflicting versions."""
-    return repeated_transactions(read_landed(spark, data_dir, "card_txns"))
+    return repeated_transactions(as_landed(load_raw(spark, data_dir, "card_txns")))
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long each month's transactions take to arrive, to decide when a day or month can be closed."""
-    return arrival_lags(read_input(spark, data_dir, "card_txns"))
+    return arrival_lags(load_raw(spark, data_dir, "card_txns"))
 
 
 def category_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +147,8 @@ def category_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text column of both raw inputs as stored, where empty text is not yet null."""
-    customers = profile_columns(read_input(spark, data_dir, "card_customers"), "card_customers", CUSTOMER_COLUMNS)
-    return customers.unionByName(profile_columns(read_input(spark, data_dir, "card_txns"), "card_txns", TXN_COLUMNS))
+    customers = profile_columns(load_raw(spark, data_dir, "card_customers"), "card_customers", CUSTOMER_COLUMNS)
+    return customers.unionByName(profile_columns(load_raw(spark, data_dir, "card_txns"), "card_txns", TXN_COLUMNS))
 
 
 def _has_several_values(name: str) -> Column:

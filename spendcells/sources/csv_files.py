@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendcells.functions.delimited import split_fields
 from spendcells.functions.text import empty_to_null
 from spendcells.sources import files
-from spendcells.sources.scratch import materialize
+from spendcells.sources.scratch import Store, materialize
 
 # Standard CSV with a header: inner quotes are doubled, and outer white space is part of the value.
 FORMAT = {
@@ -44,20 +44,46 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession,
+    path: str,
+    multiline: bool = False,
+    where: Column | None = None,
+    file: Column | None = None,
+    store: Store = materialize,
+) -> DataFrame:
     """Every ``line_text`` of the file or folder, with its ``file_name`` and its ``line_no`` from 1.
 
     A large file is still read in blocks by many tasks. Each numbers its own lines, and only the
-    blocks' sizes are summed in order.
+    blocks' sizes are summed in order. With ``multiline``, the lines that a quoted value spans are
+    joined under the number of the first. ``where`` picks files by their ``_metadata``, and ``file``
+    is another column than the name to know them by.
     """
-    block = ["file_name", "file_block_start"]
+    texts = spark.read.text(path, lineSep="\n" if multiline else None).where(F.lit(True) if where is None else where)
+    file = source_file_name() if file is None else file
     slot = F.monotonically_increasing_id().alias("slot")
-    lines = materialize(spark.read.text(path).select(source_file_name(), "_metadata.file_block_start", "value", slot))
-    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("file_block_start"))
-    shifts = lines.groupBy(*block).agg((last_line_no - F.max("slot")).alias("shift"))
-    return lines.join(shifts, block).select(
-        "file_name", (F.col("slot") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
+    lines = store(texts.select(file, "_metadata.file_block_start", "value", slot))
+    name = lines.columns[0]
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy(name).orderBy("file_block_start"))
+    shifts = lines.groupBy(name, "file_block_start").agg((last_line_no - F.max("slot")).alias("shift"))
+    numbered = lines.join(shifts, [name, "file_block_start"]).select(
+        name, (F.col("slot") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
+    )
+    return _join_quoted_breaks(numbered, name) if multiline else numbered
+
+
+def _join_quoted_breaks(lines: DataFrame, file: str) -> DataFrame:
+    """The lines with an odd number of quotes open and close a value in turn. Only those few are put in order."""
+    in_order = Window.partitionBy(file).orderBy("line_no")
+    odd = lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).select(
+        file, "line_no", F.lead("line_no").over(in_order).alias("last"), F.row_number().over(in_order).alias("turn")
     )
+    spans = odd.where((F.col("turn") % 2 == 1) & F.col("last").isNotNull()).withColumnRenamed("line_no", "first")
+    spanned = spans.select(file, "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = lines.join(spanned, [file, "line_no"]).groupBy(file, "first").agg(F.array_join(parts, "\n"))
+    records = lines.join(spanned, [file, "line_no"], "left_anti").unionAll(joined)
+    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
 def write_csv(
@@ -66,6 +92,7 @@ def write_csv(
     """Write the frame to a new folder and return what was measured on the way.
 
     That is its ``rows``, whether it must be read as ``multiline``, and the given ``totals``.
+    ``rows_per_file`` of 0 means no limit.
     """
     text = F.concat_ws("", *[name for name, kind in df.dtypes if kind == "string"])
     measures = {

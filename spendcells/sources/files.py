@@ -1,15 +1,24 @@
 """Folder and marker-file operations on whichever file system Spark reads from."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    make_path, configuration = _hadoop(spark.sparkContext)
+    location = make_path(path)
+    return location.getFileSystem(configuration), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
 
 
 def unique_name(prefix: str) -> str:
@@ -59,9 +68,14 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        system, location = _resolve(spark, path)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made, under a ``unique_name``, in this run."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -72,6 +86,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The last of the folder's files 1, 2, 3 and so on, or 0. It is found by bisection, without listing them."""
+
+    def is_missing(number: int) -> bool:
+        return not exists(spark, f"{folder}/{number}")
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match the pattern."""
+    system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """``write_text``, such that no reader ever sees a part of the file."""
+    draft = f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
+    write_text(spark, draft, text)
+    move(spark, draft, path)
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> str:
+    """Create a small file unless it exists, and return what it holds."""
+    if not exists(spark, path):
+        write_whole(spark, path, text)
+    return read_text(spark, path)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file. It is an error if the file exists."""
     write_bytes(spark, path, text.encode())

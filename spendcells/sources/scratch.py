@@ -57,7 +57,9 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
             try:
                 return _written(df, f"{folder}/{files.unique_name('rows')}")
             finally:
-                spark.conf.set(_RELEASE_SHUFFLES, before)
+                # If it was on already, the user or another thread set it.
+                if before != "true":
+                    spark.conf.set(_RELEASE_SHUFFLES, before)
 
         yield store
 

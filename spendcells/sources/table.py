@@ -1,214 +1,155 @@
-"""Parquet tables that are written, audited and only then published.
+"""Tables that are written, audited and only then published.
 
-Every write is an ordinary Spark write to a new ``version=...`` folder, and an empty marker file
-publishes it. So a failed audit or a crash leaves the table as it was, a job may read the table
-that it updates, and nothing is ever overwritten. A merge stores only the rows that come and the
-rows that go; reading is a scan, and an anti join with the latter if there are any.
+Every write is an ordinary Spark write to a new ``write=...`` folder, and a small file publishes it.
+So a failed audit or a crash leaves the table as it was, a job may read the table that it updates,
+and nothing is ever overwritten.
 """
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendcells.operators.joins import join_null_safe
 from spendcells.operators.rows import literal_rows
 from spendcells.sources import files
 
-# In a set of changes, true on the old rows that go and false on the new rows that come.
-REMOVED = "removed"
-# How many merges may pass before a table is checked for having more outdated rows than current ones.
-MERGES_PER_CHECK = 16
-
 Audit = Callable[[DataFrame], None]
 
 
 class Version(NamedTuple):
-    """One write: its kind is 'replace', 'append', 'merge' or 'compact'; the caller picks the label."""
+    """A published state of a table. Versions count from 1; the caller picks the label."""
 
     number: int
-    kind: str
-    token: str
     label: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:09d}_{self.kind}_{self.token}_{self.label}"
-
-    @classmethod
-    def parse(cls, name: str) -> "Version":
-        number, *rest = name.split("_", 3)
-        return cls(int(number), *rest)
+    format: str
+    folders: list[str]
 
 
 @dataclass(frozen=True)
 class Table:
     """A table with a declared schema and one writer at a time. It is empty until it is written.
 
-    Appending or merging under a ``label`` that is already published does nothing, so a replay is
-    harmless. An ``audit`` gets the table as it would be after the write, and prevents it by raising.
+    An ``audit`` gets the written rows and prevents their publication by raising. The schema and the
+    ``format`` may change with each ``replace``.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    format: str = "parquet"
 
     def create_if_absent(self) -> None:
         """Record the table's schema. If it was created before, it must have been with the same one."""
-        record = f"{self.path}/_schema"
-        if not files.exists(self.spark, record):
-            files.write_text(self.spark, record, self.schema)
-        elif (found := files.read_text(self.spark, record)) != self.schema:
+        if (found := files.write_once(self.spark, f"{self.path}/_schema", self.schema)) != self.schema:
             raise FileExistsError(f"{self.path} holds a table with other columns: {found}")
 
-    def versions(self) -> list[Version]:
-        """The published writes, oldest first."""
-        return [Version.parse(name) for name in files.list_names(self.spark, f"{self.path}/_published")]
+    def require_written(self) -> "Table":
+        """The table itself, for a reader to whom an unwritten table is an error and not an empty one."""
+        if not any(files.exists(self.spark, f"{self.path}/{name}") for name in ("_published", "_schema")):
+            raise FileNotFoundError(f"{self.path} has never been written")
+        return self
 
-    def labels(self) -> set[str]:
-        """The labels of the published writes."""
-        return {version.label for version in self.versions() if version.label}
+    def version(self, number: int | None = None) -> Version:
+        """The latest version or the given one."""
+        number = number or files.last_number(self.spark, f"{self.path}/_published")
+        if not number:
+            return Version(0, "", self.format, [])
+        return Version(*json.loads(files.read_text(self.spark, self._record(number))))
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't affect the returned frame."""
-        return self._rows(self.versions())
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``."""
-        return self._rows(self.versions(), wanted.select(*self.key).distinct())
-
-    def changes(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows that those writes took away and added."""
-        return changes_between(self._scan(versions, removed=True), self._scan(versions))
+    def labels(self) -> set[str]:
+        """The labels of the latest version and of the appends since."""
+        version = self.version()
+        return {version.label, *self._appends(version)} - {""}
+
+    def folders(self) -> list[str]:
+        """The folders under the table's path that hold its present rows."""
+        version = self.version()
+        return [*version.folders, *self._appends(version).values()]
+
+    def read(self, labels: Sequence[str] | None = None) -> DataFrame:
+        """The rows as of now, or those appended under some labels. Later writes don't affect the returned frame."""
+        version = self.version()
+        if labels is None:
+            return self._scan(version, [*version.folders, *self._appends(version).values()])
+        return self._scan(version, [self._appends(version, label)[label] for label in labels])
 
     def replace(self, rows: DataFrame, label: str = "", audit: Audit | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._scan([self._write(rows, "replace", label, audit)])
+        return self._publish(Version(self.version().number + 1, label, self.format, []), rows, audit)
 
     def append(self, rows: DataFrame, label: str = "", audit: Audit | None = None) -> DataFrame:
-        """Add ``rows``, and return them as stored."""
-        return self._scan([self._labelled(label) or self._write(rows, "append", label, audit)])
-
-    def merge(self, changes: DataFrame, label: str = "", audit: Audit | None = None) -> DataFrame:
-        """Delete the keys of the ``REMOVED`` rows, then add the other rows. Returns the changes as stored."""
-        version = self._labelled(label) or self._write(changes, "merge", label, audit)
-        in_force = _in_force(self.versions())
-        if len(in_force) % MERGES_PER_CHECK == 0 and self._scan(in_force).count() > 2 * self.read().count():
-            self.compact()
-        return self.changes([version])
-
-    def upsert(self, rows: DataFrame, label: str = "", audit: Audit | None = None) -> DataFrame:
-        """Put ``rows`` in the place of all stored rows with one of their keys, and return them as stored."""
-        if not self.versions():
-            return self.append(rows, label, audit)
-        # Each row is doubled into itself and its bare key, so that ``rows`` is computed only once.
-        values = {name: F.when(~F.col(REMOVED), F.col(name)) for name in rows.columns if name not in self.key}
-        changes = rows.withColumn(REMOVED, F.explode(F.lit([False, True]))).withColumns(values)
-        return added(self.merge(changes, label, audit))
-
-    def compact(self) -> str:
-        """Bring the rows into a single plain Parquet folder, unless they are in one, and name it."""
-        in_force = _in_force(self.versions())
-        return self._folder(in_force[0] if len(in_force) == 1 else self._write(self.read(), "compact", "", None))
-
-    def plain_pattern(self) -> str:
-        """A path pattern under which plain Parquet holds the present rows. Only merges make that need a rewrite."""
-        if any(version.kind == "merge" for version in _in_force(self.versions())) or not self.versions():
-            return self.compact()
-        names = ",".join(version.name for version in _in_force(self.versions()))
-        return f"{self.path}/version={{{names}}}/{REMOVED}=false"
+        """Add ``rows`` unless the label has been appended since the last ``replace``, and return them as stored."""
+        version, label = self.version(), checked_label(label or files.unique_name("rows"))
+        if not version.number:
+            # An empty first version records the format of the appends.
+            version = version._replace(number=1)
+            files.write_whole(self.spark, self._record(1), json.dumps(version))
+        if not (folder := self._appends(version, label).get(label)):
+            folder = self._write(rows, version)
+            if audit:
+                audit(self._scan(version, [folder]))
+            self._mark(version, f"{self._record(version.number)}-appends/{label}/{folder}")
+        return self._scan(version, [folder])
 
     def unused_folders(self) -> list[str]:
-        """The folders that the present rows don't need: those of replaced versions and of unpublished writes."""
-        needed = {f"version={version.name}" for version in _in_force(self.versions())}
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith("version=") and name not in needed]
-
-    def _labelled(self, label: str) -> Version | None:
-        """The write that has this label since the table was last replaced."""
-        candidates = _since(self.versions(), "replace") if label else []
-        return next((version for version in candidates if version.label == label), None)
-
-    def _write(self, rows: DataFrame, kind: str, label: str, audit: Audit | None) -> Version:
-        if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
-            raise ValueError(f"the label {label!r} may hold only letters, digits, '_', '.' and '-'")
-        published = self.versions()
-        version = Version(len(published) + 1, kind, files.unique_name("write"), label)
-        if kind == "merge":
-            writer = rows.to(StructType.fromDDL(f"{self.schema}, {REMOVED} boolean")).write
-            writer.partitionBy(REMOVED, *self.partition_by).parquet(f"{self.path}/version={version.name}")
-        else:
-            writer = rows.to(StructType.fromDDL(self.schema)).write
-            writer.partitionBy(*self.partition_by).parquet(self._folder(version))
+        """The folders that the present rows don't need: those of replaced rows and of unpublished writes."""
+        needed = set(self.folders())
+        writes = [name for name in files.list_names(self.spark, self.path) if name[0] != "_" and name not in needed]
+        return [f"{self.path}/{part}" for write in writes for part in self._parts(write) if part not in needed]
+
+    def _publish(self, version: Version, rows: DataFrame, audit: Audit | None) -> DataFrame:
+        version = version._replace(folders=[*version.folders, *self._parts(self._write(rows, version))])
+        stored = self._scan(version, version.folders)
         if audit:
-            audit(self._rows([*published, version]))
-        if self.versions() != published:
+            audit(stored)
+        self._mark(version._replace(number=version.number - 1), self._record(version.number), json.dumps(version))
+        return stored
+
+    def _mark(self, expected: Version, path: str, text: str = "") -> None:
+        if files.exists(self.spark, self._record(expected.number + 1)):
             raise FileExistsError(f"another run wrote to {self.path} meanwhile; this write is not published")
-        files.write_text(self.spark, f"{self.path}/_published/{version.name}")
-        return version
-
-    def _rows(self, versions: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
-        versions = _in_force(versions)
-        rows = self._scan(versions, extra=["version"])
-        if keys is not None:
-            rows = join_null_safe(rows, keys, self.key, "left_semi")
-        if self._folders(versions, removed=True):
-            removals = self._scan(versions, removed=True, extra=["version"])
-            last_removal = removals.groupBy(*self.key).agg(F.max("version").alias("_removed_by"))
-            rows = join_null_safe(rows, last_removal, self.key, "left_anti", F.col("version") < F.col("_removed_by"))
-        return rows.drop("version")
-
-    def _scan(self, versions: Sequence[Version], removed: bool = False, extra: Sequence[str] = ()) -> DataFrame:
-        schema = f"{self.schema}, version string"
-        folders = self._folders(versions, removed)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        stored = reader.parquet(*folders) if folders else literal_rows(self.spark, [], schema)
-        return stored.select(*StructType.fromDDL(self.schema).names, *extra)
-
-    def _folders(self, versions: Sequence[Version], removed: bool) -> list[str]:
-        """A merge has a folder for each side that it has rows of; any other write has that of new rows."""
-        return [
-            self._folder(version, removed)
-            for version in versions
-            if (files.exists(self.spark, self._folder(version, removed)) if version.kind == "merge" else not removed)
-        ]
-
-    def _folder(self, version: Version, removed: bool = False) -> str:
-        return f"{self.path}/version={version.name}/{REMOVED}={str(removed).lower()}"
-
-
-def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The changes that take away the ``old`` rows, of which the keys are enough, and add the ``new`` ones."""
-    going = old.withColumn(REMOVED, F.lit(True))
-    return new.withColumn(REMOVED, F.lit(False)).unionByName(going, allowMissingColumns=True)
-
-
-def added(changes: DataFrame) -> DataFrame:
-    """The new rows among the changes."""
-    return changes.where(~F.col(REMOVED)).drop(REMOVED)
+        files.write_whole(self.spark, path, text)
 
+    def _write(self, rows: DataFrame, version: Version) -> str:
+        folder = f"write={files.unique_name(f'v{version.number}')}"
+        writer = rows.to(StructType.fromDDL(self.schema)).write
+        writer.save(f"{self.path}/{folder}", version.format, partitionBy=list(self.partition_by))
+        return folder
 
-def save(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store a result as the table at ``path``, in place of any earlier one, and return it as stored."""
-    return Table(df.sparkSession, path, schema_of(df), partition_by=partition_by).replace(df)
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], self.schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        stored = self.spark.read.load(paths, version.format, self.schema, basePath=self.path)
+        return stored.select(*StructType.fromDDL(self.schema).names)
 
+    def _parts(self, folder: str) -> list[str]:
+        if not self.partition_by:
+            return [folder]
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}") if "=" in name]
 
-def schema_of(df: DataFrame) -> str:
-    """The frame's columns and types as a table declares them."""
-    return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
+    def _appends(self, version: Version, label: str = "*") -> dict[str, str]:
+        """The folder of each label, or of the given one alone."""
+        markers = files.glob(self.spark, f"{self._record(version.number)}-appends/{label}/write=*")
+        return dict(marker.split("/")[-2:] for marker in markers)
 
+    def _record(self, number: int) -> str:
+        return f"{self.path}/_published/{number}"
 
-def _in_force(versions: Sequence[Version]) -> Sequence[Version]:
-    """The writes that make up the present rows."""
-    return _since(versions, "replace", "compact")
 
+def checked_label(label: str) -> str:
+    """The label, if it can name a file."""
+    if not re.fullmatch(r"\w[\w.-]*", label, re.ASCII):
+        raise ValueError(f"the label {label!r} may hold only letters, digits, '_' and inner '.' and '-'")
+    return label
 
-def _since(versions: Sequence[Version], *kinds: str) -> Sequence[Version]:
-    starts = [place for place, version in enumerate(versions) if version.kind in kinds]
-    return versions[max(starts, default=0) :]
+
+def save(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store a result as the table at ``path``, in place of any earlier one, and return it as stored."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
+    return Table(df.sparkSession, path, schema, partition_by).replace(df)

@@ -13,8 +13,15 @@ from spendcells.functions.dates import epoch_seconds
 from spendcells.operators.hot_keys import hot_keys
 from spendcells.plans.lake import Lake
 from spendcells.schema import CATEGORIES_BY_NAME, MONEY
+from spendcells.sources.scratch import scratch
 from spendcells.sources.table import Table
-from spendcells.streaming.transactions import add_totals, record_first_arrivals, replay_transactions, start_batches
+from spendcells.streaming.transactions import (
+    add_totals,
+    arrival_ledger,
+    record_first_arrivals,
+    replay_transactions,
+    start_batches,
+)
 
 
 def alerts_table(lake: Lake) -> Table:
@@ -48,15 +55,17 @@ def leader_changes(txns: DataFrame, opening: DataFrame) -> DataFrame:
 def start_switch_alerts(lake: Lake, inbox: str, every: str | None = None) -> StreamingQuery:
     """Append each change of leader to the alert table, exactly once."""
     sums = ", ".join(f"{name} {MONEY}" for name in CATEGORIES_BY_NAME)
-    balances = lake.table("category_balances", f"customer_id string, {sums}", key=["customer_id"])
+    balances = lake.ranged_table("category_balances", f"customer_id string, {sums}", "customer_id")
+    ledger = arrival_ledger(lake, "switch_alert_ledger")
 
     def apply(batch: DataFrame, label: str) -> None:
-        kept = record_first_arrivals(lake, "switch_alert_ledger", batch, label)
-        # The alerts go first, because a replay that still has to find them needs the old balances.
-        alerts_table(lake).append(leader_changes(kept, balances.lookup(kept)), label)
-        add_totals(balances, category_sums(kept, "customer_id"), label)
+        with scratch(lake.spark) as store:
+            kept = record_first_arrivals(lake, ledger, batch, label, store)
+            # The alerts go first, because a replay that still has to find them needs the old balances.
+            alerts_table(lake).append(leader_changes(kept, balances.lookup(kept).drop("id_range")), label)
+            add_totals(balances, category_sums(kept, "customer_id"), label)
 
-    return start_batches(lake, inbox, "switch_alerts", apply, every)
+    return start_batches(lake, inbox, "switch_alerts", apply, every, whole_deliveries=True)
 
 
 def stream_switch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

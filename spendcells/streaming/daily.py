@@ -4,7 +4,7 @@ Lateness is judged from a row's own two dates rather than from a watermark. A wa
 the batch boundaries and drops late rows unseen; these figures don't depend on batching at all.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,10 +13,13 @@ from spendcells.operators.parallel import in_parallel
 from spendcells.plans.lake import Lake
 from spendcells.plans.silver import screen
 from spendcells.schema import MONEY, REJECT_REASONS
+from spendcells.sources.keyed_table import KeyedTable
+from spendcells.sources.scratch import scratch
 from spendcells.sources.table import Table
 from spendcells.streaming.transactions import (
     ARRIVAL_SCHEMA,
     add_totals,
+    arrival_ledger,
     record_first_arrivals,
     replay_transactions,
     start_batches,
@@ -28,10 +31,10 @@ GRACE_DAYS = 7
 ALERT_PERCENT = 5
 
 
-def daily_spend_table(lake: Lake) -> Table:
+def daily_spend_table(lake: Lake) -> KeyedTable:
     """The spend, transactions and late transactions per day and category."""
     schema = f"txn_date date, merchant_category string, txns bigint, spend {MONEY}, late_txns bigint"
-    return lake.table("daily_category_spend", schema, key=["txn_date", "merchant_category"])
+    return lake.keyed_table("daily_category_spend", schema, key=["txn_date", "merchant_category"])
 
 
 def late_rows_table(lake: Lake) -> Table:
@@ -39,36 +42,41 @@ def late_rows_table(lake: Lake) -> Table:
     return lake.table("late_transactions", ARRIVAL_SCHEMA)
 
 
+def daily_totals(arrivals: DataFrame) -> DataFrame:
+    """Per day and category: the transactions and spend that came in time, and the transactions that came late."""
+    return arrivals.groupBy(F.col("txn_date").cast("date").alias("txn_date"), "merchant_category").agg(
+        F.count_if(~_is_late()).alias("txns"),
+        or_zero(F.sum(F.when(~_is_late(), F.col("amount")))).alias("spend"),
+        F.count_if(_is_late()).alias("late_txns"),
+    )
+
+
 def start_daily_spend(lake: Lake, inbox: str, every: str | None = None) -> StreamingQuery:
     """Keep the spend per day and category. A row for a closed day is only counted, and set aside in a table."""
+    ledger, spend = arrival_ledger(lake, "daily_spend_ledger"), daily_spend_table(lake)
 
     def apply(batch: DataFrame, label: str) -> None:
-        kept = record_first_arrivals(lake, "daily_spend_ledger", batch, label)
-        day = F.col("txn_date").cast("date")
-        is_late = F.datediff(F.to_date("arrived_at"), day) > GRACE_DAYS
-        totals = kept.groupBy(day.alias("txn_date"), "merchant_category").agg(
-            F.count_if(~is_late).alias("txns"),
-            or_zero(F.sum(F.when(~is_late, F.col("amount")))).alias("spend"),
-            F.count_if(is_late).alias("late_txns"),
-        )
-        in_parallel(
-            lake.spark,
-            lambda: late_rows_table(lake).append(kept.where(is_late), label),
-            lambda: add_totals(daily_spend_table(lake), totals, label),
-        )
+        with scratch(lake.spark) as store:
+            kept = record_first_arrivals(lake, ledger, batch, label, store)
+            in_parallel(
+                lake.spark,
+                lambda: late_rows_table(lake).append(kept.where(_is_late()), label),
+                lambda: add_totals(spend, daily_totals(kept), label),
+            )
 
-    return start_batches(lake, inbox, "daily_spend", apply, every)
+    return start_batches(lake, inbox, "daily_spend", apply, every, whole_deliveries=True)
 
 
 def start_feed_quality(lake: Lake, inbox: str, every: str | None = None) -> StreamingQuery:
     """Keep, per day of arrival, the number of raw rows and how many fail each rule first."""
+    quality = _quality_table(lake)
 
     def apply(batch: DataFrame, label: str) -> None:
         screened = screen(batch, lake.silver_customers.read())
         counts = screened.groupBy(F.to_date("arrived_at").alias("arrival_day")).agg(
             F.count("*").alias("rows_in"), *[F.count_if(F.col("reason") == name).alias(name) for name in REJECT_REASONS]
         )
-        add_totals(_quality_table(lake), counts, label)
+        add_totals(quality, counts, label)
 
     return start_batches(lake, inbox, "feed_quality", apply, every)
 
@@ -89,6 +97,10 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed_quality(replay_transactions(spark, data_dir, start_feed_quality))
 
 
-def _quality_table(lake: Lake) -> Table:
+def _quality_table(lake: Lake) -> KeyedTable:
     counts = ", ".join(f"{name} bigint" for name in ("rows_in", *REJECT_REASONS))
-    return lake.table("feed_quality", f"arrival_day date, {counts}", key=["arrival_day"])
+    return lake.keyed_table("feed_quality", f"arrival_day date, {counts}", key=["arrival_day"])
+
+
+def _is_late() -> Column:
+    return F.datediff(F.to_date("arrived_at"), F.col("txn_date").cast("date")) > GRACE_DAYS

@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from spendcells.operators.checks import require_equal
 from spendcells.operators.dedupe import first_per_key
 from spendcells.sources.inputs import read_input
-from spendcells.sources.scratch import work_folder
+from spendcells.sources.keyed_table import KeyedTable
+from spendcells.sources.scratch import scratch, work_folder
 from spendcells.sources.table import Table
 from spendcells.streaming.inbox import for_each_batch, read_inbox, replay, start
-from spendcells.warehouse.stage import UPLOAD_ORDER, Stage
+from spendcells.warehouse.stage import UPLOAD_ORDER, Stage, inspect, rows_of
 from spendcells.warehouse.target import TABLE_NAME, TARGET_SCHEMA
 
 
@@ -26,10 +27,11 @@ def streamed_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/{TABLE_NAME}", f"file_name string, line_no bigint, {TARGET_SCHEMA}")
 
 
-def considered_files(spark: SparkSession, root: str) -> Table:
-    """One row per file name seen. The ``faulty`` ones are the files that were set aside."""
-    schema = "file_name string, upload_id bigint, data_lines bigint, faulty boolean, first_bad_line bigint"
-    return Table(spark, f"{root}/considered_files", schema)
+def considered_files(spark: SparkSession, root: str) -> KeyedTable:
+    """One row per file name seen, with the batch that brought it. The ``faulty`` ones were set aside."""
+    findings = "data_lines bigint, faulty boolean, first_bad_line bigint"
+    schema = f"file_name string, upload_id bigint, batch string, {findings}"
+    return KeyedTable(spark, f"{root}/considered_files", schema, key=["file_name"])
 
 
 def start_warehouse_load(
@@ -40,11 +42,13 @@ def start_warehouse_load(
     table.create_if_absent()
 
     def apply(uploads: DataFrame, label: str) -> None:
-        stage = Stage.of_lines(uploads, read_lines())
         first = first_per_key(uploads.select("file_name", *UPLOAD_ORDER), ["file_name"], UPLOAD_ORDER)
-        new = first.join(considered.read(), "file_name", "left_anti").select("upload_id", "file_name")
-        inspected = considered.append(stage.inspect(new), label)
-        table.append(stage.rows_of(inspected.where(~F.col("faulty")).select("upload_id", "file_name")), label)
+        with scratch(spark) as store:
+            new = store(first.join(considered.read().where(F.col("batch") != label), "file_name", "left_anti"))
+            parsed = Stage.of_lines(uploads, read_lines()).parse(new, store)
+            considered.append(inspect(new, parsed).withColumn("batch", F.lit(label)), label)
+            sound = considered.read().where((F.col("batch") == label) & ~F.col("faulty"))
+            table.append(rows_of(parsed, sound.select("upload_id", "file_name")), label)
 
     return start(for_each_batch(read_inbox(spark, inbox, "stage_uploads"), apply), f"{root}/checkpoint", every)
 
@@ -58,7 +62,7 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return start_warehouse_load(spark, root, inbox, lambda: read_input(spark, data_dir, "stage_lines"))
 
     inbox = replay(read_input(spark, data_dir, "stage_uploads"), "uploaded_at", root, start_job)
-    before = {"writes": table.versions()}
+    before = {"writes": table.labels()}
     start_job(inbox).awaitTermination()
-    require_equal("run without new files", {"writes": table.versions()}, before)
+    require_equal("run without new files", {"writes": table.labels()}, before)
     return table.read()

@@ -1,15 +1,20 @@
 """Audits of the warehouse: what was loaded, and whether well-formed files also told the truth."""
 
+from collections.abc import Mapping
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.functions.dates import instant
 from spendcells.functions.numbers import money_sum, or_zero
+from spendcells.operators.checks import require_zero
 from spendcells.operators.ranking import best_label, with_position
 from spendcells.operators.shares import SHARE_TOLERANCE
 from spendcells.schema import CUSTOMER_MONTH, USUAL_CATEGORIES
 from spendcells.sources.inputs import read_input
-from spendcells.warehouse.load import derive_loaded, derive_warehouse_rows
+from spendcells.warehouse.load import Warehouse
+from spendcells.warehouse.stage import examine_inputs
 from spendcells.warehouse.target import TABLE_NAME
 
 
@@ -74,6 +79,35 @@ def dominance_violations(rows: DataFrame) -> DataFrame:
     return groups.dropna(subset="problem")
 
 
+def audit_warehouse(warehouse: Warehouse, as_of: str | None = None, days: int = 7) -> dict[str, DataFrame]:
+    """Every audit of the stored table and its log, by name. The history ends at ``as_of`` in UTC, or now.
+
+    Each upload's stored rows are held against the number that was logged for it. Rows that no load
+    accounts for come under an upload without a name, of which none are expected.
+    """
+    rows = warehouse.table.require_written().read()
+    logged = warehouse.loaded_uploads().select("upload_id", "file_name", F.col("rows_loaded").alias("declared_rows"))
+    uploads = logged.join(rows.select("upload_id").distinct(), "upload_id", "full").fillna(0, ["declared_rows"])
+    end = as_of or datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S.%f")
+    return {
+        "load_history": recent_loads(warehouse.log.read(), end, days, warehouse.table_name).orderBy("recency_rank"),
+        "load_reconciliation": reconcile_uploads(uploads, rows),
+        "group_size_offenders": group_size_offenders(rows),
+        "share_violations": share_violations(rows),
+        "dominance_violations": dominance_violations(rows),
+    }
+
+
+def require_sound(audits: Mapping[str, DataFrame]) -> None:
+    """Raise ``CheckFailed`` if ``audit_warehouse`` found damage. Months of unusual size are no damage."""
+    require_zero(
+        "warehouse",
+        miscounted_uploads=audits["load_reconciliation"].where(~F.col("row_count_matches_expected")).count(),
+        share_violations=audits["share_violations"].count(),
+        dominance_violations=audits["dominance_violations"].count(),
+    )
+
+
 def load_history(spark: SparkSession, data_dir: str, as_of: str = "2025-07-01 00:00:00") -> DataFrame:
     """Show the last seven days of load attempts on the warehouse table, newest first."""
     return recent_loads(read_input(spark, data_dir, "load_log"), as_of).orderBy("recency_rank")
@@ -81,20 +115,20 @@ def load_history(spark: SparkSession, data_dir: str, as_of: str = "2025-07-01 00
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the rows that each loaded file put into the warehouse with the count that its sender declared."""
-    stage, uploads = derive_loaded(spark, data_dir)
-    return reconcile_uploads(uploads, stage.rows_of(uploads.select("upload_id")))
+    examined = examine_inputs(spark, data_dir)
+    return reconcile_uploads(examined.loadable(), examined.parsed)
 
 
 def warehouse_group_size_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loaded customer-months that don't have exactly four category rows."""
-    return group_size_offenders(derive_warehouse_rows(spark, data_dir))
+    return group_size_offenders(examine_inputs(spark, data_dir).rows())
 
 
 def warehouse_share_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loaded customer-months whose shares or stated totals contradict their cells."""
-    return share_violations(derive_warehouse_rows(spark, data_dir))
+    return share_violations(examine_inputs(spark, data_dir).rows())
 
 
 def warehouse_dominance_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loaded customer-months with no dominant row, several, or the wrong one."""
-    return dominance_violations(derive_warehouse_rows(spark, data_dir))
+    return dominance_violations(examine_inputs(spark, data_dir).rows())

@@ -16,16 +16,17 @@ from spendcells.functions.numbers import money, or_zero
 from spendcells.operators.checks import DrillStop, measure, require_equal, require_zero
 from spendcells.sources import files
 from spendcells.sources.inputs import INPUT_SCHEMAS, read_input
-from spendcells.sources.scratch import materialize, work_folder
+from spendcells.sources.scratch import scratch, work_folder
 from spendcells.sources.table import Audit, Table
-from spendcells.warehouse.stage import IDENTITY, Stage, logged_loads, to_load
+from spendcells.warehouse.stage import IDENTITY, Examined, Stage, logged_loads
 from spendcells.warehouse.target import TABLE_NAME, TARGET_SCHEMA
 
 LOG_STATUS = {"loaded": "LOADED", "failed": "LOAD_FAILED", "repeat": "LOAD_SKIPPED", "already_loaded": "LOAD_SKIPPED"}
 _DECISION_SCHEMA = (
-    "upload_id bigint, file_name string, file_checksum string, decision string, rows_loaded bigint, "
-    "rows_parsed bigint, first_bad_line bigint, decided_at timestamp_ntz"
+    "upload_id bigint, export_id bigint, file_name string, file_checksum string, uploaded_at timestamp_ntz, "
+    "decision string, rows_loaded bigint, rows_parsed bigint, first_bad_line bigint, decided_at timestamp_ntz"
 )
+_ROW_SCHEMA = f"upload_id bigint, line_no bigint, {TARGET_SCHEMA}"
 
 
 class Warehouse:
@@ -35,32 +36,40 @@ class Warehouse:
         self.spark = spark
         self.root = work_folder(spark, root)
         self.table_name = table_name
-        self.table = Table(spark, f"{self.root}/{table_name}", f"upload_id bigint, line_no bigint, {TARGET_SCHEMA}")
+        self.table = Table(spark, f"{self.root}/{table_name}", _ROW_SCHEMA)
         self.log = Table(spark, f"{self.root}/load_log", INPUT_SCHEMAS["load_log"])
         self.decisions = Table(spark, f"{self.root}/load_decisions", _DECISION_SCHEMA)
 
+    def stage(self, folder: str, multiline: bool = False) -> Stage:
+        """The folder as a stage. Files that this warehouse has seen, and that are unchanged, are not hashed again."""
+        return Stage.of_folder(self.spark, folder, multiline, self.decisions.read())
+
+    def loaded_uploads(self) -> DataFrame:
+        """The decisions on the uploads whose rows should be in the table."""
+        runs = sorted(self.table.labels() & self.decisions.labels())
+        return self.decisions.read(runs).where(F.col("decision") == "loaded")
+
     def load(self, stage: Stage, on_written: Callable[[], None] | None = None) -> dict[str, int]:
         """Load the stage's new and faultless files. Returns the ``new_rows`` and the ``failed_files``.
 
         ``on_written`` is called once the rows are in the table and before they are logged.
         """
-        with self._run() as run:
-            decisions, outcome = self._decide(stage, self.log.read(), run)
+        with self._run() as run, scratch(self.spark) as store:
+            examined, outcome = self._decide(stage.examine(self.log.read(), self.table_name, store), run)
             if outcome["new_rows"]:
-                rows = stage.rows_of(to_load(decisions).select("upload_id"))
-                self.table.append(rows, run, _holds(self.table.read().count() + outcome["new_rows"]))
+                self.table.append(examined.rows(), run, _holds(outcome["new_rows"]))
             if on_written:
                 on_written()
-            self._log(decisions, run)
+            self._log(examined.decisions, run)
             return outcome
 
     def reload(self, stage: Stage) -> dict[str, int]:
         """Make the stage's files the whole table, as for a fresh export. One faulty file leaves the table as it was."""
-        with self._run() as run:
-            decisions, outcome = self._decide(stage, self.log.read().limit(0), run)
+        with self._run() as run, scratch(self.spark) as store:
+            examined, outcome = self._decide(stage.examine(self.log.read().limit(0), self.table_name, store), run)
             require_zero("refusing to reload", failed_files=outcome["failed_files"])
-            self.table.replace(stage.rows_of(to_load(decisions).select("upload_id")), run, _holds(outcome["new_rows"]))
-            self._log(decisions, run)
+            self.table.replace(examined.rows(), run, _holds(outcome["new_rows"]))
+            self._log(examined.decisions, run)
             return outcome
 
     @contextmanager
@@ -71,17 +80,17 @@ class Warehouse:
             self._log_unlogged_runs()
             yield files.unique_name("load")
 
-    def _decide(self, stage: Stage, log: DataFrame, run: str) -> tuple[DataFrame, dict[str, int]]:
-        decided = stage.decisions(log, self.table_name).withColumn("decided_at", in_utc(F.current_timestamp()))
+    def _decide(self, examined: Examined, run: str) -> tuple[Examined, dict[str, int]]:
+        decided = examined.decisions.withColumn("decided_at", in_utc(F.current_timestamp()))
         decisions = self.decisions.append(decided, run)
         failed = F.count_if(F.col("decision") == "failed")
-        return decisions, measure(decisions, new_rows=or_zero(F.sum("rows_loaded")), failed_files=failed)
+        outcome = measure(decisions, new_rows=or_zero(F.sum("rows_loaded")), failed_files=failed)
+        return Examined(decisions, examined.parsed), outcome
 
     def _log_unlogged_runs(self) -> None:
-        unlogged = self.table.labels() - self.log.labels()
-        for version in self.decisions.versions():
-            if version.label in unlogged:
-                self._log(self.decisions.changes([version]), version.label)
+        if unlogged := self.table.labels() - self.log.labels():
+            for run in unlogged & self.decisions.labels():
+                self._log(self.decisions.read([run]), run)
 
     def _log(self, decisions: DataFrame, run: str) -> None:
         last_id = or_zero(self.log.read().agg(F.max("load_id")).scalar())
@@ -97,18 +106,6 @@ class Warehouse:
         self.log.append(entries, run)
 
 
-def derive_loaded(spark: SparkSession, data_dir: str) -> tuple[Stage, DataFrame]:
-    """The input stage and the uploads that a load would take from it, without writing a warehouse."""
-    stage = Stage.of_inputs(spark, data_dir)
-    return stage, materialize(to_load(stage.decisions(read_input(spark, data_dir, "load_log"))))
-
-
-def derive_warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a load of the input stage would put in the warehouse."""
-    stage, uploads = derive_loaded(spark, data_dir)
-    return stage.rows_of(uploads.select("upload_id"))
-
-
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stage into an empty warehouse, load it again to confirm that this adds nothing, and return the table."""
     warehouse, stage = _with_input_log(spark, data_dir), Stage.of_inputs(spark, data_dir)
@@ -134,7 +131,7 @@ def warehouse_load_resume(spark: SparkSession, data_dir: str, cutoff: str = "202
 
     stored = warehouse.table.read().groupBy("upload_id").agg(F.count("*").alias("rows"), F.sum("spend").alias("spend"))
     entries = logged_loads(warehouse.log.read(), warehouse.table_name).groupBy(*IDENTITY).count()
-    uploads = to_load(warehouse.decisions.read()).select("upload_id", *IDENTITY).distinct()
+    uploads = warehouse.decisions.read().where(F.col("decision") == "loaded").select("upload_id", *IDENTITY).distinct()
     return uploads.join(stored, "upload_id", "left").join(entries, list(IDENTITY), "left").select(
         "upload_id",
         or_zero("rows").alias("table_rows"),
@@ -144,8 +141,8 @@ def warehouse_load_resume(spark: SparkSession, data_dir: str, cutoff: str = "202
 
 
 def _holds(rows: int) -> Audit:
-    """A file that changed or left the stage since it was examined must not be logged as loaded."""
-    return lambda table: require_equal("load", {"rows": table.count()}, {"rows": rows})
+    """Exactly the rows that will be logged must have been written."""
+    return lambda written: require_equal("load", {"rows": written.count()}, {"rows": rows})
 
 
 def _with_input_log(spark: SparkSession, data_dir: str) -> Warehouse:

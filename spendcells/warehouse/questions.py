@@ -1,4 +1,7 @@
-"""The standing segmentation questions, asked of the loaded warehouse table."""
+"""The standing segmentation questions, asked of the loaded warehouse table.
+
+The table keeps repeated lines and re-exported months, so the questions see only its ``latest_cells``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +10,11 @@ from spendcells.analytics.dominance import always_disagreeing, spend_leaders
 from spendcells.analytics.shares import mean_monthly_shares
 from spendcells.analytics.switches import count_switchers, first_last_switches
 from spendcells.operators.dedupe import first_per_key
+from spendcells.operators.joins import join_skewed
 from spendcells.schema import CUSTOMER_MONTH
-from spendcells.warehouse.load import derive_warehouse_rows
+from spendcells.warehouse.load import Warehouse
+from spendcells.warehouse.stage import examine_inputs
+from spendcells.warehouse.upsert import latest_cells
 
 
 def top_rows(rows: DataFrame) -> DataFrame:
@@ -17,8 +23,11 @@ def top_rows(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, CUSTOMER_MONTH, order).withColumn("is_dominant", F.lit(1))
 
 
-def answers(rows: DataFrame) -> dict[str, DataFrame]:
-    """The answer to each question, by name."""
+def answers(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The answer to each question, by name. The files of one export count as one upload, as a month may span two."""
+    uploads = warehouse.loaded_uploads().select("upload_id", "export_id", "uploaded_at")
+    loaded = join_skewed(warehouse.table.require_written().read(), uploads, "upload_id", "left")
+    rows = latest_cells(loaded.withColumn("upload_id", F.col("export_id")))
     dominant = top_rows(rows)
     return {
         "customer_category_share": mean_monthly_shares(rows),
@@ -31,14 +40,18 @@ def answers(rows: DataFrame) -> dict[str, DataFrame]:
 
 def warehouse_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the loaded monthly shares per customer and category, for history that has no transactions."""
-    return mean_monthly_shares(derive_warehouse_rows(spark, data_dir))
+    return mean_monthly_shares(_input_cells(spark, data_dir))
 
 
 def warehouse_dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every loaded customer-month to the category that took the most money, whatever its flags say."""
-    return spend_leaders(top_rows(derive_warehouse_rows(spark, data_dir)))
+    return spend_leaders(top_rows(_input_cells(spark, data_dir)))
 
 
 def warehouse_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers whose dominant category differs between their first and last loaded month."""
-    return first_last_switches(top_rows(derive_warehouse_rows(spark, data_dir)))
+    return first_last_switches(top_rows(_input_cells(spark, data_dir)))
+
+
+def _input_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_cells(examine_inputs(spark, data_dir).rows("uploaded_at"))

@@ -1,43 +1,69 @@
 """Staged CSV files: what is wrong with their lines, and which of them to load."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendcells.functions.dates import in_utc
+from spendcells.functions.dates import epoch_seconds, in_utc
 from spendcells.functions.numbers import or_zero
 from spendcells.functions.text import row_hash
+from spendcells.operators.checks import measure, require_zero
 from spendcells.operators.conform import conform, fault_of, faults
 from spendcells.operators.dedupe import first_per_key
-from spendcells.operators.joins import fits_broadcast, join_skewed
-from spendcells.schema import GOLD_COLUMNS, text_schema
-from spendcells.sources.csv_files import read_csv, source_file_name, with_fields
-from spendcells.sources.inputs import read_input
-from spendcells.sources.scratch import materialize
+from spendcells.operators.joins import join_skewed
+from spendcells.operators.rows import literal_rows
+from spendcells.schema import GOLD_COLUMNS
+from spendcells.sources.csv_files import read_lines, source_file_name, with_fields
+from spendcells.sources.inputs import INPUT_SCHEMAS, read_input
+from spendcells.sources.scratch import Store, materialize
 from spendcells.warehouse.target import TABLE_NAME, TARGET
 
 # A file is the same file only if both its name and its content are.
 IDENTITY = ("file_name", "file_checksum")
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
+# The files of one Spark write share this part of their names.
+_EXPORT_NAME = r"^part-\d+-([0-9a-f-]{36})[-.]c\d+\."
+
+
+class Examined(NamedTuple):
+    """Every upload with its decision, and the typed lines of those that were new."""
+
+    decisions: DataFrame
+    parsed: DataFrame
+
+    def loadable(self) -> DataFrame:
+        """The uploads whose rows go into the table."""
+        return self.decisions.where(F.col("decision") == "loaded")
+
+    def rows(self, *upload_columns: str) -> DataFrame:
+        """The rows that go into the table, with ``upload_id`` and further columns of their uploads."""
+        return rows_of(self.parsed, self.loadable().select("upload_id", *upload_columns))
+
 
 @dataclass(frozen=True)
 class Stage:
     """Files that wait to be loaded.
 
-    ``uploads`` has a row per file: upload_id, file_name, file_checksum and uploaded_at. ``records``
-    has a row per data line: upload_id, line_no, and either its line_text or else, if it is split
-    already, the eleven fields as text and ``malformed``.
+    ``uploads`` has a row per file: upload_id, file_name, file_checksum, uploaded_at, and the
+    export_id that it shares with the other files of one export. ``read_lines`` gives numbered lines
+    (upload_id, line_no, line_text), and may leave out those outside the bounds that it is given.
+    Line 1 is a header, whatever it says.
     """
 
     uploads: DataFrame
-    records: DataFrame
+    read_lines: Callable[[Mapping, Store], DataFrame]
 
     @classmethod
     def of_lines(cls, uploads: DataFrame, lines: DataFrame) -> "Stage":
-        """A stage whose files are held as numbered lines. Line 1 is a header, whatever it says."""
-        return cls(uploads, lines.where(F.col("line_no") != 1))
+        """A stage whose files are held as numbered lines."""
+        return cls(
+            uploads.withColumn("export_id", F.col("upload_id")),
+            lambda bounds, _store: lines.where(F.col("upload_id").between(bounds["first_id"], bounds["last_id"])),
+        )
 
     @classmethod
     def of_inputs(cls, spark: SparkSession, data_dir: str) -> "Stage":
@@ -45,56 +71,56 @@ class Stage:
         return cls.of_lines(read_input(spark, data_dir, "stage_uploads"), read_input(spark, data_dir, "stage_lines"))
 
     @classmethod
-    def of_folder(cls, spark: SparkSession, folder: str, multiline: bool = False) -> "Stage":
-        """A stage that is a folder of CSV files. Their records have no line numbers.
-
-        A file's checksum is the sum of its records' hashes. So it is computed in parallel, however
-        large the file, and merely touching or re-sorting a file doesn't make it a new one.
+    def of_folder(
+        cls, spark: SparkSession, folder: str, multiline: bool = False, known: DataFrame | None = None
+    ) -> "Stage":
+        """A stage that is a folder of CSV files. ``multiline`` allows line breaks inside quoted values.
+
+        A file's checksum is the sum of its lines' hashes. So it is computed in parallel, however
+        large the file, and merely touching or re-sorting a file doesn't make it a new one. A file
+        whose name, size and time are unchanged keeps the checksum that the ``known`` uploads have.
         """
         upload_id = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
-        parsed = read_csv(spark, folder, text_schema(GOLD_COLUMNS), multiline, malformed="bad_line")
-        values = [F.coalesce(name, F.lit("")) for name in parsed.columns]
-        records = parsed.select(
-            upload_id.alias("upload_id"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            *GOLD_COLUMNS,
-            F.col("bad_line").isNotNull().alias("malformed"),
-            F.xxhash64(*values).cast("decimal(20,0)").alias("hash"),
-        )
-        checksums = records.groupBy("upload_id").agg(F.sum("hash").cast("string").alias("file_checksum"))
-        listing = spark.read.format("binaryFile").load(folder).select(
-            upload_id.alias("upload_id"),
-            source_file_name(),
-            in_utc(F.col("modificationTime")).alias("uploaded_at"),
-        )
+        listing = spark.read.format("binaryFile").load(folder)
+        listing = listing.select(upload_id.alias("upload_id"), source_file_name(), "modificationTime")
+        export_name = F.regexp_extract("file_name", _EXPORT_NAME, 1)
+        export_id = F.when(export_name != "", F.xxhash64(export_name)).otherwise(F.col("upload_id"))
+        uploaded_at = in_utc(F.min("modificationTime").over(Window.partitionBy(export_id)))
+        listing = listing.withColumns({"export_id": export_id, "uploaded_at": uploaded_at}).drop("modificationTime")
+        if known is None:
+            known = literal_rows(spark, [], INPUT_SCHEMAS["stage_uploads"])
         # Until it is stored, Spark takes this short list to be as large as the files.
-        uploads = materialize(listing.join(checksums, "upload_id", "left").fillna("0", ["file_checksum"]))
-        return cls(uploads, records.drop("hash"))
+        uploads = materialize(listing.join(known.select("upload_id", "file_checksum").distinct(), "upload_id", "left"))
 
-    def where(self, condition: Column) -> "Stage":
-        """The stage with only the uploads that meet the condition."""
-        return Stage(self.uploads.where(condition), self.records)
+        if (unknown := _bounds(uploads.where(F.col("file_checksum").isNull())))["uploads"]:
+            hashes = F.sum(F.xxhash64("value").cast("decimal(20,0)")).cast("string").alias("hashes")
+            sums = spark.read.text(folder).where(_modified_since(unknown)).groupBy(upload_id.alias("upload_id"))
+            checksum = F.coalesce("file_checksum", "hashes", F.lit("0"))
+            hashed = uploads.join(sums.agg(hashes), "upload_id", "left").withColumn("file_checksum", checksum)
+            uploads = materialize(hashed.drop("hashes"))
 
-    def violations(self) -> DataFrame:
-        """One row per faulty line, with its first fault."""
-        return _first_faults(_split(self.records)).dropna(subset="fault")
+        def lines(bounds: Mapping, store: Store) -> DataFrame:
+            read = read_lines(spark, folder, multiline, _modified_since(bounds), upload_id.alias("upload_id"), store)
+            # A file that has changed or left since it was listed must not be logged as loaded.
+            present = spark.read.format("binaryFile").load(folder).select(upload_id.alias("upload_id"))
+            require_zero("stage", files_changed_meanwhile=uploads.join(present, "upload_id", "left_anti").count())
+            return read
 
-    def inspect(self, uploads: DataFrame) -> DataFrame:
-        """The given uploads with their ``data_lines``, whether they are ``faulty``, and their ``first_bad_line``.
+        return cls(uploads, lines)
 
-        Lines are never shuffled for this. If the uploads are too many to broadcast, all lines are examined.
-        """
-        ids, is_bad = uploads.select("upload_id"), F.col("fault").isNotNull()
-        records = self.records.join(F.broadcast(ids), "upload_id", "left_semi") if fits_broadcast(ids) else self.records
-        totals = _first_faults(_split(records)).groupBy("upload_id").agg(
-            F.count("*").alias("data_lines"),
-            F.bool_or(is_bad).alias("faulty"),
-            F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
-        )
-        return uploads.join(totals, "upload_id", "left").fillna({"data_lines": 0, "faulty": False})
+    def where(self, condition: Column) -> "Stage":
+        """The stage with only the uploads that meet the condition."""
+        return Stage(self.uploads.where(condition), self.read_lines)
+
+    def parse(self, uploads: DataFrame, store: Store) -> DataFrame:
+        """The data lines of the given, stored uploads, typed and with their first fault. No other line is parsed."""
+        if not (bounds := _bounds(uploads))["uploads"]:
+            return parse_lines(literal_rows(uploads.sparkSession, [], INPUT_SCHEMAS["stage_lines"]))
+        lines = join_skewed(self.read_lines(bounds, store), uploads.select("upload_id"), "upload_id", "left_semi")
+        return store(parse_lines(lines))
 
-    def decisions(self, log: DataFrame, table_name: str = TABLE_NAME) -> DataFrame:
-        """Every upload with its ``decision``, which is the first of these that applies.
+    def examine(self, log: DataFrame, table_name: str = TABLE_NAME, store: Store = materialize) -> Examined:
+        """Give every upload its ``decision``, which is the first of these that applies.
 
         'already_loaded': the log has loaded that file into the table. 'repeat': the same file was
         uploaded earlier. 'failed': it has a faulty line. Else 'loaded'.
@@ -103,8 +129,9 @@ class Stage:
         # A logged load has no upload time, so it comes before every upload of its file.
         loads = logged_loads(log, table_name).select(file_id)
         sightings = self.uploads.select(file_id, *UPLOAD_ORDER).unionByName(loads, allowMissingColumns=True)
-        new = first_per_key(sightings, ["file_id"], UPLOAD_ORDER).dropna(subset="upload_id").drop("uploaded_at")
-        inspected = self.inspect(new).withColumnRenamed("upload_id", "first_upload")
+        new = store(first_per_key(sightings, ["file_id"], UPLOAD_ORDER).dropna(subset="upload_id"))
+        parsed = self.parse(new, store)
+        inspected = inspect(new.drop("uploaded_at"), parsed).withColumnRenamed("upload_id", "first_upload")
         is_first = F.col("upload_id") == F.col("first_upload")
         decision = (
             F.when(F.col("first_upload").isNull(), "already_loaded")
@@ -112,18 +139,34 @@ class Stage:
             .when(F.col("faulty"), "failed")
             .otherwise("loaded")
         )
-        return join_skewed(self.uploads.select("*", file_id), inspected, "file_id", "left").select(
+        decisions = join_skewed(self.uploads.select("*", file_id), inspected, "file_id", "left").select(
             *self.uploads.columns,
             decision.alias("decision"),
             or_zero(F.when(is_first & ~F.col("faulty"), F.col("data_lines"))).alias("rows_loaded"),
             or_zero(F.when(is_first, F.col("data_lines"))).alias("rows_parsed"),
             F.when(is_first, F.col("first_bad_line")).alias("first_bad_line"),
         )
+        return Examined(decisions, parsed)
+
 
-    def rows_of(self, uploads: DataFrame) -> DataFrame:
-        """The data lines of the given uploads in the warehouse's types, with the uploads' other columns."""
-        fields = _split(join_skewed(self.records, uploads, "upload_id"))
-        return conform(fields, TARGET).select(*uploads.columns, "line_no", *GOLD_COLUMNS)
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Each data line in the warehouse's types, with the ``column_name`` and ``fault`` of its leftmost bad field."""
+    fields = with_fields(lines.where(F.col("line_no") != 1), GOLD_COLUMNS)
+    first = F.coalesce(F.when(F.col("malformed"), fault_of(None, "field_count")), *faults(fields, TARGET))
+    return conform(fields.select("upload_id", "line_no", *GOLD_COLUMNS, F.inline(F.array(first))), TARGET)
+
+
+def inspect(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The uploads with their ``data_lines``, their ``first_bad_line``, and whether they are ``faulty``."""
+    first_bad_line = F.min(F.when(F.col("fault").isNotNull(), F.col("line_no")))
+    totals = parsed.groupBy("upload_id").agg(F.count("*").alias("data_lines"), first_bad_line.alias("first_bad_line"))
+    inspected = uploads.join(totals, "upload_id", "left").fillna(0, ["data_lines"])
+    return inspected.withColumn("faulty", F.col("first_bad_line").isNotNull())
+
+
+def rows_of(parsed: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The parsed lines of the given uploads, with the uploads' other columns."""
+    return join_skewed(parsed, uploads, "upload_id").select(*uploads.columns, "line_no", *GOLD_COLUMNS)
 
 
 def logged_loads(log: DataFrame, table_name: str) -> DataFrame:
@@ -131,27 +174,29 @@ def logged_loads(log: DataFrame, table_name: str) -> DataFrame:
     return log.where((F.col("status") == "LOADED") & (F.col("table_name") == table_name))
 
 
-def to_load(decisions: DataFrame) -> DataFrame:
-    """The uploads whose rows go into the table."""
-    return decisions.where(F.col("decision") == "loaded")
+def examine_inputs(spark: SparkSession, data_dir: str) -> Examined:
+    """What a load would make of the input stage, without writing a warehouse."""
+    decisions, parsed = Stage.of_inputs(spark, data_dir).examine(read_input(spark, data_dir, "load_log"))
+    return Examined(materialize(decisions), parsed)
 
 
 def stage_line_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate staged lines against the warehouse's file format and schema, naming each bad line's first fault."""
-    return Stage.of_inputs(spark, data_dir).violations()
+    parsed = parse_lines(read_input(spark, data_dir, "stage_lines"))
+    return parsed.dropna(subset="fault").select("upload_id", "line_no", "column_name", "fault")
 
 
 def stage_load_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each staged upload whether it is loaded, skipped as known, or aborted."""
-    decisions = Stage.of_inputs(spark, data_dir).decisions(read_input(spark, data_dir, "load_log"))
+    decisions = examine_inputs(spark, data_dir).decisions
     return decisions.select("upload_id", "file_name", "decision", "rows_loaded", "first_bad_line")
 
 
-def _split(records: DataFrame) -> DataFrame:
-    return with_fields(records, GOLD_COLUMNS) if "line_text" in records.columns else records
+def _bounds(uploads: DataFrame) -> dict:
+    since = F.floor(F.min(epoch_seconds(F.col("uploaded_at"))))
+    return measure(uploads, uploads=F.count("*"), first_id=F.min("upload_id"), last_id=F.max("upload_id"), since=since)
 
 
-def _first_faults(fields: DataFrame) -> DataFrame:
-    """Per line: the ``column_name`` and ``fault`` of its leftmost bad field; both are null on a good line."""
-    first = F.coalesce(F.when(F.col("malformed"), fault_of(None, "field_count")), *faults(fields, TARGET))
-    return fields.select("upload_id", "line_no", F.inline(F.array(first)))
+def _modified_since(bounds: Mapping) -> Column:
+    """Spark tests this on its list of files, so older ones are never opened."""
+    return F.col("_metadata.file_modification_time") >= F.timestamp_seconds(F.lit(bounds["since"]))

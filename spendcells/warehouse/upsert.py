@@ -7,35 +7,43 @@ from spendcells.functions.dates import instant
 from spendcells.operators.checks import require_zero
 from spendcells.operators.joins import join_null_safe
 from spendcells.schema import CELL_KEY, CUSTOMER_MONTH, GOLD_COLUMNS
-from spendcells.sources.scratch import materialize, work_folder
-from spendcells.sources.table import Table
-from spendcells.warehouse.load import derive_loaded
-from spendcells.warehouse.stage import UPLOAD_ORDER
+from spendcells.sources.keyed_table import KeyedTable
+from spendcells.sources.scratch import scratch, work_folder
+from spendcells.warehouse.stage import UPLOAD_ORDER, examine_inputs
 from spendcells.warehouse.target import TARGET_SCHEMA
 
 
-def current_cells_table(spark: SparkSession, path: str) -> Table:
-    """A warehouse table with one row per cell, which remembers the upload that each came from."""
-    return Table(spark, path, f"{TARGET_SCHEMA}, upload_id bigint, uploaded_at timestamp_ntz", key=CUSTOMER_MONTH)
-
-
-def merge_uploads(table: Table, rows: DataFrame) -> DataFrame:
-    """Merge loaded lines, given with their upload's id and time, and return the rows that were written.
+def latest_cells(rows: DataFrame) -> DataFrame:
+    """One row per cell out of loaded lines, given with their upload's id and time.
 
-    A customer-month is replaced as a whole, and only by a newer upload than the one it has. So
-    batches can come in any order and any number of times. Within an upload the last line wins.
+    A customer-month comes as a whole from the newest upload that has it. Within that, the last line wins.
     """
     upload = F.struct(*UPLOAD_ORDER)
     values = [name for name in GOLD_COLUMNS if name not in CELL_KEY]
     last_line = F.max(F.struct(*UPLOAD_ORDER, "line_no", *values))
     cells = rows.groupBy(*CELL_KEY).agg(last_line.alias("line")).select(*CELL_KEY, "line.*")
+    return join_null_safe(cells, _newest(rows, "newest"), CUSTOMER_MONTH, "left_semi", upload == F.col("newest"))
+
+
+def current_cells_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A warehouse table with one row per cell, which remembers the upload that each came from."""
+    schema = f"{TARGET_SCHEMA}, upload_id bigint, uploaded_at timestamp_ntz"
+    return KeyedTable(spark, path, schema, ["month"], key=CUSTOMER_MONTH)
+
 
-    def newest(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*CUSTOMER_MONTH).agg(F.max(upload).alias(name))
+def merge_uploads(table: KeyedTable, rows: DataFrame) -> int:
+    """Merge the ``latest_cells`` of loaded lines, and return how many were written.
 
-    offered, stored = newest(rows, "offered"), newest(table.lookup(rows), "stored")
-    newer = join_null_safe(offered, stored, CUSTOMER_MONTH, "left_anti", F.col("stored") >= F.col("offered"))
-    return table.upsert(join_null_safe(cells, newer, CUSTOMER_MONTH, "left_semi", upload == F.col("offered")))
+    A customer-month is replaced as a whole, and only by a newer upload than the one it has. So
+    batches can come in any order and any number of times.
+    """
+    is_stale = F.col("stored") >= F.struct(*UPLOAD_ORDER)
+    stored = _newest(table.lookup(rows), "stored")
+    with scratch(table.spark) as store:
+        newer = store(join_null_safe(latest_cells(rows), stored, CUSTOMER_MONTH, "left_anti", is_stale))
+        if written := newer.count():
+            table.update(newer, newer)
+        return written
 
 
 def warehouse_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2025-06-15 00:00:00") -> DataFrame:
@@ -43,11 +51,14 @@ def warehouse_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2025-06-
 
     The second merge is repeated, and must change nothing.
     """
-    stage, uploads = derive_loaded(spark, data_dir)
-    rows = materialize(stage.rows_of(uploads.select(*UPLOAD_ORDER)))
+    rows = examine_inputs(spark, data_dir).rows("uploaded_at")
     is_early = F.col("uploaded_at") < instant(cutoff)
     table = current_cells_table(spark, f"{work_folder(spark)}/current_cells")
     merge_uploads(table, rows.where(is_early))
     merge_uploads(table, rows.where(~is_early))
-    require_zero("repeated merge", changed_rows=merge_uploads(table, rows.where(~is_early)).count())
+    require_zero("repeated merge", changed_rows=merge_uploads(table, rows.where(~is_early)))
     return table.read().select(*GOLD_COLUMNS, "upload_id")
+
+
+def _newest(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(*CUSTOMER_MONTH).agg(F.max(F.struct(*UPLOAD_ORDER)).alias(name))

@@ -80,6 +80,37 @@ def test_streamed_rows_reach_the_export(spark, run, small_lake, tmp_path):
         assert run("stream", job, "--root", small_lake, "--inbox", tmp_path / "inbox") == 0
     assert run("run", "--root", small_lake, "--first-task", "validation") == 0
     assert exported(spark, small_lake) == [("C1", "Town", 2, 20)]
+    assert rows(spark.table("spendcells.bronze_transactions"), "txn_id") == [("T1",), ("T2",), ("T9",)]
+
+
+def test_a_rebuild_in_another_format_keeps_merged_deliveries(spark, run, small_lake, tmp_path):
+    feed = write_csv_file(tmp_path / "july.csv", TXN_COLUMNS, [txn("T3", amount="5")])
+    assert run("merge-transactions", "--root", small_lake, "--files", feed, "--delivery", "july") == 0
+    assert run("run", "--root", small_lake, "--format", "orc") == 0
+    assert exported(spark, small_lake) == [("C1", "Town", 2, 15)]
+    assert rows(spark.table("spendcells.silver_transactions"), "txn_id") == [("T1",), ("T3",)]
+    assert all(name.endswith(".orc") for name in Lake(spark, str(small_lake)).gold.read().inputFiles())
+
+
+def test_a_delivery_name_cannot_be_given_to_other_files(run, small_lake, tmp_path, caplog):
+    for txn_id, status in (("T3", 0), ("T4", 1)):
+        feed = write_csv_file(tmp_path / "july.csv", TXN_COLUMNS, [txn(txn_id)])
+        assert run("merge-transactions", "--root", small_lake, "--files", feed, "--delivery", "july") == status
+    assert "choose a new name" in caplog.text
+
+
+def test_the_audit_catches_damage_to_the_stored_warehouse(spark, run, small_lake, tmp_path, caplog):
+    warehouse = tmp_path / "warehouse"
+    assert run("audit", "--warehouse", warehouse) == 1
+    assert run("publish", "--root", small_lake, "--warehouse", warehouse) == 0
+    assert run("audit", "--warehouse", warehouse, "--out", tmp_path / "audits") == 0
+    history = spark.read.parquet(str(tmp_path / "audits/load_history"))
+    assert rows(history, "recency_rank", "status") == [(1, "LOAD_SKIPPED"), (2, "LOADED")]
+
+    table = Warehouse(spark, str(warehouse)).table
+    table.append(table.read())
+    assert run("audit", "--warehouse", warehouse) == 1
+    assert all(f"{name} is 1" in caplog.text for name in ("miscounted_uploads", "share_violations"))
 
 
 def test_a_query_runs_on_a_lake(run, small_lake, capsys):

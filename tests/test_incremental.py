@@ -1,10 +1,15 @@
 """However changes are cut up, repeated or interrupted, the tables end up as a rebuild would leave them."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from spendcells.functions.text import serial_range
 from spendcells.operators.checks import CheckFailed
+from spendcells.operators.rows import literal_rows
 from spendcells.plans.incremental import gold_change_report, merge_into_silver, refresh_gold, silver_change_report
 from spendcells.plans.lake import Lake
 from spendcells.plans.master import merge_customer_files, merge_master, refresh_gold_attributes, replay_rejects
@@ -34,7 +39,7 @@ def test_merging_in_any_order_equals_a_rebuild(spark, configure, broadcast_limit
     txns = random.Random(8).sample(ODD["card_txns"], len(ODD["card_txns"]))
     lake = built_lake(spark, txns[:600], ODD["card_customers"])
     merge(lake, txns[500:1500])
-    lake.survivors.compact()
+    lake.survivors.consolidate()
     merge(lake, txns[1400:])
     refresh_gold(lake)
     assert_same_layers(lake, built_lake(spark, txns, ODD["card_customers"]))
@@ -55,6 +60,29 @@ def test_a_late_copy_moves_spend_and_only_those_months_are_restated(spark):
     ]
 
 
+def test_a_small_merge_reads_and_rewrites_one_id_range_and_one_month(spark):
+    ids = [f"T{number << 20:012d}" for number in range(24)]
+    lake = built_lake(spark, [txn(name, day=f"2025-0{n // 4 + 1}-09") for n, name in enumerate(ids)], [customer("C1")])
+    before = {*lake.survivors.read().inputFiles(), *lake.gold.read().inputFiles()}
+    unaffected = {name for name in before if "/id_range=5/" not in name and "/month=2025-02/" not in name}
+    assert len(unaffected) == 23 + 5
+    # Deliberately corrupted for the test: opening any of these files would fail the merge.
+    for name in unaffected:
+        Path(urlparse(name).path).write_text("unreadable")
+
+    assert merge(lake, [txn(ids[5], day="2025-02-01", amount="1")]) == [(ids[5], "update")]
+    assert rows(gold_change_report(refresh_gold(lake)), "month", "new_spend") == [("2025-02", 31)]
+    assert before & {*lake.survivors.read().inputFiles(), *lake.gold.read().inputFiles()} == unaffected
+
+
+def test_id_ranges_are_few_and_each_a_small_part_of_the_ids_below(spark):
+    ids = spark.range(0, 10**12, 10**7 + 19).select(F.format_string("T%012d", "id").alias("id"))
+    sizes = [row["count"] for row in ids.groupBy(serial_range(F.col("id"))).count().collect()]
+    assert len(sizes) < 1_000 and max(sizes) < 0.01 * sum(sizes)
+    odd = literal_rows(spark, [(None,), ("no digits",), ("9" * 30,)], "id string")
+    assert rows(odd.select(serial_range(F.col("id")).alias("range"))) == [(0,)] * 3
+
+
 def test_a_bad_late_copy_takes_the_transaction_out_of_silver(spark):
     lake = built_lake(spark, [txn("T1")], [customer("C1")])
     assert merge(lake, [txn("T1", amount=None)]) == [("T1", "delete")]

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from spendcells.operators.checks import CheckFailed, DrillStop
 from spendcells.plans.export import export_gold, read_export
 from spendcells.plans.gate import validate
+from spendcells.plans.gold import stored_gold_totals
 from spendcells.plans.job import JobConfig, latest_outcomes, run_job
 from spendcells.plans.lake import Lake
 from spendcells.plans.runs import outputs
 from spendcells.quality.expectations import Expectations
+from spendcells.queries import QUERIES
 from spendcells.schema import CUSTOMER_COLUMNS, TXN_COLUMNS
 from tests.helpers import built_lake, customer, rows, txn, write_csv_file
 
@@ -71,10 +73,10 @@ def test_resuming_repeats_only_the_unfinished_tasks(spark, config, lake):
     with pytest.raises(DrillStop):
         run_job(spark, config, on_written=stop_in("gold"))
     assert not any(Path(lake.export_dir).iterdir())
-    finished = [table.versions() for table in (lake.bronze_transactions, lake.survivors)]
+    finished = [table.version() for table in (lake.bronze_transactions, lake.survivors)]
     outcomes = run_job(spark, config, resume=True)
     assert [outcome.attempt for outcome in outcomes] == [1, 1, 1, 2, 2, 2]
-    assert [table.versions() for table in (lake.bronze_transactions, lake.survivors)] == finished
+    assert [table.version() for table in (lake.bronze_transactions, lake.survivors)] == finished
     assert lake.gold.read().count() == read_export(lake).count() == 2
     assert run_job(spark, config, resume=True) == outcomes
 
@@ -115,7 +117,35 @@ def test_an_incomplete_gold_table_is_not_exported(spark):
     assert not Path(lake.export_dir).exists()
 
 
-def test_a_large_export_is_refused_as_a_single_file(spark, monkeypatch):
-    monkeypatch.setattr("spendcells.plans.export.SINGLE_FILE_MAX_ROWS", 1)
-    with pytest.raises(ValueError, match="too many"):
-        export_gold(built_lake(spark, TXNS, [customer("C1")]), single_file=True)
+@pytest.mark.parametrize(("city", "is_split"), [("Town", True), ("Two\nlines", False)])
+def test_a_single_file_has_no_row_limit_and_is_split_for_reading_if_it_can_be(spark, configure, city, is_split):
+    lake = built_lake(spark, TXNS, [customer("C1", city)])
+    configure({"spark.sql.files.maxRecordsPerFile": "1", "spark.sql.files.maxPartitionBytes": "200"})
+    export_gold(lake, single_file=True)
+    exported = read_export(Lake(spark, lake.root))
+    assert len(exported.inputFiles()) == 1 and rows(exported, "city") == [(city,)] * 2
+    assert (exported.rdd.getNumPartitions() > 1) == is_split
+
+
+def test_the_gate_reuses_what_the_audits_measured_of_the_same_rows(spark, config, lake, monkeypatch):
+    run_job(spark, config)
+    for measurement in ("silver.key_totals", "silver.measure", "gold.gold_totals"):
+        monkeypatch.delattr(f"spendcells.plans.{measurement}")
+    assert stored_gold_totals(lake, lake.gold.read())["months_of_unusual_size"] == 1
+    assert rows(validate(lake).where("blocking AND status = 'FAIL'")) == []
+
+
+def test_a_layer_that_was_never_built_is_an_error_and_not_an_empty_answer(spark, config):
+    with pytest.raises(DrillStop):
+        run_job(spark, config, on_written=stop_in("silver"))
+    with pytest.raises(FileNotFoundError, match="gold_cells has never been written"):
+        QUERIES["switcher_count"](spark, config.root)
+
+
+def test_the_quality_queries_drill_into_a_lake(spark, config):
+    with pytest.raises(CheckFailed):
+        run_job(spark, replace(config, strict=True))
+    assert rows(QUERIES["duplicate_txn_report"](spark, config.root), "txn_id", "extra_rows") == [("T1", 1)]
+    assert rows(QUERIES["silver_rejects"](spark, config.root), "txn_id", "reason") == [("T3", "unparseable_amount")]
+    padded = QUERIES["raw_column_profile"](spark, config.root).where("padded_values > 0")
+    assert rows(padded, "column_name") == [("city",), ("merchant_category",)]

@@ -62,6 +62,19 @@ def test_hot_keys_are_the_few_large_ones(skewed, no_broadcast):
     assert hot_keys(skewed, "id") == hot_keys(skewed.limit(0), "key") == {}
 
 
+def test_keys_that_are_not_hot_never_leave_the_executors(spark, no_broadcast, monkeypatch):
+    frames = type(spark.range(0))
+    collect, collected = frames.collect, []
+
+    def watched(df):
+        collected.extend(found := collect(df))
+        return found
+
+    monkeypatch.setattr(frames, "collect", watched)
+    assert hot_keys(spark.range(200_000), "id") == {}
+    assert collected == []
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_gives_the_rows_of_a_plain_one(skewed, dimension, no_broadcast, how):
     twice = dimension.union(dimension.where("key < 2"))

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
-from spendcells import queries
 from spendcells.analytics.switches import first_last_switches
 from spendcells.plans.silver import read_rejects
+from spendcells.queries import QUERIES
+from spendcells.sources.inputs import read_input
+from spendcells.sources.scratch import materialize
+from spendcells.warehouse.stage import Stage
 from tests.helpers import built_lake, customer, plan_of, txn
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -30,7 +33,7 @@ PER_CUSTOMER = [
 
 @pytest.mark.parametrize("name", PER_CUSTOMER)
 def test_a_question_per_customer_adds_no_shuffle_to_building_gold(spark, small_data, name):
-    plan = plan_of(getattr(queries, name)(spark, small_data))
+    plan = plan_of(QUERIES[name](spark, small_data))
     # Transactions by id, partial sums by cell, cells by customer, and the master by customer.
     assert re.findall(r"Exchange (\w+)", plan) == ["hashpartitioning"] * 4
     assert plan.count("FileScan") == 2
@@ -38,22 +41,30 @@ def test_a_question_per_customer_adds_no_shuffle_to_building_gold(spark, small_d
 
 
 def test_segment_records_clean_the_transactions_only_once(spark, small_data):
-    assert plan_of(queries.segment_overview(spark, small_data)).count("FileScan parquet [txn_id") == 1
+    assert plan_of(QUERIES["segment_overview"](spark, small_data)).count("FileScan parquet [txn_id") == 1
 
 
 def test_only_the_needed_column_is_read(spark, small_data):
-    assert "ReadSchema: struct<merchant_category:string>" in plan_of(queries.category_spelling_map(spark, small_data))
+    plan = plan_of(QUERIES["category_spelling_map"](spark, small_data))
+    assert "ReadSchema: struct<merchant_category:string>" in plan
 
 
 def test_validating_staged_lines_needs_no_shuffle(spark, small_data):
-    plan = plan_of(queries.stage_line_violations(spark, small_data))
+    plan = plan_of(QUERIES["stage_line_violations"](spark, small_data))
     assert "Exchange" not in plan
     assert "Not(EqualTo(line_no,1))" in plan
 
 
-def test_deciding_on_uploads_sums_their_lines_before_any_shuffle(spark, small_data):
-    plan = plan_of(queries.stage_load_decisions(spark, small_data))
-    above_the_lines, _ = re.split(r"FileScan parquet \S*line_text", plan)
+def test_deciding_on_uploads_parses_their_lines_once_and_sums_them_before_any_shuffle(spark, small_data):
+    stored_plans = []
+
+    def store(df):
+        stored_plans.append(plan_of(df))
+        return materialize(df)
+
+    examined = Stage.of_inputs(spark, small_data).examine(read_input(spark, small_data, "load_log"), store=store)
+    assert len(re.findall(r"FileScan parquet \S*line_text", "".join([*stored_plans, plan_of(examined.rows())]))) == 1
+    above_the_lines, _ = re.split(r"FileScan parquet \S*line_no", plan_of(examined.decisions))
     assert "partial_count" in above_the_lines.rpartition("Exchange")[2]
 
 

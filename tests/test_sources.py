@@ -8,7 +8,7 @@ import pytest
 from spendcells.operators.rows import literal_rows
 from spendcells.sources import files
 from spendcells.sources.csv_files import publish_folder, read_csv, read_lines, write_csv
-from spendcells.sources.scratch import materialize, shared_folder, work_folder
+from spendcells.sources.scratch import materialize, scratch, shared_folder, work_folder
 from tests.helpers import assert_same_rows, rows, write_csv_file
 
 SCHEMA = "a string, b string, c string"
@@ -84,3 +84,12 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_relative_root_is_made_absolute(spark):
     assert work_folder(spark, "/data/lake/") == "/data/lake"
     assert work_folder(spark, "lake").startswith("file:/")
+
+
+def test_scratch_copies_end_with_their_step_even_if_it_fails(spark):
+    with pytest.raises(ZeroDivisionError), scratch(spark) as store:
+        copy = store(spark.range(3))
+        result = materialize(copy)
+        raise ZeroDivisionError
+    assert not any(files.exists(spark, name) for name in copy.inputFiles())
+    assert result.count() == 3

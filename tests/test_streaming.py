@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spendcells import queries
 from spendcells.operators.checks import DrillStop
 from spendcells.operators.rows import literal_rows
 from spendcells.plans.lake import Lake
+from spendcells.queries import QUERIES
 from spendcells.schema import AMOUNT, CATEGORIES, TXN_COLUMNS
 from spendcells.sources.inputs import as_landed, read_input
 from spendcells.sources.scratch import materialize
@@ -42,14 +42,13 @@ JOBS = {
 @pytest.fixture
 def crashing(monkeypatch):
     """Wraps a job so that, in its second batch, it crashes after each table write and is started again."""
-    write, crashed_at, starts = Table._write, set(), []
+    publish, crashed_at, starts = Table._mark, set(), []
 
-    def write_and_crash(table, *arguments):
-        version = write(table, *arguments)
+    def publish_and_crash(table, *arguments):
+        publish(table, *arguments)
         if len(starts) == 2 and table.path not in crashed_at:
             crashed_at.add(table.path)
             raise DrillStop(table.path)
-        return version
 
     def restart_until_done(start_job, inbox):
         starts.append(inbox)
@@ -61,7 +60,7 @@ def crashing(monkeypatch):
             except StreamingQueryException as error:
                 assert "DrillStop" in str(error)
 
-    monkeypatch.setattr(Table, "_write", write_and_crash)
+    monkeypatch.setattr(Table, "_mark", publish_and_crash)
     yield lambda start_job: partial(restart_until_done, start_job)
     assert crashed_at
 
@@ -99,7 +98,7 @@ def test_the_warehouse_stream_survives_crashes(spark, odd_data, crashing, tmp_pa
 
 
 def test_bronze_has_every_row_once_across_restarts(spark, odd_data):
-    landed = queries.stream_bronze_landing(spark, odd_data).dropna(subset=["_source_file", "_ingested_at"])
+    landed = QUERIES["stream_bronze_landing"](spark, odd_data).dropna(subset=["_source_file", "_ingested_at"])
     columns = (*TXN_COLUMNS, "arrived_at", "_row_hash")
     expected = sql_result(odd_data, "judged_transactions", f"SELECT {', '.join(columns)} FROM result")
     assert_same_rows(rows(landed, *columns), expected.fetchall())
@@ -130,7 +129,7 @@ def test_a_running_stream_takes_deliveries_as_they_come(spark, tmp_path):
         query.stop()
 
 
-def test_alerts_of_a_hot_customer_match_a_loop_and_are_shared_by_several_tasks(spark, no_broadcast):
+def test_alerts_of_a_hot_customer_match_a_loop(spark, no_broadcast):
     rng, start_time = random.Random(9), datetime(2025, 3, 9)
     txns = [
         (rng.choice(["fleet", f"C{rng.randrange(300)}"]), start_time + timedelta(seconds=rng.randrange(20_000)), *spent)
@@ -153,4 +152,16 @@ def test_alerts_of_a_hot_customer_match_a_loop_and_are_shared_by_several_tasks(s
     batch = materialize(literal_rows(spark, txns, schema))
     alerts = leader_changes(batch, category_sums(literal_rows(spark, opening, schema), "customer_id"))
     assert_same_rows(alerts.collect(), expected)
-    assert largest_partition(alerts.where("customer_id LIKE 'f%'")) < 1
+
+
+def test_the_arrivals_of_a_hot_customer_are_shared_by_many_tasks(spark, no_broadcast):
+    # Each arrival outspends the one before in the other category, so each is an alert.
+    batch = spark.range(1, 20_001).selectExpr(
+        "'fleet' AS customer_id",
+        "timestampadd(SECOND, id, timestamp_ntz'2025-01-01') AS arrived_at",
+        "if(id % 2 = 0, 'Fuel', 'Travel') AS merchant_category",
+        f"cast(id AS {AMOUNT}) AS amount",
+    )
+    alerts = leader_changes(materialize(batch), category_sums(batch.limit(0), "customer_id"))
+    assert alerts.count() == 19_999
+    assert largest_partition(alerts) < 0.2

@@ -1,21 +1,31 @@
 """Stored tables: a write counts wholly or not at all, and a replayed one counts once."""
 
+import json
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from spendcells.operators.checks import CheckFailed
 from spendcells.operators.rows import literal_rows
-from spendcells.sources.table import MERGES_PER_CHECK, Table, changes_between
-from tests.helpers import assert_same_rows, rows
+from spendcells.plans.catalog import register
+from spendcells.sources import files
+from spendcells.sources.keyed_table import MAX_FOLDERS_PER_PARTITION, KeyedTable
+from spendcells.sources.table import Table
+from tests.helpers import assert_same_rows, plan_of, rows
 
 SCHEMA = "key string, value int"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), SCHEMA, key=["key"])
+    return Table(spark, str(tmp_path / "table"), SCHEMA)
+
+
+@pytest.fixture
+def keyed(spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, key=["key"])
 
 
 @pytest.fixture
@@ -30,6 +40,8 @@ def refuse(_rows) -> None:
 def test_an_unwritten_table_is_empty(table):
     assert table.read().dtypes == [("key", "string"), ("value", "int")]
     assert rows(table.read()) == []
+    with pytest.raises(FileNotFoundError):
+        table.require_written()
 
 
 def test_replacing_leaves_earlier_readers_their_rows(table, given):
@@ -39,67 +51,124 @@ def test_replacing_leaves_earlier_readers_their_rows(table, given):
     assert (rows(before), rows(table.read())) == ([("a", 1)], [("a", 2)])
 
 
-@pytest.mark.parametrize("write", [Table.replace, Table.append, Table.upsert])
-def test_a_failed_audit_changes_nothing(table, given, write):
-    table.replace(given(("a", 1)))
+@pytest.mark.parametrize("write", [Table.replace, Table.append, KeyedTable.append, KeyedTable.upsert])
+def test_a_failed_audit_changes_nothing(keyed, given, write):
+    keyed.replace(given(("a", 1)))
     with pytest.raises(CheckFailed):
-        write(table, given(("a", 2)), "second", refuse)
-    assert rows(table.read()) == [("a", 1)]
-    assert table.labels() == set()
+        write(keyed, given(("a", 2)), "second", refuse)
+    assert rows(keyed.read()) == [("a", 1)]
+    assert keyed.labels() == set()
 
 
-def test_an_audit_sees_the_table_as_it_would_be(table, given):
-    table.replace(given(("a", 1), ("b", 1)))
+def test_an_audit_sees_the_table_as_it_would_be(keyed, given):
+    keyed.replace(given(("a", 1), ("b", 1)))
     seen = []
-    table.upsert(given(("a", 2)), audit=lambda after: seen.extend(rows(after)))
+    keyed.upsert(given(("a", 2)), audit=lambda after: seen.extend(rows(after)))
     assert seen == [("a", 2), ("b", 1)]
 
 
-def test_a_label_is_written_once_until_the_table_is_replaced(table, given):
+def test_a_label_is_appended_once_until_the_table_is_replaced(table, given):
     table.append(given(("a", 1)), "monday")
-    table.upsert(given(("b", 2)), "tuesday")
-    table.compact()
+    table.append(given(("b", 2)), "tuesday")
     assert rows(table.append(given(("a", 9)), "monday")) == [("a", 1)]
-    assert rows(table.upsert(given(("b", 9)), "tuesday")) == [("b", 2)]
-    assert rows(table.read()) == [("a", 1), ("b", 2)]
+    assert (rows(table.read()), rows(table.read(["tuesday"]))) == ([("a", 1), ("b", 2)], [("b", 2)])
     table.replace(given())
     table.append(given(("a", 9)), "monday")
     assert rows(table.read()) == [("a", 9)]
 
 
-def test_a_label_cannot_leave_the_folder(table, given):
+def test_a_replayed_update_changes_nothing(keyed, given):
+    keyed.upsert(given(("b", 2)), "tuesday")
+    keyed.upsert(given(("b", 9)), "tuesday")
+    assert rows(keyed.read()) == [("b", 2)]
+
+
+@pytest.mark.parametrize("label", ["../elsewhere", "..", "*"])
+def test_a_label_cannot_leave_the_folder(table, given, label):
     with pytest.raises(ValueError, match="label"):
-        table.append(given(("a", 1)), "../elsewhere")
+        table.append(given(("a", 1)), label)
 
 
-def test_upserts_match_a_dictionary_through_compaction(table, given):
+def test_upserts_match_a_dictionary_and_are_read_without_a_join(keyed, given):
     rng, expected = random.Random(5), {}
-    for step in range(MERGES_PER_CHECK + 2):
+    for step in range(18):
         batch = dict.fromkeys(rng.sample(["a", "b", "c", "d", None], rng.randrange(4)), step)
-        table.upsert(given(*batch.items()))
+        keyed.upsert(given(*batch.items()))
         expected |= batch
-    assert "compact" in [version.kind for version in table.versions()]
-    assert_same_rows(table.read().collect(), expected.items())
+    assert_same_rows(keyed.read().collect(), expected.items())
+    assert "Join" not in plan_of(keyed.read())
     wanted = given((None, 0), ("a", 0), ("a", 0), ("z", 0))
-    assert rows(table.lookup(wanted)) == [(None, expected[None]), ("a", expected["a"])]
+    assert rows(keyed.lookup(wanted)) == [(None, expected[None]), ("a", expected["a"])]
 
 
-def test_a_merge_can_delete(table, given):
-    table.replace(given(("a", 1), ("a", 2), ("b", 3)))
-    table.merge(changes_between(given(("a", 1)), given()))
-    assert rows(table.read()) == [("b", 3)]
+def test_an_update_touches_only_its_partitions_and_can_empty_one(keyed, given):
+    keyed = replace(keyed, partition_by=["key"])
+    keyed.replace(given(("a/b=%", 1), ("a/b=%", 2), ("007", 3)))
+    untouched = keyed.lookup(given(("007", 0))).inputFiles()
+    keyed.update(given(("a/b=%", 1)), given())
+    assert rows(keyed.read()) == [("007", 3)] and keyed.read().inputFiles() == untouched
 
 
-def test_a_compacted_table_is_one_plain_parquet_folder(spark, table, given):
-    table.replace(given(("a", 1)))
-    table.upsert(given(("a", 2)))
-    folder = table.compact()
-    assert rows(spark.read.parquet(folder)) == [("a", 2)]
-    others = {str(path) for path in Path(table.path).glob("version=*") if path != Path(folder).parent}
-    assert set(table.unused_folders()) == others and len(others) == 2
+def test_added_keys_never_pile_up_folders_and_consolidate_into_plain_parquet(spark, keyed, given):
+    added = [(f"{number:02d}", number) for number in range(MAX_FOLDERS_PER_PARTITION + 2)]
+    for row in added:
+        keyed.append(given(row))
+    assert len(keyed.folders()) == 2
+    (folder,) = keyed.consolidate().values()
+    assert rows(spark.read.parquet(folder)) == added
+    assert set(keyed.unused_folders()) == set(map(str, Path(keyed.path).glob("write=*"))) - {folder}
+
+
+def test_retention_frees_only_own_superseded_folders_that_no_catalog_was_given(keyed, given):
+    keyed.upsert(given(("a", 0)))
+    frugal = replace(keyed, keep_versions=2)
+    frugal.upsert(given(("a", 1)))
+    frugal.consolidate()
+    for value in range(2, 6):
+        frugal.upsert(given(("a", value)))
+    assert rows(keyed.spark.read.parquet(keyed.path), "value") == [(0,), (1,), (4,), (5,)]
+
+
+def test_a_write_after_thousands_of_others_lists_none_of_them(table, keyed, given, monkeypatch):
+    keyed.replace(given(("a", 1)))
+    first = keyed.version()
+    for number in range(2, 2_001):
+        Path(keyed.path, f"_published/{number}").write_text(json.dumps(first._replace(number=number)))
+        Path(table.path, f"_published/1-appends/batch-{number}/write={number}").mkdir(parents=True)
+
+    touched = []
+    for name in ("exists", "glob", "list_names"):
+
+        def counted(spark, path, call=getattr(files, name)):
+            found = call(spark, path)
+            touched.extend(found if isinstance(found, list) else [path])
+            return found
+
+        monkeypatch.setattr(files, name, counted)
+    keyed.append(table.append(keyed.lookup(given(("a", 0))), "next").replace("a", "b"))
+    assert len(touched) < 100
+    assert (keyed.version().number, rows(keyed.read())) == (2_001, [("a", 1), ("b", 1)])
+
+
+def test_a_new_schema_and_format_reach_the_readers_and_the_catalog(spark, table, given):
+    wider = replace(table, schema=f"{SCHEMA}, note string")
+    for writer in (table, replace(wider, format="orc")):
+        writer.replace(given(("a", 1)).selectExpr("*", "'new' AS note"))
+        register(writer, "default.reshaped", f"{table.path}/{table.folders()[0]}")
+    wider.append(wider.read())
+    assert rows(spark.table("default.reshaped")) * 2 == rows(wider.read()) == [("a", 1, "new")] * 2
+    assert all(name.endswith(".orc") for name in wider.read().inputFiles())
+
+
+def test_somebody_elses_managed_table_is_not_dropped(spark, table, given):
+    given(("theirs", 1)).write.saveAsTable("default.managed")
+    with pytest.raises(FileExistsError, match="not an external table"):
+        register(table, "default.managed", table.path)
+    assert rows(spark.table("default.managed")) == [("theirs", 1)]
 
 
-def test_a_write_that_was_overtaken_is_not_published(table, given):
+@pytest.mark.parametrize("write", [Table.replace, Table.append, KeyedTable.append])
+def test_a_write_that_was_overtaken_is_not_published(keyed, given, write):
     with pytest.raises(FileExistsError, match="another run"):
-        table.append(given(("slow", 1)), audit=lambda _: table.append(given(("fast", 2))))
-    assert rows(table.read()) == [("fast", 2)]
+        write(keyed, given(("slow", 1)), audit=lambda _: keyed.append(given(("fast", 2))))
+    assert rows(keyed.read()) == [("fast", 2)]

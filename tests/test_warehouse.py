@@ -1,6 +1,8 @@
 """Loading real files from a stage folder. The faulty lines are made up for the tests."""
 
+from datetime import datetime
 from decimal import Decimal
+from uuid import uuid4
 
 import pytest
 
@@ -9,8 +11,9 @@ from spendcells.schema import GOLD_COLUMNS
 from spendcells.streaming.warehouse import streamed_table
 from spendcells.warehouse.load import Warehouse
 from spendcells.warehouse.publish import publish_gold
+from spendcells.warehouse.questions import answers
 from spendcells.warehouse.stage import Stage
-from tests.helpers import gold_of, rows
+from tests.helpers import frame, gold_of, rows
 
 HEADER_LINE = ",".join(GOLD_COLUMNS)
 
@@ -66,6 +69,53 @@ def test_one_faulty_line_holds_back_its_whole_file(warehouse, upload):
     assert rows(warehouse.log.read().where("status = 'LOADED'"), "file_name") == [("good.csv",), ("only_header.csv",)]
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_files_and_line_tables_get_the_same_decisions(spark, upload, tmp_path, multiline):
+    contents = {"blank": [cell("C1"), "", cell("C2")], "late": [cell("C1"), cell("C2"), "short"], "good": [cell("C1")]}
+    for name, texts in contents.items():
+        upload(name, *texts)
+    uploads = [(number, name, "0", datetime(2025, 6, 1), None) for number, name in enumerate(contents)]
+    lines = [(n, *line) for n, texts in enumerate(contents.values()) for line in enumerate([HEADER_LINE, *texts], 1)]
+    for stage in (
+        Stage.of_folder(spark, str(tmp_path / "stage"), multiline),
+        Stage.of_lines(frame(spark, "stage_uploads", uploads), frame(spark, "stage_lines", lines)),
+    ):
+        decided = rows(stage.examine(frame(spark, "load_log", [])).decisions, "file_name", "decision", "first_bad_line")
+        assert decided == [("blank", "failed", 3), ("good", "loaded", None), ("late", "failed", 4)]
+
+
+def test_quoted_line_breaks_survive_and_keep_the_files_line_numbers(warehouse, upload, tmp_path):
+    upload("a.csv", cell("C1", '"a\r\n\n""b"') + "\r", cell("C2", '"c\nd"'))
+    warehouse.load(warehouse.stage(str(tmp_path / "stage"), multiline=True))
+    assert rows(warehouse.table.read(), "line_no", "city") == [(2, 'a\r\n\n"b'), (5, "c\nd")]
+
+
+def test_a_load_without_new_files_reads_no_line(warehouse, upload, tmp_path, monkeypatch, no_broadcast):
+    warehouse.load(upload("a.csv", cell("C1")))
+    monkeypatch.delattr("pyspark.sql.DataFrameReader.text")
+    assert warehouse.load(warehouse.stage(str(tmp_path / "stage"))) == {"new_rows": 0, "failed_files": 0}
+
+
+def test_a_file_that_changes_during_a_load_stops_it(warehouse, upload):
+    listed = upload("a.csv", cell("C1"))
+    upload("a.csv", cell("C1"), cell("C2"))
+    with pytest.raises(CheckFailed, match="files_changed_meanwhile"):
+        warehouse.load(listed)
+    assert rows(warehouse.log.read()) == []
+
+
+def test_answers_join_the_files_of_one_export_and_let_a_later_one_replace_a_month(warehouse, upload):
+    def categories() -> list[tuple]:
+        return rows(answers(warehouse)["customer_category_share"], "merchant_category", "months_present")
+
+    export = uuid4()
+    upload(f"part-00000-{export}-c000.csv", cell("C1"), cell("C1"))
+    warehouse.load(upload(f"part-00001-{export}-c000.csv", cell("C1").replace("Fuel", "Travel")))
+    assert categories() == [("Fuel", 1), ("Travel", 1)]
+    warehouse.load(upload("again.csv", cell("C1").replace("Fuel", "Dining")))
+    assert categories() == [("Dining", 1)]
+
+
 def test_a_load_that_stopped_before_logging_is_finished_by_the_next(warehouse, upload):
     with pytest.raises(DrillStop):
         warehouse.load(upload("a.csv", cell("C1")), on_written=stop)
