@@ -55,18 +55,19 @@ def register_tables(lake: Lake, namespace: str) -> None:
 
 def register(table: Table, name: str, place: str | Mapping[str, str], schema: str | None = None) -> None:
     """Define ``name`` anew as an external table over one folder, or over a folder per value of the first partition."""
-    spark, is_partitioned = table.spark, not isinstance(place, str)
+    spark = table.spark
+    root, column, partitions = (place, "", {}) if isinstance(place, str) else (table.path, table.partition_by[0], place)
     if spark.catalog.tableExists(name):
         # Dropping an external table leaves its files alone. Dropping any other would delete somebody's data.
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise FileExistsError(f"{name} is in the catalog, and is not an external table")
         spark.sql("DROP TABLE IDENTIFIER(?)", [name])
-    layout = f"PARTITIONED BY ({table.partition_by[0]})" if is_partitioned else ""
+    layout = f"PARTITIONED BY ({column})" if column else ""
     definition = f"({schema or table.schema}) USING {table.version().format} {layout} LOCATION ?"
-    spark.sql(f"CREATE TABLE IDENTIFIER(?) {definition}", [name, table.path if is_partitioned else place])
-    if is_partitioned and place:
-        partitions = f" PARTITION ({table.partition_by[0]} = ?) LOCATION ?" * len(place)
-        spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD{partitions}", [name, *sum(place.items(), ())])
+    spark.sql(f"CREATE TABLE IDENTIFIER(?) {definition}", [name, root])
+    add_partition = f"ALTER TABLE IDENTIFIER(?) ADD PARTITION ({column} = ?) LOCATION ?"
+    for value, folder in partitions.items():
+        spark.sql(add_partition, [name, value, folder])
 
 
 def _bronze_sources(lake: Lake) -> list[str]:

@@ -121,7 +121,7 @@ def reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     moved_on = replay_rejects(lake)
     require_zero("repeated replay", changed_rows=replay_rejects(lake).count())
     is_accepted = F.col("reason").isNull()
-    return moved_on.unionByName(_waiting_for_customer(lake)).select(
+    return moved_on.unionByName(_waiting_for_customer(lake).drop("id_range")).select(
         "txn_id",
         "customer_id",
         F.coalesce("reason", F.lit("accepted")).alias("outcome"),
