@@ -1,25 +1,27 @@
 """Look-alike audiences: a seed segment's score spread over the graph of customers and merchants."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcells.operators.joins import join_skewed, repeated_join
 from spendcells.operators.ranking import best_label
 from spendcells.plans.layers import load_silver
-from spendcells.sources.scratch import materialize
+from spendcells.sources.scratch import Store, materialize, scratch
 
 # The part of a customer's score that comes from their merchants; the rest is for being a seed.
 DAMPING = 0.85
 
 
-def seeded_links(silver: DataFrame, segment: str) -> DataFrame:
+def seeded_links(silver: DataFrame, segment: str, store: Store = materialize) -> DataFrame:
     """Each customer and merchant with a purchase between them, and whether the customer spends most in ``segment``."""
-    dealings = materialize(
+    dealings = store(
         silver.groupBy("customer_id", "merchant_id", "merchant_category").agg(
             F.sum("amount").alias("spend"), F.bool_or(F.col("amount") > 0).alias("bought")
         )
     )
-    seeds = materialize(
+    seeds = store(
         dealings.groupBy("customer_id", "merchant_category")
         .agg(F.sum("spend").alias("spend"))
         .groupBy("customer_id")
@@ -34,21 +36,25 @@ def spread_scores(links: DataFrame, iterations: int = 10) -> DataFrame:
 
     Scores travel along the links only, so a chain that everyone uses costs its links and not
     their square. Each step is written down, which keeps the plan short and gives the next step a
-    size to choose its join by.
+    size to choose its join by. It is removed once that next step is written.
     """
-    links = materialize(links)
     seed = F.col("is_seed").cast("double")
     score = (DAMPING * F.avg("value") + (1 - DAMPING) * seed).alias("score")
-    scored_links = links.withColumn("score", seed)
-    scores = scored_links.drop("merchant_id").distinct()
-    with repeated_join(links, "customer_id") as by_customer, repeated_join(links, "merchant_id") as by_merchant:
-        for _ in range(iterations):
-            merchants = materialize(scored_links.groupBy("merchant_id").agg(F.avg("score").alias("value")))
-            scores = materialize(by_merchant(merchants).groupBy("customer_id", "is_seed").agg(score))
-            scored_links = by_customer(scores.drop("is_seed"))
-    return scores
+    with scratch(links.sparkSession) as store, ExitStack() as latest_step:
+        links = store(links)
+        scored_links = links.withColumn("score", seed)
+        scores = scored_links.drop("merchant_id").distinct()
+        with repeated_join(links, "customer_id") as by_customer, repeated_join(links, "merchant_id") as by_merchant:
+            for _ in range(iterations):
+                with latest_step.pop_all():
+                    store_step = latest_step.enter_context(scratch(links.sparkSession))
+                    merchants = store_step(scored_links.groupBy("merchant_id").agg(F.avg("score").alias("value")))
+                    scores = store_step(by_merchant(merchants).groupBy("customer_id", "is_seed").agg(score))
+                scored_links = by_customer(scores.drop("is_seed"))
+        return materialize(scores)
 
 
 def lookalike_audience(spark: SparkSession, data_dir: str, segment: str = "Travel") -> DataFrame:
     """Score customers from 0 to 1 by how much they shop at the same merchants as a spend segment."""
-    return spread_scores(seeded_links(load_silver(spark, data_dir), segment))
+    with scratch(spark) as store:
+        return spread_scores(seeded_links(load_silver(spark, data_dir), segment, store))

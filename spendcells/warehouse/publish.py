@@ -11,7 +11,7 @@ from spendcells.plans.layers import load_gold
 from spendcells.schema import GOLD_COLUMNS
 from spendcells.sources import files
 from spendcells.sources.csv_files import write_csv
-from spendcells.sources.scratch import materialize
+from spendcells.sources.scratch import scratch
 from spendcells.sources.table import save
 from spendcells.warehouse.load import Warehouse
 from spendcells.warehouse.stage import Stage
@@ -25,16 +25,15 @@ def publish_gold(gold: DataFrame, warehouse: Warehouse) -> DataFrame:
     second load must add nothing, and the table must end up with exactly the exported rows.
     """
     spark = warehouse.spark
-    cells = materialize(with_warehouse_share(gold))
-    cells = cells.select(*GOLD_COLUMNS, F.inline(F.array(F.coalesce(*faults(cells, TARGET)))))
-    is_refused = F.col("fault").isNotNull()
-
-    folder = f"{warehouse.root}/stage/{files.unique_name('export')}"
-    exported, _ = in_parallel(
-        spark,
-        lambda: write_csv(conform(cells.where(~is_refused), TARGET).select(*GOLD_COLUMNS), folder),
-        lambda: save(cells.where(is_refused), f"{warehouse.root}/refused_cells"),
-    )
+    folder, is_refused = f"{warehouse.root}/stage/{files.unique_name('export')}", F.col("fault").isNotNull()
+    with scratch(spark) as store:
+        cells = store(with_warehouse_share(gold))
+        cells = cells.select(*GOLD_COLUMNS, F.inline(F.array(F.coalesce(*faults(cells, TARGET)))))
+        exported, _ = in_parallel(
+            spark,
+            lambda: write_csv(conform(cells.where(~is_refused), TARGET).select(*GOLD_COLUMNS), folder),
+            lambda: save(cells.where(is_refused), f"{warehouse.root}/refused_cells"),
+        )
 
     stage = Stage.of_folder(spark, folder, exported["multiline"])
     warehouse.reload(stage)
