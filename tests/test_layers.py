@@ -38,7 +38,7 @@ def test_a_delivery_that_lost_a_file_is_not_landed(spark):
     next(folder.glob("part-*.csv")).unlink()
     with pytest.raises(CheckFailed, match="rows is 2, expected 4"):
         land(TRANSACTIONS, str(folder), lake.bronze_transactions)
-    assert lake.bronze_transactions.versions() == []
+    assert lake.bronze_transactions.version().number == 0
 
 
 def test_landing_a_foreign_file_warns_of_malformed_lines(spark, tmp_path, caplog):
@@ -99,7 +99,7 @@ def test_silver_is_not_published_unless_the_rows_add_up(spark, monkeypatch, brok
     lake, txns = Lake(spark), frame(spark, "card_txns", [txn("T1"), txn("T1"), txn("T2")])
     with pytest.raises(CheckFailed, match="bronze_rows"):
         store_silver(lake, txns, frame(spark, "card_customers", [customer("C1")]))
-    assert lake.survivors.versions() == []
+    assert lake.survivors.version().number == 0
 
 
 def test_gold_is_not_published_if_a_repeated_customer_doubles_its_cells(spark):
