@@ -7,7 +7,9 @@ Two further filters spare most verifications: parity bits that show how many tok
 and longer prefixes for large sets, which must then share several tokens.
 
 A large group of near copies would pair every member with every other. One similar set is enough,
-so each member is first tried against the group's earliest. Only those that fail meet all the rest.
+so each member is first tried against the group's earliest. Those that fail meet a few more members
+in each further sweep, and in the last one all the rest. A set with many matches settles early, so
+no sweep yields more than a few pairs per set.
 """
 
 from collections.abc import Callable
@@ -29,6 +31,8 @@ TOKENS_PER_WITNESS = 128
 CROWD_PROBE = 8
 CROWD_OF_ONE_SIZE = 3
 CROWD_IN_ALL = 2_000
+# Each sweep offers this many times as many of a crowd's members as the one before.
+SWEEP_GROWTH = 64
 TILE_ROWS = 2_000
 
 _ENTRY = ("id", "size", "place", "parity", "half_parity")
@@ -117,15 +121,30 @@ def later_matches(sets: DataFrame, tokens_of: TokenSource, jaccard: Jaccard, pas
     witnessed = meetings.groupBy("id", "other_id", "witnesses").count().where(F.col("count") >= F.col("witnesses"))
     candidates = store(witnessed.select("id", "other_id"))
 
+    involved = candidates.select(F.explode(F.array("id", "other_id")).alias("id")).unionAll(in_crowds.select("id"))
+    tokens = store(tokens_of(involved.distinct()))
     likely = candidates.unionAll(_pairs_with_leaders(in_crowds, jaccard, store))
     tried = store(likely.groupBy("id").agg(F.min("other_id").alias("other_id")))
-    matched = _verified(tried, tokens_of, jaccard, store)
+    matched = store(_verified(tried, tokens, jaccard))
 
-    unsettled = store(in_crowds.join(matched, "id", "left_anti"))
-    later, earlier = in_tiles(unsettled, in_crowds, "id", TILE_ROWS, store)
-    rest = _earlier_candidates(later.join(_as_other(earlier), list(TILE)), jaccard)
-    untried = rest.unionAll(candidates.join(matched, "id", "left_anti")).subtract(tried)
-    return matched.unionAll(_verified(store(untried), tokens_of, jaccard, store))
+    offered = store(_with_sweep(in_crowds, store))
+    for sweep in range(offered.agg(F.max("sweep")).first()[0] or 1):
+        unsettled = store(in_crowds.join(matched, "id", "left_anti"))
+        members = offered.where(F.col("sweep") == sweep + 1)
+        later, earlier = in_tiles(unsettled, members, "id", TILE_ROWS, store)
+        pairs = _earlier_candidates(later.join(_as_other(earlier), list(TILE)), jaccard)
+        if not sweep:
+            pairs = pairs.unionAll(candidates.join(matched, "id", "left_anti"))
+        matched = matched.unionAll(store(_verified(store(pairs.distinct()), tokens, jaccard)))
+    return matched
+
+
+def _with_sweep(in_crowds: DataFrame, store: Store) -> DataFrame:
+    """Add the ``sweep``, from 1, in which an entry is offered. A hash gives each its turn within its crowd."""
+    sized = join_skewed(in_crowds, store(in_crowds.groupBy("bucket").count()), "bucket")
+    turn = (F.xxhash64("id") / 2.0**64 + 0.5) * F.col("count")
+    sweep = F.floor(F.log(float(SWEEP_GROWTH), F.greatest(turn, F.lit(1.0)))) + 1
+    return sized.select(*in_crowds.columns, sweep.alias("sweep"))
 
 
 def _crowded_tokens(indexed: DataFrame) -> DataFrame:
@@ -158,15 +177,12 @@ def _earlier_candidates(pairs: DataFrame, jaccard: Jaccard) -> DataFrame:
     return pairs.where((F.col("other_id") < F.col("id")) & jaccard.may_match()).select("id", "other_id")
 
 
-def _verified(pairs: DataFrame, tokens_of: TokenSource, jaccard: Jaccard, store: Store) -> DataFrame:
+def _verified(pairs: DataFrame, tokens: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The later ids of the stored pairs that are similar, by their tokens themselves and not by hashes."""
-    if pairs.isEmpty():
-        return pairs.select("id")
-    tokens = store(tokens_of(pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()))
     others = tokens.select(F.col("id").alias("other_id"), F.col("tokens").alias("other_tokens"))
     both = join_skewed(join_skewed(pairs, tokens, "id"), others, "other_id", probe=pairs)
     shared = F.size(F.array_intersect("tokens", "other_tokens"))
-    return store(both.where(jaccard.reaches(shared, F.size("tokens") + F.size("other_tokens"))).select("id").distinct())
+    return both.where(jaccard.reaches(shared, F.size("tokens") + F.size("other_tokens"))).select("id").distinct()
 
 
 def _as_other(entries: DataFrame) -> DataFrame:
