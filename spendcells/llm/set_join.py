@@ -12,7 +12,7 @@ in each further sweep, and in the last one all the rest. A set with many matches
 no sweep yields more than a few pairs per set.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -35,7 +35,8 @@ CROWD_IN_ALL = 2_000
 SWEEP_GROWTH = 64
 TILE_ROWS = 2_000
 
-_ENTRY = ("id", "size", "place", "parity", "half_parity")
+PARITY = ("low_parity", "high_parity")
+_ENTRY = ("id", "size", "place", *PARITY)
 
 # Gives ``id`` and ``tokens`` for a frame of distinct ids.
 TokenSource = Callable[[DataFrame], DataFrame]
@@ -68,9 +69,8 @@ class Jaccard:
         """The length, parity and positional filters, on an entry beside an ``other_`` entry of the same token."""
         size, other_size = F.col("size"), F.col("other_size")
         total, smaller = size + other_size, F.least(size, other_size)
-        in_half = F.col("half_parity").bitwiseXOR(F.col("other_half_parity"))
-        in_rest = F.col("parity").bitwiseXOR(F.col("other_parity")).bitwiseXOR(in_half)
-        undisputed = F.shiftright(total - F.bit_count(in_half) - F.bit_count(in_rest), 1)
+        flipped = [F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in PARITY]
+        undisputed = F.shiftright(total - flipped[0] - flipped[1], 1)
         following = F.least(size - F.col("place"), other_size - F.col("other_place")) - 1
         return (
             self.reaches(smaller, total)
@@ -79,24 +79,29 @@ class Jaccard:
         )
 
 
+def constant_array(numbers: Sequence[int]) -> Column:
+    """A lookup table as one constant. ``lit`` would build an expression for every element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+
+
 def signatures(df: DataFrame, hashes: str, rank: Callable[[Column], Column], jaccard: Jaccard) -> DataFrame:
     """Replace the array of distinct token ``hashes`` by what the join needs; ``rank`` maps a hash to its sort key.
 
-    Adds ``size``, ``prefix``, ``digest`` (of the whole set) and two words of parity bits. Each token
-    flips one bit of ``parity``, and every second one flips it in ``half_parity`` too.
+    Adds ``size``, ``prefix``, ``digest`` (of the whole set), and 128 parity bits in two words, of
+    which each token flips one.
     """
+    bits, unused = [-(1 << 63), *(1 << bit for bit in range(63))], [0] * 64
 
-    def flipped(bit: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit(token), F.shiftright(token, 40).cast("int")))
-
-        return F.aggregate(hashes, F.lit(0).cast("long"), flip)
+    def parity(flips: list[int]) -> Column:
+        table = constant_array(flips)
+        start = F.lit(0).cast("long")
+        return F.aggregate(hashes, start, lambda word, token: word.bitwiseXOR(table[F.shiftrightunsigned(token, 57)]))
 
     ranked = df.withColumns(
         {
             "size": F.size(hashes),
-            "parity": flipped(lambda token: F.lit(1).cast("long")),
-            "half_parity": flipped(lambda token: F.shiftrightunsigned(token, 63)),
+            "low_parity": parity(bits + unused),
+            "high_parity": parity(unused + bits),
             "ranked": F.sort_array(F.transform(hashes, rank)),
         }
     )
