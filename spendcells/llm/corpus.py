@@ -54,7 +54,7 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "inner") ->
 def restored(decided: DataFrame, *added: str, text: Column | None = None) -> DataFrame:
     """The caller's columns out of ``with_decisions``, and the ``added`` ones, which replace any of the same name.
 
-    A new ``text`` takes the old one's place, and ``n_chars`` follows it if there is such a column.
+    A new ``text`` takes the old one's place. Where it differs, ``n_chars`` follows if there is such a column.
     """
     row = F.col("row")
     if text is not None:
@@ -62,7 +62,8 @@ def restored(decided: DataFrame, *added: str, text: Column | None = None) -> Dat
         row = row.withField("text", F.col("new_text"))
         fields = decided.schema["row"].dataType
         if "n_chars" in fields.names:
-            row = row.withField("n_chars", F.length(text_or_empty("new_text")).cast(fields["n_chars"].dataType))
+            unchanged = F.when(F.col("new_text").eqNullSafe(F.col("row.text")), F.col("row.n_chars"))
+            row = row.withField("n_chars", unchanged.otherwise(F.length("new_text").cast(fields["n_chars"].dataType)))
     for name in added:
         row = row.withField(name, F.col(name))
     return decided.select(row.alias("row")).select("row.*")
