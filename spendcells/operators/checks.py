@@ -47,14 +47,18 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).count().where(F.col("count") > 1)
 
 
-def key_totals(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: the frame's ``rows``, its ``distinct_keys``, the ``repeated_keys`` and their ``extra_rows``."""
+def key_totals(df: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """One row: the frame's ``rows``, its ``distinct_keys``, the ``repeated_keys`` and their ``extra_rows``.
+
+    ``more`` are further aggregates over the distinct keys.
+    """
     copies = F.col("count")
     return df.groupBy(*keys).count().agg(
         or_zero(F.sum(copies)).alias("rows"),
         F.count("*").alias("distinct_keys"),
         F.count_if(copies > 1).alias("repeated_keys"),
         or_zero(F.sum(copies - 1)).alias("extra_rows"),
+        *more,
     )
 
 

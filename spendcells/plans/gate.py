@@ -41,18 +41,18 @@ def measure_lake(lake: Lake, expected: Expectations = DEFAULT_EXPECTATIONS) -> d
     The measurements run side by side. Those that the audits took of these very rows are reused.
     """
     customers, gold = lake.silver_customers.read(), lake.gold.read()
+    bronze_ids = bronze_id_totals(lake)
     parts = in_parallel(
         lake.spark,
         lambda: _segment_totals(gold, customers, expected),
-        lambda: _bronze_totals(lake, customers, expected),
+        lambda: _bronze_totals(lake, bronze_ids, customers, expected),
         lambda: stored_gold_totals(lake, gold, expected.categories_per_month),
-        lambda: survivor_totals(lake, lake.survivors.read()),
-        lambda: _id_totals(read_silver(lake), "txn_id", "silver_rows"),
+        lambda: _silver_totals(lake, bronze_ids),
         lambda: _id_totals(customers, "customer_id", "customers"),
         lambda: measure(id_coverage(customers, expected), customer_ids_off_range=F.count("*")),
         lambda: measure(attribute_mix(customers, expected), attribute_values_off_mix=F.count_if(~F.col("passed"))),
     )
-    return {name: value for part in parts for name, value in part.items() if name != "net_spend"}
+    return {name: value for part in parts for name, value in part.items()}
 
 
 def checks_of(totals: Mapping[str, int], strict: bool, exact_totals: Mapping[str, int]) -> list[Check]:
@@ -119,8 +119,16 @@ def _id_totals(df: DataFrame, id_column: str, rows_name: str) -> dict[str, int]:
     return {rows_name: totals.rows, f"repeated_{id_column}s": totals.repeated_keys}
 
 
-def _bronze_totals(lake: Lake, customers: DataFrame, expected: Expectations) -> dict[str, int]:
-    ids = bronze_id_totals(lake)
+def _silver_totals(lake: Lake, bronze_ids: Mapping[str, int]) -> dict[str, int]:
+    """Survivors with the number and checksum of Bronze's distinct ids hold each once. Any others are grouped by id."""
+    totals = survivor_totals(lake, lake.survivors.read())
+    del totals["net_spend"]
+    if (totals.pop("ids"), totals.pop("id_checksum")) == (bronze_ids["distinct_keys"], bronze_ids["id_checksum"]):
+        return {**totals, "repeated_txn_ids": 0}
+    return {**totals, **_id_totals(read_silver(lake), "txn_id", "silver_rows")}
+
+
+def _bronze_totals(lake: Lake, ids: Mapping[str, int], customers: DataFrame, expected: Expectations) -> dict[str, int]:
     levels = anomaly_levels(read_bronze(lake), customers, expected, ids["extra_rows"]).collect()
     return {
         "bronze_rows": ids["rows"],

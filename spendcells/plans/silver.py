@@ -120,12 +120,12 @@ def read_rejects(lake: Lake) -> DataFrame:
 
 
 def bronze_id_totals(lake: Lake) -> dict[str, int]:
-    """The ``key_totals`` of the stored Bronze transactions."""
+    """The ``key_totals`` of the stored Bronze transactions, and a checksum of their distinct ids."""
     return lake.measure_once("bronze_ids", read_bronze(lake), _id_totals)
 
 
 def survivor_totals(lake: Lake, stored: DataFrame) -> dict:
-    """The rows in each part of the stored survivors, the rejects by reason, and Silver's categories and net spend."""
+    """Of the stored survivors: the rows by part and reason, Silver's categories and net spend, and an id checksum."""
     reason = F.col("reason")
     is_reject = (F.col("part") == REJECTED_PART) & reason.isNotNull()
     is_accepted = (F.col("part") == ACCEPTED_PART) & reason.isNull()
@@ -135,6 +135,8 @@ def survivor_totals(lake: Lake, stored: DataFrame) -> dict:
         **{f"{name}_rejects": F.count_if(is_reject & (reason == name)) for name in REJECT_REASONS},
         "silver_categories": F.size(F.collect_set(F.when(is_accepted, F.col("merchant_category")))),
         "net_spend": or_zero(F.sum(F.when(is_accepted, F.col("amount")))).cast("string"),
+        "ids": F.count("*"),
+        "id_checksum": _id_checksum(),
     }
     return lake.measure_once("silver", stored, lambda rows: measure(rows, **totals))
 
@@ -190,4 +192,8 @@ def silver_rejects(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def _id_totals(bronze: DataFrame) -> dict[str, int]:
-    return key_totals(bronze, ["txn_id"]).first().asDict()
+    return key_totals(bronze, ["txn_id"], _id_checksum().alias("id_checksum")).first().asDict()
+
+
+def _id_checksum() -> Column:
+    return F.bit_xor(F.xxhash64("txn_id"))
