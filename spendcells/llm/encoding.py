@@ -1,6 +1,9 @@
 """Turning batches of texts into token ids inside a task."""
 
 import os
+import string
+from collections.abc import Callable
+from enum import Enum, auto
 from functools import cached_property
 from pathlib import Path
 
@@ -25,22 +28,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-class Encoder:
-    """A ``tokenizers`` JSON file, read where the job is submitted and sent to the workers.
+class Reuse(Enum):
+    """What a worker encodes only once. That gives the same ids several times faster, if the tokenizer allows it."""
+
+    NOTHING = auto()
+    # For a tokenizer that drops white space and never joins across it.
+    WORDS = auto()
+    # For one that also lower-cases, and parts letters from punctuation.
+    BARE_WORDS = auto()
+
 
-    Set ``by_word`` for a tokenizer that drops white space and never joins across it. Each distinct
-    word is then encoded once per worker, which gives the same ids several times faster.
-    """
+class Encoder:
+    """A ``tokenizers`` JSON file, read where the job is submitted and sent to the workers."""
 
-    def __init__(self, path: str | Path, by_word: bool = False) -> None:
+    def __init__(self, path: str | Path, reuse: Reuse = Reuse.NOTHING) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = by_word
+        self._reuse = reuse
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each whole text, without special tokens around them."""
-        ids = self._encode_by_word(texts) if self._by_word else self._encode_each(texts)
+        if self._reuse == Reuse.NOTHING:
+            ids = self._encode_each(texts)
+        else:
+            ids = _word_by_word(texts, self._ids_of_words if self._reuse == Reuse.WORDS else self._ids_by_bare_words)
         flat, bounds = ids.values.to_numpy(), ids.offsets.to_pylist()
         return [flat[start:end] for start, end in zip(bounds, bounds[1:])]
 
@@ -61,11 +73,11 @@ class Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
 
-    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        word_ids = self._ids_of_words(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(word_ids.offsets.take(words.offsets), word_ids.values)
+    def _ids_by_bare_words(self, words: pa.Array) -> pa.ListArray:
+        """Only plain ASCII words are taken apart, since no normalisation can treat those differently."""
+        letters, marks = pc.ascii_rtrim(words, ".,"), pc.ascii_ltrim(words, string.ascii_letters)
+        spaced = pc.binary_join_element_wise(pc.ascii_lower(letters), marks, " ")
+        return _word_by_word(pc.if_else(pc.ascii_is_alpha(letters), spaced, words), self._ids_of_words)
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
         if len(self._known_words) > MAX_KNOWN_WORDS:
@@ -80,3 +92,10 @@ class Encoder:
         self._known_words = pa.concat_arrays([self._known_words, new_words])
         self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(new_words)])
         return self._known_ids.take(places)
+
+
+def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    coded = words.flatten().dictionary_encode()
+    word_ids = encode_distinct(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(word_ids.offsets.take(words.offsets), word_ids.values)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendcells.llm.corpus import read_table
 from spendcells.llm.embedding_dedup import Linking, embedding_groups
-from spendcells.llm.encoding import Encoder, tokenizer_file
+from spendcells.llm.encoding import Encoder, Reuse, tokenizer_file
 from spendcells.llm.line_dedup import dedupe_lines
 from spendcells.llm.mixing import Mix, cyclic_weights, plan_mix
 from spendcells.llm.neighbours import Search, nearest_neighbours
@@ -92,7 +92,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_listing(docs: DataFrame) -> DataFrame:
     """The documents packed with the production tokenizer, with a checksum in place of each piece's ids."""
-    pieces = pack_documents(docs, Encoder(tokenizer_file(PACKING_TOKENIZER), by_word=True), PACKING)
+    pieces = pack_documents(docs, Encoder(tokenizer_file(PACKING_TOKENIZER), Reuse.BARE_WORDS), PACKING)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy")
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from spendcells.llm import encoding
-from spendcells.llm.encoding import Encoder, tokenizer_file
+from spendcells.llm.encoding import Encoder, Reuse, tokenizer_file
 from spendcells.llm.packing import ID_TYPE, Packing, Piece, assemble_sequences, balance, pack_documents
 from spendcells.llm.queries import PACKING_TOKENIZER, packed_pieces
 from tests.helpers import rows
@@ -51,14 +51,17 @@ def test_any_lengths_fill_the_fewest_sequences(doc_tokens, length):
     assert len(filled) == ceil(sum(doc_tokens) / length) and max(filled.values(), default=0) <= length
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(PACKING_TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_ids_are_the_tokenizers_own_even_when_known_words_are_forgotten(monkeypatch, name, by_word):
+@pytest.mark.parametrize(
+    ("name", "reuse"),
+    [(PACKING_TOKENIZER, Reuse.WORDS), (PACKING_TOKENIZER, Reuse.BARE_WORDS), ("byte_bpe_50k.json", Reuse.NOTHING)],
+)
+def test_ids_are_the_tokenizers_own_even_when_known_words_are_forgotten(monkeypatch, name, reuse):
     monkeypatch.setattr(encoding, "MAX_KNOWN_WORDS", 50)
     draw = random.Random(0)
     # Made-up strings that put marks, cases and every kind of space next to one another.
-    parts = [*"aB'sΣİ1. \t\n\x0b\x1c\x85\xa0 ́가😀", "<|endoftext|>"]
+    parts = [*"aB'sΣİ1. \t\n\x0b\x1c\x85\xa0 ́가😀", "<|endoftext|>", "<|ENDOFTEXT|>", " The", ", ", "., "]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(400)]
-    encoder, column = Encoder(tokenizer_file(name), by_word), pa.array(texts)
+    encoder, column = Encoder(tokenizer_file(name), reuse), pa.array(texts)
     encoded = [ids.tolist() for start in range(0, 400, 40) for ids in encoder.encode(column[start : start + 40])]
     assert encoded == ids_of(texts, name)
 
@@ -78,7 +81,7 @@ def test_the_corpus_is_packed_whole_with_under_one_sequence_of_padding(spark, me
 def test_odd_rows_come_back_from_the_sequences_under_any_batching(spark, configure):
     made = odd_documents() + [doc(number, prose(number, 20)) for number in range(60)]
     packing = Packing(length=64, pool_docs=20, part_bytes=700)
-    encoder = Encoder(tokenizer_file(PACKING_TOKENIZER), by_word=True)
+    encoder = Encoder(tokenizer_file(PACKING_TOKENIZER), Reuse.BARE_WORDS)
     pieces = pack_documents(documents(spark, made), encoder, packing)
     assembled = assemble_sequences(pieces, packing).collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assembled}
