@@ -23,6 +23,8 @@ from spendcells.sources.scratch import materialize, scratch
 
 # A group is heavy if it fills more than one part in this many of a shard, which also bounds their number.
 HEAVY_PARTS = 256
+# A lane has about this many groups for each shard, which is enough for its heap to end level.
+LANE_GROUPS_PER_SHARD = 128
 
 _HEAVY_LANE = -1
 
@@ -39,9 +41,7 @@ def schedule(sizes: Sequence[int], loads: Sequence[float], favoured: int = 0) ->
     return chosen
 
 
-def plan_shards(
-    docs: DataFrame, shards: int, group: Column | str = "text", groups_per_lane: int = 50_000, seed: int = 0
-) -> DataFrame:
+def plan_shards(docs: DataFrame, shards: int, group: Column | str = "text", seed: int = 0) -> DataFrame:
     """Place every row of ``docs`` (``doc_id``, ``text``) in a shard, rows with equal ``group`` in the same one.
 
     Returns ``row_key``, ``doc_id``, ``size`` (the text's UTF-8 bytes and one for a line end),
@@ -69,7 +69,7 @@ def plan_shards(
             )
         )
         groups = store(rows.groupBy("group").agg(F.sum("size").alias("size")))
-        placed = materialize(join_skewed(rows, store(_place_groups(groups, shards, groups_per_lane)), "group"))
+        placed = materialize(join_skewed(rows, store(_place_groups(groups, shards)), "group"))
     slotted = with_total_before(placed, "shard", "draw", "row_key", F.lit(1), "slot")
     return slotted.select("row_key", "row_key.doc_id", "size", "text_crc32", "shard", "slot")
 
@@ -84,9 +84,9 @@ def write_shards(docs: DataFrame, plan: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _place_groups(groups: DataFrame, shards: int, groups_per_lane: int) -> DataFrame:
+def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
     count, total = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    lanes = max(ceil(count / groups_per_lane), 1)
+    lanes = max(ceil(count / (LANE_GROUPS_PER_SHARD * shards)), 1)
     is_heavy = F.col("size") > total / (HEAVY_PARTS * shards)
     heavy = sorted((row.size for row in groups.where(is_heavy).collect()), reverse=True)
     empty = [0.0] * shards

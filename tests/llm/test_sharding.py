@@ -41,7 +41,7 @@ def test_the_corpus_is_level_and_equal_texts_stay_together(spark, medium_data):
 
 def test_many_lanes_level_the_shards_around_an_oversized_group(spark):
     made = [doc(n, "copy" * 10 if n % 3 == 0 else str(n) * (n % 17 + 1)) for n in range(9_000)]
-    *others, largest = loads(plan_shards(documents(spark, made), 4, groups_per_lane=500))
+    *others, largest = loads(plan_shards(documents(spark, made), 4))
     assert largest == 3_000 * 41 and others[-1] < 1.002 * others[0]
 
 
