@@ -38,7 +38,9 @@ def row_key(docs: DataFrame) -> Column:
     """
     values = [F.col("`{}`".format(name.replace("`", "``"))).cast("string") for name in docs.columns]
     content = F.xxhash64(*values, *[value.isNull() for value in values])
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", content.alias("content")).alias("row_key")
+    # With nullable fields it has the type of a stored key. A cast in a join would cost a second shuffle.
+    as_stored = f"struct<unnamed: boolean, doc_id: {docs.select('doc_id').dtypes[0][1]}, content: long>"
+    return F.struct(F.col("doc_id").isNull(), "doc_id", content).cast(as_stored).alias("row_key")
 
 
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:

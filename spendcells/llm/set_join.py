@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +39,12 @@ TILE_ROWS = 2_000
 PARITY = ("low_parity", "high_parity")
 _ENTRY = ("id", "size", "place", *PARITY)
 
-# Gives ``id`` and ``tokens`` for a frame of distinct ids.
-TokenSource = Callable[[DataFrame], DataFrame]
+
+class Source(NamedTuple):
+    """Where the sets come from: ``fetch`` adds the ``content`` to distinct ids, and ``tokenize`` makes it a set."""
+
+    fetch: Callable[[DataFrame], DataFrame]
+    tokenize: Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -109,7 +114,7 @@ def signatures(df: DataFrame, hashes: str, rank: Callable[[Column], Column], jac
     return ranked.withColumns({"prefix": prefix, "digest": F.xxhash64("ranked")}).drop(hashes, "ranked")
 
 
-def later_matches(sets: DataFrame, tokens_of: TokenSource, jaccard: Jaccard, passes: int, store: Store) -> DataFrame:
+def later_matches(sets: DataFrame, source: Source, jaccard: Jaccard, passes: int, store: Store) -> DataFrame:
     """The ``id`` of every set that is similar to one with a smaller id. ``sets`` is stored, with ``signatures``.
 
     The main join runs in ``passes`` parts, one after another, so that only one part's shuffle is on disk.
@@ -126,21 +131,27 @@ def later_matches(sets: DataFrame, tokens_of: TokenSource, jaccard: Jaccard, pas
     witnessed = meetings.groupBy("id", "other_id", "witnesses").count().where(F.col("count") >= F.col("witnesses"))
     candidates = store(witnessed.select("id", "other_id"))
 
+    return _settled(candidates, in_crowds, source, jaccard, store)
+
+
+def _settled(candidates: DataFrame, in_crowds: DataFrame, source: Source, jaccard: Jaccard, store: Store) -> DataFrame:
+    """Verify one likely pair per set, and then, sweep by sweep, the other pairs of the sets that are still open."""
     involved = candidates.select(F.explode(F.array("id", "other_id")).alias("id")).unionAll(in_crowds.select("id"))
-    tokens = store(tokens_of(involved.distinct()))
-    likely = candidates.unionAll(_pairs_with_leaders(in_crowds, jaccard, store))
-    tried = store(likely.groupBy("id").agg(F.min("other_id").alias("other_id")))
-    matched = store(_verified(tried, tokens, jaccard))
+    contents = store(source.fetch(involved.distinct()))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return store(_similar(store(pairs), contents, source.tokenize, jaccard))
 
+    likely = candidates.unionAll(_pairs_with_leaders(in_crowds, jaccard, store))
+    matched = verified(likely.groupBy("id").agg(F.min("other_id").alias("other_id")))
     offered = store(_with_sweep(in_crowds, store))
-    for sweep in range(offered.agg(F.max("sweep")).first()[0] or 1):
+    for sweep in range(1, (offered.agg(F.max("sweep")).first()[0] or 1) + 1):
         unsettled = store(in_crowds.join(matched, "id", "left_anti"))
-        members = offered.where(F.col("sweep") == sweep + 1)
-        later, earlier = in_tiles(unsettled, members, "id", TILE_ROWS, store)
+        later, earlier = in_tiles(unsettled, offered.where(F.col("sweep") == sweep), "id", TILE_ROWS, store)
         pairs = _earlier_candidates(later.join(_as_other(earlier), list(TILE)), jaccard)
-        if not sweep:
+        if sweep == 1:
             pairs = pairs.unionAll(candidates.join(matched, "id", "left_anti"))
-        matched = matched.unionAll(store(_verified(store(pairs.distinct()), tokens, jaccard)))
+        matched = matched.unionAll(verified(pairs.distinct()))
     return matched
 
 
@@ -182,12 +193,15 @@ def _earlier_candidates(pairs: DataFrame, jaccard: Jaccard) -> DataFrame:
     return pairs.where((F.col("other_id") < F.col("id")) & jaccard.may_match()).select("id", "other_id")
 
 
-def _verified(pairs: DataFrame, tokens: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _similar(
+    pairs: DataFrame, contents: DataFrame, tokenize: Callable[[Column], Column], jaccard: Jaccard
+) -> DataFrame:
     """The later ids of the stored pairs that are similar, by their tokens themselves and not by hashes."""
-    others = tokens.select(F.col("id").alias("other_id"), F.col("tokens").alias("other_tokens"))
-    both = join_skewed(join_skewed(pairs, tokens, "id"), others, "other_id", probe=pairs)
-    shared = F.size(F.array_intersect("tokens", "other_tokens"))
-    return both.where(jaccard.reaches(shared, F.size("tokens") + F.size("other_tokens"))).select("id").distinct()
+    others = contents.withColumnsRenamed({"id": "other_id", "content": "other_content"})
+    both = join_skewed(join_skewed(pairs, contents, "id"), others, "other_id", probe=pairs)
+    tokens, other_tokens = tokenize(F.col("content")), tokenize(F.col("other_content"))
+    is_similar = jaccard.reaches(F.size(F.array_intersect(tokens, other_tokens)), F.size(tokens) + F.size(other_tokens))
+    return both.groupBy("id").agg(F.bool_or(is_similar).alias("is_similar")).where("is_similar").select("id")
 
 
 def _as_other(entries: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from spendcells.llm.prefix_sums import with_total_before
 from spendcells.llm.sampling import bounded_sample
 from spendcells.llm.tiles import TILE, in_tiles
 from spendcells.sources.scratch import materialize
-from tests.helpers import largest_partition, rows
+from tests.helpers import largest_partition, plan_of, rows
 from tests.llm.helpers import documents, odd_documents, smallest_reachable, table, with_clashing_columns
 
 
@@ -22,6 +22,11 @@ def test_rows_survive_a_round_trip_through_their_keys(spark):
     assert Counter(map(repr, back.collect())) == Counter(map(repr, docs.collect()))
 
 
+def test_texts_are_shuffled_once_to_meet_stored_decisions(spark, no_broadcast):
+    docs = documents(spark, odd_documents()[:3])
+    assert plan_of(with_decisions(docs, materialize(docs.select(row_key(docs))))).count("Exchange") == 2
+
+
 def test_a_null_in_another_place_makes_another_key(spark):
     docs = table(spark, "doc_id long, a string, b string", [(1, "x", None), (1, None, "x"), (1, "x", "")])
     assert docs.select(row_key(docs)).distinct().count() == 3
