@@ -6,6 +6,7 @@ one struct, so their names never meet the operator's own.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,8 +37,10 @@ def row_key(docs: DataFrame) -> Column:
 
     It is never null. It sorts by ``doc_id``, null last, and rows of one id by their hashes.
     """
-    values = [F.col("`{}`".format(name.replace("`", "``"))).cast("string") for name in docs.columns]
-    content = F.xxhash64(*values, *[value.isNull() for value in values])
+    # Going by position copes with any column names, even repeated ones. As text, any type can be hashed.
+    places = [f"c{place}" for place in range(len(docs.columns))]
+    values = F.struct("*").cast(StructType([StructField(place, StringType()) for place in places]))
+    content = F.xxhash64(values, *[values[place].isNull() for place in places])
     # With nullable fields it has the type of a stored key. A cast in a join would cost a second shuffle.
     as_stored = f"struct<unnamed: boolean, doc_id: {docs.select('doc_id').dtypes[0][1]}, content: long>"
     return F.struct(F.col("doc_id").isNull(), "doc_id", content).cast(as_stored).alias("row_key")

@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash: fingerprints that differ in few bits link, and links form groups."""
 
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     needs make one shingle, and no words give 0.
     """
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*[words[shift:] for shift in range(min(shingle_words, len(words)))]))
+    width = min(shingle_words, len(words))
+    shingles = map(b" ".join, zip(*[islice(words, shift, None) for shift in range(width)]))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
     votes = np.zeros(BITS, np.int64)
     for start in range(0, len(hashes), _SHINGLES_PER_BLOCK):

@@ -17,6 +17,7 @@ from tests.llm.helpers import documents, odd_documents, smallest_reachable, tabl
 
 def test_rows_survive_a_round_trip_through_their_keys(spark):
     docs = with_clashing_columns(documents(spark, odd_documents())).withColumn("tags", F.create_map(F.lit(1), "lang"))
+    docs = docs.select("*", F.lit(None).alias("twice"), F.lit(2).alias("twice"))
     back = restored(with_decisions(docs, docs.select(row_key(docs))))
     assert back.columns == docs.columns
     assert Counter(map(repr, back.collect())) == Counter(map(repr, docs.collect()))
