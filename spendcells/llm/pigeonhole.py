@@ -6,9 +6,9 @@ thresholds are. So each code may pick those that promise it the fewest candidate
 partition in which it is common. See Qin et al., "GPH: Similarity Search in Hamming Space", 2018.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, combinations
+from itertools import combinations
 from math import comb
 
 import numpy as np
@@ -41,7 +41,7 @@ def close_pairs(codes: DataFrame, distance: int, store: Store, partitions: int |
     count = codes.count()
     together = _summed(codes, lambda bits: (bits.T @ bits).ravel(), BITS * BITS).reshape(BITS, BITS)
     groups = correlated_groups(together, count, partitions or cheapest_partition_count(count, distance))
-    pieces = [piece for group in groups for piece in batched(group, HISTOGRAM_BITS)]
+    pieces = [piece for group in groups for piece in _pieces(group)]
     counts = _summed(codes, lambda bits: _histograms(bits, pieces), len(pieces) << HISTOGRAM_BITS)
     estimator = Estimator(groups, dict(zip(pieces, counts.reshape(len(pieces), -1))), count, distance)
 
@@ -111,7 +111,7 @@ class Estimator:
         for number, group in enumerate(self.groups):
             at_distance = np.zeros((reach, len(bits)))
             at_distance[0] = self.count
-            for piece in batched(group, HISTOGRAM_BITS):
+            for piece in _pieces(group):
                 shares = self._shares_by_distance(piece, reach)[:, _values(bits, piece)]
                 at_distance = np.array([(at_distance[: d + 1] * shares[d::-1]).sum(axis=0) for d in range(reach)])
             probes = np.array([comb(len(group), flipped) for flipped in range(reach)])
@@ -173,6 +173,10 @@ def _bit_matrix(codes: pa.Array) -> np.ndarray:
     return ((codes.to_numpy()[:, None] >> np.arange(BITS)) & 1).astype(float)
 
 
+def _pieces(group: Bits) -> list[Bits]:
+    return [group[start : start + HISTOGRAM_BITS] for start in range(0, len(group), HISTOGRAM_BITS)]
+
+
 def _values(bits: np.ndarray, piece: Bits) -> np.ndarray:
     return (bits[:, piece] @ 2.0 ** np.arange(len(piece))).astype(int)
 
@@ -181,7 +185,7 @@ def _histograms(bits: np.ndarray, pieces: list[Bits]) -> np.ndarray:
     return np.concatenate([np.bincount(_values(bits, piece), minlength=1 << HISTOGRAM_BITS) for piece in pieces])
 
 
-def _summed(codes: DataFrame, measure, size: int) -> np.ndarray:
+def _summed(codes: DataFrame, measure: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """The sum over all codes of ``measure``, which maps a matrix of bits to ``size`` counts."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Running totals in a random order, for groups that are far too large for one task."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Each group is cut into at least this many ranges for every shuffle partition.
@@ -28,5 +28,5 @@ def with_total_before(df: DataFrame, group: str, draw: str, tie: str, value: Col
     return ranged.join(starts, "_range").select(*df.columns, before.alias(name))
 
 
-def _sum_before(value: Column, window) -> Column:
+def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
