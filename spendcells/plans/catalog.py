@@ -1,6 +1,7 @@
 """Catalog entries for the lake's tables, so that they can be queried by name in Spark SQL."""
 
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,8 @@ _REJECT_COLUMNS = (
     "txn_id, customer_id, txn_date, merchant_id, merchant_category_raw AS merchant_category, "
     "amount_raw AS amount, reason"
 )
+# Defining a table takes several statements, so jobs that share a process and a namespace take turns.
+_REGISTERING = Lock()
 
 
 def create_namespace(lake: Lake, namespace: str) -> None:
@@ -26,8 +29,12 @@ def create_namespace(lake: Lake, namespace: str) -> None:
 
 def register_tables(lake: Lake, namespace: str) -> None:
     """Point one table or view per output at its present rows, columns and format. Call it again after later writes."""
-    create_namespace(lake, namespace)
+    with _REGISTERING:
+        create_namespace(lake, namespace)
+        _register_outputs(lake, namespace)
 
+
+def _register_outputs(lake: Lake, namespace: str) -> None:
     def view(name: str, select: str) -> None:
         lake.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {select}")
 
