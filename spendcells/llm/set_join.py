@@ -107,7 +107,8 @@ def signatures(df: DataFrame, hashes: str, rank: Callable[[Column], Column], jac
             "size": F.size(hashes),
             "low_parity": parity(bits + unused),
             "high_parity": parity(unused + bits),
-            "ranked": F.sort_array(F.transform(hashes, rank)),
+            # Keys that are known not to be null are sorted as primitives.
+            "ranked": F.sort_array(F.transform(hashes, lambda token: F.coalesce(rank(token), F.lit(0)))),
         }
     )
     prefix = F.slice("ranked", 1, jaccard.prefix_length(F.col("size")).cast("int"))
