@@ -22,7 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcells.llm.tiles import TILE, in_tiles
+from spendcells.operators.hot_keys import hot_keys
 from spendcells.operators.joins import join_skewed
+from spendcells.operators.rows import literal_rows
 from spendcells.sources.scratch import Store
 
 # A prefix gets one more token, and must share one more, for every so many tokens of the set.
@@ -70,16 +72,28 @@ class Jaccard:
         """The shorter prefix that covers partners at least as large."""
         return size - _ceil_times(size, 2 * self.threshold / (1 + self.threshold)) + self.witnesses(size)
 
+    def is_indexed(self) -> Column:
+        """Whether an entry lies in that shorter prefix."""
+        return F.col("place") < self.index_length(F.col("size"))
+
+    def partner_sizes(self) -> tuple[Column, Column]:
+        """The least and greatest size of a partner, no larger than the set itself, that an entry can witness."""
+        size = F.col("size")
+        smallest = _ceil_times(size, self.threshold)
+        most_shared = size - F.col("place") - 1 + self.witnesses(size)
+        largest = F.least(size, _ceil_times(most_shared, 1 + 1 / self.threshold) - size)
+        return smallest, F.greatest(smallest, largest)
+
     def may_match(self) -> Column:
-        """The length, parity and positional filters, on an entry beside an ``other_`` entry of the same token."""
+        """The parity, length and positional filters, on an entry beside an ``other_`` entry of the same token."""
         size, other_size = F.col("size"), F.col("other_size")
         total, smaller = size + other_size, F.least(size, other_size)
         flipped = [F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in PARITY]
         undisputed = F.shiftright(total - flipped[0] - flipped[1], 1)
         following = F.least(size - F.col("place"), other_size - F.col("other_place")) - 1
         return (
-            self.reaches(smaller, total)
-            & self.reaches(undisputed, total)
+            self.reaches(undisputed, total)
+            & self.reaches(smaller, total)
             & self.reaches(following + self.witnesses(smaller), total)
         )
 
@@ -121,13 +135,12 @@ def later_matches(sets: DataFrame, source: Source, jaccard: Jaccard, passes: int
     The main join runs in ``passes`` parts, one after another, so that only one part's shuffle is on disk.
     """
     entries = sets.select("*", F.posexplode("prefix").alias("place", "bucket")).select("bucket", *_ENTRY)
-    is_indexed = F.col("place") < jaccard.index_length(F.col("size"))
-    crowded = store(_crowded_tokens(entries.where(is_indexed)))
+    crowded = store(_crowded_tokens(entries, jaccard))
     in_crowds = store(join_skewed(entries, crowded, "bucket", "left_semi"))
     apart = join_skewed(entries, crowded, "bucket", "left_anti")
 
     parts = [apart.where(F.col("bucket") % passes == part) for part in range(passes)]
-    meetings = reduce(DataFrame.unionAll, [store(_meetings(part, part.where(is_indexed), jaccard)) for part in parts])
+    meetings = reduce(DataFrame.unionAll, [store(_meetings(part, jaccard)) for part in parts])
     # A pair that lacks a witness here shares a crowded token, and is found in the crowds.
     witnessed = meetings.groupBy("id", "other_id", "witnesses").count().where(F.col("count") >= F.col("witnesses"))
     candidates = store(witnessed.select("id", "other_id"))
@@ -164,18 +177,30 @@ def _with_sweep(in_crowds: DataFrame, store: Store) -> DataFrame:
     return sized.select(*in_crowds.columns, sweep.alias("sweep"))
 
 
-def _crowded_tokens(indexed: DataFrame) -> DataFrame:
-    probed = indexed.where(F.pmod(F.xxhash64("id"), F.lit(CROWD_PROBE)) == 0)
+def _crowded_tokens(entries: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The tokens that would yield too many pairs, or send too many entries to one task."""
+    probed = entries.where(jaccard.is_indexed() & (F.pmod(F.xxhash64("id"), F.lit(CROWD_PROBE)) == 0))
     is_crowded = (F.max("count") >= CROWD_OF_ONE_SIZE) | (F.sum("count") >= CROWD_IN_ALL)
     tokens = probed.groupBy("bucket", "size").count().groupBy("bucket").agg(is_crowded.alias("is_crowded"))
-    return tokens.where("is_crowded").select("bucket")
+    hot = literal_rows(entries.sparkSession, [(token,) for token in hot_keys(entries, "bucket")], "bucket long")
+    return tokens.where("is_crowded").select("bucket").unionAll(hot)
+
 
+def _meetings(entries: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """A row for each prefix token that a set shares with a smaller one, if the two pass the filters.
 
-def _meetings(probes: DataFrame, index: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """A row for each prefix token that a set shares with a smaller one, if the two pass the filters."""
+    Sizes fall into bands that double. An entry is indexed under its token and its own band, and
+    probes the bands that a partner can lie in, so most pairs of unlike sizes are never formed.
+    """
     size, other_size = F.col("size"), F.col("other_size")
+    banded = entries.withColumn("band", F.explode(F.sequence(*map(_band, jaccard.partner_sizes()))))
+    keyed = banded.withColumn("bucket", F.xxhash64("bucket", "band")).repartition("bucket")
+    is_indexed = jaccard.is_indexed() & (F.col("band") == _band(size))
+    # Both sides read one shuffle. A plain filter would be pushed in front of it, and give the index its own.
+    index = keyed.withColumn("place", F.explode(F.when(is_indexed, F.array("place")))).drop("band")
     is_larger = (size > other_size) | ((size == other_size) & (F.col("id") > F.col("other_id")))
-    met = probes.join(_as_other(index), "bucket").where(is_larger & jaccard.may_match())
+    in_band = F.call_function("shiftright", other_size, F.col("band")) == 1
+    met = keyed.join(_as_other(index), "bucket").where(jaccard.may_match() & is_larger & in_band)
     return met.select(
         F.greatest("id", "other_id").alias("id"),
         F.least("id", "other_id").alias("other_id"),
@@ -183,6 +208,11 @@ def _meetings(probes: DataFrame, index: DataFrame, jaccard: Jaccard) -> DataFram
     )
 
 
+def _band(size: Column) -> Column:
+    """The place of the size's highest bit. Adding a half keeps rounding away from the powers of two."""
+    return F.log2(size + 0.5).cast("int")
+
+
 def _pairs_with_leaders(in_crowds: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     """Each set beside the earliest of its own size that has the same crowded token."""
     members = in_crowds.withColumn("crowd", F.xxhash64("bucket", "size"))
