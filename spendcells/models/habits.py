@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from spendcells.analytics.dominance import dominant_cells
 from spendcells.functions.dates import month_index
 from spendcells.functions.numbers import or_zero, ratio
+from spendcells.operators.task_sizes import spread, tasks_for
 from spendcells.schema import CATEGORIES, CUSTOMER_MONTH
 
 # Spend is modelled on a logarithmic scale, where no month counts as further than this from the usual.
 LARGEST_GAP = 1.0
 # A share counts half if it rests on this many transactions of one month, or on twice as many of all months.
 PRIOR_TXNS = 4
+# The features are sorted once per window, all in one stage, which takes about 3 kB for a cell.
+CELLS_PER_TASK = 50_000
 
 
 def category_habits(gold: DataFrame) -> DataFrame:
@@ -104,7 +107,7 @@ def _all_categories(gold: DataFrame) -> DataFrame:
     is_own = F.col("category") == F.col("merchant_category")
     values = {"spend": F.greatest("spend", F.lit(0)), "txns": F.col("txns"), "leads": F.col("is_dominant")}
     return (
-        gold.repartition("customer_id")
+        spread(gold, tasks_for(gold, CELLS_PER_TASK), "customer_id")
         .withColumn("category", F.explode(categories))
         .groupBy(*CUSTOMER_MONTH, "category")
         .agg(*[or_zero(F.sum(F.when(is_own, value.cast("double")))).alias(name) for name, value in values.items()])
