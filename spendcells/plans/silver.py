@@ -99,7 +99,8 @@ def split_doubtful(
 
 def clean(bronze: DataFrame, customers: DataFrame) -> DataFrame:
     """The screened survivors of Bronze."""
-    return screen(survivors(bronze), customers, probe=bronze)
+    doubtful, plain = split_doubtful(bronze.select(*TXN_COLUMNS), customers)
+    return screen(survivors(doubtful), customers, probe=bronze).unionByName(with_clean_values(plain))
 
 
 def with_part(screened: DataFrame) -> DataFrame:
