@@ -20,6 +20,7 @@ from spendcells.models.artifacts import report_metrics, save_with_model
 from spendcells.models.habits import LARGEST_GAP, category_habits, leader_habits, spend_habits
 from spendcells.operators.checks import measure
 from spendcells.operators.rows import literal_rows
+from spendcells.operators.task_sizes import small_scans
 from spendcells.plans.layers import load_gold
 from spendcells.schema import CATEGORIES, CELL_KEY, CUSTOMER_MONTH
 from spendcells.sources.scratch import materialize, work_folder
@@ -133,7 +134,8 @@ def next_month_spend_forecast(spark: SparkSession, data_dir: str, root: str | No
 
 def _split(gold: DataFrame, last_month: str) -> tuple[DataFrame, DataFrame]:
     """The cells that may be learned from, and what each customer really did in the month after."""
-    cells = materialize(gold.select(*CELL_KEY, "txns", "spend", "customer_month_spend", "is_dominant"))
+    with small_scans(gold.sparkSession):
+        cells = materialize(gold.select(*CELL_KEY, "txns", "spend", "customer_month_spend", "is_dominant"))
     next_month = dominant_cells(cells).where(month_index(F.col("month")) == month_index(F.lit(last_month)) + 1)
     held_out = next_month.select(
         "customer_id",
