@@ -1,7 +1,7 @@
 """Alerts when a customer's leading category by cumulative spend changes.
 
-Per-key streaming state would push every transaction of a fleet account through one task. Here a
-batch is summed per customer and arrival first, and the sums carried between batches are a table.
+Per-key streaming state would push every transaction of a fleet account through one task. Here such
+an account is summed per arrival first, and the sums carried between batches are a table.
 """
 
 from pyspark.ml.feature import QuantileDiscretizer
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcells.functions.dates import epoch_seconds
-from spendcells.operators.hot_keys import hot_keys
+from spendcells.operators.hot_keys import hot_keys, is_among
+from spendcells.operators.task_sizes import spread, tasks_for
 from spendcells.plans.lake import Lake
 from spendcells.schema import CATEGORIES_BY_NAME, MONEY
 from spendcells.sources.scratch import scratch
-from spendcells.sources.table import Table
+from spendcells.sources.table import COMPRESSION, Table
 from spendcells.streaming.transactions import (
     add_totals,
     arrival_ledger,
@@ -23,6 +24,9 @@ from spendcells.streaming.transactions import (
     start_batches,
 )
 
+# A task follows the sums of about this many transactions.
+ARRIVALS_PER_TASK = 200_000
+
 
 def alerts_table(lake: Lake) -> Table:
     """One row per change of a customer's leader."""
@@ -59,7 +63,7 @@ def start_switch_alerts(lake: Lake, inbox: str, every: str | None = None) -> Str
     ledger = arrival_ledger(lake, "switch_alert_ledger")
 
     def apply(batch: DataFrame, label: str) -> None:
-        with scratch(lake.spark) as store:
+        with scratch(lake.spark, COMPRESSION) as store:
             kept = record_first_arrivals(lake, ledger, batch, label, store)
             # The alerts go first, because a replay that still has to find them needs the old balances.
             alerts_table(lake).append(leader_changes(kept, balances.lookup(kept).drop("id_range")), label)
@@ -77,20 +81,22 @@ def _stretches(txns: DataFrame, opening: DataFrame) -> DataFrame:
     """Category sums per arrival, in stretches that each begin with a row, without a time, of the sums before it.
 
     Most customers have a single stretch. The arrivals of a hot one are cut at their quantiles, for
-    many tasks to share.
+    many tasks to share. The rows are shuffled once, and get a column per category only after that.
     """
-    arrivals = txns.select("customer_id", "arrived_at").distinct()
-    hot = hot_keys(arrivals, "customer_id")
-    steps = category_sums(txns, "customer_id", "arrived_at")
-    starts = opening.withColumn("stretch", F.lit(None).cast("double"))
+    keys, tasks = ["customer_id", "stretch", "arrived_at"], tasks_for(txns, ARRIVALS_PER_TASK)
+    hot = hot_keys(txns, "customer_id", tasks)
+    is_hot = is_among("customer_id", hot)
+    sums = opening.withColumns({"stretch": F.lit(None).cast("double"), "arrived_at": F.lit(None)})
     if hot:
-        is_hot, time = F.col("customer_id").isin(list(hot)), epoch_seconds(F.col("arrived_at"))
+        steps = category_sums(txns.where(is_hot), "customer_id", "arrived_at")
+        timed = steps.withColumn("time", epoch_seconds(F.col("arrived_at")))
         cutter = QuantileDiscretizer(numBuckets=max(hot.values()), inputCol="time", outputCol="stretch")
-        cuts = cutter.fit(arrivals.where(is_hot).withColumn("time", time))
-        steps = cuts.transform(steps.withColumn("time", time)).drop("time")
-        steps = steps.withColumn("stretch", F.when(is_hot, F.col("stretch")))
-        starts = starts.unionByName(_sums_before(steps.unionByName(starts, allowMissingColumns=True).where(is_hot)))
-    return steps.unionByName(starts, allowMissingColumns=True)
+        sums = cutter.fit(timed).transform(timed).drop("time").unionByName(sums)
+        sums = sums.unionByName(_sums_before(sums.where(is_hot)), allowMissingColumns=True)
+    summed = sums.unpivot(keys, list(CATEGORIES_BY_NAME), "merchant_category", "amount").dropna(subset="amount")
+    single = txns.where(~is_hot).select("customer_id", "arrived_at", "merchant_category", "amount")
+    entries = single.unionByName(summed, allowMissingColumns=True)
+    return category_sums(spread(entries, tasks, "customer_id", "stretch"), *keys)
 
 
 def _sums_before(steps: DataFrame) -> DataFrame:
