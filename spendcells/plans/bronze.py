@@ -68,12 +68,12 @@ def with_provenance(df: DataFrame, columns: Sequence[str], source_file: Column)
     )
 
 
-def deliver(lake: Lake, feed: Feed, rows: DataFrame) -> None:
+def deliver(lake: Lake, feed: Feed, rows: DataFrame, gzip: bool = False) -> None:
     """Put ``rows`` in the raw folder as the feed's CSV files, with a manifest of control totals."""
     staged = f"{lake.temp_dir}/{files.unique_name('delivery')}"
-    totals = write_csv(rows.select(*feed.columns), staged, feed.defect_totals())
+    totals = write_csv(rows.select(*feed.columns), staged, feed.defect_totals(), gzip=gzip)
     files.write_text(lake.spark, f"{staged}/{MANIFEST}", json.dumps(totals))
-    publish_folder(lake.spark, staged, f"{lake.raw_dir}/{feed.file_name}")
+    publish_folder(lake.spark, staged, f"{lake.raw_dir}/{feed.file_name}", (".csv", ".csv.gz"))
 
 
 def land(feed: Feed, path: str, table: Table, multiline: bool = False) -> DataFrame:

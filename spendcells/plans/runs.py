@@ -119,7 +119,7 @@ def _delivered(spark: SparkSession, data_dir: str, root: str | None = None) -> L
     with lake.lock():
         in_parallel(
             spark,
-            lambda: deliver(lake, TRANSACTIONS, read_input(spark, data_dir, TRANSACTIONS.input_name)),
+            lambda: deliver(lake, TRANSACTIONS, read_input(spark, data_dir, TRANSACTIONS.input_name), gzip=True),
             lambda: deliver(lake, CUSTOMERS, read_input(spark, data_dir, CUSTOMERS.input_name)),
         )
     return lake

@@ -87,7 +87,11 @@ def _join_quoted_breaks(lines: DataFrame, file: str) -> DataFrame:
 
 
 def write_csv(
-    df: DataFrame, folder: str, totals: Mapping[str, Column] | None = None, rows_per_file: int = ROWS_PER_FILE
+    df: DataFrame,
+    folder: str,
+    totals: Mapping[str, Column] | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+    gzip: bool = False,
 ) -> dict[str, Any]:
     """Write the frame to a new folder and return what was measured on the way.
 
@@ -105,18 +109,18 @@ def write_csv(
     (
         observed.write.options(**FORMAT, lineSep="\n", emptyValue="", maxRecordsPerFile=rows_per_file)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        .csv(folder)
+        .csv(folder, compression="gzip" if gzip else None)
     )
     return written.get
 
 
-def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
+def publish_folder(spark: SparkSession, staged: str, target: str, endings: tuple[str, ...] = (".csv",)) -> None:
     """Put a finished folder of CSV files in the place of ``target``.
 
     What was there is kept beside the staged folder's old place. A target that holds anything but
-    CSV files and their manifest is not ours to replace, and is refused.
+    files with these ``endings`` and their manifest is not ours to replace, and is refused.
     """
-    foreign = [name for name in files.list_names(spark, target) if not name.endswith(".csv") and name[0] != "_"]
+    foreign = [name for name in files.list_names(spark, target) if not name.endswith(endings) and name[0] != "_"]
     if foreign:
         raise FileExistsError(f"{target} holds other files than CSV: {', '.join(foreign)}")
     if files.exists(spark, target):
