@@ -125,7 +125,7 @@ def derive_gold(bronze: DataFrame, customers: DataFrame) -> DataFrame:
     Unknown customers drop out at the join with the master, after summing. That gives the same
     cells as rejecting their transactions one by one, without joining the transactions at all.
     """
-    return finish_cells(sum_cells(well_formed(bronze)), customers)
+    return finish_cells(sum_cells(well_formed(bronze)), customers, tasks_for(bronze, TXNS_PER_TASK))
 
 
 def gold_cells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
