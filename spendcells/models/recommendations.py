@@ -17,6 +17,7 @@ from spendcells.operators.joins import join_skewed
 from spendcells.operators.parallel import in_parallel
 from spendcells.operators.ranking import best_label, top_per_group, with_position
 from spendcells.operators.rows import expand_ranges, literal_rows
+from spendcells.operators.task_sizes import small_scans, spread, tasks_for
 from spendcells.plans.gold import with_month
 from spendcells.plans.layers import load_silver
 from spendcells.sources.scratch import materialize, work_folder
@@ -26,6 +27,10 @@ LIST_LENGTH = 10
 LIST_SCHEMA = "customer_id string, offer_rank int, merchant_id string, score double"
 # A customer's taste starts as everybody's, with the weight of this many purchases.
 PRIOR_PURCHASES = 2
+# Which of a category's first places a customer has used fits one number, so those need no join with the history.
+HEAD_PLACES = 64
+# A task ranks the candidates of about this many customers.
+CUSTOMERS_PER_TASK = 10_000
 
 
 def merchant_profiles(history: DataFrame) -> DataFrame:
@@ -59,17 +64,19 @@ def recommend(history: DataFrame, merchants: DataFrame, length: int = LIST_LENGT
         """Aggregate: the places of one category that can make a customer's list, and their weight per customer."""
         here = F.col("category") == shelf.category
         purchases = or_zero(F.sum(F.when(here, F.col("purchases")))) + PRIOR_PURCHASES * shelf.links / all_links
+        depth = (F.col("place") - shelf.first).cast("int")
+        bit = F.when(here & (depth < HEAD_PLACES), F.call_function("shiftleft", F.lit(1).cast("bigint"), depth))
         return F.struct(
             F.lit(shelf.first).cast("bigint").alias("first"),
             F.least(F.count_if(here) + shelf.first + length - 1, F.lit(shelf.last)).alias("last"),
             (purchases / (F.sum("purchases") + PRIOR_PURCHASES) / shelf.links).alias("weight"),
+            or_zero(F.bit_or(bit)).alias("used_bits"),
         )
 
-    ranges = used.groupBy("customer_id").agg(F.array(*map(worth_a_look, shelves)).alias("ranges"))
-    candidates = expand_ranges(ranges.select("customer_id", F.inline("ranges")), "first", "last", "place")
-    unused = candidates.join(used, ["customer_id", "place"], "left_anti")
-    score = F.col("weight") * F.col("customers")
-    scored = join_skewed(unused, ranked, "place", probe=candidates).withColumn("score", score)
+    outlooks = materialize(used.groupBy("customer_id").agg(F.array(*map(worth_a_look, shelves)).alias("ranges")))
+    at_heads = _unused_at_heads(outlooks, ranked, [shelf.first for shelf in shelves])
+    unused = at_heads.unionByName(_unused_further_down(outlooks, ranked, used))
+    scored = unused.withColumn("score", F.col("weight") * F.col("customers"))
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("merchant_id")], length, "offer_rank")
     return best.select("customer_id", "offer_rank", "merchant_id", "score")
 
@@ -116,4 +123,28 @@ def build_offer_lists(silver: DataFrame, folder: str, holdout_month: str) -> Dat
 
 def merchant_recommendations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Recommend ten merchants that each customer has not used yet, for personal offers."""
-    return build_offer_lists(load_silver(spark, data_dir), work_folder(spark, root), holdout_month="2025-06")
+    with small_scans(spark):
+        return build_offer_lists(load_silver(spark, data_dir), work_folder(spark, root), holdout_month="2025-06")
+
+
+def _unused_at_heads(outlooks: DataFrame, ranked: DataFrame, firsts: list[int]) -> DataFrame:
+    """The candidates among each category's ``HEAD_PLACES``. They are made in their customer's task, and stay there."""
+    first, place = F.col("first"), F.col("place")
+    heads = ranked.where(F.exists(F.lit(firsts), lambda start: (place - start).between(0, HEAD_PLACES - 1)))
+    return (
+        spread(outlooks, tasks_for(outlooks, CUSTOMERS_PER_TASK), "customer_id")
+        .select("customer_id", F.inline("ranges"))
+        .withColumn("place", F.explode(F.sequence(first, F.least("last", first + HEAD_PLACES - 1))))
+        .where(F.getbit("used_bits", (place - first).cast("int")) == 0)
+        .select("customer_id", "weight", "place")
+        .join(F.broadcast(heads), "place")
+    )
+
+
+def _unused_further_down(outlooks: DataFrame, ranked: DataFrame, used: DataFrame) -> DataFrame:
+    """The other candidates, which only customers with very many merchants in a category have."""
+    ranges = outlooks.select("customer_id", F.inline("ranges")).drop("used_bits")
+    tails = ranges.withColumn("first", F.col("first") + HEAD_PLACES).where(F.col("first") <= F.col("last"))
+    candidates = expand_ranges(tails, "first", "last", "place")
+    unused = candidates.join(used, ["customer_id", "place"], "left_anti")
+    return join_skewed(unused, ranked, "place", probe=candidates)
