@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendcells.operators.joins import join_skewed, repeated_join
 from spendcells.operators.ranking import best_label
+from spendcells.operators.task_sizes import small_scans
 from spendcells.plans.layers import load_silver
 from spendcells.sources.scratch import Store, materialize, scratch
 
@@ -56,5 +57,5 @@ def spread_scores(links: DataFrame, iterations: int = 10) -> DataFrame:
 
 def lookalike_audience(spark: SparkSession, data_dir: str, segment: str = "Travel") -> DataFrame:
     """Score customers from 0 to 1 by how much they shop at the same merchants as a spend segment."""
-    with scratch(spark) as store:
+    with small_scans(spark), scratch(spark) as store:
         return spread_scores(seeded_links(load_silver(spark, data_dir), segment, store))
