@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcells.operators.checks import require_equal
 from spendcells.operators.parallel import in_parallel
+from spendcells.operators.task_sizes import small_scans
+from spendcells.plans.cell_codes import CODED_KEY, coded
 from spendcells.plans.gold import build_gold, with_month
 from spendcells.plans.lake import Lake
 from spendcells.plans.silver import lake_with_silver, read_silver
-from spendcells.schema import CELL_KEY, GOLD_SCHEMA
+from spendcells.schema import GOLD_SCHEMA
 from spendcells.sources import files
 from spendcells.sources.csv_files import publish_folder, read_csv, write_csv
 
@@ -22,8 +24,9 @@ log = logging.getLogger(__name__)
 def export_gold(lake: Lake, single_file: bool = False) -> DataFrame:
     """Replace the lake's export by the stored Gold table, and return the rows read back from it."""
     spark, gold = lake.spark, lake.gold.read()
-    silver_cells = with_month(read_silver(lake)).select(*CELL_KEY).distinct()
-    rows, expected_rows = in_parallel(spark, gold.count, silver_cells.count)
+    silver_cells = coded(with_month(read_silver(lake))).select(*CODED_KEY).distinct()
+    with small_scans(spark):
+        rows, expected_rows = in_parallel(spark, gold.count, silver_cells.count)
     require_equal("refusing to export", {"gold_rows": rows}, {"gold_rows": expected_rows})
 
     staged = f"{lake.temp_dir}/{files.unique_name('export')}"
