@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendcells.operators.rows import literal_rows
-from spendcells.operators.task_sizes import small_scans
+from spendcells.operators.task_sizes import SCAN_BYTES, small_scans
 from spendcells.sources import files
 
 Audit = Callable[[DataFrame], None]
@@ -121,7 +121,8 @@ class Table:
     def _write(self, rows: DataFrame, version: Version) -> str:
         folder = f"write={files.unique_name(f'v{version.number}')}"
         writer = rows.to(StructType.fromDDL(self.schema)).write
-        options = {"compression": COMPRESSION} if version.format == "parquet" else {}
+        # One task reads a whole row group, so larger ones would defeat the small scans of the next step.
+        options = {"compression": COMPRESSION, "parquet.block.size": SCAN_BYTES} if version.format == "parquet" else {}
         with small_scans(self.spark):
             writer.save(f"{self.path}/{folder}", version.format, partitionBy=list(self.partition_by), **options)
         return folder
