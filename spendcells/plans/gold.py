@@ -11,6 +11,7 @@ from spendcells.operators.checks import measure, require_zero
 from spendcells.operators.hot_keys import hot_keys, is_among
 from spendcells.operators.shares import shares_miss_one, with_share_and_dominance
 from spendcells.operators.task_sizes import spread, tasks_for
+from spendcells.plans.cell_codes import CODED_KEY, coded, named
 from spendcells.plans.lake import Lake
 from spendcells.plans.silver import lake_with_silver, read_silver, well_formed
 from spendcells.schema import CELL_KEY, CUSTOMER_COLUMNS, CUSTOMER_MONTH, GOLD_COLUMNS, USUAL_CATEGORIES
@@ -39,15 +40,16 @@ def gold_from_entries(entries: DataFrame, customers: DataFrame, opening: DataFra
     """
 
     def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*CELL_KEY).agg(F.sum("txns").alias("txns"), money_sum("spend").alias("spend"))
+        return rows.groupBy(*CODED_KEY).agg(F.sum("txns").alias("txns"), money_sum("spend").alias("spend"))
 
-    if tasks := tasks_for(entries, TXNS_PER_TASK):
+    tasks, entries = tasks_for(entries, TXNS_PER_TASK), coded(entries)
+    if tasks:
         is_hot = is_among("customer_id", hot_keys(entries, "customer_id", tasks))
         entries = summed(entries.where(is_hot)).unionByName(entries.where(~is_hot))
     if opening is not None:
-        entries = entries.unionByName(opening.select(*entries.columns))
+        entries = entries.unionByName(coded(opening).select(*entries.columns))
     cells = summed(spread(entries, tasks, "customer_id") if tasks else entries)
-    return finish_cells(cells.where(F.col("txns") > 0), customers, tasks)
+    return finish_cells(named(cells.where(F.col("txns") > 0)), customers, tasks)
 
 
 def finish_cells(cells: DataFrame, customers: DataFrame, tasks: int | None = None) -> DataFrame:
