@@ -18,11 +18,14 @@ from spendcells.operators.dedupe import Order, first_per_key
 from spendcells.operators.joins import fits_broadcast, join_skewed
 from spendcells.operators.key_filter import split_by_keys
 from spendcells.operators.parallel import in_parallel
+from spendcells.operators.task_sizes import small_scans
 from spendcells.plans.bronze import read_bronze, store_bronze
 from spendcells.plans.lake import Lake
 from spendcells.schema import AMOUNT, CATEGORIES, REJECT_REASONS, SILVER_COLUMNS, TXN_COLUMNS
 from spendcells.sources.inputs import read_landed
-from spendcells.sources.scratch import Store
+from spendcells.sources.keyed_table import KeyedTable, with_source_file
+from spendcells.sources.scratch import Store, scratch
+from spendcells.sources.table import COMPRESSION
 
 ACCEPTED_PART = "silver_transactions"
 REJECTED_PART = "silver_rejects"
@@ -97,10 +100,18 @@ def split_doubtful(
     return store(doubtful), plain
 
 
-def clean(bronze: DataFrame, customers: DataFrame) -> DataFrame:
-    """The screened survivors of Bronze."""
-    doubtful, plain = split_doubtful(bronze.select(*TXN_COLUMNS), customers)
-    return screen(survivors(doubtful), customers, probe=bronze).unionByName(with_clean_values(plain))
+def clean(
+    bronze: DataFrame,
+    customers: DataFrame,
+    into: KeyedTable | None = None,
+    store: Store = lambda df: df,
+) -> DataFrame:
+    """The screened survivors of Bronze. If they are to go ``into`` a table, they carry the mark of its runs."""
+    raw = bronze.select(*TXN_COLUMNS)
+    doubtful, plain = split_doubtful(with_source_file(raw) if into else raw, customers, store=store)
+    cleaned = with_clean_values(into.with_runs(plain, store) if into else plain)
+    screened = screen(survivors(doubtful), customers, probe=doubtful if into else bronze)
+    return screened.unionByName(cleaned, allowMissingColumns=True)
 
 
 def with_part(screened: DataFrame) -> DataFrame:
@@ -164,7 +175,10 @@ def survivor_totals(lake: Lake, stored: DataFrame) -> dict:
 def store_silver(
     lake: Lake, bronze: DataFrame, customers: DataFrame, count_ids: Callable[[], dict[str, int]] | None = None
 ) -> None:
-    """Replace the Silver customers, transactions and rejects, provided that every Bronze row is accounted for."""
+    """Replace the Silver customers, transactions and rejects, provided that every Bronze row is accounted for.
+
+    ``bronze`` is read several times. It is a scan or a union of scans, so store the result of a join first.
+    """
 
     def rows_reconcile(stored: DataFrame) -> None:
         parts, ids = in_parallel(
@@ -177,11 +191,13 @@ def store_silver(
         expected = {"bronze_rows": ids["rows"], "rejects": ids["distinct_keys"] - parts["silver_rows"]}
         require_equal("Silver", found, expected)
 
-    in_parallel(
-        lake.spark,
-        lambda: lake.survivors.replace(with_part(clean(bronze, customers)), audit=rows_reconcile),
-        lambda: lake.silver_customers.replace(customers),
-    )
+    def store_survivors() -> None:
+        with scratch(lake.spark, COMPRESSION) as store:
+            screened = clean(bronze, customers, lake.survivors, store)
+            lake.survivors.replace(with_part(screened), audit=rows_reconcile)
+
+    with small_scans(lake.spark):
+        in_parallel(lake.spark, store_survivors, lambda: lake.silver_customers.replace(customers))
 
 
 def build_silver(lake: Lake) -> None:

@@ -13,7 +13,7 @@ from spendcells.operators.joins import fits_broadcast, join_null_safe
 from spendcells.operators.key_filter import split_by_keys, with_keys, without_keys
 from spendcells.operators.task_sizes import small_scans
 from spendcells.sources import files
-from spendcells.sources.scratch import scratch
+from spendcells.sources.scratch import Store, scratch
 from spendcells.sources.table import COMPRESSION, Audit, Table, Version
 
 # New keys go to a further folder of their partition. One that has this many is written anew.
@@ -23,6 +23,14 @@ SMALLEST_RUN = 20_000
 # The label of a version that has the rows of the one before it.
 CONSOLIDATED = "consolidated"
 
+_FILE = "_file"
+_IN_RUN = "_in_run"
+
+
+def with_source_file(scan: DataFrame) -> DataFrame:
+    """The rows of a scan, or of a union of scans, each with a note of its file for ``KeyedTable.with_runs``."""
+    return scan.withColumn(_FILE, F.xxhash64(F.input_file_name()))
+
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
@@ -47,6 +55,18 @@ class KeyedTable(Table):
         """The rows whose key occurs in ``wanted``. Only the partitions of those keys are read."""
         return with_keys(self.around(wanted), wanted.select(*self.key))
 
+    def with_runs(self, located: DataFrame, store: Store) -> DataFrame:
+        """Mark the rows of ``with_source_file`` that share their file with many of their range.
+
+        Rows that keep the mark and are not shuffled on the way go straight into the table, without a
+        scratch copy. They may be united with other rows, whose mark is null.
+        """
+        if fits_broadcast(located):
+            return located.withColumn(_IN_RUN, F.lit(False))
+        ranged = self._ranged(located)
+        strays, runs = split_by_keys(ranged, store(self._short_runs(ranged)))
+        return strays.withColumn(_IN_RUN, F.lit(False)).unionByName(runs.withColumn(_IN_RUN, F.lit(True)))
+
     def replace(self, rows: DataFrame, label: str = "", audit: Audit | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         version = Version(self.version().number + 1, label, self.format, [])
@@ -116,12 +136,18 @@ class KeyedTable(Table):
         stored: bool,
     ) -> DataFrame:
         """Publish the version with one more write: the ``stale`` folders' rows that are not ``gone``, and ``new``."""
-        old, new = self._scan(version, stale), self._ranged(new).to(StructType.fromDDL(self.schema))
+        old, schema = self._scan(version, stale), StructType.fromDDL(self.schema)
         if not self.range_of:
-            return self._publish(version, (old if gone is None else without_keys(old, gone)).unionByName(new), audit)
+            staying = old if gone is None else without_keys(old, gone)
+            return self._publish(version, staying.unionByName(new.to(schema)), audit)
         with small_scans(self.spark), scratch(self.spark, COMPRESSION) as store:
             old_strays, old_runs = self._strays_and_runs(old, gone)
-            new_strays, new_runs = self._strays_and_runs(new if stored else store(new), None)
+            if _IN_RUN in new.columns:
+                in_run = F.col(_IN_RUN).eqNullSafe(True)
+                new_strays, new_runs = self._ranged(new.where(~in_run)).to(schema), new.where(in_run).to(schema)
+            else:
+                new = self._ranged(new).to(schema)
+                new_strays, new_runs = self._strays_and_runs(new if stored else store(new), None)
             # Every task holds a few keys of every range, so without this each would write a file for each.
             gathered = old_strays.unionByName(new_strays).hint("rebalance", self.partition_by[0])
             return self._publish(version, gathered.unionByName(old_runs).unionByName(new_runs), audit)
@@ -130,13 +156,16 @@ class KeyedTable(Table):
         """The rows that are not ``gone``: those to shuffle, and those that share a file with many of their range."""
         strays, runs = stored, stored.limit(0)
         if not fits_broadcast(stored) and stored.inputFiles():
-            located = stored.withColumn("_file", F.xxhash64("_metadata.file_path"))
-            sizes = located.groupBy("_file", self.partition_by[0]).count()
-            short = sizes.where(F.col("count") < SMALLEST_RUN).drop("count")
+            located = stored.withColumn(_FILE, F.xxhash64("_metadata.file_path"))
+            short = self._short_runs(located)
             key_sets = [short] if gone is None else [short, gone]
-            strays, runs = (rows.drop("_file") for rows in split_by_keys(located, *key_sets))
+            strays, runs = (rows.drop(_FILE) for rows in split_by_keys(located, *key_sets))
         return strays if gone is None else join_null_safe(strays, gone, self.key, "left_anti"), runs
 
+    def _short_runs(self, located: DataFrame) -> DataFrame:
+        sizes = located.groupBy(_FILE, self.partition_by[0]).count()
+        return sizes.where(F.col("count") < SMALLEST_RUN).drop("count")
+
     def _ranged(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition_by[0], self.range_of(rows[self.key[0]])) if self.range_of else rows
 
