@@ -6,6 +6,7 @@ the master, the amount is a number, the category is a known one, and the date is
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,19 +85,25 @@ def screen(raw: DataFrame, customers: DataFrame, probe: DataFrame | None = None)
 
 
 def split_doubtful(
-    raw: DataFrame, customers: DataFrame, earlier: DataFrame | None = None, store: Store = lambda df: df
+    raw: DataFrame,
+    customers: DataFrame,
+    earlier: DataFrame | None = None,
+    store: Store = lambda df: df,
+    repeated: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The raw rows that have to meet other rows or the master, and the plain ones, which need no shuffle.
 
     A plain row has a known customer, and an id that occurs in no other row, nor in ``earlier``. They are
     told from the ids and the customers alone. A small input isn't worth that, and counts as all doubtful.
+    ``repeated`` holds the ids that occur more than once, if they are known already.
     """
     ids = raw.select("txn_id")
     if fits_broadcast(ids):
         return raw, raw.limit(0)
-    repeated = repeated_keys(ids if earlier is None else ids.unionAll(earlier.select("txn_id")), ["txn_id"])
+    if repeated is None:
+        repeated = store(repeated_keys(ids if earlier is None else ids.unionAll(earlier.select("txn_id")), ["txn_id"]))
     unknown = raw.select("customer_id").distinct().join(customers, "customer_id", "left_anti")
-    doubtful, plain = split_by_keys(raw, store(repeated.drop("count")), store(unknown))
+    doubtful, plain = split_by_keys(raw, repeated.select("txn_id"), store(unknown))
     return store(doubtful), plain
 
 
@@ -105,10 +112,11 @@ def clean(
     customers: DataFrame,
     into: KeyedTable | None = None,
     store: Store = lambda df: df,
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
     """The screened survivors of Bronze. If they are to go ``into`` a table, they carry the mark of its runs."""
     raw = bronze.select(*TXN_COLUMNS)
-    doubtful, plain = split_doubtful(with_source_file(raw) if into else raw, customers, store=store)
+    doubtful, plain = split_doubtful(with_source_file(raw) if into else raw, customers, store=store, repeated=repeated)
     cleaned = with_clean_values(into.with_runs(plain, store) if into else plain)
     screened = screen(survivors(doubtful), customers, probe=doubtful if into else bronze)
     return screened.unionByName(cleaned, allowMissingColumns=True)
@@ -150,9 +158,12 @@ def read_rejects(lake: Lake) -> DataFrame:
     return rejected(lake.survivors.read().where(F.col("part") == REJECTED_PART))
 
 
-def bronze_id_totals(lake: Lake) -> dict[str, int]:
-    """The ``key_totals`` of the stored Bronze transactions, and a checksum of their distinct ids."""
-    return lake.measure_once("bronze_ids", read_bronze(lake), _id_totals)
+def bronze_id_totals(lake: Lake, repeated: DataFrame | None = None) -> dict[str, int]:
+    """The ``key_totals`` of the stored Bronze transactions, and a checksum of their distinct ids.
+
+    Given the ``repeated`` ids with their counts, that takes no shuffle.
+    """
+    return lake.measure_once("bronze_ids", read_bronze(lake), lambda bronze: _id_totals(bronze, repeated))
 
 
 def survivor_totals(lake: Lake, stored: DataFrame) -> dict:
@@ -173,17 +184,19 @@ def survivor_totals(lake: Lake, stored: DataFrame) -> dict:
 
 
 def store_silver(
-    lake: Lake, bronze: DataFrame, customers: DataFrame, count_ids: Callable[[], dict[str, int]] | None = None
+    lake: Lake,
+    bronze: DataFrame,
+    customers: DataFrame,
+    count_ids: Callable[[DataFrame | None], dict[str, int]] | None = None,
 ) -> None:
     """Replace the Silver customers, transactions and rejects, provided that every Bronze row is accounted for.
 
     ``bronze`` is read several times. It is a scan or a union of scans, so store the result of a join first.
     """
+    count_ids = count_ids or partial(_id_totals, bronze)
 
-    def rows_reconcile(stored: DataFrame) -> None:
-        parts, ids = in_parallel(
-            lake.spark, lambda: survivor_totals(lake, stored), count_ids or (lambda: _id_totals(bronze))
-        )
+    def rows_reconcile(repeated: DataFrame | None, stored: DataFrame) -> None:
+        parts, ids = in_parallel(lake.spark, lambda: survivor_totals(lake, stored), lambda: count_ids(repeated))
         found = {
             "bronze_rows": ids["extra_rows"] + parts["reject_rows"] + parts["silver_rows"],
             "rejects": parts["reject_rows"],
@@ -193,8 +206,10 @@ def store_silver(
 
     def store_survivors() -> None:
         with scratch(lake.spark, COMPRESSION) as store:
-            screened = clean(bronze, customers, lake.survivors, store)
-            lake.survivors.replace(with_part(screened), audit=rows_reconcile)
+            ids = bronze.select("txn_id")
+            repeated = None if fits_broadcast(ids) else store(repeated_keys(ids, ["txn_id"]))
+            screened = clean(bronze, customers, lake.survivors, store, repeated)
+            lake.survivors.replace(with_part(screened), audit=partial(rows_reconcile, repeated))
 
     with small_scans(lake.spark):
         in_parallel(lake.spark, store_survivors, lambda: lake.silver_customers.replace(customers))
@@ -202,7 +217,7 @@ def store_silver(
 
 def build_silver(lake: Lake) -> None:
     """Clean the stored Bronze tables into the Silver ones."""
-    store_silver(lake, read_bronze(lake), lake.bronze_customers.read(), lambda: bronze_id_totals(lake))
+    store_silver(lake, read_bronze(lake), lake.bronze_customers.read(), partial(bronze_id_totals, lake))
 
 
 def lake_with_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> Lake:
@@ -227,8 +242,21 @@ def silver_rejects(spark: SparkSession, data_dir: str, root: str | None = None)
     return read_rejects(lake)
 
 
-def _id_totals(bronze: DataFrame) -> dict[str, int]:
-    return key_totals(bronze, ["txn_id"], _id_checksum().alias("id_checksum")).first().asDict()
+def _id_totals(bronze: DataFrame, repeated: DataFrame | None) -> dict[str, int]:
+    if repeated is None:
+        return key_totals(bronze, ["txn_id"], _id_checksum().alias("id_checksum")).first().asDict()
+    copies = F.col("count")
+    rows, extra_rows = F.count_if(copies.isNull()), or_zero(F.sum(copies - 1))
+    # An even number of copies cancel out in the checksum, so their id is added once more.
+    counted = F.when(or_zero(copies) % 2 == 0, F.xxhash64("txn_id"))
+    return measure(
+        bronze.select("txn_id").unionByName(repeated, allowMissingColumns=True),
+        rows=rows,
+        distinct_keys=rows - extra_rows,
+        repeated_keys=F.count(copies),
+        extra_rows=extra_rows,
+        id_checksum=F.bit_xor(counted),
+    )
 
 
 def _id_checksum() -> Column:
